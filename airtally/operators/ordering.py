@@ -1,17 +1,18 @@
-"""Looking backward and forward in time without sorting a whole key in one task.
+"""Questions about order, answered without sorting a whole key or table in one task.
 
-Both operators work in two levels. A key's rows are first ordered within short periods, in
-parallel. Only a summary of each period, two rows at most, is then ordered across the key.
+All operators work in two levels. Rows are first ordered within short ranges, in parallel. Only a
+summary of each range, two rows at most, is then ordered across the ranges.
 """
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import DAY, MINUTE, period_number
+from airtally.functions.clock import DAY, MINUTE, epoch_seconds, period_number
 from airtally.operators.joins import splittable_join
+from airtally.workspace import store
 
 
 def with_neighbour(
@@ -52,8 +53,9 @@ def nearest_marks(points: DataFrame, marks: DataFrame, keys: Sequence[str], time
     )
 
     earlier = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    latest_first = F.when(F.isnotnull("here"), F.struct(-epoch_seconds(time), "here"))
     days = moments.groupBy(*keys, "_day").agg(
-        F.min("here").alias("first"), F.max("here").alias("last")
+        F.min("here").alias("first"), F.min(latest_first)["here"].alias("last")
     )
     from_other_days = days.select(
         *keys,
@@ -80,3 +82,14 @@ def nearest_marks(points: DataFrame, marks: DataFrame, keys: Sequence[str], time
         F.coalesce("after", "day_after").alias("after"),
     )
     return splittable_join(points, answers, [*keys, time], "left")
+
+
+def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Add `position`: each row's place, from 1, when the whole frame is sorted by `order`."""
+    numbering = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = store(frame.orderBy(*order).withColumns(numbering), "sorted")
+    ranges = numbered.groupBy("_range").agg(F.expr("count(*) rows"), F.expr("min(_serial) lowest"))
+    rows_before = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
+    offsets = ranges.select("_range", (rows_before - F.col("lowest") + 1).alias("_offset"))
+    placed = splittable_join(numbered, offsets, ["_range"])
+    return placed.select(*frame.columns, F.expr("_serial + _offset AS position"))
