@@ -1,10 +1,10 @@
 """The daily run: ingest, overlap report, dimension and gate, with retries and restart."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +115,7 @@ class DailyRun:
                     self._alert(name, error)
                     raise
                 log.warning("task %s failed and will be tried again: %s", name, error)
-                time.sleep(self.retry_delay_seconds)
+                sleep(self.retry_delay_seconds)
 
     def _alert(self, task: str, error: Exception) -> None:
         log.error("task %s of run %s failed: %s", task, self.run_id, error)
@@ -150,4 +150,4 @@ class DailyRun:
         rebuild_dimension(self._input("program_snapshots"), self.outputs)
 
     def _check_gate(self) -> None:
-        reporting.enforce_gate(reporting.evaluate_gate(self.spark, self.outputs, self.thresholds))
+        reporting.run_gate(self.spark, self.outputs, self.thresholds)

@@ -46,21 +46,20 @@ def build_dashboard(spark: SparkSession, summary_dir: str, enriched_dir: str) ->
     return dashboard_figures(summary, read_enriched(spark, enriched_dir))
 
 
-def evaluate_gate(
+def run_gate(
     spark: SparkSession, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Check the stored summary, overlap report and dimension; store and return the verdict."""
-    verdict = quality_gate(
+) -> None:
+    """Check the stored summary, overlap report and dimension, and store the verdict.
+
+    Then raises `GateFailure`, naming the checks, if any of them failed.
+    """
+    checks = quality_gate(
         summaries.read_summary(spark, outputs.summary),
         spark.read.parquet(outputs.parquet(SCHEDULE_OVERLAPS)),
         spark.read.parquet(outputs.parquet(PROGRAM_DIMENSION)),
         thresholds,
     )
-    return write_parquet(verdict, outputs.parquet(QUALITY_GATE))
-
-
-def enforce_gate(verdict: DataFrame) -> None:
-    """Raise `GateFailure`, naming the checks, if any failed."""
+    verdict = write_parquet(checks, outputs.parquet(QUALITY_GATE))
     failed = sorted(row.check_name for row in verdict.where("NOT passed").collect())
     if failed:
         raise GateFailure(failed)

@@ -27,17 +27,19 @@ _RENAMES = {
 }
 
 
-def publish_views(spark: SparkSession, raw_prefix: str = "raw.") -> DataFrame:
-    """Publish the staging and intermediate views, and return the last: every event, enriched.
+def publish_views(spark: SparkSession, raw_prefix: str = "raw.") -> dict[str, DataFrame]:
+    """Publish the staging and intermediate views, each after those it reads, and return them.
 
     The raw tables are read from the catalog as `<raw_prefix><table>`.
     """
+    views = {}
 
     def raw(table: str) -> DataFrame:
         return read_table(spark, raw_prefix + table, schemas.DELIVERED[table].names)
 
     def view(name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows, name, "view")
+        views[name] = materialize(rows, name, "view")
+        return views[name]
 
     zone = WAREHOUSE.zone
     events = view("stg_viewing_events", staging.stage_events(raw("viewing_events"), zone))
@@ -46,7 +48,8 @@ def publish_views(spark: SparkSession, raw_prefix: str = "raw.") -> DataFrame:
     validated = view("int_validated_events", validate_fields(events, WAREHOUSE))
     matched_ids = matching.schedule_matches(events, matching.airtime(slots), WAREHOUSE.slot_bounds)
     flagged = matching.flag_matched_ids(validated, view("int_schedule_matches", matched_ids))
-    return view("int_enriched_events", enrich_events(flagged, programs, WAREHOUSE))
+    view("int_enriched_events", enrich_events(flagged, programs, WAREHOUSE))
+    return views
 
 
 class Warehouse:
@@ -67,7 +70,8 @@ class Warehouse:
 
     def build_facts(self, raw_prefix: str = "raw.") -> None:
         """Publish the views, then rebuild the fact table and, from it, the top programs."""
-        facts = self._rebuild(FACTS, fact_events(publish_views(self.spark, raw_prefix)))
+        enriched = publish_views(self.spark, raw_prefix)["int_enriched_events"]
+        facts = self._rebuild(FACTS, fact_events(enriched))
         self._rebuild(TOP_PROGRAMS, top_programs(facts))
 
     def load(self, valid: DataFrame, enriched: DataFrame) -> None:

@@ -19,18 +19,34 @@ from airtally.operators.staging import has_plausible_validity
 from airtally.plans.datasets import ENRICHED_COLUMNS, EVENT_COLUMNS, Datasets, as_text
 from airtally.policy import LEGACY, STANDARD, Policy
 from airtally.session import run_together
+from airtally.sources import tables
 from airtally.sources.csv_files import read_csv, write_csv
 from airtally.sources.replay import deliver_as_csv
-from airtally.sources.tables import materialize, write_parquet
 from airtally.workspace import checkpoint, scratch_folder
 
 RAW_EVENT_COLUMNS = schemas.VIEWING_EVENTS.names
 
 
+def check_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered table is empty."""
+    data = Datasets(spark, data_dir)
+    return tables.check_inputs(**{table: data.raw(table) for table in schemas.DELIVERED})
+
+
 def stage_viewing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event with its times typed, published as the view `stg_viewing_events`."""
     staged = Datasets(spark, data_dir).events().drop("load_date")
-    return materialize(staged, "stg_viewing_events", "view")
+    return tables.materialize(staged, "stg_viewing_events", "view")
+
+
+def stage_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw slot with its times typed."""
+    return Datasets(spark, data_dir).schedule().drop("broadcast_start", "broadcast_end", "load_date")
+
+
+def stage_program_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog snapshot with its length and day typed."""
+    return Datasets(spark, data_dir).snapshots()
 
 
 def stage_program_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +99,7 @@ def export_invalid_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the re-sent event files line by line, and quarantine the lines that are unusable."""
     parsed = corrections.parse_event_lines(Datasets(spark, data_dir).raw("event_csv_lines"))
-    write_parquet(corrections.rejected_lines(parsed), scratch_folder(spark, "rejected_lines"))
+    tables.write_parquet(corrections.rejected_lines(parsed), scratch_folder(spark, "quarantine"))
     return parsed.select("file_name", "line_no", "status", *RAW_EVENT_COLUMNS)
 
 

@@ -1,11 +1,14 @@
 """Queries that report on data quality: summaries, dashboard, gate and source checks."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import quality
+from airtally.errors import GateFailure
 from airtally.jobs import reporting
 from airtally.jobs.dimension import rebuild_dimension
-from airtally.jobs.layout import ENRICHED_EVENTS, Outputs
+from airtally.jobs.layout import ENRICHED_EVENTS, QUALITY_GATE, Outputs
 from airtally.operators import reports
 from airtally.operators.gate import Thresholds
 from airtally.plans.datasets import ENRICHED_COLUMNS, Datasets
@@ -14,6 +17,8 @@ from airtally.sources import summaries
 from airtally.sources.tables import write_parquet
 from airtally.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def _store_summary(data: Datasets, outputs: Outputs) -> None:
     summary = reports.validation_summary(data.validated(), data.enriched())
@@ -58,7 +63,11 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: reporting.report_overlaps(data.raw("broadcast_schedule"), outputs),
         lambda: rebuild_dimension(data.raw("program_snapshots"), outputs),
     )
-    return reporting.evaluate_gate(spark, outputs)
+    try:
+        reporting.run_gate(spark, outputs)
+    except GateFailure as failure:
+        log.warning("%s", failure)
+    return spark.read.parquet(outputs.parquet(QUALITY_GATE))
 
 
 def read_summary_reports(spark: SparkSession, data_dir: str) -> DataFrame:

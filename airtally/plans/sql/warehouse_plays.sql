@@ -1,28 +1,12 @@
 -- Every event under the warehouse policy, with measures in whole hundredths.
--- uses: staged_events, staged_slots, staged_versions
-WITH plays AS (
-    SELECT * REPLACE (timezone('UTC', timezone('Europe/Vilnius', start_time_ts)) AS start_time_ts,
-                      timezone('UTC', timezone('Europe/Vilnius', end_time_ts)) AS end_time_ts)
-    FROM staged_events),
-slots AS (
-    SELECT * REPLACE (timezone('UTC', timezone('Europe/Vilnius', broadcast_start_ts)) AS broadcast_start_ts,
-                      timezone('UTC', timezone('Europe/Vilnius', broadcast_end_ts)) AS broadcast_end_ts)
-    FROM staged_slots),
-matched AS (
-    SELECT event_id FROM plays e
-    JOIN slots s ON s.tenant = e.tenant AND s.program_id = e.content_id
-    WHERE event_type = 'linear' AND broadcast_start_ts <= start_time_ts AND start_time_ts < broadcast_end_ts)
+-- uses: utc_events, warehouse_schedule_matches, staged_versions
 SELECT e.*, v.program_id, v.title, v.genre, v.program_duration_minutes,
-       EXISTS (SELECT 1 FROM matched m WHERE m.event_id = e.event_id) AS has_schedule_match,
-       date_diff('second', start_time_ts, end_time_ts) AS seconds,
-       nullif(concat_ws(',',
-           CASE WHEN end_time_ts IS NULL THEN 'MISSING_END_TIME' END,
-           CASE WHEN seconds < 0 THEN 'NEGATIVE_DURATION' END,
-           CASE WHEN tenant NOT IN ('swe', 'fin', 'nor') THEN 'INVALID_TENANT' END), '') AS validation_reason,
+       (event_id IN (SELECT event_id FROM warehouse_schedule_matches)) IS TRUE AS has_schedule_match,
        sign(seconds) * ((abs(seconds) * 100 + 30) // 60) AS minute_cents,
        nullif(program_duration_minutes, 0)::BIGINT * 60 AS seconds_long,
        least(10000, sign(seconds) * sign(seconds_long)
              * ((20000 * abs(seconds) + abs(seconds_long)) // (2 * abs(seconds_long)))) AS rate_cents
-FROM plays e
+FROM utc_events e
 LEFT JOIN staged_versions v
-  ON v.program_id = e.content_id AND v.valid_from <= start_time_ts::DATE AND start_time_ts::DATE < v.valid_to
+  ON v.program_id = e.content_id
+ AND v.valid_from <= start_time_ts::DATE AND start_time_ts::DATE < v.valid_to

@@ -26,6 +26,10 @@ def _publish_raw_tables(spark: SparkSession, data_dir: str) -> str:
     return prefix
 
 
+def _views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return publish_views(spark, _publish_raw_tables(spark, data_dir))
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"airtally_{uuid4().hex}", scratch_folder(spark, "warehouse"))
 
@@ -41,9 +45,20 @@ def _audited(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return run_audit_suite(data.raw("archived_events"), data.raw("archived_facts"), outputs)
 
 
+def warehouse_validated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view `int_validated_events`: every event in UTC, judged without the schedule."""
+    view = _views(spark, data_dir)["int_validated_events"]
+    return view.select("event_id", "tenant", "start_time_ts", "end_time_ts", "validation_reason")
+
+
+def warehouse_schedule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view `int_schedule_matches`: the ids of the linear events that start inside a slot."""
+    return _views(spark, data_dir)["int_schedule_matches"]
+
+
 def warehouse_enrich_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view `int_enriched_events`: every event, valid or not, under the warehouse's rules."""
-    view = publish_views(spark, _publish_raw_tables(spark, data_dir))
+    view = _views(spark, data_dir)["int_enriched_events"]
     return view.select(*ENRICHED_COLUMNS, "validation_reason")
 
 

@@ -1,10 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
-import inspect
-import pkgutil
-from collections.abc import Callable
 from datetime import date, datetime
-from importlib import import_module
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airtally import plans, schemas
+from airtally import schemas
 
 DAY = "2025-03-10"
 
@@ -54,8 +50,6 @@ _DEFAULTS = {
         "snapshot_date": "2025-03-01",
         "load_date": date(2025, 3, 2),
     },
-    "event_csv_lines": {"file_name": "a.csv", "delivered_at": datetime(2025, 4, 15)},
-    "summary_files": {"run_id": 1, "file_name": "part-0.json"},
 }
 
 
@@ -64,18 +58,22 @@ def arrow_table(layout: StructType, records: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(layout))
 
 
+def records(table: str, *changes: dict) -> list[dict]:
+    """One ordinary record of a raw table per dict, changed as the dict says."""
+    return [{**_DEFAULTS[table], **change} for change in changes]
+
+
 def raw(spark: SparkSession, table: str, *changes: dict) -> DataFrame:
-    """A raw table with one ordinary row per dict, changed as the dict says."""
+    """Such `records` as a raw table."""
     layout = schemas.STORED[table]
-    records = [{**_DEFAULTS.get(table, {}), **change} for change in changes]
-    return spark.createDataFrame(arrow_table(layout, records), layout)
+    return spark.createDataFrame(arrow_table(layout, records(table, *changes)), layout)
 
 
 def frame(spark: SparkSession, ddl: str, values: list[tuple]) -> DataFrame:
     """A small frame from tuples."""
     layout = StructType.fromDDL(ddl)
-    records = [dict(zip(layout.names, row, strict=True)) for row in values]
-    return spark.createDataFrame(arrow_table(layout, records), layout)
+    named = [dict(zip(layout.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(arrow_table(layout, named), layout)
 
 
 def at(clock: str) -> datetime:
@@ -89,19 +87,6 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(v is not None, v) for v in row])
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of `(spark, data_dir)` in the plans package."""
-    modules = (f"{plans.__name__}.{found.name}" for found in pkgutil.iter_modules(plans.__path__))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
-        if function.__module__ == module
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each raw table."""
     connection = duckdb.connect()
