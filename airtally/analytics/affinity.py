@@ -1,7 +1,6 @@
 """How programs relate through the people who watch them."""
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from airtally.operators.cooccurrence import shared_members
 from airtally.operators.graph import connected_components, page_rank
 from airtally.operators.joins import splittable_join
 from airtally.operators.ordering import with_neighbour
-from airtally.workspace import store, store_and_measure
+from airtally.workspace import store, store_and_count
 
 MIN_SHARED_VIEWERS = 5
 FAMILY_JACCARD = Fraction(1, 5)
@@ -72,28 +71,30 @@ def flow_ranks(valid: DataFrame, iterations: int = 20) -> DataFrame:
 def widest_reach(valid: DataFrame, picks: int = 10) -> DataFrame:
     """Per tenant, greedily pick the programs that each add the most viewers not yet reached.
 
-    All tenants advance together. After a pick its viewers are removed, so later steps read less.
+    All tenants advance together, one job per pick.
     """
     viewer, program = ["tenant", "user_id"], ["tenant", "content_id"]
-    unreached = store(valid.select(*viewer, "content_id").dropna().distinct(), "unreached")
-    population = unreached.groupBy("tenant").agg(F.count_distinct("user_id").alias("population"))
+    watched = store(valid.select(*viewer, "content_id").dropna().distinct(), "watched")
     best = F.expr("min(struct(-count, content_id, count)) AS best")
 
-    chosen = []
-    for number in range(1, picks + 1):
+    def next_picks(unreached: DataFrame, number: int) -> DataFrame:
         leaders = unreached.groupBy(*program).count().groupBy("tenant").agg(best)
-        numbered = leaders.selectExpr(
+        return leaders.selectExpr(
             "tenant", f"{number} AS pick_number", "best.content_id", "best.count AS added_viewers"
         )
-        pick, tenants_left = store_and_measure(numbered, "pick", F.count("*"))
-        chosen.append(pick)
-        if number == picks or not tenants_left:
+
+    chosen = store(next_picks(watched, 1), "picks")
+    for number in range(2, picks + 1):
+        reached = splittable_join(watched, chosen, program, "left_semi").select(*viewer)
+        unreached = splittable_join(watched, reached, viewer, "left_anti")
+        added, tenants_left = store_and_count(next_picks(unreached, number), "picks")
+        if not tenants_left:
             break
-        reached = splittable_join(unreached, pick, program, "left_semi").select(*viewer)
-        unreached = store(splittable_join(unreached, reached, viewer, "left_anti"), "unreached")
+        chosen = chosen.union(added)
 
     so_far = F.sum("added_viewers").over(Window.partitionBy("tenant").orderBy("pick_number"))
-    plan = reduce(DataFrame.union, chosen).withColumn("reached_viewers", so_far)
+    plan = chosen.withColumn("reached_viewers", so_far)
+    population = watched.groupBy("tenant").agg(F.count_distinct("user_id").alias("population"))
     return splittable_join(plan, population, ["tenant"]).selectExpr(
         *plan.columns, "reached_viewers / population AS reached_share"
     )

@@ -12,10 +12,15 @@ from airtally.jobs.layout import (
     Outputs,
     require_rows,
 )
-from airtally.operators.enrichment import enrich_events, usable_versions
+from airtally.operators.enrichment import enrich_events
 from airtally.operators.matching import airtime
 from airtally.operators.reports import validation_summary
-from airtally.operators.staging import stage_events, stage_programs, stage_schedule
+from airtally.operators.staging import (
+    filter_plausible_validity,
+    stage_events,
+    stage_programs,
+    stage_schedule,
+)
 from airtally.operators.validation import judge_events, split_valid
 from airtally.policy import STANDARD, Policy
 from airtally.session import cached, run_together
@@ -79,7 +84,7 @@ def run_ingest(
     """Ingest the three CSV inputs in `data_dir` into `output_dir`.
 
     Raises `InputError`, before anything is overwritten, if an input is missing, unreadable or
-    empty, or if the policy can use none of the program versions.
+    empty, or if no program version is plausible.
     """
     delivery, outputs = Delivery(data_dir, multiline), Outputs(output_dir)
     events, schedule, metadata = (delivery.read(spark, table) for table in INPUTS)
@@ -87,7 +92,7 @@ def run_ingest(
         viewing_events=events,
         broadcast_schedule=schedule,
         program_metadata=metadata,
-        usable_program_versions=usable_versions(stage_programs(metadata), policy),
+        plausible_program_versions=filter_plausible_validity(stage_programs(metadata)),
     )
     ingest(events, schedule, metadata, outputs, csv_copies, policy)
     return outputs

@@ -20,7 +20,7 @@ SIGNALS = {
     "parallel_streams": ("SHARED", "peak_streams", 1.0),
     "invalid_events": ("FAULTY_DEVICE", "invalid_events / (events + 10)", 0.05),
     "instant_plays": ("FAULTY_DEVICE", "instant_plays / (events + 10)", 0.05),
-    "endless_plays": ("FAULTY_DEVICE", "endless_plays", 0.25),
+    "endless_plays": ("FAULTY_DEVICE", "endless_plays", 0.5),
 }
 
 _INSTANT_SECONDS = 5

@@ -1,10 +1,12 @@
-"""Iterative graph algorithms. Each step is stored in the shared folder before the next begins."""
+"""Iterative graph algorithms. They cut their lineage by storing steps in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import splittable_join
-from airtally.workspace import store, store_and_measure
+from airtally.workspace import store, store_and_count
+
+_ITERATIONS_PER_STORE = 5
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -23,7 +25,7 @@ def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return store_and_measure(undirected.distinct(), "edges", F.count("*"))
+    return store_and_count(undirected.distinct(), "edges")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,31 +56,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     return splittable_join(labels, components, ["leader"]).drop("leader")
 
 
+def _transitions(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
+    """One step of PageRank as a sparse matrix `(node, target, share)`.
+
+    Rank that follows no edge, through damping or for lack of a way out, goes to all nodes
+    equally. Instead of links between all nodes there is one extra, null node that holds what
+    each node has of it, and that passes this on as all of them together would.
+    """
+    along_edges = splittable_join(edges, nodes, {"source": "node"}).select(
+        "node", "target", (F.expr("weight / weight_out") * damping).alias("share")
+    )
+    leaked = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0) / count
+    own = along_edges.union(nodes.select("node", F.lit(None), leaked))
+    pooled = own.groupBy("target").agg(F.sum("share").alias("share"))
+    return own.unionByName(pooled, allowMissingColumns=True)
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over `(source, target, weight)`: `(node, weight_in, weight_out, rank)`.
 
-    Ranks start equal and always add up to 1. What does not flow along an edge, because of
-    damping or because a node has no way out, is shared equally by all nodes. That share is one
-    number, measured while each step is stored.
+    Nodes must not be null. Ranks start equal and always add up to 1.
     """
     edges = store(edges, "edges")
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, into, out)")
     totals = F.sum("into").alias("weight_in"), F.sum("out").alias("weight_out")
-    nodes, count = store_and_measure(ends.groupBy("node").agg(*totals), "nodes", F.count("*"))
+    nodes, count = store_and_count(ends.groupBy("node").agg(*totals), "nodes")
     if not count:
         return nodes.withColumn("rank", F.lit(0.0))
 
-    weighted = splittable_join(edges, nodes, {"source": "node"})
-    shares = store(weighted.selectExpr("node", "target", "weight / weight_out AS share"), "shares")
-    received, everyone = nodes.limit(0).select("node", F.lit(0.0).alias("received")), 1 / count
-
-    def with_rank(frame: DataFrame) -> DataFrame:
-        rank = F.coalesce("received", F.lit(0.0)) + everyone
-        return splittable_join(frame, received, ["node"], "left").withColumn("rank", rank)
-
-    flow = (F.expr("sum(rank * share)") * damping).alias("received")
-    for _ in range(iterations):
-        flows = with_rank(shares).groupBy(F.col("target").alias("node")).agg(flow)
-        received, flowed = store_and_measure(flows, "ranks", F.sum("received"))
-        everyone = (1 - flowed) / count
-    return with_rank(nodes).drop("received")
+    transitions = store(_transitions(edges, nodes, count, damping), "transitions")
+    null_node = transitions.where("node IS NULL AND target IS NULL")
+    held = null_node.select("node", F.lit(1 / count).alias("held"))
+    for iteration in range(1, iterations + 1):
+        flows = splittable_join(transitions, held, ["node"], nulls_match=True)
+        held = flows.groupBy(F.expr("target AS node")).agg(F.expr("sum(held * share) AS held"))
+        if iteration % _ITERATIONS_PER_STORE == 0 or iteration == iterations:
+            held = store(held, "ranks")
+
+    common = held.where("node IS NULL").agg(F.sum("held")).scalar()
+    rank = F.coalesce("held", F.lit(0.0)) + common
+    return splittable_join(nodes, held, ["node"], "left").withColumn("rank", rank).drop("held")

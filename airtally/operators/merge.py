@@ -57,5 +57,5 @@ def check_primary_key(frame: DataFrame, key: str) -> DataFrame:
     rows = frame.distinct()
     repeated = rows.groupBy(key).agg(F.count("*").alias("_holders")).where("_holders > 1")
     broken_rule = F.when(F.isnull(key), NULL_KEY).when(F.isnotnull("_holders"), REPEATED_KEY)
-    checked = splittable_join(rows, repeated, [key], "left")
+    checked = splittable_join(rows, repeated, [key], "left", nulls_match=True)
     return checked.withColumn("broken_rule", broken_rule).drop("_holders")

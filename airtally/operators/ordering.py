@@ -20,7 +20,7 @@ def with_neighbour(
     keys: Sequence[str],
     order: Sequence[str],
     side: Literal["previous", "next"],
-    width: int = MINUTE,
+    width: int = 10 * MINUTE,
 ) -> DataFrame:
     """Add a struct named `side` with the `order` values of the key's previous or next row.
 

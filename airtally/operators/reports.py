@@ -38,10 +38,10 @@ def _top_list(enriched: DataFrame, k: int) -> DataFrame:
 
 def unnest_top_list(summary: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per listed program, with its `top_rank`, followed by the summary's other columns."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [name for name in summary.columns if name != TOP_LIST]
-    entries = summary.select(*others, explode(TOP_LIST).alias("position", "entry"))
-    return entries.selectExpr("position + 1 AS top_rank", "entry.*", *others)
+    entries = summary.select(*others, F.posexplode_outer(TOP_LIST).alias("position", "entry"))
+    ranked = entries.selectExpr("position + 1 AS top_rank", "entry.*", *others)
+    return ranked if keep_empty else ranked.dropna(subset="top_rank")
 
 
 def top_programs(enriched: DataFrame, k: int = 3) -> DataFrame:

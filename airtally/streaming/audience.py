@@ -10,10 +10,10 @@ from airtally.analytics.quality import hourly_quality
 from airtally.functions.clock import add_seconds
 from airtally.operators.joins import splittable_join
 from airtally.operators.merge import upsert
-from airtally.session import run_together
+from airtally.session import cached, run_together
 from airtally.sources.versioned import MergeTable
 from airtally.streaming.base import ValidatingJob
-from airtally.workspace import store
+from airtally.workspace import checkpoint
 
 PERIOD_KEY = ("tenant", "period_start")
 
@@ -58,11 +58,11 @@ class TrendingPrograms(ValidatingJob):
         return counts.agg(F.count("*").alias("plays"))
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        challengers = store(self._ranked(batch), "challengers")
-        stored = self.leaderboard.read(version, challengers.schema)
-        holders = splittable_join(stored, challengers, PERIOD_KEY, "left_semi")
-        contenders = upsert(holders, challengers, [*PERIOD_KEY, "content_id"])
-        self.leaderboard.merge(self._ranked(contenders), version)
+        with cached(self._ranked(batch)) as challengers:
+            stored = self.leaderboard.read(version, challengers.schema)
+            holders = splittable_join(stored, challengers, PERIOD_KEY, "left_semi")
+            contenders = upsert(holders, challengers, [*PERIOD_KEY, "content_id"])
+            self.leaderboard.merge(self._ranked(contenders), version)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()
@@ -87,16 +87,9 @@ class Sessions(ValidatingJob):
         self._stints = MergeTable(spark, f"{folder}/session_programs", sessions.SESSION_KEY)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        plays = store(sessions.plays_as_stints(self.validated(batch).where("is_valid")), "plays")
-        reach = plays.groupBy("user_id").agg(
-            add_seconds(F.min("session_start"), -sessions.IDLE_SECONDS).alias("reach_from"),
-            add_seconds(F.max("session_end"), sessions.IDLE_SECONDS).alias("reach_to"),
-        )
-        within_reach = F.expr("reach_from <= session_end AND session_start <= reach_to")
-        stored = self._stints.read(version, plays.schema)
-        reopened = splittable_join(stored, reach, ["user_id"], "left_semi", within_reach)
-        reopened = store(reopened, "reopened")
-        stints = store(sessions.session_programs(plays.unionByName(reopened)), "stints")
+        with cached(sessions.plays_as_stints(self.validated(batch).where("is_valid"))) as plays:
+            reopened = checkpoint(self._within_reach(plays, version))
+            stints = checkpoint(sessions.session_programs(plays.unionByName(reopened)))
         run_together(
             self.spark,
             partial(self._stints.merge, stints, version, reopened),
@@ -105,3 +98,13 @@ class Sessions(ValidatingJob):
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+    def _within_reach(self, plays: DataFrame, version: int) -> DataFrame:
+        """The stored stints of every session that the new plays could extend."""
+        reach = plays.groupBy("user_id").agg(
+            add_seconds(F.min("session_start"), -sessions.IDLE_SECONDS).alias("reach_from"),
+            add_seconds(F.max("session_end"), sessions.IDLE_SECONDS).alias("reach_to"),
+        )
+        is_near = F.expr("reach_from <= session_end AND session_start <= reach_to")
+        stored = self._stints.read(version, plays.schema)
+        return splittable_join(stored, reach, ["user_id"], "left_semi", is_near)

@@ -11,15 +11,35 @@ from airtally.operators.staging import stage_events, stage_schedule
 from airtally.operators.validation import judge_events
 from airtally.workspace import store
 
+# State that is never dropped outgrows the heap, so it is kept in RocksDB.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with settings for stateful streams, which leaves the caller's alone."""
+    settings = {name: v for name, v in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are not coalesced, and beyond one machine's cores they only add files.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    session = spark.newSession()
+    for name, value in {**_STATE_STORE, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
 
 def read_landing(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land under `path`, as a stream with a raw table's declared schema."""
-    reader = spark.readStream.schema(schemas.STORED[table]).option("recursiveFileLookup", True)
+    reader = _streaming_session(spark).readStream.schema(schemas.STORED[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 class StreamingJob(ABC):

@@ -4,10 +4,10 @@ That folder is shared by all machines, so nothing stored here is lost with an ex
 """
 
 import tempfile
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.errors import JobError
 
@@ -42,8 +42,8 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def store_and_measure(frame: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
-    """`store` a frame and compute one aggregate of its rows in the same pass."""
+def store_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """`store` a frame and count its rows in the same pass."""
     observation = Observation()
-    stored = store(frame.observe(observation, measure.alias("measure")), label)
-    return stored, observation.get["measure"]
+    stored = store(frame.observe(observation, F.count("*").alias("rows")), label)
+    return stored, observation.get["rows"]
