@@ -41,8 +41,8 @@ def program_families(audience: DataFrame, min_jaccard: Fraction = FAMILY_JACCARD
     is_strong = F.col("shared_viewers") * min_jaccard.denominator >= union * min_jaccard.numerator
     links = coviewing(audience).where(is_strong).selectExpr("content_id_1 a", "content_id_2 b")
     programs = audience.select("content_id").distinct()
-    labelled = splittable_join(programs, connected_components(links), {"content_id": "node"}, "left")
-    return labelled.selectExpr(
+    families = connected_components(links)
+    return splittable_join(programs, families, {"content_id": "node"}, "left").selectExpr(
         "content_id",
         "coalesce(component, content_id) AS cluster_id",
         "coalesce(component_size, 1) AS cluster_size",
@@ -64,7 +64,10 @@ def program_moves(valid: DataFrame, within_seconds: int = IDLE_SECONDS) -> DataF
 def flow_ranks(valid: DataFrame, iterations: int = 20) -> DataFrame:
     """Rank programs by PageRank over `program_moves`."""
     return page_rank(program_moves(valid), iterations).selectExpr(
-        "node AS content_id", "weight_in AS moves_in", "weight_out AS moves_out", "rank AS flow_rank"
+        "node AS content_id",
+        "weight_in AS moves_in",
+        "weight_out AS moves_out",
+        "rank AS flow_rank",
     )
 
 

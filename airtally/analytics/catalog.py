@@ -17,7 +17,9 @@ def _versions_with_days(programs: DataFrame) -> DataFrame:
 def coverage_gaps(enriched: DataFrame, programs: DataFrame) -> DataFrame:
     """The viewing that found no program version, per content and `cause`."""
     histories = filter_plausible_validity(programs).groupBy(F.col("program_id").alias("content_id"))
-    spans = histories.agg(F.min("valid_from").alias("known_from"), F.max("valid_to").alias("known_to"))
+    spans = histories.agg(
+        F.min("valid_from").alias("known_from"), F.max("valid_to").alias("known_to")
+    )
     unmatched = enriched.where("program_id IS NULL").withColumn("event_day", event_day())
     cause = F.expr(
         """CASE

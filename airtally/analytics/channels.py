@@ -7,12 +7,11 @@ from airtally.functions.clock import HOUR, add_seconds, seconds_between
 from airtally.functions.measures import event_day, play_seconds
 from airtally.operators.intervals import join_at, join_overlapping, newest_on_top
 from airtally.operators.joins import splittable_join
-from airtally.operators.matching import SLOT_SPAN, linear_events
+from airtally.operators.matching import PLAY_SPAN, SLOT_SPAN, linear_events
 from airtally.operators.ordering import with_neighbour
 from airtally.operators.overlaps import CHANNEL
 from airtally.workspace import checkpoint
 
-PLAY_SPAN = ("start_time_ts", "end_time_ts")
 AIRING = (*CHANNEL, "program_id", "broadcast_start_ts")
 SWITCH_SECONDS = 300
 
@@ -96,9 +95,10 @@ def daily_shares(attributed: DataFrame) -> DataFrame:
     Ranks are worked out over a day's distinct totals and joined back, not over its channels.
     """
     day = ["tenant", "event_day"]
-    per_channel = attributed.dropna(subset="channel_id").groupBy("tenant", event_day(), "channel_id")
     channels = checkpoint(
-        per_channel.agg(
+        attributed.dropna(subset="channel_id")
+        .groupBy("tenant", event_day(), "channel_id")
+        .agg(
             F.sum(play_seconds()).alias("watched_seconds"),
             F.count_distinct("user_id").alias("viewers"),
         )
@@ -117,7 +117,7 @@ def daily_shares(attributed: DataFrame) -> DataFrame:
 
 
 def switch_flows(attributed: DataFrame, within_seconds: int = SWITCH_SECONDS) -> DataFrame:
-    """How often viewers start one channel right after another, and each channel's outflow shares."""
+    """How often viewers go from one channel straight to another, and each route's share."""
     viewer, order = ["tenant", "user_id"], [*PLAY_SPAN, "channel_id"]
     plays = attributed.select(*viewer, *order).dropna().distinct()
     pause = seconds_between("previous.end_time_ts", "start_time_ts")

@@ -40,10 +40,14 @@ def daily_quality(validated: DataFrame, limit: float = Thresholds.invalid_ratio)
     return rated.withColumn("passed", F.col("invalid_ratio") <= limit)
 
 
-def hourly_quality(validated: DataFrame, limit: float = Thresholds.invalid_ratio) -> DataFrame:
-    """Events and failures per tenant and hour, with an `alarm` above the limit. Takes a stream."""
+def hourly_counts(validated: DataFrame) -> DataFrame:
+    """Events and invalid events per tenant and hour."""
     hour = period_start("start_time_ts", HOUR).alias("hour_start")
-    counts = validated.groupBy("tenant", hour).agg(*_event_counts())
+    return validated.groupBy("tenant", hour).agg(*_event_counts())
+
+
+def with_alarm(counts: DataFrame, limit: float = Thresholds.invalid_ratio) -> DataFrame:
+    """Add the `invalid_ratio` of such counts, and an `alarm` where it is above the limit."""
     rated = counts.selectExpr("*", "invalid_events / events AS invalid_ratio")
     return rated.withColumn("alarm", F.col("invalid_ratio") > limit)
 

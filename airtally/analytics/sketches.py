@@ -27,7 +27,8 @@ def _audience() -> Column:
 
 def program_reach(valid: DataFrame) -> DataFrame:
     """Exact events and estimated viewers per tenant and program."""
-    programs = valid.select("tenant", "content_id", "user_id").dropna().groupBy("tenant", "content_id")
+    program = ["tenant", "content_id"]
+    programs = valid.select(*program, "user_id").dropna().groupBy(*program)
     estimate = F.theta_sketch_estimate(_audience())
     return programs.agg(F.count("*").alias("events"), estimate.alias("approx_viewers"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import DAY, HOUR, epoch_seconds, period_start
 from airtally.functions.measures import event_day, play_seconds
 from airtally.operators.intervals import sweep
+from airtally.operators.matching import PLAY_SPAN
 
 PANEL_WEIGHT = 10
 
@@ -15,7 +16,7 @@ PANEL_WEIGHT = 10
 def hourly_peaks(valid: DataFrame) -> DataFrame:
     """Per tenant and hour: the plays started, and the most that ran at any of those starts."""
     plays = valid.dropna(subset="tenant")
-    starts = sweep(plays, ["tenant"], "start_time_ts", "end_time_ts", DAY).where("opened > 0")
+    starts = sweep(plays, ["tenant"], *PLAY_SPAN, DAY).where("opened > 0")
     return starts.groupBy("tenant", period_start("moment", HOUR).alias("hour_start")).agg(
         F.sum("opened").alias("plays_started"),
         F.max("depth").alias("peak_streams"),
@@ -39,7 +40,7 @@ def simultaneous_streams(valid: DataFrame) -> DataFrame:
         .groupBy("user_id", "event_id", "start_time_ts")
         .agg(F.max("end_time_ts").alias("end_time_ts"))
     )
-    moments = sweep(plays, ["user_id"], "start_time_ts", "end_time_ts", DAY)
+    moments = sweep(plays, ["user_id"], *PLAY_SPAN, DAY)
     return (
         moments.withColumn("second", epoch_seconds("moment"))
         .groupBy("user_id")
@@ -60,7 +61,8 @@ def active_viewers(valid: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFram
     is active again. Adding up those entries and exits avoids a distinct count for every span.
     """
     visits = valid.select("tenant", "user_id", event_day()).dropna().distinct()
-    next_visit = F.lead("event_day").over(Window.partitionBy("tenant", "user_id").orderBy("event_day"))
+    viewer_days = Window.partitionBy("tenant", "user_id").orderBy("event_day")
+    next_visit = F.lead("event_day").over(viewer_days)
     away = F.least(F.datediff(next_visit, "event_day"), F.lit(max(spans)))
     absences = visits.withColumn("away", away).groupBy("tenant", "event_day", "away").count()
 

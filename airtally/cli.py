@@ -19,6 +19,20 @@ from airtally.policy import POLICIES
 from airtally.session import build_session
 from airtally.sources.csv_files import read_numbered_lines
 from airtally.sources.tables import read_stored, write_parquet
+from airtally.streaming import audience, events, programming
+
+STREAMING_JOBS = {
+    "ingestion": events.Ingestion,
+    "deduplication": events.Deduplication,
+    "late-events": events.LateEventRouting,
+    "corrections": events.Corrections,
+    "hourly-quality": audience.HourlyQuality,
+    "trending": audience.TrendingPrograms,
+    "sessions": audience.Sessions,
+    "dimension": programming.ProgramDimension,
+    "conflicts": programming.ScheduleConflicts,
+    "matching": programming.ScheduleMatching,
+}
 
 _OPTIONS = {
     "--data-dir": {"required": True, "help": "folder of the inputs"},
@@ -37,6 +51,9 @@ _OPTIONS = {
     "--files": {"required": True, "help": "folder of re-sent event CSV files"},
     "--database": {"required": True, "help": "catalog database of the warehouse tables"},
     "--raw-prefix": {"default": "raw.", "help": "what precedes the raw tables' catalog names"},
+    "--landing-dir": {"required": True, "help": "folder in which files land under <table>/"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
 }
 
 log = logging.getLogger(__name__)
@@ -44,8 +61,14 @@ log = logging.getLogger(__name__)
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate and enrich a CSV delivery, and write its summary."""
-    policy = POLICIES[args.policy]
-    ingest.run_ingest(spark, args.data_dir, args.output_dir, args.csv_copies, policy, args.multiline)
+    ingest.run_ingest(
+        spark,
+        args.data_dir,
+        args.output_dir,
+        csv_copies=args.csv_copies,
+        policy=POLICIES[args.policy],
+        multiline=args.multiline,
+    )
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
@@ -84,9 +107,9 @@ def _rerun_days(spark: SparkSession, args: Namespace) -> None:
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Merge re-sent files into the corrected events, which start as the stored raw events."""
-    events = CorrectedEvents(spark, args.output_dir)
-    events.initialize(read_stored(spark, args.data_dir, "viewing_events"))
-    events.apply(read_numbered_lines(spark, args.files))
+    corrected = CorrectedEvents(spark, args.output_dir)
+    corrected.initialize(read_stored(spark, args.data_dir, "viewing_events"))
+    corrected.apply(read_numbered_lines(spark, args.files))
 
 
 def _build_facts(spark: SparkSession, args: Namespace) -> None:
@@ -100,6 +123,15 @@ def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.database).load(*map(spark.read.parquet, paths))
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job over what has landed, resuming where it last stopped."""
+    job_type = STREAMING_JOBS[args.job]
+    standing = (read_stored(spark, args.data_dir, table) for table in job_type.standing)
+    job = job_type(spark, args.output_dir, *standing)
+    streams = job.read_landing(args.landing_dir, args.files_per_batch)
+    job.start(*streams, every=args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over stored raw tables and write its result."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -127,6 +159,8 @@ def _parser() -> ArgumentParser:
     command("correct", _correct, *folders, "--files")
     command("build-facts", _build_facts, "--database", "--raw-prefix")
     command("load-warehouse", _load_warehouse, "--output-dir", "--database")
+    pacing = ("--landing-dir", "--every", "--files-per-batch")
+    command("stream", _stream, *folders, *pacing).add_argument("job", choices=STREAMING_JOBS)
     command("query", _query, *folders).add_argument(
         "name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s"
     )

@@ -23,7 +23,13 @@ AUDIENCE = LinearModel(
         "same_place": ["tenant", "channel_id", "program_id", "hour"],
         "channel": ["tenant", "channel_id"],
     },
-    numbers=["channel_hour", "channel_hour * hours", "program_hour", "same_place", "channel * hours"],
+    numbers=[
+        "channel_hour",
+        "program_hour",
+        "same_place",
+        "channel_hour * hours",
+        "channel * hours",
+    ],
     categories=["hour", "weekday(broadcast_start_ts)"],
     prior_weight=1.0,
 )
@@ -38,7 +44,8 @@ def forecast_audiences(ratings: DataFrame, cutoff: date, folder: str) -> DataFra
     training = airings.where(is_past).selectExpr("*", "double(viewers) AS label")
     AUDIENCE.train(training, f"{folder}/model")
     scored = AUDIENCE.score(airings.where(~is_past), f"{folder}/model")
-    predictions = scored.selectExpr(*AIRING, "viewers", "greatest(estimate, 0) AS predicted_viewers")
+    predicted = F.expr("greatest(estimate, 0) AS predicted_viewers")
+    predictions = scored.select(*AIRING, "viewers", predicted)
 
     def errors(stored: DataFrame) -> DataFrame:
         return stored.withColumn("mean", training.agg(F.avg("viewers")).scalar()).selectExpr(

@@ -46,7 +46,7 @@ def train(programs: DataFrame, folder: str) -> None:
 
 
 def score(programs: DataFrame, folder: str) -> DataFrame:
-    """Add `predicted_genre` and its `confidence`. Without a known word it is the commonest genre."""
+    """Add `predicted_genre` and its `confidence`. With no known word, the commonest genre."""
     weights = programs.sparkSession.read.parquet(f"{folder}/weights")
     priors = programs.sparkSession.read.parquet(f"{folder}/priors")
     known = splittable_join(_words(programs), weights, ["word"], "left_semi")

@@ -48,7 +48,8 @@ def predict_completion(enriched: DataFrame, cutoff: date, folder: str) -> DataFr
     )
     examples = store(plays.select("event_id", "finished", "earliest.*"), "examples")
     is_past = event_day() < cutoff
-    COMPLETION.train(examples.where(is_past).selectExpr("*", "double(finished) label"), f"{folder}/model")
+    training = examples.where(is_past).selectExpr("*", "double(finished) AS label")
+    COMPLETION.train(training, f"{folder}/model")
     scored = COMPLETION.score(examples.where(~is_past), f"{folder}/model")
     predictions = scored.selectExpr("event_id", "start_time_ts", "finished", "estimate probability")
     return publish(predictions, lambda stored: area_under_roc(stored, "finished"), folder)
@@ -61,7 +62,9 @@ def _latest_lengths(programs: DataFrame) -> DataFrame:
     return greatest_per_key(lengths.where("length > 0"), ["content_id"], ["valid_from"])
 
 
-def impute_minutes(validated: DataFrame, programs: DataFrame, cutoff: date, folder: str) -> DataFrame:
+def impute_minutes(
+    validated: DataFrame, programs: DataFrame, cutoff: date, folder: str
+) -> DataFrame:
     """Estimate the minutes of plays that lack only their end (`imputed`).
 
     Valid plays from the cutoff on are estimated the same way (`test`), to show the error. The

@@ -45,7 +45,8 @@ def _popular(seen: DataFrame, k: int) -> DataFrame:
     places = seen.groupBy("user_id").count().selectExpr(
         "user_id", f"explode(sequence(1L, count + {k})) AS position"
     )
-    return splittable_join(places, chart, ["position"]).selectExpr(*_CHOICE, "1e-3 / position score")
+    offers = splittable_join(places, chart, ["position"])
+    return offers.selectExpr(*_CHOICE, "1e-3 / position AS score")
 
 
 def recommend(
@@ -70,8 +71,11 @@ def recommend(
             best_unseen(popular).withColumn("is_model", F.lit(False))
         )
         taken = splittable_join(offers, history.where("NOT is_past"), _CHOICE, "left_semi")
-        return taken.selectExpr("count_if(is_model) AS hits", "count_if(NOT is_model) baseline_hits")
+        return taken.selectExpr(
+            "count_if(is_model) AS hits", "count_if(NOT is_model) AS baseline_hits"
+        )
 
     votes = _similar_to_seen(seen, neighbours).union(popular)
+    # Rounding keeps the order of summation from deciding between equal programs.
     scores = votes.groupBy(*_CHOICE).agg(F.expr("rint(sum(score) * 1e12) / 1e12 AS score"))
     return publish(best_unseen(scores), hits, folder)

@@ -45,7 +45,8 @@ def segment_viewers(
     time = F.sum(hundredths("viewing_duration_minutes")).alias("time")
     watched = store(plays.groupBy("user_id", "genre").agg(time), "watched")
     viewers = _cluster(watched, segments, seed)
-    profiles = splittable_join(watched, viewers, ["user_id"]).selectExpr("*", "time / total AS share")
+    share = F.col("time") / F.col("total")
+    profiles = splittable_join(watched, viewers, ["user_id"]).withColumn("share", share)
 
     sizes = viewers.groupBy("segment").agg(F.count("*").alias("viewers"))
     summed = profiles.groupBy("segment", "genre").agg(F.sum("share").alias("shares"))

@@ -59,7 +59,8 @@ def shared_members(
         flag = F.when(F.col("member") == member, 1 << position).otherwise(flag)
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"), F.sum(flag).alias("bits"))
     code = f"shiftleft(monotonically_increasing_id(), {_FLAG_BITS}) | bits AS code"
-    sets = store(sizes.where(F.col("size") >= min_shared).selectExpr("set_id", "size", code), "sets")
+    large_enough = sizes.where(F.col("size") >= min_shared)
+    sets = store(large_enough.selectExpr("set_id", "size", code), "sets")
 
     coded = splittable_join(memberships, sets, ["set_id"])
     ordinary = splittable_join(coded, degrees.where(~F.col("member").isin(busiest)), ["member"])

@@ -12,6 +12,7 @@ from airtally.operators.intervals import copy_to_buckets, coverage, join_at
 from airtally.operators.joins import splittable_join
 from airtally.policy import SlotBounds
 
+PLAY_SPAN = ("start_time_ts", "end_time_ts")
 SLOT_SPAN = ("broadcast_start_ts", "broadcast_end_ts")
 AIRED_PROGRAM = ("tenant", "program_id")
 EVENT_TO_SLOT = {"tenant": "tenant", "content_id": "program_id"}
@@ -85,7 +86,7 @@ def with_first_match_date(events: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def event_slot_pairs(events: DataFrame, schedule: DataFrame) -> DataFrame:
-    """One row per linear event and slot that it matches. Either side may be a stream."""
+    """One row per linear event and slot that it matches."""
     plays = linear_events(events).select("event_id", "tenant", "content_id", "start_time_ts")
     slots = schedule.select(*AIRED_PROGRAM, "schedule_id", "channel_id", *SLOT_SPAN)
     bucketed = copy_to_buckets(slots, *SLOT_SPAN, HOUR)

@@ -5,16 +5,16 @@ in a new folder under `spark.checkpoint.dir`; to choose the place, call the job
 """
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query in this package, by the name of its function."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__))
     return {
         name: function
         for module in modules

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import affinity, programs, sessions, viewers
+from airtally.operators.matching import PLAY_SPAN
 from airtally.plans.datasets import Datasets
 from airtally.sources.tables import write_parquet
-from airtally.workspace import scratch_folder
+from airtally.workspace import scratch_folder, store
 
 
 def program_viewing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def peak_concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's sittings, separated by more than thirty idle minutes."""
-    return sessions.sessionize(Datasets(spark, data_dir).valid())
+    plays = Datasets(spark, data_dir).valid().select("user_id", "content_id", *PLAY_SPAN)
+    return sessions.sessionize(store(plays, "plays"))
 
 
 def viewer_overlapping_streams(spark: SparkSession, data_dir: str) -> DataFrame:

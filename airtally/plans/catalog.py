@@ -10,7 +10,7 @@ from airtally.jobs.dimension import HighWaterDimension, RefreshedDimension, rebu
 from airtally.jobs.layout import Outputs
 from airtally.operators import dimension
 from airtally.plans.datasets import Datasets, as_text
-from airtally.workspace import scratch_folder
+from airtally.workspace import scratch_folder, store
 
 VALIDITY = ("valid_from", "valid_to")
 FIRST_LOAD = date(2025, 3, 15)
@@ -91,4 +91,5 @@ def metadata_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_facts_after_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose program attributes were overturned by snapshots that came after them."""
     data = Datasets(spark, data_dir)
-    return catalog.restatements(data.valid(), data.snapshots())
+    plays = data.valid().select("event_id", "content_id", "start_time_ts", "load_date")
+    return catalog.restatements(store(plays, "plays"), data.snapshots())

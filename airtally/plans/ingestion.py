@@ -41,7 +41,8 @@ def stage_viewing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw slot with its times typed."""
-    return Datasets(spark, data_dir).schedule().drop("broadcast_start", "broadcast_end", "load_date")
+    schedule = Datasets(spark, data_dir).schedule()
+    return schedule.drop("broadcast_start", "broadcast_end", "load_date")
 
 
 def stage_program_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

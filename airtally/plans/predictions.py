@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics.channels import slot_ratings
 from airtally.models import anomalies, churn, forecast, genres, plays, recommendations, segments
+from airtally.operators.matching import PLAY_SPAN
 from airtally.plans.datasets import Datasets
-from airtally.workspace import scratch_folder
+from airtally.workspace import scratch_folder, store
 
 # The first day of the viewing, and of the catalog, that models do not learn from by default.
 VIEWING_CUTOFF = date(2025, 3, 31)
@@ -71,4 +72,6 @@ def segment_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_abnormal_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score per account for looking automated, shared or faulty, and whether to review it."""
-    return anomalies.score_accounts(Datasets(spark, data_dir).validated())
+    validated = Datasets(spark, data_dir).validated()
+    plays = store(validated.select("user_id", "event_id", "is_valid", *PLAY_SPAN), "plays")
+    return anomalies.score_accounts(plays)

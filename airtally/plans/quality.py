@@ -8,11 +8,13 @@ from airtally.analytics import quality
 from airtally.errors import GateFailure
 from airtally.jobs import reporting
 from airtally.jobs.dimension import rebuild_dimension
+from airtally.jobs.ingest import enrich
 from airtally.jobs.layout import ENRICHED_EVENTS, QUALITY_GATE, Outputs
 from airtally.operators import reports
 from airtally.operators.gate import Thresholds
-from airtally.plans.datasets import ENRICHED_COLUMNS, Datasets
-from airtally.session import run_together
+from airtally.operators.matching import PLAY_SPAN
+from airtally.plans.datasets import EVENT_COLUMNS, Datasets
+from airtally.session import cached, run_together
 from airtally.sources import summaries
 from airtally.sources.tables import write_parquet
 from airtally.workspace import scratch_folder
@@ -21,8 +23,9 @@ log = logging.getLogger(__name__)
 
 
 def _store_summary(data: Datasets, outputs: Outputs) -> None:
-    summary = reports.validation_summary(data.validated(), data.enriched())
-    summaries.write_summary(summary, outputs.summary)
+    with cached(data.validated().select("is_valid", "content_id", *PLAY_SPAN)) as validated:
+        enriched = enrich(validated, data.raw("program_metadata"))
+        summaries.write_summary(reports.validation_summary(validated, enriched), outputs.summary)
 
 
 def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -45,12 +48,10 @@ def validation_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_dashboard_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary and the enriched events, and compute the dashboard from them."""
     data, outputs = Datasets(spark, data_dir), Outputs(scratch_folder(spark, "dashboard"))
-    enriched, enriched_dir = data.enriched(), outputs.parquet(ENRICHED_EVENTS)
-    run_together(
-        spark,
-        lambda: _store_summary(data, outputs),
-        lambda: write_parquet(enriched.select(*ENRICHED_COLUMNS), enriched_dir),
-    )
+    enriched_dir = outputs.parquet(ENRICHED_EVENTS)
+    with cached(data.validated().select(*EVENT_COLUMNS, "is_valid")) as validated:
+        enriched = write_parquet(enrich(validated, data.raw("program_metadata")), enriched_dir)
+        summaries.write_summary(reports.validation_summary(validated, enriched), outputs.summary)
     return reporting.build_dashboard(spark, outputs.summary, enriched_dir)
 
 

@@ -4,88 +4,76 @@ The rows land in several deliveries. The job drains each one and stops, and is t
 again from its checkpoint, as a job on a timer would be.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airtally.plans.datasets import ENRICHED_COLUMNS, Datasets, as_text
 from airtally.sources.replay import Landing, by_file, by_load_date
 from airtally.streaming import audience, events, programming
-from airtally.streaming.base import StreamingJob, read_landing
+from airtally.streaming.base import StreamingJob
 from airtally.workspace import scratch_folder
 
 DELIVERIES = 3
 
-_EVENTS = "viewing_events"
-_SCHEDULE = "broadcast_schedule"
 
+def _delivery_number(rows: DataFrame) -> Column:
+    return by_load_date(rows, DELIVERIES) if "load_date" in rows.columns else by_file(DELIVERIES)
 
-def _landing(rows: DataFrame) -> Landing:
-    is_loaded_daily = "load_date" in rows.columns
-    return Landing(rows, by_load_date(rows, DELIVERIES) if is_loaded_daily else by_file(DELIVERIES))
 
-
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    job_type: type[StreamingJob],
-    streamed: list[str],
-    standing: tuple[str, ...] = (),
-) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str, job_type: type[StreamingJob]) -> DataFrame:
     data = Datasets(spark, data_dir)
-    job = job_type(spark, scratch_folder(spark, "stream"), *map(data.raw, standing))
-    landings = {table: _landing(data.raw(table)) for table in streamed}
-    streams = [read_landing(spark, landing.path, table) for table, landing in landings.items()]
-    while any([landing.deliver_next() for landing in landings.values()]):
+    job = job_type(spark, scratch_folder(spark, "stream"), *map(data.raw, job_type.standing))
+    landing = Landing(spark, {table: data.raw(table) for table in job.streamed}, _delivery_number)
+    streams = job.read_landing(landing.path)
+    while landing.deliver_next():
         job.drain(*streams)
     return job.result()
 
 
 def stream_validate_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched events, validated and enriched as their files land."""
-    enriched = _replay(spark, data_dir, events.Ingestion, [_EVENTS], (_SCHEDULE, "program_metadata"))
-    return enriched.select(*ENRICHED_COLUMNS)
+    return _replay(spark, data_dir, events.Ingestion).select(*ENRICHED_COLUMNS)
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw events, each passed on when first seen."""
-    return _replay(spark, data_dir, events.Deduplication, [_EVENTS])
+    return _replay(spark, data_dir, events.Deduplication)
 
 
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's cutoff, and how many of its events were on time, late or undated."""
-    return _replay(spark, data_dir, events.LateEventRouting, [_EVENTS])
+    return _replay(spark, data_dir, events.LateEventRouting)
 
 
 def stream_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events after the re-sent files have landed in no particular order."""
-    return _replay(spark, data_dir, events.Corrections, ["event_csv_lines"], (_EVENTS,))
+    return _replay(spark, data_dir, events.Corrections)
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts and alarms per tenant and hour."""
-    return _replay(spark, data_dir, audience.HourlyQuality, [_EVENTS], (_SCHEDULE,))
+    return _replay(spark, data_dir, audience.HourlyQuality)
 
 
 def stream_trending_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's three most started programs over a sliding hour."""
-    return _replay(spark, data_dir, audience.TrendingPrograms, [_EVENTS], (_SCHEDULE,))
+    return _replay(spark, data_dir, audience.TrendingPrograms)
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers' sessions, extended and joined as late plays arrive."""
-    return _replay(spark, data_dir, audience.Sessions, [_EVENTS], (_SCHEDULE,))
+    return _replay(spark, data_dir, audience.Sessions)
 
 
 def stream_program_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact program dimension, kept right while snapshots stream in."""
-    dimension = _replay(spark, data_dir, programming.ProgramDimension, ["program_snapshots"])
-    return as_text(dimension, "valid_from", "valid_to")
+    return as_text(_replay(spark, data_dir, programming.ProgramDimension), "valid_from", "valid_to")
 
 
 def stream_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap report, built up as slots are published."""
-    return _replay(spark, data_dir, programming.ScheduleConflicts, [_SCHEDULE])
+    return _replay(spark, data_dir, programming.ScheduleConflicts)
 
 
 def stream_schedule_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a linear event and a slot that it matches, with both sides streamed."""
-    return _replay(spark, data_dir, programming.ScheduleMatching, [_EVENTS, _SCHEDULE])
+    return _replay(spark, data_dir, programming.ScheduleMatching)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics.quality import reconcile
 from airtally.jobs import ingest
-from airtally.jobs.layout import ENRICHED_EVENTS, Outputs
+from airtally.jobs.layout import ENRICHED_EVENTS, VALID_EVENTS, Outputs
 from airtally.jobs.reporting import run_audit_suite
 from airtally.jobs.warehouse import FACTS, TOP_PROGRAMS, Warehouse, publish_views
 from airtally.operators.enrichment import enrich_all_events, fact_events
@@ -15,7 +15,7 @@ from airtally.operators.staging import localize
 from airtally.plans.datasets import ENRICHED_COLUMNS, Datasets, as_text
 from airtally.policy import WAREHOUSE
 from airtally.sources.tables import materialize
-from airtally.workspace import scratch_folder
+from airtally.workspace import scratch_folder, store
 
 
 def _publish_raw_tables(spark: SparkSession, data_dir: str) -> str:
@@ -75,7 +75,8 @@ def warehouse_top_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the main job's datasets under the warehouse's keys, and return `enriched_events`."""
     data, warehouse = Datasets(spark, data_dir), _new_warehouse(spark)
-    warehouse.load(data.valid(), data.enriched())
+    valid = store(data.valid().drop("start_time", "end_time", "validation_reasons"), VALID_EVENTS)
+    warehouse.load(valid, ingest.enrich(valid, data.raw("program_metadata")))
     return as_text(warehouse.table(ENRICHED_EVENTS), "valid_from_ts", "valid_to_ts")
 
 

@@ -5,8 +5,6 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
-    DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -16,9 +14,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 FLAG = BooleanType()
-INT = IntegerType()
 LONG = LongType()
-DOUBLE = DoubleType()
 DATE = DateType()
 TIME = TimestampNTZType()
 NUMERIC = DecimalType(18, 2)

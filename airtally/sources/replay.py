@@ -4,6 +4,7 @@ This is how history is backfilled: the rows are unchanged, and the same batch an
 run on them as on live deliveries.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,24 +43,37 @@ def by_file(deliveries: int) -> Column:
 
 
 class Landing:
-    """A landing folder, `path`, into which a table's rows arrive one delivery at a time."""
-
-    def __init__(self, rows: DataFrame, delivery: Column):
-        self._spark = rows.sparkSession
-        root = scratch_folder(self._spark, "replay")
-        self.path = f"{root}/landing"
-        files.make_folder(self._spark, self.path)
-        numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-        numbered.write.partitionBy("delivery").parquet(f"{root}/waiting")
-        self._waiting = files.matching(self._spark, f"{root}/waiting/delivery=*")
-        if not self._waiting:
-            self._waiting = [f"{root}/waiting/delivery=empty"]
-            rows.write.parquet(self._waiting[0])
+    """A folder, `path`, in which tables' rows arrive under `<table>/` one delivery at a time.
+
+    `delivery_number` is given each table and says in which delivery each of its rows comes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame],
+        delivery_number: Callable[[DataFrame], Column],
+    ):
+        self._spark = spark
+        self.path = scratch_folder(spark, "landing")
+        self._waiting = {
+            table: self._split(rows, delivery_number(rows)) for table, rows in tables.items()
+        }
+        for table in tables:
+            files.make_folder(spark, f"{self.path}/{table}")
 
     def deliver_next(self) -> bool:
-        """Move the next delivery into the landing folder; False if none was left."""
-        if not self._waiting:
-            return False
-        folder = self._waiting.pop(0)
-        files.move(self._spark, folder, f"{self.path}/{folder.rpartition('=')[2]}")
-        return True
+        """Move each table's next delivery into the folder; False if none was left."""
+        due = {table: folders.pop(0) for table, folders in self._waiting.items() if folders}
+        for table, folder in due.items():
+            files.move(self._spark, folder, f"{self.path}/{table}/{folder.rpartition('=')[2]}")
+        return bool(due)
+
+    def _split(self, rows: DataFrame, number: Column) -> list[str]:
+        """Write one folder per delivery. An empty table still makes one, empty, delivery."""
+        root = scratch_folder(self._spark, "waiting")
+        numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
+        numbered.write.partitionBy("delivery").parquet(root)
+        if not files.matching(self._spark, f"{root}/delivery=*"):
+            rows.write.parquet(f"{root}/delivery=0")
+        return files.matching(self._spark, f"{root}/delivery=*")

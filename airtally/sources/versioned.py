@@ -121,9 +121,6 @@ class MergeTable(_VersionedDataset):
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         if version >= self.next_version():
             self._write(rows, kind, version)
-        else:
-            # A stateful stream saves its state only if the repeated batch is read to the end.
-            rows.write.format("noop").mode("overwrite").save()
 
     def _since_full_copy(self, before: int | None) -> list[_Version]:
         versions = self._versions(before)

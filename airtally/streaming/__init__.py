@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep stored datasets up to date as files land.
 
-None of them sets a watermark: a row counts however late it is, so each result equals its batch
-counterpart whatever the batch sizes and restarts.
+A row counts however late it is, so each result equals its batch counterpart whatever the batch
+sizes and restarts. No watermark may therefore drop anything, and what a job has to remember
+grows for ever. Most jobs keep that in Parquet tables beside their output and not in Spark's state
+store: it is cheaper there, and a stream without stateful operators keeps adaptive execution,
+which is what splits the hot keys in its joins.
 """

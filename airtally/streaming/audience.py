@@ -6,32 +6,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.analytics import sessions
-from airtally.analytics.quality import hourly_quality
-from airtally.functions.clock import add_seconds
+from airtally.analytics.quality import hourly_counts, with_alarm
+from airtally.functions.clock import HOUR, MINUTE, add_seconds, period_start
 from airtally.operators.joins import splittable_join
-from airtally.operators.merge import upsert
 from airtally.session import cached, run_together
-from airtally.sources.versioned import MergeTable
+from airtally.sources.versioned import AppendLog, MergeTable
 from airtally.streaming.base import ValidatingJob
 from airtally.workspace import checkpoint
 
+HOUR_KEY = ("tenant", "hour_start")
 PERIOD_KEY = ("tenant", "period_start")
+QUARTER = 15 * MINUTE
 
 
 class HourlyQuality(ValidatingJob):
     """Keep a table of events, invalid events and an alarm per tenant and hour."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, schedule: DataFrame):
         super().__init__(spark, folder, schedule)
-        self.hours = MergeTable(spark, f"{folder}/hourly_quality", ["tenant", "hour_start"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return hourly_quality(self.validated(stream))
+        self.hours = MergeTable(spark, f"{folder}/hourly_quality", HOUR_KEY)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.hours.merge(batch, version)
+        arrived = hourly_counts(self.validated(batch))
+        stored = self.hours.read(version, arrived.schema)
+        both = arrived.selectExpr("*", "true AS touched").union(stored.selectExpr("*", "false"))
+        totals = both.groupBy(*HOUR_KEY).agg(
+            F.sum("events").alias("events"),
+            F.sum("invalid_events").alias("invalid_events"),
+            F.bool_or("touched").alias("touched"),
+        )
+        self.hours.merge(with_alarm(totals.where("touched").drop("touched")), version)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -40,38 +44,40 @@ class HourlyQuality(ValidatingJob):
 class TrendingPrograms(ValidatingJob):
     """Keep each tenant's `k` most started programs for every hour that begins on a quarter.
 
-    Counts only grow, so a program can enter a leaderboard only in a batch that plays it. The new
-    leaders are therefore among the old ones and the best of the batch's updated counts.
+    Plays are counted once, per quarter of an hour. A batch then ranks again only the hours that
+    it touches, from the counts of their four quarters.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, schedule: DataFrame, k: int = 3):
         super().__init__(spark, folder, schedule)
         self.k = k
         self.leaderboard = MergeTable(spark, f"{folder}/trending_programs", PERIOD_KEY)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        plays = self.validated(stream).where("is_valid").dropna(subset=["tenant", "content_id"])
-        period = F.window("start_time_ts", "60 minutes", "15 minutes")
-        counts = plays.groupBy("tenant", period["start"].alias("period_start"), "content_id")
-        return counts.agg(F.count("*").alias("plays"))
+        self._quarters = AppendLog(spark, f"{folder}/plays_per_quarter")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        with cached(self._ranked(batch)) as challengers:
-            stored = self.leaderboard.read(version, challengers.schema)
-            holders = splittable_join(stored, challengers, PERIOD_KEY, "left_semi")
-            contenders = upsert(holders, challengers, [*PERIOD_KEY, "content_id"])
-            self.leaderboard.merge(self._ranked(contenders), version)
+        quarter = period_start("start_time_ts", QUARTER).alias("quarter")
+        plays = self.validated(batch).where("is_valid").select("tenant", "content_id", quarter)
+        arrived = self._quarters.append(plays.dropna().groupBy(*plays.columns).count(), version)
+
+        touched = self._with_periods(arrived.select("tenant", "quarter")).select(*PERIOD_KEY)
+        so_far = self._with_periods(self._quarters.read(version + 1, arrived.schema))
+        counts = (
+            splittable_join(so_far, touched.distinct(), PERIOD_KEY, "left_semi")
+            .groupBy(*PERIOD_KEY, "content_id")
+            .agg(F.sum("count").alias("plays"))
+        )
+        best_first = Window.partitionBy(*PERIOD_KEY).orderBy(F.desc("plays"), "content_id")
+        rank = F.row_number().over(best_first).alias("top_rank")
+        ranked = counts.select(*PERIOD_KEY, rank, "content_id", "plays")
+        self.leaderboard.merge(ranked.where(F.col("top_rank") <= self.k), version)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()
 
-    def _ranked(self, counts: DataFrame) -> DataFrame:
-        best_first = Window.partitionBy(*PERIOD_KEY).orderBy(F.desc("plays"), "content_id")
-        rank = F.row_number().over(best_first).alias("top_rank")
-        ranked = counts.select(*PERIOD_KEY, rank, "content_id", "plays")
-        return ranked.where(F.col("top_rank") <= self.k)
+    @staticmethod
+    def _with_periods(quarters: DataFrame) -> DataFrame:
+        starts = (add_seconds("quarter", -earlier) for earlier in range(0, HOUR, QUARTER))
+        return quarters.withColumn("period_start", F.explode(F.array(*starts)))
 
 
 class Sessions(ValidatingJob):

@@ -32,30 +32,36 @@ def _streaming_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def read_landing(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land under `path`, as a stream with a raw table's declared schema."""
-    reader = _streaming_session(spark).readStream.schema(schemas.STORED[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
-
-
 class StreamingJob(ABC):
     """A stream whose outputs and checkpoint live together in one folder.
 
     Batch n is written as version n + 1 of each output, and reads earlier results only as they
     were before that version. A batch that is run again after a stop therefore writes the same
     rows to the same place. Version 0 is left for a table's initial load.
+
+    Attributes:
+        streamed: The raw tables that the job takes as streams, in order.
+        standing: The raw tables that its constructor takes whole, in order.
     """
 
+    streamed: tuple[str, ...] = ("viewing_events",)
+    standing: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def read_landing(self, path: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's streams: the Parquet files that land under `<path>/<table>`, as declared."""
+        reader = _streaming_session(self.spark).readStream.option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return [
+            reader.schema(schemas.STORED[table]).parquet(f"{path}/{table}")
+            for table in self.streamed
+        ]
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, with any state that Spark keeps."""
         return stream
@@ -87,6 +93,8 @@ class StreamingJob(ABC):
 class ValidatingJob(StreamingJob):
     """A job over raw events that judges them against a raw schedule which stands still."""
 
+    standing = ("broadcast_schedule",)
+
     def __init__(self, spark: SparkSession, folder: str, schedule: DataFrame):
         super().__init__(spark, folder)
         self._on_air = store(airtime(stage_schedule(schedule)), "airtime")

@@ -10,6 +10,7 @@ from airtally.functions.clock import DAY, add_seconds
 from airtally.jobs.corrections import CorrectedEvents
 from airtally.jobs.layout import ENRICHED_EVENTS, INVALID_EVENTS, VALID_EVENTS
 from airtally.operators.enrichment import enrich_events
+from airtally.operators.joins import splittable_join
 from airtally.operators.reports import validation_counts
 from airtally.operators.staging import nullify_empty, stage_events, stage_programs
 from airtally.operators.validation import split_valid
@@ -24,6 +25,8 @@ ROUTES = ("on_time_events", "late_events", "undated_events")
 class Ingestion(ValidatingJob):
     """Validate and enrich events as they land, and keep each batch's counts."""
 
+    standing = ("broadcast_schedule", "program_metadata")
+
     def __init__(self, spark: SparkSession, folder: str, schedule: DataFrame, metadata: DataFrame):
         super().__init__(spark, folder, schedule)
         self._programs = store(stage_programs(metadata), "programs")
@@ -51,8 +54,9 @@ class Ingestion(ValidatingJob):
 class Deduplication(StreamingJob):
     """Pass on each distinct raw event once, in the batch that first brings it.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate combines them
-    first, and a row is new when the first and the last batch that held it are the same.
+    Seen rows are looked up one by one, so they are kept in the state store. `dropDuplicates`
+    would shuffle every copy of a row to one task. An aggregate combines them first, and a row is
+    new when the first and the last batch that held it are the same.
     """
 
     output_mode = "update"
@@ -97,7 +101,7 @@ class LateEventRouting(StreamingJob):
             .otherwise(on_time)
         )
         with cached(batch):
-            events = batch.join(self._cutoffs(batch, version), "load_date", "left")
+            events = splittable_join(batch, self._cutoffs(batch, version), ["load_date"], "left")
             writes = (
                 partial(output.append, events.where(route == name), version)
                 for name, output in self.routes.items()
@@ -117,7 +121,8 @@ class LateEventRouting(StreamingJob):
         """One row per load day so far, after recording the latest starts in this batch."""
         latest_start = F.max("start_time_ts").alias("start_time_ts")
         recorded = self._loads.append(batch.groupBy("load_date").agg(latest_start), version)
-        loads = self._loads.read(version + 1, recorded.schema).groupBy("load_date").agg(latest_start)
+        so_far = self._loads.read(version + 1, recorded.schema)
+        loads = so_far.groupBy("load_date").agg(latest_start)
         earlier_loads = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
         cutoff = add_seconds(F.max("start_time_ts").over(earlier_loads), -self.grace_seconds)
         return loads.select("load_date", cutoff.alias("cutoff"))
@@ -126,6 +131,9 @@ class LateEventRouting(StreamingJob):
 class Corrections(StreamingJob):
     """Apply re-sent event files, which must land whole, to a table that starts as `raw_events`."""
 
+    streamed = ("event_csv_lines",)
+    standing = ("viewing_events",)
+
     def __init__(self, spark: SparkSession, folder: str, raw_events: DataFrame):
         super().__init__(spark, folder)
         self.events = CorrectedEvents(spark, folder)

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.measures import event_day
 from airtally.jobs.dimension import RefreshedDimension
 from airtally.jobs.layout import SCHEDULE_OVERLAPS
 from airtally.operators.joins import splittable_join
-from airtally.operators.matching import SLOT_SPAN, event_slot_pairs
+from airtally.operators.matching import (
+    AIRED_PROGRAM,
+    EVENT_TO_SLOT,
+    SLOT_SPAN,
+    event_slot_pairs,
+    linear_events,
+)
 from airtally.operators.overlaps import CHANNEL, schedule_overlaps
 from airtally.operators.staging import stage_events, stage_schedule
+from airtally.session import cached, run_together
 from airtally.sources.versioned import AppendLog
 from airtally.streaming.base import StreamingJob
 
@@ -16,6 +24,8 @@ from airtally.streaming.base import StreamingJob
 class ProgramDimension(StreamingJob):
     """Keep the compact program dimension right as catalog snapshots land, in any order."""
 
+    streamed = ("program_snapshots",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.dimension = RefreshedDimension(spark, folder)
@@ -30,6 +40,8 @@ class ProgramDimension(StreamingJob):
 class ScheduleConflicts(StreamingJob):
     """Report each overlap with the batch that brings the second of its two slots."""
 
+    streamed = ("broadcast_schedule",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.overlaps = AppendLog(spark, f"{folder}/{SCHEDULE_OVERLAPS}")
@@ -56,18 +68,40 @@ class ScheduleConflicts(StreamingJob):
 class ScheduleMatching(StreamingJob):
     """Pair linear events with their slots when both are streams and either may come first.
 
-    The join's state is keyed by tenant, program and hour, which spreads a popular program.
+    A batch's events meet all slots so far, and its slots meet the earlier events, so each pair is
+    found once. Both lookups are limited to the batch's days, which lets old files be skipped.
     """
 
+    streamed = ("viewing_events", "broadcast_schedule")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.matches = AppendLog(spark, f"{folder}/schedule_matches")
+        self._plays = AppendLog(spark, f"{folder}/plays")
+        self._slots = AppendLog(spark, f"{folder}/slots")
 
     def transform(self, events: DataFrame, schedule: DataFrame) -> DataFrame:
-        return event_slot_pairs(stage_events(events), stage_schedule(schedule))
+        play = F.struct("event_id", "event_type", *EVENT_TO_SLOT, "start_time_ts", event_day())
+        last_day = F.to_date("broadcast_end_ts").alias("last_day")
+        slot = F.struct("schedule_id", "channel_id", *AIRED_PROGRAM, *SLOT_SPAN, last_day)
+        plays = linear_events(stage_events(events)).select(play.alias("play"))
+        slots = stage_schedule(schedule).select(slot.alias("slot"))
+        return plays.unionByName(slots, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.matches.append(batch, version)
+        with cached(batch):
+            new_plays, new_slots = run_together(
+                self.spark,
+                lambda: self._plays.append(batch.dropna(subset="play").select("play.*"), version),
+                lambda: self._slots.append(batch.dropna(subset="slot").select("slot.*"), version),
+            )
+        first_played = new_plays.agg(F.min("event_day")).scalar()
+        first_aired = new_slots.agg(F.to_date(F.min("broadcast_start_ts"))).scalar()
+        slots = self._slots.read(version + 1, new_slots.schema)
+        waiting = self._plays.read(version, new_plays.schema)
+        by_play = event_slot_pairs(new_plays, slots.where(F.col("last_day") >= first_played))
+        by_slot = event_slot_pairs(waiting.where(F.col("event_day") >= first_aired), new_slots)
+        self.matches.append(by_play.union(by_slot), version)
 
     def result(self) -> DataFrame:
         return self.matches.read()

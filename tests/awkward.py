@@ -38,9 +38,11 @@ _BAD_TIMES = [
     "1970-01-01 00:00:00",
     "1969-12-31 23:59:59",
 ]
-_TEXTS = ["Fjord", "fjord", "Fjord ", " ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "é", "😀"]
+_TEXTS = ["Fjord", "fjord", "Fjord ", " ", 'a,"b"', "back\\slash\\"]
+_TEXTS += ["two\nlines", "cr\r\nlf", "é", "😀"]
 _LENGTHS = ["40", "40", "40.9", " 8", "+16", "1", "0", "-8", "1h30", "99999999999", "", None]
 _PROGRAMS = ["p1", "p1", "p1", "p2", "p3", "p10", "P1", "p～", "p😀"]
+_EVENT_TYPES = ["linear"] * 4 + ["catchup", "startover", "Linear"]
 _TENANTS = ["swe"] * 8 + ["fin"] * 3 + ["nor", "SWE", "dnk"]
 
 
@@ -82,7 +84,7 @@ class _Maker:
             "user_id": self.mostly("u0" if self.chance(0.3) else f"u{self.random.randrange(40)}"),
             "content_id": self.mostly(self.pick([*_PROGRAMS, "unaired"])),
             "tenant": self.mostly(self.pick(_TENANTS)),
-            "event_type": self.mostly(self.pick(["linear"] * 4 + ["catchup", "startover", "Linear"])),
+            "event_type": self.mostly(self.pick(_EVENT_TYPES)),
             "start_time": start,
             "end_time": end,
             "device_type": self.mostly(self.pick(["tv", "tv", self.pick(_TEXTS)])),
@@ -131,7 +133,8 @@ class _Maker:
         values = [(event[name] or "").replace("\n", "") for name in schemas.VIEWING_EVENTS.names]
         fields = ['"' + v.replace('"', '""') + '"' if self.chance(0.2) else v for v in values]
         line = ",".join(fields)
-        damaged = ["", "  ", f"{line},", f'"{line}', ",".join(fields[:7]), f'"x"{line}', f'x"{line}']
+        damaged = ["", "  ", f"{line},", f'"{line}', ",".join(fields[:7])]
+        damaged += [f'"x"{line}', f'x"{line}']
         return self.pick(damaged) if self.chance(0.2) else line
 
     def csv_file(self, number: int) -> list[dict]:
@@ -147,13 +150,14 @@ class _Maker:
             return None if self.chance(0.1) else value
 
         start = self.moment()
+        lengths = [0, 0.3, -0.3, 3, 480, -300]
         amounts = [Decimal(text) for text in ("0", "0.01", "0.05", "0.13", "8", "40", "100", "-5")]
         codes = ["MISSING_END_TIME", "NEGATIVE_DURATION", "INVALID_TENANT", "NO_SCHEDULE_MATCH"]
         return {
             "event_id": f"a{number}",
             "tenant": maybe(self.pick(_TENANTS)),
             "start_time_ts": maybe(start),
-            "end_time_ts": maybe(start + timedelta(seconds=self.pick([0, 0.3, -0.3, 3, 480, -300]))),
+            "end_time_ts": maybe(start + timedelta(seconds=self.pick(lengths))),
             "validation_reason": maybe(",".join(self.random.sample([*codes, "invalid_tenant"], 2))),
             "schedule_matched": maybe(self.chance(0.5)),
             "program_id": maybe("p1"),
@@ -185,8 +189,9 @@ class _Maker:
         one, other = json.dumps(self.report()), json.dumps(self.report())
         sound = [one, f"{one}\r\n\n{other}\n", f" [{one},\n{other}]", "", " \n", "[]"]
         sound.append(json.dumps(self.report(), indent=2))
-        broken = [one[:-1], f"{one} {other}", f"{one},{other}", f"{one}]", f"[{one}, 1]", "7", "null"]
-        broken += [f"[{one}]\n[{other}]", f"{one}\noops", "{'valid_events': 1}", "[null]", '["{}"]']
+        broken = [one[:-1], f"{one} {other}", f"{one},{other}", f"{one}]", f"[{one}, 1]"]
+        broken += ["7", "null", f"[{one}]\n[{other}]", f"{one}\noops"]
+        broken += ["{'valid_events': 1}", "[null]", '["{}"]']
         text = self.pick(broken if self.chance(0.15) else sound)
         return {"run_id": run, "file_name": name, "file_text": text}
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.session.timeZone": "Europe/Stockholm",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -62,7 +62,8 @@ def test_every_two_genres_are_compared(spark, awkward_dir, enriched):
         if play.genre and play.user_id:
             fans[play.genre].add(play.user_id)
     assert rows(estimates.approx_genre_audience_overlap(spark, awkward_dir)) == [
-        (a, b, len(fans[a] | fans[b]), len(fans[a] & fans[b])) for a, b in combinations(sorted(fans), 2)
+        (a, b, len(fans[a] | fans[b]), len(fans[a] & fans[b]))
+        for a, b in combinations(sorted(fans), 2)
     ]
 
 
@@ -110,7 +111,8 @@ def test_the_panel_is_a_stable_tenth_of_the_viewers(crowd):
     members = viewers.panel_events(crowd).select("user_id").distinct()
     assert abs(members.count() - 16_000) <= 1.2 * sqrt(160_000)
     is_early = F.col("user_id").cast("int") < 5000
-    assert rows(viewers.panel_events(crowd.where(is_early)), "user_id") == rows(members.where(is_early))
+    drawn_from_fewer = viewers.panel_events(crowd.where(is_early))
+    assert rows(drawn_from_fewer, "user_id") == rows(members.where(is_early))
 
 
 def test_panel_members_keep_all_their_viewing(spark, awkward_dir, valid):

@@ -65,7 +65,8 @@ def test_csv_fields_undo_any_quoting(spark):
 def test_csv_fields_refuse_broken_quoting_and_take_long_lines(spark):
     long_field = 'x"' * 50_000
     expected = dict.fromkeys(['"open,b', '"a"b,c', 'a,"b" ', '"a""'])
-    expected |= {'a"b, "c"': ['a"b', ' "c"'], '"' + long_field.replace('"', '""') + '"': [long_field]}
+    expected['a"b, "c"'] = ['a"b', ' "c"']
+    expected['"' + long_field.replace('"', '""') + '"'] = [long_field]
     assert applied(spark, parsing.csv_fields, expected) == expected
 
 
@@ -120,7 +121,10 @@ def test_sums_are_exact(spark):
 
 
 def test_surrogate_keys_tell_apart_what_the_row_hash_cannot(spark):
-    values = frame(spark, "a string, b string", [("x", None), (None, "x"), ("x|", "y"), ("x", "|y")])
+    lookalikes = [("x", None), (None, "x"), ("x|", "y"), ("x", "|y")]
+    values = frame(spark, "a string, b string", lookalikes)
     hashed = values.select(keys.row_hash("a", "b"), keys.surrogate_key("a", "b")).collect()
-    assert [row[0] for row in hashed] == [md5(t).hexdigest() for t in (b"x", b"x", b"x||y", b"x||y")]
+    assert [row[0] for row in hashed] == [
+        md5(text).hexdigest() for text in (b"x", b"x", b"x||y", b"x||y")
+    ]
     assert len({row[1] for row in hashed}) == 4

@@ -23,7 +23,8 @@ def moment(random):
 
 def random_spans(seed):
     random = Random(seed)
-    spans = [("a", -1, None, ORIGIN), ("a", -2, ORIGIN, None), ("b", -3, ORIGIN, datetime(9999, 1, 1))]
+    spans = [("a", -1, None, ORIGIN), ("a", -2, ORIGIN, None)]
+    spans.append(("b", -3, ORIGIN, datetime(9999, 1, 1)))
     for number in range(60):
         start, seconds = moment(random), random.choice([-300, 0, 1, 300, 300, 600, 3000])
         spans.append((random.choice("ab"), number, start, start + timedelta(seconds=seconds)))
@@ -36,7 +37,8 @@ def lasting(spans):
 
 def probes(spans):
     edges = {(key, time) for key, _, lo, hi in lasting(spans) for time in (lo, hi)}
-    return sorted({(key, time + timedelta(seconds=step)) for key, time in edges for step in (-1, 0, 1)})
+    steps = [timedelta(seconds=seconds) for seconds in (-1, 0, 1)]
+    return sorted({(key, time + step) for key, time in edges for step in steps})
 
 
 @pytest.mark.parametrize("width", WIDTHS)
@@ -83,7 +85,8 @@ def test_a_sweep_counts_the_running_spans(spark, width):
 @pytest.mark.parametrize("width", WIDTHS)
 def test_the_newest_running_span_is_on_top(spark, width):
     spans = random_spans(5)
-    timeline = intervals.newest_on_top(frame(spark, SPANS, spans), ["key"], "lo", "hi", ["id"], width)
+    source = frame(spark, SPANS, spans)
+    timeline = intervals.newest_on_top(source, ["key"], "lo", "hi", ["id"], width)
     points = frame(spark, "key string, time timestamp_ntz", probes(spans))
     during = F.expr("moment <= time AND time < until AND depth > 0")
     joined = intervals.join_at(points, timeline, ["key"], "time", during, width)

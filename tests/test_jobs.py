@@ -36,14 +36,15 @@ def data_files(folder: Path) -> set[Path]:
 
 
 def daily_run(spark, tmp_path, **changes) -> daily.DailyRun:
-    delivery, outputs = Delivery(deliver(tmp_path / "in", **changes)), Outputs(str(tmp_path / "out"))
+    delivery = Delivery(deliver(tmp_path / "in", **changes))
+    outputs = Outputs(str(tmp_path / "out"))
     return daily.DailyRun(spark, delivery, outputs, "monday", retry_delay_seconds=0)
 
 
 def test_ingest_writes_every_dataset_and_a_second_run_changes_nothing(spark, tmp_path, capsys):
     events = [*EVENTS, {"event_id": "e3", "tenant": "dnk", "end_time": None}]
-    out = tmp_path / "out"
-    options = ["--data-dir", deliver(tmp_path / "in", viewing_events=events), "--output-dir", str(out)]
+    data_dir, out = deliver(tmp_path / "in", viewing_events=events), tmp_path / "out"
+    options = ["--data-dir", data_dir, "--output-dir", str(out)]
     for _ in range(2):
         assert cli.main(["ingest", *options, "--csv-copies"]) == 0
     for name, ids in {"valid": ["e1", "e2"], "invalid": ["e3"], "enriched": ["e1", "e2"]}.items():
@@ -150,7 +151,8 @@ def test_the_dashboard_needs_the_summary_but_not_the_events(spark, tmp_path):
 
 def test_the_warehouse_keeps_what_its_keys_refuse(spark, tmp_path):
     changes = [{}, {}, {"event_id": None}, {"event_id": "e2"}, {"event_id": "e2", "user_id": "u2"}]
-    valid = ingest.validate(raw(spark, "viewing_events", *changes), raw(spark, "broadcast_schedule"))
+    events = raw(spark, "viewing_events", *changes)
+    valid = ingest.validate(events, raw(spark, "broadcast_schedule"))
     enriched = ingest.enrich(valid, raw(spark, "program_metadata", {}))
     warehouse = Warehouse(spark, "keyed_tables", str(tmp_path))
     for _ in range(2):
@@ -204,7 +206,8 @@ def test_resent_files_are_merged_and_their_bad_lines_set_aside(spark, tmp_path):
     stored.write.parquet(str(tmp_path / "viewing_events.parquet"))
     (tmp_path / "resent").mkdir()
     # Made-up files; the last two lines of the first and the header of the second are broken.
-    (tmp_path / "resent" / "a.csv").write_text(f'{HEADER}\ne1,u7,,,,,,\ne3,u8,,,,,,\n,u9,,,,,,\n"e2')
+    lines = [HEADER, "e1,u7,,,,,,", "e3,u8,,,,,,", ",u9,,,,,,", '"e2']
+    (tmp_path / "resent" / "a.csv").write_text("\n".join(lines))
     (tmp_path / "resent" / "b.csv").write_text("user_id,event_id\ne2,u0,,,,,,\n")
     folders = ["--data-dir", str(tmp_path), "--output-dir", str(tmp_path / "out")]
     for _ in range(2):

@@ -87,7 +87,8 @@ def test_churn_is_predicted_from_earlier_viewing_alone(validated, tmp_path):
     valid = validated.where("is_valid")
     scored = table(churn.predict_churn(valid, VIEWING_CUTOFF, str(tmp_path)))
     assert area_under_roc(scored.churned, scored.probability) > 0.8
-    blind = table(churn.predict_churn(valid.where(f"NOT {HELD_OUT}"), VIEWING_CUTOFF, str(tmp_path)))
+    past = valid.where(f"NOT {HELD_OUT}")
+    blind = table(churn.predict_churn(past, VIEWING_CUTOFF, str(tmp_path)))
     assert blind.churned.all()
     assert_same_values(blind.probability, scored.probability)
 
@@ -100,7 +101,8 @@ def test_the_audience_forecast_beats_the_mean(data, tmp_path):
     assert (scored.predicted_viewers >= 0).all()
 
     hidden = F.expr(f"if(broadcast_start_ts < DATE '{VIEWING_CUTOFF}', viewers, 0)")
-    blind = forecast.forecast_audiences(ratings.withColumn("viewers", hidden), VIEWING_CUTOFF, str(tmp_path))
+    unrated = ratings.withColumn("viewers", hidden)
+    blind = forecast.forecast_audiences(unrated, VIEWING_CUTOFF, str(tmp_path))
     assert_same_values(table(blind).predicted_viewers, scored.predicted_viewers)
 
 
@@ -108,7 +110,8 @@ def test_the_audience_forecast_beats_the_mean(data, tmp_path):
 @pytest.mark.parametrize("is_classifier", [True, False])
 def test_a_linear_model_scores_after_little_or_no_training(spark, tmp_path, is_classifier, labels):
     model = LinearModel(is_classifier, ["record"], ["user"], {"record": ["user"]})
-    model.train(frame(spark, "user string, label double", [("a", y) for y in labels]), str(tmp_path))
+    examples = frame(spark, "user string, label double", [("a", label) for label in labels])
+    model.train(examples, str(tmp_path))
     scored = model.score(frame(spark, "user string", [("a",), ("new",), (None,)]), str(tmp_path))
     assert [0.3 < row.estimate <= 1.01 for row in scored.collect()] == [True] * 3
 
@@ -133,7 +136,8 @@ def test_a_program_without_clues_gets_the_commonest_genre(spark, tmp_path):
 def test_recommendations_are_new_complete_and_better_than_the_chart(validated, tmp_path):
     valid = validated.where("is_valid")
     seen, later = defaultdict(set), set()
-    for user, program, start in rows(valid.select("user_id", "content_id", "start_time_ts").dropna()):
+    identified = valid.select("user_id", "content_id", "start_time_ts").dropna()
+    for user, program, start in identified.collect():
         if start.date() < VIEWING_CUTOFF:
             seen[user].add(program)
         else:
@@ -183,7 +187,8 @@ def test_planted_accounts_are_flagged_for_the_right_cause(spark):
     events += [play("robot", minute, 4) for minute in range(0, 1440, 5)]
     events += [play("shared", 1100 + minute, 200) for minute in range(7)]
     events += [play("broken", 1440 * day, None) for day in range(12)]
-    validated = ingest.validate(raw(spark, "viewing_events", *events), raw(spark, "broadcast_schedule"))
+    no_slots = raw(spark, "broadcast_schedule")
+    validated = ingest.validate(raw(spark, "viewing_events", *events), no_slots)
     flagged = anomalies.score_accounts(validated).where("needs_review")
     assert rows(flagged, "user_id", "suspected_cause") == [
         ("broken", "FAULTY_DEVICE"),

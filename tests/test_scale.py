@@ -117,7 +117,8 @@ def test_the_viewers_of_a_hit_never_meet_its_slots(cluster, capsys):
     assert matched.collect()[0][0] == 100_000
     assert "skew=true" in plan(matched, capsys)
     attributed = channels.attribute_channels(events, schedule)
-    assert rows(attributed.groupBy("channel_id", "matching_slots").count()) == [("0", 100_000, 100_000)]
+    chosen = attributed.groupBy("channel_id", "matching_slots").count()
+    assert rows(chosen) == [("0", 100_000, 100_000)]
 
 
 def test_copies_of_slots_are_counted_and_not_paired(cluster):

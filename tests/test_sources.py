@@ -18,7 +18,7 @@ from tests.support import frame, raw, rows
 def test_any_text_survives_csv(spark, tmp_path):
     # Made-up values that CSV readers and writers tend to damage.
     texts = [None, " ", " a ", ",", '"', '""', '"a', "\\", '\\"', "\n", "\r", "a\r\nb", "#", "\t"]
-    texts += ["\x00", "﻿", "😀", "a", "null", "x" * 20_000]
+    texts += ["\x00", "\ufeff", "😀", "a", "null", "x" * 20_000]
     layout = schemas.text_layout("a", "b")
     original = frame(spark, "a string, b string", list(product(texts, repeat=2)))
     write_csv(original, str(tmp_path))
@@ -27,7 +27,8 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_lists_are_written_to_csv_as_one_field(spark, tmp_path):
     write_csv(frame(spark, "id string, codes array<string>", [("e", ["A", "B"])]), str(tmp_path))
-    assert rows(read_csv(spark, str(tmp_path), schemas.text_layout("id", "codes"))) == [("e", "A,B")]
+    layout = schemas.text_layout("id", "codes")
+    assert rows(read_csv(spark, str(tmp_path), layout)) == [("e", "A,B")]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
@@ -36,7 +37,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     (tmp_path / "short.csv").write_text("only\r\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    assert rows(read_numbered_lines(session, str(tmp_path)), "file_name", "line_no", "line_text") == [
+    numbered = read_numbered_lines(session, str(tmp_path))
+    assert rows(numbered, "file_name", "line_no", "line_text") == [
         *(("long.csv", number, text) for number, text in enumerate(lines, 1)),
         ("short.csv", 1, "only"),
     ]
@@ -58,7 +60,8 @@ def test_missing_tables_and_columns_are_input_errors(spark, tmp_path):
 
 def test_a_summary_folder_is_merged_in_order_of_name_and_position(spark, tmp_path):
     listed = [{"program_id": None, "total_viewing_minutes": "12.5"}]
-    (tmp_path / "part-10.json").write_text(json.dumps({"valid_events": 1, TOP_LIST: listed}, indent=2))
+    indented = json.dumps({"valid_events": 1, TOP_LIST: listed}, indent=2)
+    (tmp_path / "part-10.json").write_text(indented)
     (tmp_path / "part-2.json").write_text('{"valid_events": 2}\n\n{"valid_events": 3}\n')
     (tmp_path / "part-3.json").write_text('[{"valid_events": "4"}, {"invalid_events": 5}]')
     (tmp_path / "part-4.json").write_text('{"invalid_events": 6, "invalid_events": 7}')

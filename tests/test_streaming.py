@@ -6,28 +6,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from airtally import cli
 from airtally.plans.definitions import definition
 from airtally.sources.replay import Landing
 from airtally.sources.tables import read_stored
 from airtally.streaming import audience, events, programming
-from airtally.streaming.base import read_landing
 from airtally.workspace import scratch_folder
 from tests.support import DAY, assert_matches_sql, at, database, raw, rows
 
 EVENTS, SCHEDULE = "viewing_events", "broadcast_schedule"
 
-# Per definition: the job, the tables it streams and the tables that stand still.
 JOBS = {
-    "stream_validate_enrich": (events.Ingestion, [EVENTS], [SCHEDULE, "program_metadata"]),
-    "stream_deduplicate_events": (events.Deduplication, [EVENTS], []),
-    "stream_late_event_routing": (events.LateEventRouting, [EVENTS], []),
-    "stream_event_corrections": (events.Corrections, ["event_csv_lines"], [EVENTS]),
-    "stream_hourly_quality": (audience.HourlyQuality, [EVENTS], [SCHEDULE]),
-    "stream_trending_programs": (audience.TrendingPrograms, [EVENTS], [SCHEDULE]),
-    "stream_viewing_sessions": (audience.Sessions, [EVENTS], [SCHEDULE]),
-    "stream_program_dimension": (programming.ProgramDimension, ["program_snapshots"], []),
-    "stream_schedule_conflicts": (programming.ScheduleConflicts, [SCHEDULE], []),
-    "stream_schedule_matching": (programming.ScheduleMatching, [EVENTS, SCHEDULE], []),
+    "stream_validate_enrich": events.Ingestion,
+    "stream_deduplicate_events": events.Deduplication,
+    "stream_late_event_routing": events.LateEventRouting,
+    "stream_event_corrections": events.Corrections,
+    "stream_hourly_quality": audience.HourlyQuality,
+    "stream_trending_programs": audience.TrendingPrograms,
+    "stream_viewing_sessions": audience.Sessions,
+    "stream_program_dimension": programming.ProgramDimension,
+    "stream_schedule_conflicts": programming.ScheduleConflicts,
+    "stream_schedule_matching": programming.ScheduleMatching,
 }
 
 
@@ -45,26 +44,28 @@ def unkind_deliveries(job_type):
 
 def run_with_a_crash(spark, data_dir, name):
     """Stop the job after it has written its second batch but before Spark has recorded that."""
-    job_type, streamed, standing = JOBS[name]
+    job_type = JOBS[name]
 
     class Crashing(job_type):
         def write_batch(self, batch, version):
             super().write_batch(batch, version)
             raise OSError("the machine is gone")
 
-    inputs = (spark, scratch_folder(spark, "job"), *(read_stored(spark, data_dir, t) for t in standing))
-    landings = [Landing(read_stored(spark, data_dir, t), unkind_deliveries(job_type)) for t in streamed]
-    streams = [read_landing(spark, landing.path, t) for landing, t in zip(landings, streamed)]
+    streamed = {table: read_stored(spark, data_dir, table) for table in job_type.streamed}
+    standing = [read_stored(spark, data_dir, table) for table in job_type.standing]
+    landing = Landing(spark, streamed, lambda _: unkind_deliveries(job_type))
+    folder = scratch_folder(spark, "job")
 
-    def deliver_to(job):
-        assert all([landing.deliver_next() for landing in landings])
-        job.drain(*streams)
+    def deliver_to(kind):
+        assert landing.deliver_next()
+        job = kind(spark, folder, *standing)
+        job.drain(*job.read_landing(landing.path))
         return job
 
-    deliver_to(job_type(*inputs))
+    deliver_to(job_type)
     with pytest.raises(StreamingQueryException, match="the machine is gone"):
-        deliver_to(Crashing(*inputs))
-    return deliver_to(job_type(*inputs))
+        deliver_to(Crashing)
+    return deliver_to(job_type)
 
 
 @pytest.fixture(scope="module")
@@ -94,12 +95,15 @@ def test_every_streamed_event_is_counted_and_stored_once(spark, recovered, awkwa
 
 
 def test_a_late_play_joins_two_stored_sessions(spark, tmp_path):
-    job = audience.Sessions(spark, str(tmp_path / "out"), raw(spark, SCHEDULE, {}))
+    schedule, out = raw(spark, SCHEDULE, {}), str(tmp_path / "out")
+    schedule.write.parquet(str(tmp_path / f"{SCHEDULE}.parquet"))
+    folders = ["--data-dir", str(tmp_path), "--landing-dir", str(tmp_path), "--output-dir", out]
+    job = audience.Sessions(spark, out, schedule)
 
     def land(*spans):
         plays = ({"start_time": f"{DAY} {a}:00", "end_time": f"{DAY} {b}:00"} for a, b in spans)
-        raw(spark, EVENTS, *plays).write.mode("append").parquet(str(tmp_path / "in"))
-        job.drain(read_landing(spark, str(tmp_path / "in"), EVENTS))
+        raw(spark, EVENTS, *plays).write.mode("append").parquet(str(tmp_path / EVENTS))
+        assert cli.main(["stream", "sessions", *folders]) == 0
         return rows(job.result(), "session_start", "session_end", "events", "programs")
 
     assert len(land(("08:00", "08:10"), ("18:00", "18:30"), ("19:40", "20:00"))) == 3
@@ -107,3 +111,17 @@ def test_a_late_play_joins_two_stored_sessions(spark, tmp_path):
         (at("08:00"), at("08:10"), 1, 1),
         (at("18:00"), at("20:00"), 3, 1),
     ]
+
+
+def test_batches_can_be_limited_and_run_with_adaptive_execution(spark, tmp_path):
+    adaptive = []
+
+    class Probe(audience.HourlyQuality):
+        def write_batch(self, batch, version):
+            adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    for _ in range(2):
+        raw(spark, EVENTS, {}).coalesce(1).write.mode("append").parquet(str(tmp_path / EVENTS))
+    job = Probe(spark, str(tmp_path / "out"), raw(spark, SCHEDULE, {}))
+    job.drain(*job.read_landing(str(tmp_path), files_per_batch=1))
+    assert adaptive == ["true", "true"]

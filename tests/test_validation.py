@@ -107,7 +107,7 @@ def test_a_policy_refuses_unknown_choices():
 def test_the_last_day_of_a_version(spark, bounds, covered):
     events = [{"event_id": "midnight", "start_time": DAY}, {"event_id": "evening"}]
     result = enriched(spark, events, [{"valid_to": DAY}], replace(STANDARD, version_bounds=bounds))
-    assert [event for event, program in rows(result, "event_id", "program_id") if program] == covered
+    assert rows(result.dropna(subset="program_id"), "event_id") == [(name,) for name in covered]
 
 
 def test_the_legacy_policy_loses_open_ended_versions(spark):
