@@ -16,5 +16,7 @@ def row_hash(*tracked: ColumnOrName) -> Column:
 
 
 def surrogate_key(*columns: ColumnOrName) -> Column:
-    """A stable key. Hashing a JSON array keeps nulls and separators inside values apart."""
-    return F.md5(F.to_json(F.array(*(as_column(value).cast("string") for value in columns))))
+    """A stable key. Each value is preceded by its length, so no two rows spell the same text."""
+    texts = (as_column(value).cast("string") for value in columns)
+    parts = (F.concat_ws(":", F.length(text).cast("string"), text) for text in texts)
+    return F.md5(F.concat_ws("|", *parts))

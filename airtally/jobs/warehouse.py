@@ -20,11 +20,7 @@ FACTS = "fct_enriched_events"
 TOP_PROGRAMS = "agg_top_programs"
 
 # The warehouse's names for columns of the main job's datasets.
-_RENAMES = {
-    "has_schedule_match": "schedule_matched",
-    "valid_from": "valid_from_ts",
-    "valid_to": "valid_to_ts",
-}
+_RENAMES = {"has_schedule_match": "schedule_matched"}
 
 
 def publish_views(spark: SparkSession, raw_prefix: str = "raw.") -> dict[str, DataFrame]:

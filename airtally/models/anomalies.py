@@ -1,26 +1,29 @@
 """Scoring accounts whose viewing looks automated, shared or sent by a faulty device."""
 
-from pyspark.sql import DataFrame
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.analytics.viewers import simultaneous_streams
 from airtally.functions.measures import event_day, play_seconds
+from airtally.functions.parsing import empty_to_null
 from airtally.operators.joins import splittable_join
 from airtally.workspace import store
 
 REVIEW_SCORE = 4.0
 
-# Per signal: the cause it points to, its value, and the least spread that it is measured in,
-# since most accounts have no shared time or faults at all. Shares are taken over some extra
-# plays or hours, so that an account with two plays cannot stand out on them.
+# Each cause's signals, with the least spread that a signal is measured in, since most accounts
+# have no shared time or faults at all. Shares are taken over some extra plays or hours, so that
+# an account with two plays cannot stand out on them.
 SIGNALS = {
-    "plays_per_day": ("AUTOMATED", "ln(events / active_days)", 0.3),
-    "round_the_clock": ("AUTOMATED", "ln(active_hours / active_days)", 0.3),
-    "parallel_time": ("SHARED", "shared_seconds / (covered_seconds + 10 * 3600)", 0.05),
-    "parallel_streams": ("SHARED", "peak_streams", 1.0),
-    "invalid_events": ("FAULTY_DEVICE", "invalid_events / (events + 10)", 0.05),
-    "instant_plays": ("FAULTY_DEVICE", "instant_plays / (events + 10)", 0.05),
-    "endless_plays": ("FAULTY_DEVICE", "endless_plays", 0.5),
+    "automated": {"ln(events / active_days)": 0.3, "ln(active_hours / active_days)": 0.3},
+    "shared": {"shared_seconds / (covered_seconds + 10 * 3600)": 0.05, "peak_streams": 1.0},
+    "faulty_device": {
+        "invalid_events / (events + 10)": 0.05,
+        "instant_plays / (events + 10)": 0.05,
+        "endless_plays": 0.5,
+    },
 }
 
 _INSTANT_SECONDS = 5
@@ -47,34 +50,36 @@ def account_activity(validated: DataFrame) -> DataFrame:
     return splittable_join(accounts, streams, ["user_id"], "left").fillna(0)
 
 
+def _deviation(signal: str, least_spread: float) -> Column:
+    median, high = F.col("usual")[signal][0], F.col("usual")[signal][1]
+    return (F.expr(signal) - median) / F.greatest(high - median, F.lit(least_spread))
+
+
 def score_accounts(validated: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
-    """Each account's activity, its `anomaly_score` and, if it `needs_review`, the likely cause.
+    """Each account's activity, a score per cause, the highest of those and its `suspected_causes`.
 
-    The score is how far the account's strongest signal lies above the median account, in robust
+    A cause's score is how far its strongest signal lies above the median account, in robust
     standard deviations: the distance from the median to the 84th percentile. Unlike a mean and a
     variance, those are not pulled along by the very accounts that are being looked for.
     """
     accounts = store(account_activity(validated), "accounts")
     percentiles = (
-        F.percentile_approx(F.expr(f"double({value})"), [0.5, 0.84]).alias(name)
-        for name, (_, value, _) in SIGNALS.items()
-    )
-    deviations = (
-        F.expr(
-            f"""struct(
-                coalesce(({value} - usual.{name}[0])
-                    / greatest(usual.{name}[1] - usual.{name}[0], {least_spread}), 0) AS score,
-                '{name}' AS signal, '{cause}' AS cause)"""
-        )
-        for name, (cause, value, least_spread) in SIGNALS.items()
+        F.percentile_approx(F.expr(signal), [0.5, 0.84]).alias(signal)
+        for signals in SIGNALS.values()
+        for signal in signals
     )
+    scores = {
+        f"{cause}_score": F.greatest(*starmap(_deviation, signals.items()))
+        for cause, signals in SIGNALS.items()
+    }
     usual = accounts.agg(F.struct(*percentiles)).scalar()
-    strongest = accounts.withColumn("usual", usual).withColumn("top", F.greatest(*deviations))
-    needs_review = F.col("top.score") >= review_score
-    return strongest.select(
-        *accounts.columns,
-        F.col("top.score").alias("anomaly_score"),
-        needs_review.alias("needs_review"),
-        F.when(needs_review, F.col("top.cause")).alias("suspected_cause"),
-        F.when(needs_review, F.col("top.signal")).alias("strongest_signal"),
+    scored = accounts.withColumn("usual", usual).withColumns(scores).drop("usual")
+
+    causes = (F.when(F.col(f"{cause}_score") >= review_score, cause.upper()) for cause in SIGNALS)
+    return scored.withColumns(
+        {
+            "anomaly_score": F.greatest(*scores),
+            "suspected_causes": empty_to_null(F.concat_ws(",", *causes)),
+            "needs_review": F.greatest(*scores) >= review_score,
+        }
     )

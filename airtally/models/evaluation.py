@@ -19,7 +19,9 @@ def publish(
     """Store predictions and the one row of metrics that `measure` makes of them."""
     stored = write_parquet(predictions, f"{folder}/predictions")
     measure(stored).write.mode("overwrite").json(f"{folder}/metrics", ignoreNullFields=False)
-    log.info("held-out metrics are in %s/metrics", folder)
+    if log.isEnabledFor(logging.INFO):
+        report = stored.sparkSession.read.text(f"{folder}/metrics").first()
+        log.info("held-out metrics of %s: %s", folder, report.value)
     return stored
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import splittable_join
-from airtally.session import cached
 from airtally.sources.tables import write_parquet
+from airtally.workspace import checkpoint
 
 _HASHED_FEATURES = 512
 _RECORDS = "group_key bigint, total double, examples bigint"
@@ -54,8 +54,8 @@ class LinearModel:
             estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="weight")
         else:
             estimator = LinearRegression(regParam=1e-3, solver="normal", weightCol="weight")
-        with cached(self._with_features(weighted).select("features", "label", "weight")) as vectors:
-            estimator.fit(vectors).write().overwrite().save(f"{folder}/weights")
+        vectors = self._with_features(weighted).select("features", "label", "weight")
+        estimator.fit(checkpoint(vectors)).write().overwrite().save(f"{folder}/weights")
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the stored model's `estimate`. Unseen groups count as average."""

@@ -56,8 +56,7 @@ def audit_schedule_flag() -> Audit:
 
 def audit_version_window(bounds: VersionBounds = "half_open") -> Audit:
     """Joined to a version that was not in force at its start."""
-    in_force = starts_in_version("valid_from_ts", "valid_to_ts", bounds)
-    return Audit(5, F.isnotnull("program_id") & ~in_force)
+    return Audit(5, F.isnotnull("program_id") & ~starts_in_version(bounds))
 
 
 def audit_viewing_minutes() -> Audit:

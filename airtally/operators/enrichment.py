@@ -17,14 +17,14 @@ def usable_versions(programs: DataFrame, policy: Policy = STANDARD) -> DataFrame
     return filter_plausible_validity(programs, keep_open_ended=policy.versions == "plausible")
 
 
-def starts_in_version(valid_from: str, valid_to: str, bounds: VersionBounds) -> Column:
-    """Whether an event starts inside the validity range held by two date or time columns."""
+def starts_in_version(bounds: VersionBounds) -> Column:
+    """Whether an event starts while the version that it is joined to is in force."""
     not_after = {
-        "through_day": f"to_date(start_time_ts) <= to_date({valid_to})",
-        "closed": f"start_time_ts <= CAST({valid_to} AS TIMESTAMP_NTZ)",
-        "half_open": f"start_time_ts < CAST({valid_to} AS TIMESTAMP_NTZ)",
+        "through_day": "to_date(start_time_ts) <= to_date(valid_to_ts)",
+        "closed": "start_time_ts <= valid_to_ts",
+        "half_open": "start_time_ts < valid_to_ts",
     }[bounds]
-    return F.expr(f"start_time_ts >= CAST({valid_from} AS TIMESTAMP_NTZ) AND {not_after}")
+    return F.expr(f"valid_from_ts <= start_time_ts AND {not_after}")
 
 
 def enrich_events(events: DataFrame, programs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -38,7 +38,7 @@ def enrich_events(events: DataFrame, programs: DataFrame, policy: Policy = STAND
         usable_versions(programs, policy),
         {"content_id": "program_id"},
         "left",
-        starts_in_version("valid_from", "valid_to", policy.version_bounds),
+        starts_in_version(policy.version_bounds),
     )
     rate = completion_rate(
         "_seconds", "program_duration_minutes", policy.rate_basis, policy.unknown_rate

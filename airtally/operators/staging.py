@@ -69,8 +69,8 @@ def has_plausible_validity(
 
 
 def stage_programs(raw: DataFrame) -> DataFrame:
-    """Type the program versions: bounds become days, and the length whole minutes."""
-    return nullify_empty(raw).select(
+    """Type the program versions' length and bounds, which become days and their midnights."""
+    typed = nullify_empty(raw).select(
         "program_id",
         "title",
         "genre",
@@ -79,6 +79,11 @@ def stage_programs(raw: DataFrame) -> DataFrame:
         parse_day("valid_from").alias("valid_from"),
         parse_day("valid_to").alias("valid_to"),
     )
+    return typed.selectExpr(
+        "*",
+        "CAST(valid_from AS TIMESTAMP_NTZ) AS valid_from_ts",
+        "CAST(valid_to AS TIMESTAMP_NTZ) AS valid_to_ts",
+    )
 
 
 def filter_plausible_validity(

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.parsing import empty_to_null, has_text
+from airtally.functions.parsing import has_text
 from airtally.operators import matching
 from airtally.policy import STANDARD, TENANTS, Policy, TimeComparison
 
@@ -21,7 +21,7 @@ REASON_CODES = (MISSING_END_TIME, NEGATIVE_DURATION, INVALID_TENANT, NO_SCHEDULE
 
 
 class Rule(NamedTuple):
-    """A reason code and the condition under which it applies. A null condition does not."""
+    """A reason code, without commas, and when it applies. It does not if that is null."""
 
     code: str
     is_broken: Column
@@ -69,14 +69,14 @@ def validate_events(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Adds `validation_reasons` (the codes in rule order, empty for a clean row),
     `validation_reason` (the same joined by commas, null for a clean row) and `is_valid`. The
-    three are computed apart, so a reader of `is_valid` alone builds no lists or text.
+    verdict is computed apart, so a reader of `is_valid` alone builds no lists or text.
     """
-    codes = [F.when(is_broken, code) for code, is_broken in rules]
+    joined = F.concat_ws(",", *(F.when(is_broken, code) for code, is_broken in rules))
     any_broken = reduce(or_, (is_broken for _, is_broken in rules), F.lit(False))
     return events.withColumns(
         {
-            "validation_reasons": F.array_compact(F.array(*codes).cast("array<string>")),
-            "validation_reason": empty_to_null(F.concat_ws(",", *codes)),
+            "validation_reasons": F.when(any_broken, F.split(joined, ",")).otherwise(F.array()),
+            "validation_reason": F.when(any_broken, joined),
             "is_valid": ~any_broken.eqNullSafe(True),
         }
     )

@@ -52,7 +52,7 @@ def stage_program_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_program_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every program version with its length and bounds typed, and whether they are plausible."""
-    programs = Datasets(spark, data_dir).programs()
+    programs = Datasets(spark, data_dir).programs().drop("valid_from_ts", "valid_to_ts")
     marked = programs.withColumn("is_plausible", has_plausible_validity())
     return as_text(marked, "valid_from", "valid_to")
 
@@ -100,7 +100,8 @@ def export_invalid_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the re-sent event files line by line, and quarantine the lines that are unusable."""
     parsed = corrections.parse_event_lines(Datasets(spark, data_dir).raw("event_csv_lines"))
-    tables.write_parquet(corrections.rejected_lines(parsed), scratch_folder(spark, "quarantine"))
+    rejected = corrections.rejected_lines(parsed.where("status != 'OK'"))
+    tables.write_parquet(rejected, scratch_folder(spark, "quarantine"))
     return parsed.select("file_name", "line_no", "status", *RAW_EVENT_COLUMNS)
 
 
@@ -118,8 +119,9 @@ def upsert_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_day_partitions(
     spark: SparkSession, data_dir: str, first_run: date = date(2025, 4, 6)
 ) -> DataFrame:
-    """Store enriched events by day as of a first run, re-run the days that later loads touch,
-    and report each day's rows before and after.
+    """Store enriched events by day as of `first_run`, and re-run the days that later loads touch.
+
+    Returns each day's rows before and after, and its minutes.
     """
     events, schedule, metadata = map(Datasets(spark, data_dir).raw, ingest.INPUTS)
     path = scratch_folder(spark, ENRICHED_EVENTS)

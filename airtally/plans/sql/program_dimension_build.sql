@@ -1,6 +1,6 @@
 -- The dimension with a version per program and snapshot day.
 -- uses: daily_snapshots
-SELECT md5(to_json([program_id, snapshot_date::VARCHAR])::VARCHAR) AS program_sk,
+SELECT md5(length(program_id) || ':' || program_id || '|10:' || snapshot_date) AS program_sk,
        program_id, program_title, genre, program_duration_minutes,
        snapshot_date::VARCHAR AS valid_from,
        coalesce((lead(snapshot_date) OVER days - 1)::VARCHAR, '9999-12-31') AS valid_to,

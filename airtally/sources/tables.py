@@ -31,10 +31,10 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         frame = spark.read.parquet(path)
     except AnalysisException as error:
         raise InputError(f"cannot read {name} in {data_dir}: {error.getMessage()}") from error
-    frame = _declared_columns(frame, name, schemas.STORED[name].names)
     if (files.file_size(spark, path) or 0) in _UNDERSPLIT_SIZES:
-        return frame.repartition(spark.sparkContext.defaultParallelism)
-    return frame
+        numbered = frame.selectExpr("*", "_metadata.row_index AS _row")
+        frame = numbered.repartition(spark.sparkContext.defaultParallelism, "_row")
+    return _declared_columns(frame, name, schemas.STORED[name].names)
 
 
 def read_table(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFrame:

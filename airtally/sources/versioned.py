@@ -2,8 +2,8 @@
 
 Plain Parquet has neither transactions nor `MERGE`. Here every write goes to a folder of its own
 and counts once Spark has put its `_SUCCESS` marker there. So a stopped write leaves the earlier
-state readable, and writing a version again, as a restarted stream does, changes nothing. A
-dataset has one writer at a time, and nothing is ever deleted from it.
+state readable, and writing a version again, as a restarted stream does, doubles nothing. A
+dataset has one writer at a time. Superseded versions stay, for readers that are still using them.
 """
 
 from collections.abc import Sequence
@@ -75,7 +75,8 @@ class MergeTable(_VersionedDataset):
     """A table in which each version replaces all rows of the keys that it names.
 
     A merge writes only its changes, and readers lay them over the last full copy. After
-    `max_changes` merges the next one writes a full copy, which keeps reading cheap.
+    `max_changes` merges the next one writes a full copy, which keeps reading cheap. Writing a
+    version that is complete already does nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):

@@ -190,7 +190,7 @@ def test_planted_accounts_are_flagged_for_the_right_cause(spark):
     no_slots = raw(spark, "broadcast_schedule")
     validated = ingest.validate(raw(spark, "viewing_events", *events), no_slots)
     flagged = anomalies.score_accounts(validated).where("needs_review")
-    assert rows(flagged, "user_id", "suspected_cause") == [
+    assert rows(flagged, "user_id", "suspected_causes") == [
         ("broken", "FAULTY_DEVICE"),
         ("robot", "AUTOMATED"),
         ("shared", "SHARED"),
