@@ -10,7 +10,7 @@ from airtally.operators.intervals import BUCKET, bucket_of, newest_on_top, sweep
 from airtally.operators.joins import splittable_join
 from airtally.operators.matching import SLOT_SPAN
 from airtally.operators.ordering import with_neighbour
-from airtally.operators.overlaps import CHANNEL
+from airtally.operators.overlaps import CHANNEL, spanning_overlaps
 from airtally.workspace import store
 
 
@@ -30,13 +30,16 @@ def conflicts_per_day(conflicts: DataFrame) -> DataFrame:
     )
 
 
-def conflict_clusters(conflicts: DataFrame) -> DataFrame:
-    """Group the slots that chains of `overlaps.conflicts` tie together into incidents."""
+def conflict_clusters(schedule: DataFrame) -> DataFrame:
+    """Group the slots that chains of overlaps tie together into incidents.
+
+    The work is linear in the slots, however many of them overlap each other.
+    """
     ends = (
         f"struct(tenant, channel_id, schedule_id_{number} AS schedule_id) AS {end}"
         for number, end in ((1, "a"), (2, "b"))
     )
-    links = store(conflicts.selectExpr(*ends, "is_severe_overlap"), "links")
+    links = store(spanning_overlaps(schedule).selectExpr(*ends, "is_severe_overlap"), "links")
     slots = connected_components(links)
     in_severe_link = links.where("is_severe_overlap").selectExpr("a AS node").distinct()
     severe_slots = splittable_join(slots, in_severe_link, ["node"], "left_semi")

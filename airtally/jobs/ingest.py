@@ -21,7 +21,7 @@ from airtally.operators.staging import (
     stage_programs,
     stage_schedule,
 )
-from airtally.operators.validation import judge_events, split_valid
+from airtally.operators.validation import match_and_validate, split_valid
 from airtally.policy import STANDARD, Policy
 from airtally.session import cached, run_together
 from airtally.sources.csv_files import write_csv
@@ -34,7 +34,7 @@ INPUTS = ("viewing_events", "broadcast_schedule", "program_metadata")
 def validate(events: DataFrame, schedule: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Every raw event, staged and with its verdict against the raw schedule."""
     on_air = airtime(stage_schedule(schedule, policy.zone))
-    return judge_events(stage_events(events, policy.zone), on_air, policy)
+    return match_and_validate(stage_events(events, policy.zone), on_air, policy)
 
 
 def enrich(validated: DataFrame, metadata: DataFrame, policy: Policy = STANDARD) -> DataFrame:

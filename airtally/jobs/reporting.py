@@ -1,4 +1,4 @@
-"""The jobs that judge a run's stored outputs: overlap report, dashboard, gate and audits."""
+"""The jobs that check a run's stored outputs: overlap report, dashboard, gate and audits."""
 
 import logging
 

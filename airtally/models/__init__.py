@@ -1,5 +1,5 @@
 """Models of viewing behaviour.
 
-A predictive model learns from the rows before a cutoff day and is judged on the rest. It takes a
+A predictive model learns from the rows before a cutoff day and is measured on the rest. It takes a
 folder, in which it leaves its `model`, its `predictions` and its held-out `metrics`.
 """

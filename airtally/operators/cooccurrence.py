@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import splittable_join
+from airtally.session import shuffle_partitions
 from airtally.workspace import store
 
 BLOCK_SIZE = 512
@@ -20,13 +21,13 @@ def _count_in_tiles(memberships: DataFrame, block_size: int) -> DataFrame:
     """
     blocked = memberships.withColumn("blocks", F.ceil(F.col("degree") / block_size))
     blocks = blocked.groupBy("member", "blocks", F.expr("pmod(xxhash64(code), blocks) AS block"))
-    blocks = blocks.agg(F.collect_list("code").alias("codes"))
+    blocks = store(blocks.agg(F.collect_list("code").alias("codes")), "blocks")
     rows = blocks.selectExpr("*", "explode(sequence(block, blocks - 1)) AS other_block")
     columns = blocks.selectExpr("member", "block AS other_block", "codes AS other_codes")
     tiles = splittable_join(rows, columns, ["member", "other_block"])
 
     # Tiles are small but each is much work, so they are spread by number and not by size.
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(memberships.sparkSession)
     products = (
         tiles.repartition(tasks, "member", "block", "other_block")
         .withColumn("one", F.explode("codes"))

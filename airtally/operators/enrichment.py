@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.measures import completion_rate, play_seconds, viewing_minutes
 from airtally.operators.joins import splittable_join
 from airtally.operators.staging import filter_plausible_validity
-from airtally.operators.validation import judge_events
+from airtally.operators.validation import match_and_validate
 from airtally.policy import STANDARD, WAREHOUSE, Policy, VersionBounds
 
 
@@ -53,8 +53,8 @@ def enrich_events(events: DataFrame, programs: DataFrame, policy: Policy = STAND
 def enrich_all_events(
     events: DataFrame, on_air: DataFrame, programs: DataFrame, policy: Policy = WAREHOUSE
 ) -> DataFrame:
-    """Judge staged events and enrich every one of them, valid or not."""
-    return enrich_events(judge_events(events, on_air, policy), programs, policy)
+    """Check staged events and enrich every one of them, valid or not."""
+    return enrich_events(match_and_validate(events, on_air, policy), programs, policy)
 
 
 def fact_events(enriched_all: DataFrame) -> DataFrame:

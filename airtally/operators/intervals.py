@@ -26,6 +26,12 @@ def bucket_of(time: ColumnOrName, width: int) -> Column:
     return F.pmod(period_number(time, width), RING_SIZE)
 
 
+def _touches_bucket(start: ColumnOrName, end: ColumnOrName, width: int) -> Column:
+    """Whether any moment from `start` through `end` belongs to the row's bucket."""
+    first, last = period_number(start, width), period_number(end, width)
+    return F.pmod(F.col(BUCKET) - first, RING_SIZE) <= last - first
+
+
 def copy_to_buckets(spans: DataFrame, start: str, end: str, width: int) -> DataFrame:
     """One row per span and bucket, from its start through its end.
 
@@ -117,6 +123,26 @@ def sweep(spans: DataFrame, keys: Sequence[str], start: str, end: str, width: in
     )
 
 
+def _steps(bucketed: DataFrame, groups: Sequence[str], start: str, end: str) -> DataFrame:
+    """Cut buckets at every edge of a `span`: each step's `depth` and the `newest` span so far."""
+    opener = f"named_struct('span', span, 'shortness', `{start}` - `{end}`, 'end', `{end}`)"
+    edges = bucketed.selectExpr(
+        *groups, f"stack(2, `{start}`, 1, {opener}, `{end}`, -1, NULL) AS (moment, step, opener)"
+    )
+    moments = edges.groupBy(*groups, "moment").agg(
+        F.sum("step").alias("change"), F.min("opener").alias("opener")
+    )
+    in_order = Window.partitionBy(*groups).orderBy("moment")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moments.select(
+        *groups,
+        "moment",
+        F.lead("moment").over(in_order).alias("until"),
+        F.sum("change").over(so_far).alias("depth"),
+        F.min("opener").over(so_far).alias("newest"),
+    )
+
+
 def newest_on_top(
     spans: DataFrame,
     keys: Sequence[str],
@@ -143,34 +169,19 @@ def newest_on_top(
     ranked = lasting.select(*keys, start, end, F.struct(*order, start).alias("span"))
     bucketed = copy_to_buckets(ranked, start, end, width)
 
-    opener = f"named_struct('span', span, 'shortness', `{start}` - `{end}`, 'end', `{end}`)"
-    edges = bucketed.selectExpr(
-        *groups, f"stack(2, `{start}`, 1, {opener}, `{end}`, -1, NULL) AS (moment, step, opener)"
+    steps = (
+        _steps(bucketed, groups, start, end)
+        .where(_touches_bucket("moment", F.coalesce("until", "moment"), width))
+        .selectExpr(
+            "* EXCEPT (newest)",
+            "CASE WHEN newest.end > moment THEN newest.span END AS still_running",
+            "newest.end <= moment AND depth > 0 AS resumes",
+        )
     )
-    moments = edges.groupBy(*groups, "moment").agg(
-        F.sum("step").alias("change"), F.min("opener").alias("opener")
-    )
-    in_order = Window.partitionBy(*groups).orderBy("moment")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = moments.select(
-        *groups,
-        "moment",
-        F.lead("moment").over(in_order).alias("until"),
-        F.sum("change").over(so_far).alias("depth"),
-        F.min("opener").over(so_far).alias("newest"),
-    ).selectExpr(
-        "* EXCEPT (newest)",
-        "CASE WHEN newest.end > moment THEN newest.span END AS still_running",
-        f"CASE WHEN newest.end <= moment AND depth > 0 THEN {BUCKET} END AS resume_in",
-    )
-
-    beneath = bucketed.groupBy(*keys, F.col(BUCKET).alias("resume_in"), start, end)
-    candidates = splittable_join(
-        steps,
-        beneath.agg(F.min("span").alias("span")),
-        [*keys, "resume_in"],
-        "left",
-        F.expr(f"`{start}` <= moment AND moment < `{end}`"),
+    beneath = bucketed.groupBy(*groups, start, end).agg(
+        F.min("span").alias("span"), F.lit(True).alias("resumes")
     )
+    is_running = F.expr(f"`{start}` <= moment AND moment < `{end}`")
+    candidates = splittable_join(steps, beneath, [*groups, "resumes"], "left", is_running)
     top = F.min(F.coalesce("still_running", "span")).alias("top")
     return candidates.groupBy(*groups, "moment", "until", "depth").agg(top)

@@ -70,7 +70,7 @@ def flag_matched_ids(events: DataFrame, matches: DataFrame) -> DataFrame:
 def flag_schedule_match(
     events: DataFrame, on_air: DataFrame, bounds: SlotBounds = "closed"
 ) -> DataFrame:
-    """Add `has_schedule_match`, judging each row alone, in one pass over the events."""
+    """Add `has_schedule_match`, checking each row alone, in one pass over the events."""
     joined = _join_airtime(events, on_air, bounds, "left")
     flagged = joined.selectExpr("*", "covered_from IS NOT NULL AS has_schedule_match")
     return flagged.drop("covered_from", "covered_to")

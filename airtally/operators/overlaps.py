@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import HOUR
+from airtally.functions.clock import DAY, HOUR
 from airtally.functions.measures import viewing_minutes
-from airtally.operators.intervals import copy_to_buckets, join_at
+from airtally.operators.intervals import BUCKET, bucket_of, copy_to_buckets, join_at
+from airtally.operators.joins import splittable_join
 from airtally.operators.matching import SLOT_SPAN
 from airtally.operators.merge import repeat_rows
 
@@ -86,6 +87,35 @@ def schedule_overlaps(
     return repeat_rows(conflicts(schedule, known, severe_minutes), "pairs")
 
 
+def spanning_overlaps(schedule: DataFrame, severe_minutes: float = SEVERE_MINUTES) -> DataFrame:
+    """At most two overlaps per slot that connect the same ids as all of them, and as severely.
+
+    A slot is paired with the longest-running slot that started before it, and with the longest
+    that starts with it. Any other slot that it overlaps also overlaps one of those two, for at
+    least as long. An empty or inverted slot is placed at its end, before which partners start.
+    """
+    groups = [*CHANNEL, BUCKET]
+    slots = schedule.dropna(subset=[*CHANNEL, "schedule_id", *SLOT_SPAN]).selectExpr(
+        *CHANNEL,
+        "least(broadcast_start_ts, broadcast_end_ts) AS moment",
+        "broadcast_end_ts",
+        "struct(broadcast_end_ts AS end, schedule_id AS id, broadcast_start_ts AS start) AS later",
+    )
+    lasts = "later.start < later.end"
+    starts = copy_to_buckets(slots, "moment", "broadcast_end_ts", DAY).groupBy(*groups, "moment")
+    longest = starts.agg(F.expr(f"max(later) FILTER (WHERE {lasts}) AS longest"))
+    preceding = Window.partitionBy(*groups).orderBy("moment")
+    before = F.max("longest").over(preceding.rowsBetween(Window.unboundedPreceding, -1))
+    partners = longest.withColumn("longest_before", before)
+
+    placed = slots.withColumn(BUCKET, bucket_of("moment", DAY))
+    pairs = splittable_join(placed, partners, [*groups, "moment"]).selectExpr(
+        *CHANNEL, f"explode(array(longest_before, if({lasts}, longest, NULL))) AS earlier", "later"
+    )
+    overlapping = pairs.where("earlier.id != later.id AND later.start < earlier.end")
+    return flag_severe(overlap_window(overlapping), severe_minutes)
+
+
 def worst_first(overlaps: DataFrame) -> DataFrame:
     """Order the report for reading: by channel, longest overlap first."""
     return overlaps.orderBy(*CHANNEL, F.desc("overlap_minutes"), "schedule_id_1", "schedule_id_2")

@@ -83,11 +83,13 @@ def validate_events(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def validate_fields(events: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Judge staged events without a schedule."""
+    """Check staged events without a schedule."""
     return validate_events(events, field_rules(policy))
 
 
-def judge_events(events: DataFrame, on_air: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def match_and_validate(
+    events: DataFrame, on_air: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
     """Match staged events to the schedule's `matching.airtime` and apply the policy's rules."""
     if policy.share_match_by_id:
         matches = matching.schedule_matches(events, on_air, policy.slot_bounds)

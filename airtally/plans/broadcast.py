@@ -24,7 +24,7 @@ def channel_conflict_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_conflict_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping slots grouped into incidents that have to be fixed together."""
-    return scheduling.conflict_clusters(conflicts(Datasets(spark, data_dir).schedule()))
+    return scheduling.conflict_clusters(Datasets(spark, data_dir).schedule())
 
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

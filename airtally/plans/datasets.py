@@ -9,6 +9,7 @@ from airtally.analytics.channels import attribute_channels
 from airtally.jobs import ingest
 from airtally.operators import staging
 from airtally.operators.dimension import change_history
+from airtally.operators.matching import linear_events
 from airtally.operators.validation import validate_fields
 from airtally.sources.tables import read_stored
 
@@ -82,7 +83,8 @@ class Datasets:
 
     def attributed(self) -> DataFrame:
         """The valid linear events with their slots. Finding a slot is itself the schedule rule."""
-        return attribute_channels(validate_fields(self.events()).where("is_valid"), self.schedule())
+        live = staging.stage_events(linear_events(self.raw("viewing_events")))
+        return attribute_channels(validate_fields(live).where("is_valid"), self.schedule())
 
 
 def as_text(frame: DataFrame, *columns: str) -> DataFrame:

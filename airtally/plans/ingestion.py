@@ -143,7 +143,7 @@ def rerun_day_partitions(
 
 
 def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge events by the schedule known on arrival, then release those whose slot came later."""
+    """Check events by the schedule known on arrival, then release those whose slot came later."""
     data = Datasets(spark, data_dir)
     quarantine = backfill.Quarantine(spark, scratch_folder(spark, "quarantine"))
     quarantine.admit(data.raw("viewing_events"), data.raw("broadcast_schedule"))

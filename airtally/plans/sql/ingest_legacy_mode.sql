@@ -1,10 +1,10 @@
 -- The enriched dataset under the legacy policy.
--- uses: judged_events, staged_versions
+-- uses: checked_events, staged_versions
 WITH flagged AS (
     SELECT * REPLACE (event_id IS NOT NULL AND bool_or(has_schedule_match) OVER (PARTITION BY event_id)
                       AS has_schedule_match),
            date_diff('second', start_time_ts, end_time_ts) AS seconds
-    FROM judged_events),
+    FROM checked_events),
 ended_versions AS (SELECT * FROM staged_versions WHERE is_plausible AND valid_to < '9999-12-31'),
 measured AS (
     SELECT e.*, v.program_id, v.title, v.genre, v.program_duration_minutes,

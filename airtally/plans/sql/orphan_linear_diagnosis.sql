@@ -1,7 +1,7 @@
 -- Each unmatched linear event with the nearest airing of its program.
--- uses: judged_events, staged_slots
+-- uses: checked_events, staged_slots
 WITH orphans AS (
-    SELECT *, row_number() OVER () AS row_no FROM judged_events
+    SELECT *, row_number() OVER () AS row_no FROM checked_events
     WHERE contains(validation_reason, 'NO_SCHEDULE_MATCH')),
 nearest AS (
     SELECT e.*, s.schedule_id,

@@ -3,7 +3,7 @@ WITH good_files AS (
     SELECT file_name, true AS has_header FROM event_csv_lines
     WHERE line_no = 1
       AND line_text = 'event_id,user_id,content_id,tenant,event_type,start_time,end_time,device_type'),
-judged AS (
+checked AS (
     SELECT file_name, line_no,
            CASE WHEN has_header IS NULL THEN 'BAD_HEADER'
                 WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*|),){8}') THEN 'OK'
@@ -16,4 +16,4 @@ judged AS (
 SELECT file_name, line_no, status,
        fields[1] AS event_id, fields[2] AS user_id, fields[3] AS content_id, fields[4] AS tenant,
        fields[5] AS event_type, fields[6] AS start_time, fields[7] AS end_time, fields[8] AS device_type
-FROM judged
+FROM checked

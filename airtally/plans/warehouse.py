@@ -46,7 +46,7 @@ def _audited(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def warehouse_validated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view `int_validated_events`: every event in UTC, judged without the schedule."""
+    """The view `int_validated_events`: every event in UTC, checked without the schedule."""
     view = _views(spark, data_dir)["int_validated_events"]
     return view.select("event_id", "tenant", "start_time_ts", "end_time_ts", "validation_reason")
 

@@ -59,10 +59,9 @@ class TrendingPrograms(ValidatingJob):
         plays = self.validated(batch).where("is_valid").select("tenant", "content_id", quarter)
         arrived = self._quarters.append(plays.dropna().groupBy(*plays.columns).count(), version)
 
-        touched = self._with_periods(arrived.select("tenant", "quarter")).select(*PERIOD_KEY)
-        so_far = self._with_periods(self._quarters.read(version + 1, arrived.schema))
+        so_far = self._quarters.read(version + 1, arrived.schema)
         counts = (
-            splittable_join(so_far, touched.distinct(), PERIOD_KEY, "left_semi")
+            splittable_join(so_far, self._touched_periods(arrived), ["tenant", "quarter"])
             .groupBy(*PERIOD_KEY, "content_id")
             .agg(F.sum("count").alias("plays"))
         )
@@ -75,9 +74,13 @@ class TrendingPrograms(ValidatingJob):
         return self.leaderboard.read()
 
     @staticmethod
-    def _with_periods(quarters: DataFrame) -> DataFrame:
-        starts = (add_seconds("quarter", -earlier) for earlier in range(0, HOUR, QUARTER))
-        return quarters.withColumn("period_start", F.explode(F.array(*starts)))
+    def _touched_periods(counts: DataFrame) -> DataFrame:
+        """The hours that hold any counted quarter, with a row for each of their quarters."""
+        offsets = range(0, HOUR, QUARTER)
+        starts = F.array(*(add_seconds("quarter", -offset) for offset in offsets))
+        quarters = F.array(*(add_seconds("period_start", offset) for offset in offsets))
+        periods = counts.select("tenant", F.explode(starts).alias("period_start")).distinct()
+        return periods.withColumn("quarter", F.explode(quarters))
 
 
 class Sessions(ValidatingJob):

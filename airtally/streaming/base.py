@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally import schemas
 from airtally.operators.matching import airtime
 from airtally.operators.staging import stage_events, stage_schedule
-from airtally.operators.validation import judge_events
+from airtally.operators.validation import match_and_validate
+from airtally.session import shuffle_partitions
 from airtally.workspace import store
 
 # State that is never dropped outgrows the heap, so it is kept in RocksDB.
@@ -25,7 +26,8 @@ def _streaming_session(spark: SparkSession) -> SparkSession:
     settings = {name: v for name, v in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
     if spark.sparkContext.master.startswith("local"):
         # State partitions are not coalesced, and beyond one machine's cores they only add files.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
     session = spark.newSession()
     for name, value in {**_STATE_STORE, **settings}.items():
         session.conf.set(name, value)
@@ -91,7 +93,7 @@ class StreamingJob(ABC):
 
 
 class ValidatingJob(StreamingJob):
-    """A job over raw events that judges them against a raw schedule which stands still."""
+    """A job over raw events that checks them against a raw schedule which stands still."""
 
     standing = ("broadcast_schedule",)
 
@@ -101,4 +103,4 @@ class ValidatingJob(StreamingJob):
 
     def validated(self, events: DataFrame) -> DataFrame:
         """A stream or batch of raw events with their verdicts."""
-        return judge_events(stage_events(events), self._on_air)
+        return match_and_validate(stage_events(events), self._on_air)

@@ -84,7 +84,7 @@ class ScheduleMatching(StreamingJob):
         play = F.struct("event_id", "event_type", *EVENT_TO_SLOT, "start_time_ts", event_day())
         last_day = F.to_date("broadcast_end_ts").alias("last_day")
         slot = F.struct("schedule_id", "channel_id", *AIRED_PROGRAM, *SLOT_SPAN, last_day)
-        plays = linear_events(stage_events(events)).select(play.alias("play"))
+        plays = stage_events(linear_events(events)).select(play.alias("play"))
         slots = stage_schedule(schedule).select(slot.alias("slot"))
         return plays.unionByName(slots, allowMissingColumns=True)
 

@@ -223,3 +223,23 @@ def test_resent_files_are_merged_and_their_bad_lines_set_aside(spark, tmp_path):
         ("a.csv", 5, '"e2', "MALFORMED"),
         ("b.csv", 2, "e2,u0,,,,,,", "BAD_HEADER"),
     ]
+
+
+def test_the_warehouse_commands_fill_a_catalog_database(spark, tmp_path):
+    spark.sql("CREATE DATABASE raw")
+    for table in ingest.INPUTS:
+        raw(spark, table, {}).write.saveAsTable(f"raw.{table}")
+    outputs = ingest.run_ingest(spark, deliver(tmp_path / "in"), str(tmp_path / "out"))
+    assert cli.main(["build-facts", "--database", "marts"]) == 0
+    assert cli.main(["load-warehouse", "--database", "marts", "--output-dir", outputs.folder]) == 0
+    assert rows(spark.table("marts.agg_top_programs")) == [(1, "p1", 30.0)]
+    assert rows(spark.table("marts.enriched_events"), "schedule_matched") == [(False,), (True,)]
+
+
+def test_days_and_queries_can_be_run_from_the_command_line(spark, tmp_path, awkward_dir):
+    folders = ["--data-dir", deliver(tmp_path / "in"), "--output-dir", str(tmp_path / "days")]
+    assert cli.main(["rerun-days", *folders, "--days", DAY, "undated"]) == 0
+    assert spark.read.parquet(str(tmp_path / "days" / f"event_day={DAY}")).count() == 2
+    folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path)]
+    assert cli.main(["query", "top_programs", *folders]) == 0
+    assert spark.read.parquet(str(tmp_path / "top_programs.parquet")).count() == 3

@@ -51,7 +51,7 @@ def area_under_roc(outcomes, scores) -> float:
 
 
 def assert_same_values(one, other):
-    assert sorted(one) == pytest.approx(sorted(other), abs=1e-6)
+    assert sorted(one) == pytest.approx(sorted(other), abs=1e-9)
 
 
 def test_completion_is_predicted_from_the_start_alone(enriched, tmp_path):

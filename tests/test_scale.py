@@ -92,6 +92,11 @@ def test_events_are_scanned_once_for_just_the_needed_columns(spark, awkward_dir,
     assert "TakeOrderedAndProject" in physical
 
 
+def test_the_filter_on_live_viewing_reaches_the_scan(cluster, awkward_dir, capsys):
+    physical = plan(broadcast.linear_channel_attribution(cluster, awkward_dir), capsys)
+    assert "EqualTo(event_type,linear)" in physical
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(cluster, capsys):
     events = plays(cluster, 60_000)
     lookup = events.groupBy("content_id").count()
@@ -127,6 +132,10 @@ def test_copies_of_slots_are_counted_and_not_paired(cluster):
     assert rows(monitor, "overlap_pairs", "slots_involved") == [(100_000**2, 2)]
 
 
+def test_a_pile_of_different_slots_needs_one_link_for_each(cluster):
+    assert overlaps.spanning_overlaps(slots(cluster, 100_000, channel="'c1'")).count() == 99_999
+
+
 def test_an_account_with_a_third_of_all_plays_is_handled_whole(cluster):
     events = plays(cluster, 90_000)
     sitting = sessions.sessionize(events).where("events > 1")

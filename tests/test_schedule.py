@@ -1,10 +1,16 @@
-"""Overlaps, dead air and the resolved timeline on schedules small enough to check by eye."""
+"""Overlaps, dead air and the resolved timeline on small schedules."""
+
+from datetime import timedelta
+from random import Random
 
 from airtally.analytics.scheduling import dead_air, resolved_timeline
 from airtally.operators.merge import repeat_rows
 from airtally.operators.overlaps import schedule_overlaps, worst_first
 from airtally.operators.staging import stage_schedule
-from tests.support import DAY, at, frame, raw, rows
+from airtally.plans.broadcast import schedule_conflict_clusters
+from airtally.plans.definitions import definition
+from tests.awkward import write_tables
+from tests.support import DAY, assert_matches_sql, at, frame, raw, records, rows
 
 
 def schedule(spark, *slots):
@@ -66,3 +72,18 @@ def test_an_interrupted_slot_resumes_and_hides_the_gaps_beneath_it(spark):
         (at("22:00"), at("23:00"), "late"),
     ]
     assert rows(dead_air(slots)) == [("swe", "c1", at("21:30"), at("22:00"), 1800)]
+
+
+def test_two_links_per_slot_give_the_same_clusters_as_all_pairs(spark, tmp_path):
+    random = Random(1)
+
+    def slot(channel):
+        start = at("23:00") + timedelta(minutes=5 * random.randrange(16))
+        end = start + timedelta(minutes=5 * random.randrange(-2, 6))
+        times = {"broadcast_start": str(start), "broadcast_end": str(end)}
+        return {"channel_id": f"c{channel}", "schedule_id": random.choice("abcdef"), **times}
+
+    slots = [slot(channel) for channel in range(1500) for _ in range(random.randrange(2, 8))]
+    write_tables(tmp_path, {"broadcast_schedule": records("broadcast_schedule", *slots)})
+    clusters = schedule_conflict_clusters(spark, str(tmp_path)).toArrow()
+    assert_matches_sql(clusters, definition("schedule_conflict_clusters"), str(tmp_path))
