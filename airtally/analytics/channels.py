@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOUR, add_seconds, seconds_between
 from airtally.functions.measures import event_day, play_seconds
-from airtally.operators.intervals import join_at, join_overlapping, newest_on_top
+from airtally.operators.intervals import join_at, join_overlapping, newest_on_top, seconds_in_bucket
 from airtally.operators.joins import splittable_join
-from airtally.operators.matching import PLAY_SPAN, SLOT_SPAN, linear_events
+from airtally.operators.matching import (
+    AIRED_PROGRAM,
+    EVENT_TO_SLOT,
+    PLAY_SPAN,
+    SLOT_SPAN,
+    linear_events,
+)
 from airtally.operators.ordering import with_neighbour
 from airtally.operators.overlaps import CHANNEL
 from airtally.workspace import checkpoint
@@ -16,6 +22,20 @@ AIRING = (*CHANNEL, "program_id", "broadcast_start_ts")
 SWITCH_SECONDS = 300
 
 
+def _chosen_slots(schedule: DataFrame) -> DataFrame:
+    """A bucketed timeline of the slot that gets each program's live viewers, through its end."""
+    slots = schedule.withColumn("through_end", add_seconds("broadcast_end_ts", 1))
+    tie_breakers = ["schedule_id", "channel_id"]
+    timeline = newest_on_top(slots, AIRED_PROGRAM, SLOT_SPAN[0], "through_end", tie_breakers, HOUR)
+    return timeline.where("depth > 0").selectExpr(
+        "* EXCEPT (top, depth)",
+        "top.schedule_id",
+        "top.channel_id",
+        "top.broadcast_start_ts",
+        "depth AS matching_slots",
+    )
+
+
 def attribute_channels(events: DataFrame, schedule: DataFrame) -> DataFrame:
     """Give each linear event the slot it was watched on, and count its `matching_slots`.
 
@@ -23,23 +43,16 @@ def attribute_channels(events: DataFrame, schedule: DataFrame) -> DataFrame:
     smallest schedule id and channel id. Events that match no slot are left out. The choice is
     made once per stretch of the schedule, so an event joins one row however many slots match.
     """
-    program = ["tenant", "content_id"]
-    slots = schedule.withColumnRenamed("program_id", "content_id").withColumn(
-        "through_end", add_seconds("broadcast_end_ts", 1)
-    )
-    timeline = newest_on_top(
-        slots, program, "broadcast_start_ts", "through_end", ["schedule_id", "channel_id"], HOUR
-    )
-    chosen = timeline.where("depth > 0").selectExpr(
-        "* EXCEPT (top, depth)",
-        "top.schedule_id",
-        "top.channel_id",
-        "top.broadcast_start_ts",
-        "depth AS matching_slots",
-    )
-    plays = linear_events(events).select("event_id", "user_id", *program, *PLAY_SPAN)
+    plays = linear_events(events).select("event_id", "user_id", *EVENT_TO_SLOT, *PLAY_SPAN)
     during = F.expr("moment <= start_time_ts AND start_time_ts < until")
-    return join_at(plays, chosen, program, "start_time_ts", during, HOUR).drop("moment", "until")
+    joined = join_at(plays, _chosen_slots(schedule), EVENT_TO_SLOT, "start_time_ts", during, HOUR)
+    return joined.drop("program_id", "moment", "until")
+
+
+def credited_time(schedule: DataFrame) -> DataFrame:
+    """For how many `credited_seconds` each airing is the one that new live viewers are given to."""
+    seconds = F.sum(seconds_in_bucket("moment", "until", HOUR)).alias("credited_seconds")
+    return _chosen_slots(schedule).groupBy(*AIRING).agg(seconds)
 
 
 def slot_ratings(attributed: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -5,41 +5,55 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.analytics.channels import AIRING
+from airtally.analytics.channels import AIRING, credited_time
 from airtally.functions.clock import HOUR, seconds_between
 from airtally.models.evaluation import publish
 from airtally.models.linear import LinearModel
+from airtally.operators.joins import splittable_join
 from airtally.operators.matching import SLOT_SPAN
 from airtally.workspace import store
 
 # Slots longer than this have a wrong end, which says nothing about their audience.
 _LONGEST_HOURS = 3
 
+# An airing gets viewers only while no other airing of its program takes precedence. That is known
+# from the schedule: `hours` is for how long, and `is_credited` whether for most of its length.
 AUDIENCE = LinearModel(
     is_classifier=False,
     groups={
-        "channel_hour": ["tenant", "channel_id", "hour"],
-        "program_hour": ["tenant", "program_id", "hour"],
-        "same_place": ["tenant", "channel_id", "program_id", "hour"],
-        "channel": ["tenant", "channel_id"],
+        "channel": ["tenant", "channel_id", "is_credited"],
+        "channel_hour": ["tenant", "channel_id", "hour", "is_credited"],
+        "program_hour": ["tenant", "program_id", "hour", "is_credited"],
+        "same_place": ["tenant", "channel_id", "program_id", "hour", "is_credited"],
     },
     numbers=[
+        "hours",
         "channel_hour",
         "program_hour",
         "same_place",
-        "channel_hour * hours",
         "channel * hours",
+        "channel_hour * hours",
+        "program_hour * hours",
+        "program_hour * hours * int(NOT is_credited)",
     ],
     categories=["hour", "weekday(broadcast_start_ts)"],
     prior_weight=1.0,
 )
 
 
-def forecast_audiences(ratings: DataFrame, cutoff: date, folder: str) -> DataFrame:
+def forecast_audiences(
+    ratings: DataFrame, schedule: DataFrame, cutoff: date, folder: str
+) -> DataFrame:
     """Predict the viewers of each row of `channels.slot_ratings` from the cutoff on."""
-    hours = F.least(seconds_between(*SLOT_SPAN) / HOUR, F.lit(_LONGEST_HOURS)).alias("hours")
-    hour = F.hour("broadcast_start_ts").alias("hour")
-    airings = store(ratings.select(*AIRING, "viewers", hour, hours), "airings")
+    credited = F.coalesce("credited_seconds", F.lit(0))
+    described = splittable_join(ratings, credited_time(schedule), AIRING, "left").select(
+        *AIRING,
+        "viewers",
+        F.hour("broadcast_start_ts").alias("hour"),
+        F.least(credited / HOUR, F.lit(_LONGEST_HOURS)).alias("hours"),
+        (credited * 2 > seconds_between(*SLOT_SPAN)).alias("is_credited"),
+    )
+    airings = store(described, "airings")
     is_past = F.to_date("broadcast_start_ts") < cutoff
     training = airings.where(is_past).selectExpr("*", "double(viewers) AS label")
     AUDIENCE.train(training, f"{folder}/model")

@@ -26,10 +26,16 @@ def bucket_of(time: ColumnOrName, width: int) -> Column:
     return F.pmod(period_number(time, width), RING_SIZE)
 
 
-def _touches_bucket(start: ColumnOrName, end: ColumnOrName, width: int) -> Column:
-    """Whether any moment from `start` through `end` belongs to the row's bucket."""
-    first, last = period_number(start, width), period_number(end, width)
-    return F.pmod(F.col(BUCKET) - first, RING_SIZE) <= last - first
+def _next_own_period(time: ColumnOrName, width: int) -> Column:
+    """The first period of the row's bucket that does not end before `time`."""
+    period = period_number(time, width)
+    return period + F.pmod(F.col(BUCKET) - period, RING_SIZE)
+
+
+def seconds_in_bucket(start: str, end: str, width: int) -> Column:
+    """How much of a span lies in the row's bucket, on the span's first way around the ring."""
+    opens = _next_own_period(start, width) * width
+    return F.least(epoch_seconds(end), opens + width) - F.greatest(epoch_seconds(start), opens)
 
 
 def copy_to_buckets(spans: DataFrame, start: str, end: str, width: int) -> DataFrame:
@@ -169,9 +175,10 @@ def newest_on_top(
     ranked = lasting.select(*keys, start, end, F.struct(*order, start).alias("span"))
     bucketed = copy_to_buckets(ranked, start, end, width)
 
+    last_period = period_number(F.coalesce("until", "moment"), width)
     steps = (
         _steps(bucketed, groups, start, end)
-        .where(_touches_bucket("moment", F.coalesce("until", "moment"), width))
+        .where(_next_own_period("moment", width) <= last_period)
         .selectExpr(
             "* EXCEPT (newest)",
             "CASE WHEN newest.end > moment THEN newest.span END AS still_running",

@@ -43,9 +43,9 @@ def forecast_slot_audience(
     spark: SparkSession, data_dir: str, cutoff: date = VIEWING_CUTOFF
 ) -> DataFrame:
     """The expected live viewers of each airing from the cutoff on."""
-    data = Datasets(spark, data_dir)
+    data, folder = Datasets(spark, data_dir), scratch_folder(spark, "forecast")
     ratings = slot_ratings(data.attributed(), data.schedule())
-    return forecast.forecast_audiences(ratings, cutoff, scratch_folder(spark, "forecast"))
+    return forecast.forecast_audiences(ratings, data.schedule(), cutoff, folder)
 
 
 def recommend_programs(

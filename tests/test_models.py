@@ -94,16 +94,19 @@ def test_churn_is_predicted_from_earlier_viewing_alone(validated, tmp_path):
 
 
 def test_the_audience_forecast_beats_the_mean(data, tmp_path):
+    def predict(known):
+        schedule, folder = data.schedule(), str(tmp_path)
+        return table(forecast.forecast_audiences(known, schedule, VIEWING_CUTOFF, folder))
+
     ratings = store(slot_ratings(data.attributed(), data.schedule()), "ratings")
-    scored = table(forecast.forecast_audiences(ratings, VIEWING_CUTOFF, str(tmp_path)))
+    scored = predict(ratings)
     error = ((scored.viewers - scored.predicted_viewers) ** 2).mean() ** 0.5
     assert error < 0.7 * metrics(tmp_path)["baseline_error"]
     assert (scored.predicted_viewers >= 0).all()
 
     hidden = F.expr(f"if(broadcast_start_ts < DATE '{VIEWING_CUTOFF}', viewers, 0)")
-    unrated = ratings.withColumn("viewers", hidden)
-    blind = forecast.forecast_audiences(unrated, VIEWING_CUTOFF, str(tmp_path))
-    assert_same_values(table(blind).predicted_viewers, scored.predicted_viewers)
+    blind = predict(ratings.withColumn("viewers", hidden))
+    assert_same_values(blind.predicted_viewers, scored.predicted_viewers)
 
 
 @pytest.mark.parametrize("labels", [[], [1.0, 1.0]])

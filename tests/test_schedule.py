@@ -3,6 +3,7 @@
 from datetime import timedelta
 from random import Random
 
+from airtally.analytics.channels import credited_time
 from airtally.analytics.scheduling import dead_air, resolved_timeline
 from airtally.operators.merge import repeat_rows
 from airtally.operators.overlaps import schedule_overlaps, worst_first
@@ -74,6 +75,14 @@ def test_an_interrupted_slot_resumes_and_hides_the_gaps_beneath_it(spark):
     assert rows(dead_air(slots)) == [("swe", "c1", at("21:30"), at("22:00"), 1800)]
 
 
+def test_an_airing_is_credited_except_while_a_later_one_runs(spark):
+    slots = schedule(spark, ("long", "18:10:00", "21:30:00"), ("short", "18:50:00", "19:10:00"))
+    assert rows(credited_time(slots), "broadcast_start_ts", "credited_seconds") == [
+        (at("18:10"), 180 * 60),
+        (at("18:50"), 20 * 60 + 1),
+    ]
+
+
 def test_two_links_per_slot_give_the_same_clusters_as_all_pairs(spark, tmp_path):
     random = Random(1)
 
