@@ -80,7 +80,7 @@ def snapshot_drift(dimension: DataFrame, programs: DataFrame) -> DataFrame:
 
 
 def _snapshot_knowledge(snapshots: DataFrame) -> DataFrame:
-    """What each load said about each program and day, and when the next day's word came."""
+    """One row per program, snapshot day and load day, with the `next` day and its first load."""
     loads = (
         snapshots.dropna(subset=["program_id", "snapshot_date"])
         .groupBy("program_id", "snapshot_date", F.col("load_date").alias("known_on"))

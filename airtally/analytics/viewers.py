@@ -83,7 +83,10 @@ def active_viewers(valid: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFram
 
 
 def cohort_retention(valid: DataFrame) -> DataFrame:
-    """How many of the viewers first seen in each week, from Monday, are active in later weeks."""
+    """How many of the viewers first seen in each week, from Monday, are active in later weeks.
+
+    A viewer's set of weeks is built before the shuffle and is never longer than the calendar.
+    """
     dated = valid.select("user_id", F.trunc(event_day(), "week").alias("week")).dropna()
     viewers = dated.groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
     visits = viewers.selectExpr("array_min(weeks) AS cohort_week", "explode(weeks) AS week")

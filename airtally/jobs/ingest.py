@@ -10,6 +10,7 @@ from airtally.jobs.layout import (
     VALID_EVENTS,
     Delivery,
     Outputs,
+    reading_inputs,
     require_rows,
 )
 from airtally.operators.enrichment import enrich_events
@@ -52,7 +53,8 @@ def ingest(
 ) -> None:
     """Replace the valid, invalid and enriched datasets and the summary, from raw tables.
 
-    Events are parsed and matched once. The summary is written last, from the stored datasets.
+    Every input is read once, and to its end before anything is replaced. The summary is written
+    last, from the stored datasets.
     """
     spark = events.sparkSession
 
@@ -62,7 +64,8 @@ def ingest(
             write_csv(stored, outputs.csv(name))
         return stored
 
-    with cached(validate(events, schedule, policy)) as validated:
+    validated = validate(events, schedule, policy)
+    with reading_inputs(), cached(metadata), cached(validated):
         valid, invalid = split_valid(validated)
         valid, invalid, enriched = run_together(
             spark,

@@ -1,5 +1,8 @@
 """Where the daily jobs find their inputs and keep their outputs."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -56,13 +59,21 @@ class Outputs:
         return f"{self.folder}/{VALIDATION_SUMMARY}.json"
 
 
-def require_rows(**frames: DataFrame) -> None:
-    """Raise `InputError` unless every frame can be read and has a row."""
+@contextmanager
+def reading_inputs() -> Iterator[None]:
+    """Within the block, a file that Spark cannot read as declared raises `InputError`."""
     try:
-        empty = [row.input for row in check_inputs(**frames).collect() if row.is_empty]
+        yield
     except (PySparkException, Py4JJavaError) as error:
-        if "FAILED_READ_FILE" not in str(error):
+        unreadable = re.search(r"\[FAILED_READ_FILE[^]]*\] (.*)", str(error))
+        if not unreadable:
             raise
-        raise InputError(f"one of {', '.join(frames)} cannot be read as declared") from error
+        raise InputError(unreadable.group(1)) from error
+
+
+def require_rows(**frames: DataFrame) -> None:
+    """Raise `InputError` unless every frame can be read and has a row."""
+    with reading_inputs():
+        empty = [row.input for row in check_inputs(**frames).collect() if row.is_empty]
     if empty:
         raise InputError(f"no rows in {', '.join(empty)}")

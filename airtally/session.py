@@ -49,9 +49,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the actions of one block. Lost blocks are recomputed from lineage."""
-    frame.persist()
+    """Compute a frame once and keep it for the actions of one block.
+
+    It is filled first, or actions that run side by side would each compute it. What an executor
+    takes with it is recomputed from lineage.
+    """
     try:
+        frame.persist().count()
         yield frame
     finally:
         frame.unpersist()

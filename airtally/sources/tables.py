@@ -1,7 +1,6 @@
 """Parquet datasets and catalog tables."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal
 
 from pyspark.errors import AnalysisException
@@ -55,14 +54,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def check_inputs(**frames: DataFrame) -> DataFrame:
     """One `(input, is_empty)` row per frame.
 
-    No task reads past its first row. That row is read in full, so that a CSV source compares
-    its whole header with the declared columns.
+    Only a frame's first row is fetched. It is read in full, so that a CSV source compares its
+    whole header with the declared columns.
     """
-    is_empty = F.expr("max(xxhash64(*)) IS NULL AS is_empty")
     checks = (
-        frame.limit(1).agg(F.lit(name).alias("input"), is_empty) for name, frame in frames.items()
+        F.struct(
+            F.lit(name).alias("input"),
+            frame.selectExpr("xxhash64(*)").limit(1).scalar().isNull().alias("is_empty"),
+        )
+        for name, frame in frames.items()
     )
-    return reduce(DataFrame.unionByName, checks)
+    one_row = next(iter(frames.values())).sparkSession.range(0, 1, numPartitions=1)
+    return one_row.select(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:

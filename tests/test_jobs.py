@@ -65,15 +65,18 @@ def test_ingest_writes_every_dataset_and_a_second_run_changes_nothing(spark, tmp
     assert "valid_percent" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("fault", ["missing", "empty", "swapped columns", "implausible"])
+@pytest.mark.parametrize("fault", ["missing", "empty", "swapped", "one swapped", "implausible"])
 def test_ingest_refuses_bad_input_before_writing(spark, tmp_path, fault):
     versions = {"empty": [], "implausible": [{"valid_to": "2999-01-01"}]}.get(fault, [{}])
     data_dir = deliver(tmp_path / "in", program_metadata=versions)
     events = tmp_path / "in" / "viewing_events.csv"
-    if fault == "missing":
-        events.unlink()
-    if fault == "swapped columns":
-        events.write_text(events.read_text().replace("start_time,end_time", "end_time,start_time"))
+    sound = events.read_text()
+    swapped = sound.replace("start_time,end_time", "end_time,start_time")
+    parts = {"missing": [], "swapped": [swapped], "one swapped": [sound + "\n", swapped]}
+    events.unlink()
+    for number, text in enumerate(parts.get(fault, [sound])):
+        events.mkdir(exist_ok=True)
+        (events / f"part-{number}.csv").write_text(text)
     with pytest.raises(InputError):
         ingest.run_ingest(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
