@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Stockholm",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Hundreds of tiny queries finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("airtally-tests", "local[*]", settings)
