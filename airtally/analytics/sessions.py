@@ -15,6 +15,8 @@ from airtally.operators.joins import splittable_join
 IDLE_SECONDS = 1800
 SESSION_KEY = ("user_id", "session_start")
 
+_VIEWER_PERIOD = ("user_id", "period")
+
 
 def plays_as_stints(valid: DataFrame) -> DataFrame:
     """One stint for each valid play that has a viewer and a start."""
@@ -28,35 +30,33 @@ def plays_as_stints(valid: DataFrame) -> DataFrame:
     )
 
 
-def assign_sessions(stints: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """Widen each stint's span to that of its session, which ends after a longer idle time.
-
-    Stints that start in the same period of `idle_seconds` always share a session. So only one
-    row per viewer and period is sorted, at most 48 a day, however much an account plays.
-    """
-    cell = ["user_id", "period"]
-    placed = stints.withColumn("period", period_number("session_start", idle_seconds))
-    periods = placed.groupBy(*cell).agg(
+def _session_of_each_period(placed: DataFrame, idle_seconds: int) -> DataFrame:
+    periods = placed.groupBy(*_VIEWER_PERIOD).agg(
         F.min("session_start").alias("first_start"), F.max("session_end").alias("last_end")
     )
     in_order = Window.partitionBy("user_id").orderBy("period")
     watched_until = F.max("last_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_start") <= add_seconds(watched_until, idle_seconds)
-    sessions = (
+    return (
         periods.withColumn("opening", F.when(continues, None).otherwise(F.col("first_start")))
         .withColumn("session_start", F.max("opening").over(in_order))
         .withColumn("session_end", F.max("last_end").over(Window.partitionBy(*SESSION_KEY)))
     )
-    unbounded = placed.drop("session_start", "session_end")
-    return splittable_join(unbounded, sessions, cell).select(*stints.columns)
 
 
 def session_programs(stints: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """One stint per session and program."""
-    assigned = assign_sessions(stints, idle_seconds)
-    return assigned.groupBy(*SESSION_KEY, "session_end", "content_id").agg(
-        F.sum("events").alias("events"), F.sum("watched_seconds").alias("watched_seconds")
-    )
+    """Merge stints into one per session and program. A session ends after a longer idle time.
+
+    Stints that start in the same period of `idle_seconds` always share a session. So they are
+    added up per period first, and only one row per viewer and period is sorted: by default at
+    most 48 a day, however much an account plays.
+    """
+    totals = F.sum("events").alias("events"), F.sum("watched_seconds").alias("watched_seconds")
+    placed = stints.withColumn("period", period_number("session_start", idle_seconds))
+    watched = placed.groupBy(*_VIEWER_PERIOD, "content_id").agg(*totals)
+    sessions = _session_of_each_period(placed, idle_seconds)
+    assigned = splittable_join(watched, sessions, _VIEWER_PERIOD)
+    return assigned.groupBy(*SESSION_KEY, "session_end", "content_id").agg(*totals)
 
 
 def summarize_sessions(per_program: DataFrame) -> DataFrame:
