@@ -35,7 +35,8 @@ def splittable_join(
     """
     pairs = key_pairs(keys)
     for left_key, right_key in pairs.items():
-        if left.schema[left_key].dataType != right.schema[right_key].dataType:
+        types = left.schema[left_key].dataType, right.schema[right_key].dataType
+        if types[0].simpleString() != types[1].simpleString():
             raise TypeError(f"the join keys {left_key} and {right_key} differ in type")
     hidden = {key: f"_right_{key}" for key in pairs.values() if key in left.columns}
     left_keys = [f"`{key}`" for key in pairs]
