@@ -19,6 +19,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array's running total under `combine`, in `log n` passes that each double their reach."""
+    passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int")
+
+    def extend(totals: Column, number: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), number)
+        return F.transform(
+            totals,
+            lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)),
+        )
+
+    return F.aggregate(F.sequence(F.lit(0), passes - 1), values, extend)
+
+
 def document_key() -> Column:
     """What tells documents apart even where `doc_id` is null or repeated. It sorts by `doc_id`."""
     return F.struct(
@@ -43,8 +57,13 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 
 def hash_sample(frame: DataFrame, rows: int, *identity: Column | str) -> DataFrame:
-    """At most `rows` rows, picked by a hash so that partitioning and row order do not matter."""
-    return frame.orderBy(F.xxhash64(*identity)).limit(rows)
+    """At most `rows` rows, picked by a hash so that partitioning and row order do not matter.
+
+    A filter leaves about twice as many first, so the final merge does not grow with the table.
+    """
+    ticket = F.shiftrightunsigned(F.xxhash64(*identity), 11) / 2.0**53
+    share = (2 * rows + 100) / max(frame.count(), 1)
+    return frame.where(ticket < share).orderBy(ticket).limit(rows)
 
 
 @contextmanager

@@ -1,13 +1,24 @@
 """Ready-made queries: each operator with its production settings, over a folder of tables.
 
-The folder holds `documents`, `labels`, `embeddings` and `pages` as Parquet. Where an operator's
-output is as large as its input, the query reports digests of it.
+The folder holds `documents`, `labels`, `embeddings` and `pages` as Parquet. Vocabularies are read
+from the folder that TOKENIZER_DIR names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm import lines, near_duplicates
+from airtally.llm import (
+    bpe,
+    extraction,
+    language,
+    lines,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    quality,
+)
+from airtally.llm.tokens import tokenizer_file
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,13 +26,81 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score. A quarter are `held_out`: their labels are not learnt."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs, labels = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = quality.fit_quality_model(docs, labels.where(~held_out))
+    return quality.classify_quality(docs.withColumn("held_out", held_out), model).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings to each one whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of what the base rules find, and a list of all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    base = F.expr("filter(spans, span -> span.base)")
+    counts = (
+        F.expr(f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) n_{kind}")
+        for kind in pii.KINDS
+    )
+    return pii.find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that occur earlier in the corpus, exactly or nearly."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return lines.deduplicate_lines(docs)
+    return lines.deduplicate_lines(_texts(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 1024 tokens."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    return packing.pack_documents(_texts(spark, data_dir), tokenizer, keep_ids=False)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of its ids and of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return bpe.audit_round_trip(_texts(spark, data_dir), ranks).drop("text")
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document; a row has a `page_id` or a `doc_id`.
+
+    Trigrams are learnt from the documents. These have no markup, and their source is their host.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    evidence = docs.selectExpr("doc_id", "text", "source AS host").unionByName(
+        language.page_evidence(pages).drop("url", "html"), allowMissingColumns=True
+    )
+    return language.identify_languages(evidence, language.fit_text_model(docs))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near copies."""
-    groups = near_duplicates.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicates.near_duplicate_groups(_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without its menus, adverts, notices and comments."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract_main_text(pages, extraction.fit_block_weights(pages)).drop("html")
