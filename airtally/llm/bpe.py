@@ -94,7 +94,7 @@ class Codec:
 
     def _query(self, sql: str, name: str, **columns: np.ndarray | pa.Array) -> pa.Table:
         self._database.register(name, pa.table(columns))
-        return self._database.execute(sql).to_arrow_table()
+        return self._database.sql(sql).to_arrow_table()
 
     def _whole_tokens(self, words: pa.Array) -> pa.ChunkedArray:
         places = pc.index_in(words.cast(pa.binary()), self._vocabulary["bytes"])

@@ -7,6 +7,9 @@ have any power of two of buckets.
 
 import numpy as np
 
+# Vectors are padded to at least this length. Shorter transforms yield too few different rotations.
+_LEAST_WIDTH = 32
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of every column, in `d log d` additions each."""
@@ -22,7 +25,7 @@ class CrossPolytopeTables:
 
     def __init__(self, dimensions: int, bits: int, tables: int, seed: int = 0):
         self.dimensions, self.bits, self.tables = dimensions, bits, tables
-        self._width = 1 << max(dimensions - 1, 1).bit_length()
+        self._width = max(1 << (dimensions - 1).bit_length(), _LEAST_WIDTH)
         whole, rest = divmod(bits, self._width.bit_length())
         self._hash_bits = [self._width.bit_length()] * whole + [rest] * bool(rest)
         shape = (tables, len(self._hash_bits), 3, self._width, 1)
