@@ -30,7 +30,7 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 def test_probes_start_at_the_own_cell_and_reach_every_cell():
     tables, vectors = CrossPolytopeTables(5, 8, 3), np.random.default_rng(0).normal(size=(20, 5))
     cells = tables.cells(vectors, 1000)
-    assert np.array_equal(cells[:, :, :7], tables.cells(vectors * 1e200, 7))
+    assert np.array_equal(cells[:, :, :7], tables.cells(vectors * 2.0**600, 7))
     assert np.array_equal(cells[:, :, :1], tables.cells(vectors))
     assert all(sorted(own.ravel()) == list(range(3 * 256)) for own in cells)
 
