@@ -6,8 +6,6 @@ are close and their edit similarity confirms it. Of each connected group, one oc
 Lines travel as hashes. Texts are only fetched for the few lines that need an edit distance.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,9 @@ from airtally.session import shuffle_partitions
 from airtally.workspace import store, store_and_count
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
-_SIGN_BIT = -(2**63)
+_RUN = 15
+_EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
+_SIGN_BIT = "shiftleft(1L, 63)"
 # A wording is a distinct normalised line. These 128 bits identify it.
 _WORDING = ["fingerprint", "digest"]
 
@@ -28,64 +28,43 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _lanes(width: int) -> int:
-    """A long with a one at the bottom of every lane of `width` bits."""
-    return sum(1 << place for place in range(0, 64, width))
-
-
-def _lane_sums(values: Column, shift: Column, mask: int, start: Column) -> Column:
-    """`start` plus the sum of `(value >>> shift) & mask`, as an unsigned long."""
-
-    def add(total: Column, value: Column) -> Column:
-        return total + F.call_function("shiftrightunsigned", value, shift).bitwiseAND(mask)
-
-    return F.aggregate(values, start + _SIGN_BIT, add).bitwiseXOR(_SIGN_BIT)
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """Replace the array `words` by its 64-bit SimHash, `fingerprint`. Rows without words go.
 
+    The other columns must identify a line. Each distinct word votes once, or the commonest words
+    would make all long lines look alike.
 
-def _majority_bits(hashes: Column, width: int) -> Column:
-    """The bits set in over half of fewer than `2 ** width` hashes.
-
-    Lambdas are interpreted, so each addition counts many bits, in separate lanes of a long. Runs
-    of 15 hashes are counted in lanes of 4 bits, and those counts are added in lanes of `width`
-    bits, which start so that their top bit turns on at a majority.
+    Lambdas are interpreted, so votes are counted by an aggregate, in generated code. One addition
+    counts several bits, in separate lanes of a long: first over a run of 15 words in lanes of 4
+    bits, and then over a line's runs in lanes of 32 bits.
     """
-    lanes = _lanes(width)
-    start = (2 ** (width - 1) - 1 - F.shiftright(F.size(hashes), 1)) * F.lit(lanes)
-
-    def union(shifts: range, bits_at: Callable[[Column], Column]) -> Column:
-        def add(bits: Column, shift: Column) -> Column:
-            return bits.bitwiseOR(F.call_function("shiftleft", bits_at(shift), shift))
-
-        return F.aggregate(F.lit(list(shifts)), F.lit(0).cast("long"), add)
-
-    def winners(counts: Column) -> Column:
-        def won(shift: Column) -> Column:
-            totals = _lane_sums(counts, shift, 15 * lanes, start)
-            return F.shiftrightunsigned(totals, width - 1).bitwiseAND(lanes)
-
-        return union(range(0, width, 4), won)
-
-    def count(runs: Column, shift: Column) -> Column:
-        return F.transform(runs, lambda run: _lane_sums(run, shift, _lanes(4), F.lit(0)))
-
-    firsts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(15))
-    return let(
-        F.transform(firsts, lambda first: F.slice(hashes, first, 15)),
-        lambda runs: union(range(4), lambda shift: let(count(runs, shift), winners)),
+    keys = [name for name in lines.columns if name != "words"]
+    runs = lines.withColumn("words", F.array_distinct("words")).selectExpr(
+        "*", f"explode(if(size(words) > 0, sequence(0, size(words) - 1, {_RUN}), NULL)) AS at"
     )
-
-
-def word_simhash(words: Column) -> Column:
-    """The 64-bit SimHash of an array of words.
-
-    Each distinct word votes once, or the commonest words would make all long lines look alike.
-    """
-    return let(
-        F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))),
-        lambda hashes: F.when(F.size(hashes) < 2**8, _majority_bits(hashes, 8)).otherwise(
-            _majority_bits(hashes, 32)
-        ),
+    hashes = (f"if(at + {n} < size(words), xxhash64(words[at + {n}]), 0) h{n}" for n in range(_RUN))
+    hashed = runs.selectExpr(*keys, f"least(size(words) - at, {_RUN}) AS voters", *hashes)
+
+    def count_in_run(shift: int) -> str:
+        # Starting at the lowest long leaves the top lane room to fill without an overflow.
+        votes = [f"(shiftrightunsigned(h{n}, {shift}) & {_EVERY_FOURTH_BIT})" for n in range(_RUN)]
+        total = " + ".join((f"({votes[0]} ^ {_SIGN_BIT})", *votes[1:]))
+        return f"({total}) ^ {_SIGN_BIT} AS counts{shift}"
+
+    counted = hashed.selectExpr(*keys, "voters", *map(count_in_run, range(4)))
+    sums = (
+        f"sum(shiftrightunsigned(counts{bit % 4}, {bit - bit % 4}) & {15 << 32 | 15}) AS votes{bit}"
+        for bit in range(32)
+    )
+    # Copies of a row leave its majorities as they are. Tasks keep theirs apart, so no lane fills.
+    by_line = counted.groupBy(*keys, F.spark_partition_id())
+    tallies = by_line.agg(F.expr("sum(voters) div 2 AS half"), *map(F.expr, sums))
+    bits = (
+        f"shiftleft(bigint((votes{bit} & {2**32 - 1}) > half)"
+        f" | shiftleft(bigint(shiftright(votes{bit}, 32) > half), 32), {bit})"
+        for bit in range(32)
     )
+    return tallies.selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
 
 
 def _spelling(words: Column) -> Column:
@@ -97,16 +76,13 @@ def _spelling(words: Column) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """`(place, fingerprint, digest)` for every line that has a word. Places sort as lines come."""
-    lines = docs.select(
-        document_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "text")
+    lines = docs.select(document_key().alias("document"), "text").select(
+        "document.*", F.posexplode(F.split("text", "\n")).alias("line", "text")
+    )
+    worded = lines.withColumn("words", _words(F.col("text"))).drop("text")
+    return with_simhash(worded.withColumn("digest", F.xxhash64("words"))).selectExpr(
+        "struct(struct(unnamed, doc_id, text_hash) AS document, line) AS place", *_WORDING
     )
-
-    def hashes(words: Column) -> Column:
-        both = word_simhash(words).alias("fingerprint"), F.xxhash64(words).alias("digest")
-        return F.when(F.size(words) > 0, F.array(F.struct(*both)))
-
-    place = F.struct("document", "line").alias("place")
-    return lines.select(place, F.inline(let(_words(F.col("text")), hashes)))
 
 
 def _with_spellings(wordings: DataFrame, docs: DataFrame) -> DataFrame:

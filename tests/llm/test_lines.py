@@ -4,9 +4,8 @@ import random
 
 import regex
 import xxhash
-from pyspark.sql import functions as F
 
-from airtally.llm.lines import deduplicate_lines, word_simhash
+from airtally.llm.lines import deduplicate_lines, with_simhash
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -47,12 +46,13 @@ def plain_dedup(texts: list[str | None]) -> list[str | None]:
     return [text and "\n".join(filter(is_first, text.split("\n"))) for text in texts]
 
 
-def test_the_built_in_simhash_is_exact_at_every_lane_width(spark):
-    sizes = (0, 1, 2, 15, 16, 30, 254, 255, 256, 700)
-    rows = [([f"w{number}" for number in range(size)] * 2,) for size in sizes]
-    frame = spark.createDataFrame(rows, "words array<string>")
-    for words, found in frame.select("words", word_simhash(F.col("words"))).collect():
-        assert found % 2**64 == plain_simhash(words)
+def test_the_built_in_simhash_is_exact_for_any_number_of_words(spark):
+    sizes = (0, 1, 2, 15, 16, 30, 254, 255, 256, 700, 70_000)
+    rows = [(size, [f"w{number}" for number in range(size)] * 2) for size in sizes]
+    found = with_simhash(spark.createDataFrame(rows + rows[:5], "size int, words array<string>"))
+    assert {(size, value % 2**64) for size, value in found.collect()} == {
+        (size, plain_simhash(words)) for size, words in rows if words
+    }
 
 
 def test_variants_of_lines_are_grouped_as_by_brute_force(spark):
