@@ -27,17 +27,20 @@ SIGNALS = {
 }
 
 _INSTANT_SECONDS = 5
-_ENDLESS_SECONDS = 12 * 3600
+ENDLESS_SECONDS = 12 * 3600
 
 
-def account_activity(validated: DataFrame) -> DataFrame:
-    """One row per account with the counts that the signals are made of."""
+def account_activity(validated: DataFrame, endless_seconds: int = ENDLESS_SECONDS) -> DataFrame:
+    """One row per account with the counts that the signals are made of.
+
+    A play longer than `endless_seconds` counts as a fault, and not as time shared with others.
+    """
     events = validated.dropna(subset="user_id")
     counts = {
         "events": F.count("*"),
         "invalid_events": F.count_if(~F.col("is_valid")),
         "instant_plays": F.count_if(play_seconds().between(0, _INSTANT_SECONDS)),
-        "endless_plays": F.count_if(play_seconds() > _ENDLESS_SECONDS),
+        "endless_plays": F.count_if(play_seconds() > endless_seconds),
         "active_hours": F.expr("bit_count(bit_or(shiftleft(1L, hour(start_time_ts))))"),
     }
     days = events.groupBy("user_id", event_day()).agg(*(c.alias(n) for n, c in counts.items()))
@@ -45,7 +48,7 @@ def account_activity(validated: DataFrame) -> DataFrame:
         F.count("*").alias("active_days"), *(F.sum(name).alias(name) for name in counts)
     )
     # A stuck player would overlap everything else and make its account look shared.
-    believable = events.where(F.col("is_valid") & (play_seconds() <= _ENDLESS_SECONDS))
+    believable = events.where(F.col("is_valid") & (play_seconds() <= endless_seconds))
     streams = simultaneous_streams(believable).drop("plays", "summed_seconds")
     return splittable_join(accounts, streams, ["user_id"], "left").fillna(0)
 
@@ -55,14 +58,16 @@ def _deviation(signal: str, least_spread: float) -> Column:
     return (F.expr(signal) - median) / F.greatest(high - median, F.lit(least_spread))
 
 
-def score_accounts(validated: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
+def score_accounts(
+    validated: DataFrame, review_score: float = REVIEW_SCORE, endless_seconds: int = ENDLESS_SECONDS
+) -> DataFrame:
     """Each account's activity, a score per cause, the highest of those and its `suspected_causes`.
 
     A cause's score is how far its strongest signal lies above the median account, in robust
     standard deviations: the distance from the median to the 84th percentile. Unlike a mean and a
     variance, those are not pulled along by the very accounts that are being looked for.
     """
-    accounts = store(account_activity(validated), "accounts")
+    accounts = store(account_activity(validated, endless_seconds), "accounts")
     percentiles = (
         F.percentile_approx(F.expr(signal), [0.5, 0.84]).alias(signal)
         for signals in SIGNALS.values()

@@ -15,8 +15,8 @@ HORIZON_DAYS = 7
 CHURN = LinearModel(
     is_classifier=True,
     numbers=[
-        "least(days_away, 21)",
-        "ln(least(days_away, 21))",
+        "days_away",
+        "ln(days_away)",
         "ln(1 + recent_days)",
         "ln(1 + habitual_days)",
         "ln(1 + recent_plays)",

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from airtally.sources.tables import write_parquet
 
-_PROBABILITY_BINS = 10_000
-
 log = logging.getLogger(__name__)
 
 
@@ -25,16 +23,16 @@ def publish(
     return stored
 
 
-def area_under_roc(predictions: DataFrame, outcome: str) -> DataFrame:
+def area_under_roc(predictions: DataFrame, outcome: str, bins: int = 10_000) -> DataFrame:
     """The chance that a row with the outcome has a higher `probability` than one without.
 
-    Probabilities are counted in narrow bins, so only the bins are sorted. Ties count half.
+    Probabilities are counted in narrow `bins`, so only those are sorted. Ties count half.
     """
-    bins = predictions.groupBy(F.floor(F.col("probability") * _PROBABILITY_BINS).alias("bin")).agg(
+    counts = predictions.groupBy(F.floor(F.col("probability") * bins).alias("bin")).agg(
         F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
     )
     outranked = F.sum("misses").over(Window.orderBy("bin")) - F.col("misses") / 2
-    return bins.withColumn("outranked", outranked).selectExpr(
+    return counts.withColumn("outranked", outranked).selectExpr(
         "coalesce(sum(hits + misses), 0) AS held_out_rows",
         "try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses)) AS area_under_roc",
     )

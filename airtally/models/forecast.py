@@ -13,9 +13,6 @@ from airtally.operators.joins import splittable_join
 from airtally.operators.matching import SLOT_SPAN
 from airtally.workspace import store
 
-# Slots longer than this have a wrong end, which says nothing about their audience.
-_LONGEST_HOURS = 3
-
 # An airing gets viewers only while no other airing of its program takes precedence. That is known
 # from the schedule: `hours` is for how long, and `is_credited` whether for most of its length.
 AUDIENCE = LinearModel(
@@ -42,15 +39,18 @@ AUDIENCE = LinearModel(
 
 
 def forecast_audiences(
-    ratings: DataFrame, schedule: DataFrame, cutoff: date, folder: str
+    ratings: DataFrame, schedule: DataFrame, cutoff: date, folder: str, longest_hours: float = 3
 ) -> DataFrame:
-    """Predict the viewers of each row of `channels.slot_ratings` from the cutoff on."""
+    """Predict the viewers of each row of `channels.slot_ratings` from the cutoff on.
+
+    A slot that is longer than `longest_hours` has a wrong end, and is taken to be that long.
+    """
     credited = F.coalesce("credited_seconds", F.lit(0))
     described = splittable_join(ratings, credited_time(schedule), AIRING, "left").select(
         *AIRING,
         "viewers",
         F.hour("broadcast_start_ts").alias("hour"),
-        F.least(credited / HOUR, F.lit(_LONGEST_HOURS)).alias("hours"),
+        F.least(credited / HOUR, F.lit(longest_hours)).alias("hours"),
         (credited * 2 > seconds_between(*SLOT_SPAN)).alias("is_credited"),
     )
     airings = store(described, "airings")

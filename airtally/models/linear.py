@@ -14,7 +14,6 @@ from airtally.operators.joins import splittable_join
 from airtally.sources.tables import write_parquet
 from airtally.workspace import checkpoint
 
-_HASHED_FEATURES = 512
 _RECORDS = "group_key bigint, total double, examples bigint"
 _EVERYONE = "everyone"
 
@@ -34,6 +33,7 @@ class LinearModel:
         groups: Names for the mean label of the examples that share some columns. The means are
             a table that is joined in, so there may be any number of users or programs.
         prior_weight: How many average examples a group's mean is smoothed with.
+        hashed_inputs: How many weights the numbers and the categories' values are hashed into.
     """
 
     is_classifier: bool
@@ -41,6 +41,7 @@ class LinearModel:
     categories: Sequence[str] = ()
     groups: Mapping[str, Sequence[str]] = field(default_factory=dict)
     prior_weight: float = 10.0
+    hashed_inputs: int = 512
 
     def train(self, examples: DataFrame, folder: str) -> None:
         """Fit to examples with a numeric `label`, and store the result."""
@@ -97,6 +98,6 @@ class LinearModel:
         expressions += [f"string({category})" for category in self.categories]
         inputs = {f"input_{index}": F.expr(text) for index, text in enumerate(expressions)}
         hasher = FeatureHasher(
-            inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES
+            inputCols=list(inputs), outputCol="features", numFeatures=self.hashed_inputs
         )
         return hasher.transform(rows.withColumns(inputs))

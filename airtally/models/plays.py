@@ -18,8 +18,6 @@ FINISHED_RATE = 90
 
 # The length assumed for a program that has none in the catalog.
 _NOMINAL_MINUTES = 45
-# Plays that run on far past their program are stuck players, and must not steer the model.
-_LONGEST_SHARE = 1.5
 
 _KNOWN_AT_START = ("start_time_ts", "user_id", "content_id", "event_type", "device_type")
 _INPUTS = {
@@ -63,12 +61,13 @@ def _latest_lengths(programs: DataFrame) -> DataFrame:
 
 
 def impute_minutes(
-    validated: DataFrame, programs: DataFrame, cutoff: date, folder: str
+    validated: DataFrame, programs: DataFrame, cutoff: date, folder: str, longest_share: float = 1.5
 ) -> DataFrame:
     """Estimate the minutes of plays that lack only their end (`imputed`).
 
     Valid plays from the cutoff on are estimated the same way (`test`), to show the error. The
-    model predicts the share of the program that is watched.
+    model predicts the share of the program that is watched. It learns from every play, but a stuck
+    player that runs on past `longest_share` of its program counts as having stopped there.
     """
     usable = F.col("is_valid") | (F.col("validation_reason") == MISSING_END_TIME)
     plays = validated.where(usable).dropna(subset="start_time_ts")
@@ -80,7 +79,7 @@ def impute_minutes(
     )
     examples = store(measured, "examples")
     is_training = F.isnotnull("actual_minutes") & (event_day() < cutoff)
-    share = F.least(F.expr("actual_minutes / length"), F.lit(_LONGEST_SHARE))
+    share = F.least(F.expr("actual_minutes / length"), F.lit(longest_share))
     training = examples.where(is_training).withColumn("label", share)
     WATCHED_SHARE.train(training, f"{folder}/model")
     predictions = WATCHED_SHARE.score(examples.where(~is_training), f"{folder}/model").selectExpr(

@@ -1,36 +1,42 @@
 """Dividing viewers into taste segments by the genres they spend their time on."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally import schemas
 from airtally.functions.measures import hundredths
 from airtally.operators.joins import splittable_join
+from airtally.operators.ordering import with_position
 from airtally.sources.tables import write_parquet
-from airtally.workspace import store
+from airtally.workspace import scratch_folder, store
 
 SEGMENTS = 8
 
-# K-means needs short vectors, so it sees this many genres apart and any rarer ones together.
-# Profiles and distances are still worked out over every genre.
-_CLUSTERED_GENRES = 32
-
 
 def _cluster(watched: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each viewer's `total` time and k-means `segment`."""
-    by_time = watched.groupBy("genre").agg(F.sum("time").alias("time"))
-    genres = [row.genre for row in by_time.orderBy(F.desc("time"), "genre").take(_CLUSTERED_GENRES)]
+    """Each viewer's `total` time and k-means `segment`, from sparse profiles over every genre."""
+    spark = watched.sparkSession
+    axes = with_position(watched.select("genre").distinct(), "genre")
+    genres = axes.count()
     if not genres:
         return watched.selectExpr("user_id", "time AS total", "0 AS segment")
-    axes = [*(F.col("genre") == genre for genre in genres), ~F.col("genre").isin(genres)]
-    shares = (F.sum(F.when(axis, F.col("time")).otherwise(0)) / F.sum("time") for axis in axes)
-    tastes = watched.groupBy("user_id").agg(
-        F.sum("time").alias("total"), array_to_vector(F.array(*shares)).alias("features")
+    entries = F.expr("sort_array(collect_list(struct(int(position - 1) AS axis, time))) AS entries")
+    tastes = (
+        splittable_join(watched, axes, ["genre"])
+        .groupBy("user_id")
+        .agg(F.sum("time").alias("total"), entries)
     )
-    tastes = store(tastes, "tastes")
-    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(tastes)
-    return model.transform(tastes).drop("features")
+    # No built-in function makes a sparse vector, but Parquet holds one as this struct.
+    sparse = f"""named_struct('type', 0Y, 'size', {genres}, 'indices', entries.axis,
+        'values', transform(entries.time, time -> time / total)) AS features"""
+    path = scratch_folder(spark, "tastes")
+    tastes.selectExpr("user_id", "total", sparse).write.parquet(path)
+    layout = schemas.layout(tastes.select("user_id", "total").schema, features=VectorUDT())
+    profiles = spark.read.schema(layout).parquet(path)
+    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(profiles)
+    return model.transform(profiles).drop("features")
 
 
 def segment_viewers(

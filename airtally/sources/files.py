@@ -14,12 +14,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in the file at `path`; None for anything else, such as a folder or a pattern."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)

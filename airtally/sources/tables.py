@@ -10,10 +10,6 @@ from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.errors import InputError
-from airtally.sources import files
-
-# A lone Parquet file of this many bytes is worth all cores but has row groups for only a few.
-_UNDERSPLIT_SIZES = range(256 * 1024, 32 * 1024 * 1024)
 
 
 def _declared_columns(frame: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
@@ -30,9 +26,6 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         frame = spark.read.parquet(path)
     except AnalysisException as error:
         raise InputError(f"cannot read {name} in {data_dir}: {error.getMessage()}") from error
-    if (files.file_size(spark, path) or 0) in _UNDERSPLIT_SIZES:
-        numbered = frame.selectExpr("*", "_metadata.row_index AS _row")
-        frame = numbered.repartition(spark.sparkContext.defaultParallelism, "_row")
     return _declared_columns(frame, name, schemas.STORED[name].names)
 
 

@@ -9,7 +9,6 @@ from airtally import schemas
 from airtally.operators.matching import airtime
 from airtally.operators.staging import stage_events, stage_schedule
 from airtally.operators.validation import match_and_validate
-from airtally.session import shuffle_partitions
 from airtally.workspace import store
 
 # State that is never dropped outgrows the heap, so it is kept in RocksDB.
@@ -24,10 +23,6 @@ _STATE_STORE = {
 def _streaming_session(spark: SparkSession) -> SparkSession:
     """A copy of the session with settings for stateful streams, which leaves the caller's alone."""
     settings = {name: v for name, v in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are not coalesced, and beyond one machine's cores they only add files.
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
     session = spark.newSession()
     for name, value in {**_STATE_STORE, **settings}.items():
         session.conf.set(name, value)

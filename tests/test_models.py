@@ -164,8 +164,7 @@ def test_recommendations_are_new_complete_and_better_than_the_chart(validated, t
     assert hits > baseline_hits
 
 
-def test_segments_are_tight_and_their_distances_exact(spark, enriched, tmp_path, monkeypatch):
-    monkeypatch.setattr(segments, "_CLUSTERED_GENRES", 9)
+def test_segments_are_tight_and_their_distances_exact(spark, enriched, tmp_path):
     found = table(segments.segment_viewers(enriched, str(tmp_path))).set_index("user_id")
     watched = table(enriched.select("user_id", "genre", "viewing_duration_minutes").dropna())
     minutes = watched.pivot_table("viewing_duration_minutes", "user_id", "genre", "sum", 0)
@@ -179,6 +178,15 @@ def test_segments_are_tight_and_their_distances_exact(spark, enriched, tmp_path,
     assert set(found.segment) == set(range(8))
 
 
+def test_viewers_of_rare_genres_get_segments_of_their_own(spark, tmp_path):
+    heavy = [(f"heavy{n}", f"common{n}", 10_000.0) for n in range(32)]
+    light = [(f"light{n}", f"rare{n % 8}", 1.0) for n in range(800)]
+    layout = "user_id string, genre string, viewing_duration_minutes double"
+    found = table(segments.segment_viewers(frame(spark, layout, heavy + light), str(tmp_path)))
+    in_one_segment = 832 - (32 + 8 * 100**2) / 832
+    assert found.squared_distance.sum() <= 0.6 * in_one_segment
+
+
 def test_planted_accounts_are_flagged_for_the_right_cause(spark):
     def play(user, minute, length):
         start = at("00:00") + timedelta(minutes=minute)

@@ -9,6 +9,8 @@ from airtally.analytics import channels, scheduling, sessions, viewers
 from airtally.operators import matching, overlaps
 from airtally.operators.joins import splittable_join
 from airtally.plans import audience, broadcast, catalog, estimates, ingestion, quality, warehouse
+from airtally.sources.tables import read_stored
+from airtally.streaming.events import Deduplication
 from tests.support import rows
 
 LAZY_QUERIES = [
@@ -142,3 +144,15 @@ def test_an_account_with_a_third_of_all_plays_is_handled_whole(cluster):
     assert rows(sitting, "user_id", "events", "programs") == [("busy", 30_000, 997)]
     streams = viewers.simultaneous_streams(events).where("plays > 1")
     assert rows(streams, "plays", "covered_seconds", "peak_streams") == [(30_000, 3600, 30_000)]
+
+
+def test_the_size_of_a_file_does_not_change_the_plan(cluster, sample_data, capsys):
+    events = read_stored(cluster, str(sample_data / "sf0.01"), "viewing_events")
+    assert "Exchange" not in plan(events, capsys)
+
+
+def test_streams_keep_the_callers_shuffle_partitions(cluster, tmp_path):
+    cluster.conf.set("spark.sql.shuffle.partitions", "321")
+    (tmp_path / "viewing_events").mkdir()
+    (stream,) = Deduplication(cluster, str(tmp_path / "out")).read_landing(str(tmp_path))
+    assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "321"
