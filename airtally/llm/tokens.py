@@ -7,7 +7,9 @@ from them with Arrow.
 
 import json
 import os
+import string
 from collections.abc import Callable
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from airtally.llm.batches import Kernel, bounds_of, cut_at, lists, slices, utf8_bytes
+from airtally.llm.batches import Kernel, as_bytes, bounds_of, cut_at, lists, slices, utf8_bytes
 
 _REMEMBERED_WORDS = 1_000_000
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,15 +30,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that precedes something visible: the runs, and texts' bounds."""
+def cut_into_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where byte-level BPE is sure to split them: the runs, and the texts' bounds.
+
+    That is where white space begins, after a lone line break, and before a comma or full stop that
+    follows a letter. Where the bytes alone leave any doubt there is no cut.
+    """
     data, bounds = utf8_bytes(texts)
-    visible = np.arange(256) > ord(" ")
-    visible[list(_SPACE_LEAD_BYTES)] = False
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    codes = np.arange(256)
+    may_lead_space, is_blank = np.isin(codes, _SPACE_LEAD_BYTES), codes <= ord(" ")
+    is_letter = np.isin(codes, list(string.ascii_letters.encode()))
+
+    def byte_at(places: np.ndarray) -> np.ndarray:
+        return data.take(places, mode="clip")
+
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    unsure = may_lead_space[byte_at(gaps - 2)] | may_lead_space[byte_at(gaps - 3)]
+    gaps = gaps[~(is_blank[byte_at(gaps - 1)] | unsure)]
+    lines = gaps[data[gaps] == ord("\n")] + 1
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
     begins = np.zeros(len(data) + 1, bool)
-    begins[spaces] = visible[data[spaces + 1]]
-    begins[bounds] = True
+    begins[lines[~(is_blank | may_lead_space)[byte_at(lines)]]] = True
+    begins[stops[is_letter[byte_at(stops - 1)]]] = begins[gaps] = begins[bounds] = True
     cuts = np.flatnonzero(begins)
     return cut_at(data, cuts), np.searchsorted(cuts, bounds)
 
@@ -59,7 +75,7 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if len(self._runs) > _REMEMBERED_WORDS:
             self._forget()
-        runs, bounds = cut_before_words(texts)
+        runs, bounds = cut_into_runs(texts)
         known = len(self._runs)
         coded = pa.concat_arrays([self._runs, runs]).dictionary_encode()
         self._runs = coded.dictionary
@@ -68,18 +84,29 @@ class WordCache:
         return joined(self._ids.take(coded.indices[known:]), bounds)
 
 
-def _splits_before_words(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, which `cut_before_words` cannot disturb."""
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer is plain byte-level BPE, which `cut_into_runs` cannot disturb."""
+
+    def is_disturbed(token: dict) -> bool:
+        text = token["content"]
+        return token["lstrip"] or token["rstrip"] or text.isalpha() or bool({*text} & {*" \n,."})
+
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition["added_tokens"]
-        )
+        and not any(map(is_disturbed, definition["added_tokens"]))
+    )
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte: itself if printable, else the next from U+0100."""
+    stand_ins = map(chr, count(256))
+    return "".join(
+        sign if sign.isprintable() and sign != " " else next(stand_ins)
+        for sign in map(chr, range(256))
     )
 
 
@@ -94,7 +121,18 @@ def text_encoder(definition: str) -> Kernel:
         lengths = np.bincount(np.array(found.word_ids, np.intp), minlength=len(texts))
         return lists(np.array(found.ids, np.int32), bounds_of(lengths))
 
-    return WordCache(encode_each) if _splits_before_words(json.loads(definition)) else encode_each
+    def encode_runs(runs: pa.Array) -> pa.Array:
+        """A run that is one word needs no splitting, and the model alone is three times as fast."""
+        is_word = pc.match_substring_regex(runs, _ONE_WORD).to_numpy(zero_copy_only=False)
+        words = as_bytes(runs.filter(is_word))
+        spelled = (word.decode("latin-1").translate(alphabet) for word in words)
+        ids = ([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, spelled))
+        others = encode_each(runs.filter(~is_word))
+        both = pa.concat_arrays([others, pa.array(map(tuple, ids), others.type)])
+        return both.take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    alphabet = _byte_alphabet()
+    return WordCache(encode_runs) if _is_plain_byte_level(json.loads(definition)) else encode_each
 
 
 def id_arrays(id_lists: pa.Array) -> list[np.ndarray]:

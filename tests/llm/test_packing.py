@@ -16,6 +16,8 @@ from airtally.llm.packing import Evolution, assemble_sequences, pack_documents,
 from airtally.llm.tokens import text_encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 
+FRAGMENTS = [*"  \n\n\t\u00a0\u2003\x1cab's1.,éíàж×中😀", "<|endoftext|>"]
+
 
 def sequences_of(rows, capacity: int) -> list[list]:
     """The rows by sequence, having checked that each sequence is gapless and fits."""
@@ -40,8 +42,8 @@ def test_encoding_by_remembered_words_equals_encoding_whole_texts(name):
     path = tokenizer_file(name)
     tokenizer, encode = Tokenizer.from_file(path), text_encoder(Path(path).read_text("utf-8"))
 
-    @settings(max_examples=300, deadline=None, database=None)
-    @given(st.lists(st.text("  \n\t  \x1cab's1.é中😀"), min_size=1, max_size=5))
+    @settings(max_examples=2000, deadline=None, database=None)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
     def agrees(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encode(pa.array(texts)).to_pylist() == expected
