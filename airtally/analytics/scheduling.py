@@ -4,29 +4,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY, HOUR, seconds_between
-from airtally.functions.measures import hundredths
+from airtally.functions.measures import hundredths, viewing_minutes
 from airtally.operators.graph import connected_components
 from airtally.operators.intervals import BUCKET, bucket_of, newest_on_top, sweep
 from airtally.operators.joins import splittable_join
 from airtally.operators.matching import SLOT_SPAN
 from airtally.operators.ordering import with_neighbour
-from airtally.operators.overlaps import CHANNEL, spanning_overlaps
+from airtally.operators.overlaps import (
+    CHANNEL,
+    SEVERE_MINUTES,
+    overlapping_times,
+    spanning_overlaps,
+)
 from airtally.workspace import store
 
 
-def conflicts_per_day(conflicts: DataFrame) -> DataFrame:
-    """Summarise `overlaps.conflicts` per channel and the day on which they begin."""
-    # A conflict gets a row for each of its slots, and only the first carries its weight.
-    sides = conflicts.selectExpr(
-        "* EXCEPT (pairs)", "stack(2, schedule_id_1, pairs, schedule_id_2, 0L) AS (slot, weight)"
+def conflicts_per_day(schedule: DataFrame, severe_minutes: float = SEVERE_MINUTES) -> DataFrame:
+    """Summarise the overlap report of a staged schedule per channel and day on which they begin.
+
+    Slots with equal times are merged into weights first, so a pile of them is never paired up.
+    """
+    day = [*CHANNEL, "conflict_day"]
+    minutes = viewing_minutes("later.start", F.least("earlier.end", "later.end"))
+    # An overlap gets a row for each of its two times, and only the first carries its weight.
+    sides = overlapping_times(schedule).select(
+        *CHANNEL,
+        F.to_date("later.start").alias("conflict_day"),
+        minutes.alias("minutes"),
+        F.expr("stack(2, earlier, later, pairs, later, earlier, 0L) AS (own, other, weight)"),
+    )
+    span = F.expr("own.start AS broadcast_start_ts"), F.expr("own.end AS broadcast_end_ts")
+    times = sides.groupBy(*day, *span).agg(
+        F.sum("weight").alias("pairs"),
+        F.sum((F.col("minutes") > severe_minutes).cast("int") * F.col("weight")).alias("severe"),
+        F.sum(hundredths("minutes") * F.col("weight")).alias("hundredths"),
+        F.expr("max(if(own.low = other.high AND own.high = other.low, NULL, minutes)) AS worst"),
+    )
+    times = store(times, "conflicting-times")
+    totals = times.groupBy(*day).agg(
+        F.sum("pairs").alias("overlap_pairs"),
+        F.sum("severe").alias("severe_pairs"),
+        (F.sum("hundredths") / 100).alias("total_overlap_minutes"),
+        F.max("worst").alias("worst_overlap_minutes"),
     )
-    weighted_minutes = hundredths("overlap_minutes") * F.col("weight")
-    return sides.groupBy(*CHANNEL, F.to_date("overlap_start").alias("conflict_day")).agg(
-        F.sum("weight").alias("overlap_pairs"),
-        F.expr("sum(if(is_severe_overlap, weight, 0)) AS severe_pairs"),
-        F.count_distinct("slot").alias("slots_involved"),
-        (F.sum(weighted_minutes) / 100).alias("total_overlap_minutes"),
-        F.max("overlap_minutes").alias("worst_overlap_minutes"),
+    # Unless two overlapping times belong to one and the same id, all their ids are in a conflict.
+    slots = splittable_join(schedule, times.where("worst IS NOT NULL"), [*CHANNEL, *SLOT_SPAN])
+    involved = slots.groupBy(*day).agg(F.count_distinct("schedule_id").alias("slots_involved"))
+    return totals.join(involved, day).where("overlap_pairs > 0").select(
+        *day,
+        "overlap_pairs",
+        "severe_pairs",
+        "slots_involved",
+        "total_overlap_minutes",
+        "worst_overlap_minutes",
     )
 
 

@@ -1,10 +1,12 @@
-"""The equi-join that the library uses wherever one key may hold much of the data."""
+"""The equi-joins that the library uses wherever one key may hold much of the data."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.session import shuffle_partitions
+
 # Names that both sides share, or a mapping from the left side's names to the right side's.
 JoinKeys = Sequence[str] | Mapping[str, str]
 
@@ -48,3 +50,32 @@ def splittable_join(
     if where is not None:
         condition &= where
     return left.join(right.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column, tile_rows: int = 512
+) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    Such a key is little data but quadratic work, so adaptive execution, which goes by bytes, leaves
+    it in one task. Here each side's rows are counted and hashed into slices of about `tile_rows`,
+    and every pair of slices is a tile. Tiles are spread over the tasks by number.
+    """
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    grids = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _columns"),
+    )
+    crowded = grids.where("_rows * _columns > 1")
+    tile = [*keys, "_row", "_column"]
+
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = splittable_join(side, crowded, keys, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
+            F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"),
+        )
+        return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
+
+    pairs = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
+    return pairs.where(where).drop("_row", "_column")

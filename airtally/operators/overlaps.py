@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY, HOUR
 from airtally.functions.measures import viewing_minutes
-from airtally.operators.intervals import BUCKET, bucket_of, copy_to_buckets, join_at
-from airtally.operators.joins import splittable_join
+from airtally.operators.intervals import BUCKET, bucket_of, copy_to_buckets
+from airtally.operators.joins import splittable_join, tiled_join
 from airtally.operators.matching import SLOT_SPAN
 from airtally.operators.merge import repeat_rows
 
@@ -16,6 +16,28 @@ CHANNEL = ("tenant", "channel_id")
 SEVERE_MINUTES = 10
 
 
+def _pair_up(
+    slots: DataFrame, keys: Sequence[str], fields: str, wanted: str, bin_seconds: int
+) -> DataFrame:
+    """The keys, `earlier` and `later` of the overlapping slots that satisfy `wanted`.
+
+    Both are structs of `start`, `end` and `fields`. Slots that start together meet both ways round.
+
+    In every overlap the later start lies inside the other slot, even if the later slot is empty
+    or inverted. So starts are looked up in time bins, and a channel's slots never all meet.
+    """
+    slot = f"struct(broadcast_start_ts AS start, broadcast_end_ts AS end, {fields})"
+    bucketed = copy_to_buckets(slots, *SLOT_SPAN, bin_seconds)
+    placed = slots.withColumn(BUCKET, bucket_of("broadcast_start_ts", bin_seconds))
+    overlap = "earlier.start <= later.start AND earlier.start < later.end AND later.start < earlier.end"
+    return tiled_join(
+        bucketed.selectExpr(*keys, BUCKET, f"{slot} AS earlier"),
+        placed.selectExpr(*keys, BUCKET, f"{slot} AS later"),
+        [*keys, BUCKET],
+        F.expr(overlap) & F.expr(wanted),
+    ).drop(BUCKET)
+
+
 def overlap_pairs(
     schedule: DataFrame,
     keys: Sequence[str] = CHANNEL,
@@ -27,9 +49,6 @@ def overlap_pairs(
     Returns the keys, two structs `earlier` and `later` (`id`, `start`, `end`), and `pairs`: how
     many pairs of schedule rows this stands for, as copies of a row are counted before the join.
     With `known`, the slots published before `schedule`, only pairs with a new row are counted.
-
-    In every overlap the later start lies inside the other slot, even if the later slot is empty
-    or inverted. So starts are looked up in time bins, and a channel's slots never all meet.
     """
     columns = [*keys, "schedule_id", *SLOT_SPAN]
     rows = schedule.select(*columns, F.lit(False).alias("is_known"))
@@ -40,22 +59,36 @@ def overlap_pairs(
         .groupBy(*columns)
         .agg(F.count("*").alias("copies"), F.count_if("is_known").alias("known_copies"))
     )
-    slot = """named_struct(
-        'id', schedule_id, 'start', broadcast_start_ts, 'end', broadcast_end_ts,
-        'copies', copies, 'known', known_copies)"""
-    later = counted.selectExpr(*keys, "broadcast_start_ts AS later_start", f"{slot} AS later")
-    earlier = counted.selectExpr(*keys, *SLOT_SPAN, f"{slot} AS earlier")
-    overlap = F.expr(
-        """earlier.id != later.id AND earlier.start < later.end AND later.start < earlier.end
-        AND (earlier.start < later.start OR earlier.start = later.start AND earlier.id < later.id)
-        """
-    )
-    bucketed = copy_to_buckets(earlier, *SLOT_SPAN, bin_seconds)
-    found = join_at(later, bucketed, keys, "later_start", overlap, bin_seconds)
+    once = "earlier.id != later.id AND (earlier.start < later.start OR earlier.id < later.id)"
+    fields = "schedule_id AS id, copies, known_copies AS known"
+    found = _pair_up(counted, keys, fields, once, bin_seconds)
     pairs = "earlier.copies * later.copies - earlier.known * later.known AS pairs"
     return found.selectExpr(*keys, "earlier", "later", pairs).where("pairs > 0")
 
 
+def overlapping_times(schedule: DataFrame, bin_seconds: int = HOUR) -> DataFrame:
+    """Overlaps between a channel's distinct times, for counting pairs of slots without listing them.
+
+    `earlier` and `later` have a `start` and an `end`, and the `low` and `high` id among the slots
+    with those times. Over the rows of two times, `pairs` adds up to their rows in the overlap
+    report: one row counts all combinations, and negative rows take back those within one id.
+    """
+    columns = [*CHANNEL, "schedule_id", *SLOT_SPAN]
+    owners = "inline(array(struct(false one_id, '' owner), struct(true one_id, schedule_id owner)))"
+    keys = [*CHANNEL, "one_id", "owner"]
+    times = (
+        schedule.dropna(subset=columns)
+        .selectExpr(*columns, owners)
+        .groupBy(*keys, *SLOT_SPAN)
+        .agg(*map(F.expr, ("count(*) rows", "min(schedule_id) low", "max(schedule_id) high")))
+    )
+    once = "earlier.start < later.start OR earlier.end <= later.end"
+    combinations = """if(earlier = later, earlier.rows * (earlier.rows - 1) div 2,
+        earlier.rows * later.rows) * if(one_id, -1, 1) AS pairs"""
+    found = _pair_up(times, keys, "rows, low, high", once, bin_seconds)
+    return found.selectExpr(*CHANNEL, "earlier", "later", combinations).where("pairs != 0")
+
+
 def overlap_window(pairs: DataFrame) -> DataFrame:
     """Describe each pair by its ids in text order, its shared time and that time's minutes."""
     described = pairs.selectExpr(

@@ -19,7 +19,7 @@ def schedule_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_conflict_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule conflicts per channel and day."""
-    return scheduling.conflicts_per_day(conflicts(Datasets(spark, data_dir).schedule()))
+    return scheduling.conflicts_per_day(Datasets(spark, data_dir).schedule())
 
 
 def schedule_conflict_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,10 +130,23 @@ def test_the_viewers_of_a_hit_never_meet_its_slots(cluster, capsys):
 
 def test_copies_of_slots_are_counted_and_not_paired(cluster):
     copies = slots(cluster, 200_000, channel="'c1'", name="string(id % 2)", overrun="0")
-    monitor = scheduling.conflicts_per_day(overlaps.conflicts(copies))
+    monitor = scheduling.conflicts_per_day(copies)
     assert rows(monitor, "overlap_pairs", "slots_involved") == [(100_000**2, 2)]
 
 
+def test_slots_with_equal_times_are_counted_and_not_paired(cluster):
+    pile = slots(cluster, 200_000, channel="'c1'", overrun="id % 3")
+    monitor = scheduling.conflicts_per_day(pile)
+    assert rows(monitor, "overlap_pairs", "slots_involved") == [(100_000 * 199_999, 200_000)]
+
+
+def test_the_pairs_of_one_crowded_hour_are_spread_over_all_tasks(spark):
+    pairs = overlaps.overlap_pairs(slots(spark, 8_000, channel="'c1'", overrun="id"))
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 4_000 * 7_999
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
+
+
 def test_a_pile_of_different_slots_needs_one_link_for_each(cluster):
     assert overlaps.spanning_overlaps(slots(cluster, 100_000, channel="'c1'")).count() == 99_999
 
