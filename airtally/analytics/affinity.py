@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.analytics.sessions import IDLE_SECONDS
 from airtally.functions.clock import seconds_between
-from airtally.operators.cooccurrence import shared_members
+from airtally.operators.cooccurrence import shared_members, similar_sets
 from airtally.operators.graph import connected_components, page_rank
 from airtally.operators.joins import splittable_join
 from airtally.operators.ordering import with_neighbour
@@ -37,9 +37,8 @@ def coviewing(audience: DataFrame, min_shared: int = MIN_SHARED_VIEWERS) -> Data
 
 def program_families(audience: DataFrame, min_jaccard: Fraction = FAMILY_JACCARD) -> DataFrame:
     """Cluster the programs that chains of strongly shared `audiences` tie together."""
-    union = F.expr("viewers_1 + viewers_2 - shared_viewers")
-    is_strong = F.col("shared_viewers") * min_jaccard.denominator >= union * min_jaccard.numerator
-    links = coviewing(audience).where(is_strong).selectExpr("content_id_1 a", "content_id_2 b")
+    memberships = audience.selectExpr("content_id AS set_id", "user_id AS member")
+    links = similar_sets(memberships, MIN_SHARED_VIEWERS, min_jaccard)
     programs = audience.select("content_id").distinct()
     families = connected_components(links)
     return splittable_join(programs, families, {"content_id": "node"}, "left").selectExpr(
@@ -74,7 +73,7 @@ def flow_ranks(valid: DataFrame, iterations: int = 20) -> DataFrame:
 def widest_reach(valid: DataFrame, picks: int = 10) -> DataFrame:
     """Per tenant, greedily pick the programs that each add the most viewers not yet reached.
 
-    All tenants advance together, one job per pick.
+    All tenants advance together, and each pick only reads the viewers that are still unreached.
     """
     viewer, program = ["tenant", "user_id"], ["tenant", "content_id"]
     watched = store(valid.select(*viewer, "content_id").dropna().distinct(), "watched")
@@ -86,10 +85,11 @@ def widest_reach(valid: DataFrame, picks: int = 10) -> DataFrame:
             "tenant", f"{number} AS pick_number", "best.content_id", "best.count AS added_viewers"
         )
 
-    chosen = store(next_picks(watched, 1), "picks")
+    chosen = added = store(next_picks(watched, 1), "picks")
+    unreached = watched
     for number in range(2, picks + 1):
-        reached = splittable_join(watched, chosen, program, "left_semi").select(*viewer)
-        unreached = splittable_join(watched, reached, viewer, "left_anti")
+        reached = splittable_join(unreached, added, program, "left_semi").select(*viewer)
+        unreached = store(splittable_join(unreached, reached, viewer, "left_anti"), "unreached")
         added, tenants_left = store_and_count(next_picks(unreached, number), "picks")
         if not tenants_left:
             break

@@ -1,70 +1,100 @@
-"""Recommending programs whose audiences resemble those of the programs a viewer has watched."""
+"""Recommending popular programs that are about to air where and when a viewer usually watches.
 
-from datetime import date
+A *place* is a channel at some time of day. Each place has a lineup, a ranked list of its coming
+programs, and everyone shares one more lineup of all programs. Viewers are joined to the heads of
+their places' lineups, so neither programs nor viewers are ever paired with each other, and the
+work is linear in the history however busy an account is.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.analytics.affinity import coviewing
+from airtally.analytics.channels import attribute_channels
 from airtally.functions.measures import event_day
 from airtally.models.evaluation import publish
 from airtally.operators.joins import splittable_join
 from airtally.operators.ordering import with_position
 from airtally.workspace import store
 
-NEIGHBOURS = 10
+DAYPART_HOURS = 3
 
+# The share of their viewing that a viewer is assumed to give to any place, before their own.
+_CURIOSITY = 0.1
 _CHOICE = ("user_id", "content_id")
 
 
-def _best(scored: DataFrame, owner: str, k: int) -> DataFrame:
-    """Each owner's `k` best rows. Spark drops the rest in each task before it shuffles."""
-    best_first = Window.partitionBy(owner).orderBy(F.desc("score"), "content_id")
-    ranked = scored.withColumn("top_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("top_rank") <= k).select(owner, "top_rank", "content_id", "score")
+def _place(time: str) -> Column:
+    daypart = F.floor(F.hour(time) / DAYPART_HOURS).alias("daypart")
+    return F.struct("tenant", "channel_id", daypart).alias("place")
 
 
-def _similar_to_seen(seen: DataFrame, neighbours: int) -> DataFrame:
-    """A row for each watched program and each of its nearest neighbours by cosine similarity."""
-    similar = coviewing(seen).selectExpr(
-        "stack(2, content_id_1, content_id_2, content_id_2, content_id_1) AS (watched, content_id)",
-        "shared_viewers / sqrt(double(viewers_1) * viewers_2) AS score",
-    )
-    nearest = _best(similar, "watched", neighbours)
-    watched = seen.selectExpr("user_id", "content_id AS watched")
-    return splittable_join(watched, nearest, ["watched"]).select(*_CHOICE, "score")
+def _habits(past: DataFrame, schedule: DataFrame) -> DataFrame:
+    """`(user_id, place, share)`: how a viewer's days of live viewing divide among places."""
+    live = attribute_channels(past, schedule).dropna(subset=["user_id", "channel_id"])
+    visits = live.groupBy("user_id", _place("start_time_ts"))
+    visits = store(visits.agg(F.count_distinct(event_day()).alias("days")), "habits")
+    totals = visits.groupBy("user_id").agg(F.sum("days").alias("all_days"))
+    shares = splittable_join(visits, totals, ["user_id"])
+    return shares.selectExpr("user_id", "place", "days / all_days AS share")
 
 
-def _popular(seen: DataFrame, k: int) -> DataFrame:
-    """Enough of the most watched programs that `k` are new to the viewer, with faint scores.
+def _offers(viewers: DataFrame, lineups: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Score as much of each lineup as can reach a viewer's best `k`.
 
-    Whoever has seen n programs finds `k` unseen ones among the first n + `k`, so this stays
-    linear in the history and never pairs every viewer with every program.
+    Whoever has `seen` n programs finds `k` unseen ones among a lineup's first n + `k`, and those
+    outrank all its others. So this leaves the result exactly as scoring every program would.
     """
-    chart = with_position(seen.groupBy("content_id").count(), F.desc("count"), "content_id")
-    places = seen.groupBy("user_id").count().selectExpr(
-        "user_id", f"explode(sequence(1L, count + {k})) AS position"
+    ranked = with_position(lineups, *keys, F.desc("appeal"), "content_id")
+    extents = ranked.groupBy(*keys).agg(F.expr("min(position) head"), F.expr("max(position) tail"))
+    reach = splittable_join(viewers, extents, keys).selectExpr(
+        "user_id", "share", f"explode(sequence(head, least(tail, head + seen + {k - 1}))) position"
     )
-    offers = splittable_join(places, chart, ["position"])
-    return offers.selectExpr(*_CHOICE, "1e-3 / position AS score")
+    score = f"(share + {_CURIOSITY}D) * appeal AS score"
+    return splittable_join(reach, ranked, ["position"]).selectExpr(*_CHOICE, score)
 
 
 def recommend(
-    valid: DataFrame, cutoff: date, folder: str, k: int = 10, neighbours: int = NEIGHBOURS
+    valid: DataFrame, schedule: DataFrame, cutoff: date, folder: str, k: int = 10, days: int = 7
 ) -> DataFrame:
     """`k` programs that each viewer had not played before the cutoff, best first.
 
+    Habits and popularity are learnt from plays before the cutoff alone. The staged schedule says
+    what airs in the `days` from it. A program's appeal in a place is its days on air there times
+    the root of its audience, and its score is that of its best place.
+
     The metrics count how many were played afterwards, beside the same count for simply
     recommending the most watched programs.
     """
-    plays = valid.select(*_CHOICE, event_day()).dropna()
-    first_plays = plays.groupBy(*_CHOICE).agg((F.min("event_day") < cutoff).alias("is_past"))
+    valid = valid.select(*_CHOICE, "event_id", "tenant", "event_type", "start_time_ts", "end_time_ts")
+    plays = store(valid.dropna(subset=[*_CHOICE, "start_time_ts"]), "plays")
+    first_plays = plays.groupBy(*_CHOICE).agg((F.min(event_day()) < cutoff).alias("is_past"))
     history = store(first_plays, "history")
     seen = history.where("is_past").select(*_CHOICE)
-    popular = _popular(seen, k)
+    viewers = seen.groupBy("user_id").agg(F.count("*").alias("seen"))
+    programs = store(seen.groupBy("content_id").agg(F.expr("sqrt(count(*)) appeal")), "programs")
+
+    air_day = F.to_date("broadcast_start_ts")
+    coming = (
+        schedule.where(air_day.between(cutoff, cutoff + timedelta(days=days - 1)))
+        .groupBy(_place("broadcast_start_ts"), F.col("program_id").alias("content_id"))
+        .agg(F.count_distinct(air_day).alias("days"))
+    )
+    lineups = splittable_join(coming, programs, ["content_id"])
+    lineups = lineups.selectExpr("place", "content_id", "days * appeal AS appeal")
+    habits = _habits(plays.where(event_day() < cutoff), schedule)
+    habitual = _offers(splittable_join(habits, viewers, ["user_id"]), lineups, ["place"], k)
+    everyone = viewers.selectExpr("*", "0D AS share", "true AS anywhere")
+    popular = _offers(everyone, programs.selectExpr("*", "true AS anywhere"), ["anywhere"], k)
 
     def best_unseen(scored: DataFrame) -> DataFrame:
-        return _best(splittable_join(scored, seen, _CHOICE, "left_anti"), "user_id", k)
+        """Spark drops all but a viewer's best `k` in each task before it shuffles."""
+        best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
+        unseen = splittable_join(scored, seen, _CHOICE, "left_anti")
+        ranked = unseen.withColumn("top_rank", F.row_number().over(best_first))
+        return ranked.where(f"top_rank <= {k}").select("user_id", "top_rank", "content_id", "score")
 
     def hits(stored: DataFrame) -> DataFrame:
         offers = stored.withColumn("is_model", F.lit(True)).union(
@@ -75,7 +105,5 @@ def recommend(
             "count_if(is_model) AS hits", "count_if(NOT is_model) AS baseline_hits"
         )
 
-    votes = _similar_to_seen(seen, neighbours).union(popular)
-    # Rounding keeps the order of summation from deciding between equal programs.
-    scores = votes.groupBy(*_CHOICE).agg(F.expr("rint(sum(score) * 1e12) / 1e12 AS score"))
+    scores = habitual.union(popular).groupBy(*_CHOICE).agg(F.max("score").alias("score"))
     return publish(best_unseen(scores), hits, folder)

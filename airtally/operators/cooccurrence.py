@@ -1,9 +1,12 @@
 """Exact counts of the members that two sets have in common, for sets that share enough."""
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import splittable_join
+from airtally.operators.ordering import with_position
 from airtally.session import shuffle_partitions
 from airtally.workspace import store
 
@@ -13,11 +16,12 @@ BLOCK_SIZE = 512
 _FLAG_BITS = 8
 
 
-def _count_in_tiles(memberships: DataFrame, block_size: int) -> DataFrame:
+def _count_in_tiles(memberships: DataFrame, block_size: int, wanted: str = "true") -> DataFrame:
     """Multiply the sparse `(member, code, degree)` matrix by its transpose, tile by tile.
 
     A member's sets are hashed into blocks of about `block_size`, and one tile is two blocks. No
     task holds more of a member than that, and products are added up before they are shuffled.
+    Only the pairs of codes `one` and `other` that satisfy `wanted` are counted.
     """
     blocked = memberships.withColumn("blocks", F.ceil(F.col("degree") / block_size))
     blocks = blocked.groupBy("member", "blocks", F.expr("pmod(xxhash64(code), blocks) AS block"))
@@ -33,6 +37,7 @@ def _count_in_tiles(memberships: DataFrame, block_size: int) -> DataFrame:
         .withColumn("one", F.explode("codes"))
         .withColumn("other", F.explode("other_codes"))
         .where("block < other_block OR one < other")
+        .where(wanted)
     )
     pair = F.expr("least(one, other) AS code_a"), F.expr("greatest(one, other) AS code_b")
     return products.groupBy(*pair).count()
@@ -78,3 +83,57 @@ def shared_members(
         "least(a, b).size AS size_1",
         "greatest(a, b).size AS size_2",
     )
+
+
+def similar_sets(
+    memberships: DataFrame, min_shared: int, min_jaccard: Fraction, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The pairs `(a, b)` of sets that share `min_shared` members and `min_jaccard` of their union.
+
+    Three lossless filters spare most of the work of `shared_members`. Each set holds back its
+    busiest members, fewer than any partner must share with it, and only the rest are expanded.
+    Sets whose sizes are too far apart are not counted. And held-back members are only looked up
+    for the pairs that could still qualify if all of them were shared.
+    """
+    part, whole = min_jaccard.as_integer_ratio()
+    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+    members = store(splittable_join(memberships, degrees, ["member"]), "members")
+
+    # A set has one row per distinct degree here, at most the root of twice the memberships.
+    of_set = Window.partitionBy("set_id")
+    by_degree = members.groupBy("set_id", "degree").count().withColumns(
+        {
+            "size": F.sum("count").over(of_set),
+            "as_busy": F.sum("count").over(of_set.orderBy(F.desc("degree"))),
+        }
+    )
+    # Holding back all that is allowed would leave the last filter nothing to go by.
+    allowance = f"greatest({min_shared - 1}, size * {3 * part} div {4 * whole})"
+    cutoffs = by_degree.where(f"as_busy > {allowance}").groupBy("set_id", "size")
+    cutoffs = cutoffs.agg(F.expr("max(degree) AS cutoff"), F.expr("size - sum(count) AS held_back"))
+    numbered = with_position(store(cutoffs, "cutoffs"), "set_id")
+    sets = store(numbered.selectExpr("*", "shiftleft(size, 32) + position AS code"), "sets")
+
+    coded = splittable_join(members, sets, ["set_id"])
+    comparable = (
+        f"shiftright(least(one, other), 32) * {whole} >= shiftright(greatest(one, other), 32) * {part}"
+    )
+    pairs = _count_in_tiles(coded.where("degree <= cutoff"), block_size, comparable)
+    for side in "ab":
+        named = sets.selectExpr(f"code code_{side}", f"struct(cutoff, held_back, size, set_id) {side}")
+        pairs = splittable_join(pairs, named, [f"code_{side}"])
+
+    # Any common member that was not counted is held back by the set with the lower cutoff.
+    by_jaccard = f"((a.size + b.size) * {part} + {part + whole - 1}) div {part + whole}"
+    pairs = pairs.selectExpr(
+        "least(a, b).set_id AS set_id",
+        "greatest(a, b).set_id AS partner",
+        "least(a, b).held_back AS held_back",
+        f"greatest({min_shared}, {by_jaccard}) - count AS lacking",
+    )
+    candidates = store(pairs.where("lacking <= held_back"), "candidates")
+    held_back = coded.where("degree > cutoff").select("set_id", "member")
+    questions = splittable_join(candidates.where("lacking > 0"), held_back, ["set_id"])
+    found = splittable_join(questions, members, {"partner": "set_id", "member": "member"}, "semi")
+    made_up = found.groupBy(*candidates.columns).count().where("count >= lacking").drop("count")
+    return candidates.where("lacking <= 0").union(made_up).selectExpr("set_id a", "partner b")

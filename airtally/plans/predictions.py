@@ -52,8 +52,8 @@ def recommend_programs(
     spark: SparkSession, data_dir: str, cutoff: date = VIEWING_CUTOFF
 ) -> DataFrame:
     """Ten programs for each viewer that they had not played before the cutoff."""
-    valid = Datasets(spark, data_dir).valid()
-    return recommendations.recommend(valid, cutoff, scratch_folder(spark, "recommendations"))
+    data, folder = Datasets(spark, data_dir), scratch_folder(spark, "recommendations")
+    return recommendations.recommend(data.valid(), data.schedule(), cutoff, folder)
 
 
 def infer_missing_genres(

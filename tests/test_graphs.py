@@ -1,12 +1,13 @@
 """Components, PageRank and shared members against brute force."""
 
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import pytest
 
 from airtally.operators import graph
-from airtally.operators.cooccurrence import shared_members
+from airtally.operators.cooccurrence import shared_members, similar_sets
 from tests.support import frame, rows
 
 
@@ -54,3 +55,21 @@ def test_shared_members_are_exact_with_members_that_are_everywhere(spark, min_sh
         for a, b in combinations(sets, 2)
         if len(sets[a] & sets[b]) >= min_shared
     ]
+
+
+@pytest.mark.parametrize(("min_shared", "least"), [(5, Fraction(1, 5)), (1, Fraction(1, 3))])
+def test_filters_lose_no_similar_pair_of_sets(spark, min_shared, least):
+    random = Random(2)
+    sets = {
+        f"s{number:02}": {f"m{int(random.expovariate(0.03))}" for _ in range(random.randrange(120))}
+        for number in range(70)
+    }
+    memberships = [(name, member) for name, members in sets.items() for member in members]
+    table = frame(spark, "set_id string, member string", memberships)
+    found = similar_sets(table, min_shared, least, block_size=8)
+    expected = [
+        [a, b]
+        for a, b in combinations(sets, 2)
+        if len(sets[a] & sets[b]) >= max(min_shared, least * len(sets[a] | sets[b]))
+    ]
+    assert expected and sorted(map(sorted, found.collect())) == expected

@@ -13,7 +13,7 @@ from airtally.jobs import ingest
 from airtally.models import anomalies, churn, forecast, genres, plays, recommendations, segments
 from airtally.models.linear import LinearModel
 from airtally.operators.dimension import change_history
-from airtally.operators.staging import stage_snapshots
+from airtally.operators.staging import stage_schedule, stage_snapshots
 from airtally.plans.datasets import Datasets
 from airtally.plans.predictions import CATALOG_CUTOFF, VIEWING_CUTOFF
 from airtally.workspace import store
@@ -136,7 +136,7 @@ def test_a_program_without_clues_gets_the_commonest_genre(spark, tmp_path):
     assert rows(untrained, "predicted_genre", "confidence") == [(None, None)] * 4
 
 
-def test_recommendations_are_new_complete_and_better_than_the_chart(validated, tmp_path):
+def test_recommendations_are_new_complete_and_better_than_the_chart(data, validated, tmp_path):
     valid = validated.where("is_valid")
     seen, later = defaultdict(set), set()
     identified = valid.select("user_id", "content_id", "start_time_ts").dropna()
@@ -149,7 +149,8 @@ def test_recommendations_are_new_complete_and_better_than_the_chart(validated, t
     chart = sorted(popularity, key=lambda program: (-popularity[program], program))
 
     offers = defaultdict(list)
-    for user, *offer in rows(recommendations.recommend(valid, VIEWING_CUTOFF, str(tmp_path))):
+    recommended = recommendations.recommend(valid, data.schedule(), VIEWING_CUTOFF, str(tmp_path))
+    for user, *offer in rows(recommended):
         offers[user].append(offer)
     hits = baseline_hits = 0
     for user, watched in seen.items():
@@ -164,6 +165,22 @@ def test_recommendations_are_new_complete_and_better_than_the_chart(validated, t
     assert hits > baseline_hits
 
 
+def test_fifty_accounts_that_watch_nearly_everything_get_what_they_missed(spark, tmp_path):
+    # Pairing these accounts' programs would take ten thousand million products.
+    watched = spark.range(50 * 20_000).where("id div 50 != id % 50").selectExpr(
+        "string(id) AS event_id",
+        "string(id % 50) AS user_id",
+        "string(id div 50) AS content_id",
+        "'swe' AS tenant",
+        "'catchup' AS event_type",
+        "TIMESTAMP_NTZ '2025-03-10 20:00:00' AS start_time_ts",
+        "TIMESTAMP_NTZ '2025-03-10 21:00:00' AS end_time_ts",
+    )
+    schedule = stage_schedule(raw(spark, "broadcast_schedule", {}))
+    found = recommendations.recommend(watched, schedule, VIEWING_CUTOFF, str(tmp_path))
+    assert rows(found, "user_id", "content_id") == sorted((str(n), str(n)) for n in range(50))
+
+
 def test_segments_are_tight_and_their_distances_exact(spark, enriched, tmp_path):
     found = table(segments.segment_viewers(enriched, str(tmp_path))).set_index("user_id")
     watched = table(enriched.select("user_id", "genre", "viewing_duration_minutes").dropna())
