@@ -20,23 +20,39 @@ ALL_TENANTS = "all"
 
 _GENRE_BLOCKS = 16
 
+# Every scan task sends a sketch for each group. They are merged in this many lots first, so that
+# no task merges more than about a thousand of them even for a million scan tasks.
+MERGE_LOTS = 1024
+
 
 def _audience() -> Column:
     return F.theta_sketch_agg("user_id", SKETCH_BITS)
 
 
+def _lot() -> Column:
+    return (F.spark_partition_id() % MERGE_LOTS).alias("lot")
+
+
+def _audiences(viewings: DataFrame, *keys: str) -> DataFrame:
+    """Per group, its `events` and its `audience` sketch, merged in two levels."""
+    lots = viewings.withColumn("lot", _lot()).groupBy(*keys, "lot")
+    partial = lots.agg(F.count("*").alias("events"), _audience().alias("audience"))
+    merged = F.theta_union_agg("audience", SKETCH_BITS).alias("audience")
+    return partial.groupBy(*keys).agg(F.sum("events").alias("events"), merged)
+
+
 def program_reach(valid: DataFrame) -> DataFrame:
     """Exact events and estimated viewers per tenant and program."""
     program = ["tenant", "content_id"]
-    programs = valid.select(*program, "user_id").dropna().groupBy(*program)
-    estimate = F.theta_sketch_estimate(_audience())
-    return programs.agg(F.count("*").alias("events"), estimate.alias("approx_viewers"))
+    programs = _audiences(valid.select(*program, "user_id").dropna(), *program)
+    estimate = F.theta_sketch_estimate("audience").alias("approx_viewers")
+    return programs.select(*program, "events", estimate)
 
 
 def daily_audiences(valid: DataFrame) -> DataFrame:
     """One `audience` sketch and event count per tenant and day, to be stored and rolled up."""
-    days = valid.select("tenant", event_day(), "user_id").dropna().groupBy("tenant", "event_day")
-    return days.agg(F.count("*").alias("events"), _audience().alias("audience"))
+    viewings = valid.select("tenant", event_day(), "user_id").dropna()
+    return _audiences(viewings, "tenant", "event_day")
 
 
 def roll_up_reach(daily: DataFrame) -> DataFrame:
@@ -59,7 +75,7 @@ def genre_overlaps(enriched: DataFrame) -> DataFrame:
     joined by block, so even a long list of misspelt genres is spread over many tasks.
     """
     viewings = enriched.select("genre", "user_id").dropna()
-    genres = checkpoint(viewings.groupBy("genre").agg(_audience().alias("audience")))
+    genres = checkpoint(_audiences(viewings, "genre"))
     every_block = f"explode(sequence(0L, {_GENRE_BLOCKS - 1})) AS block"
     own_block = f"pmod(xxhash64(genre), {_GENRE_BLOCKS}) AS block"
     pairs = splittable_join(
@@ -100,10 +116,13 @@ def hot_programs(events: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters, reported = ceil(16 / share), ceil(2 / share)
     pairs = events.select("tenant", "content_id").dropna()
-    sketch = pairs.selectExpr(
-        f"approx_top_k(to_json(array(tenant, content_id)), {reported}, {counters}) AS frequent",
-        "count(*) AS total_events",
+    lots = pairs.withColumn("lot", _lot()).groupBy("lot").agg(
+        F.expr(f"approx_top_k_accumulate(to_json(array(tenant, content_id)), {counters}) sketch"),
+        F.count("*").alias("events"),
     )
+    sketch = lots.selectExpr(
+        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(events) AS total_events"
+    ).selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS frequent", "total_events")
     candidates = sketch.select(F.inline("frequent"), "total_events")
     pair = F.from_json("item", "array<string>")
     return candidates.where(F.col("count") >= F.col("total_events") * (0.75 * share)).select(

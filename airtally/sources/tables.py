@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from airtally import schemas
 from airtally.errors import InputError
 
+# The folder name that Spark gives to a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _declared_columns(frame: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     missing = [column for column in columns if column not in frame.columns]

@@ -4,6 +4,9 @@ Plain Parquet has neither transactions nor `MERGE`. Here every write goes to a f
 and counts once Spark has put its `_SUCCESS` marker there. So a stopped write leaves the earlier
 state readable, and writing a version again, as a restarted stream does, doubles nothing. A
 dataset has one writer at a time. Superseded versions stay, for readers that are still using them.
+
+A dataset with a `span` keeps each day in a folder of its own. Given `days`, a read opens only those
+days and the rows that are filed under none, so its cost does not grow with the history.
 """
 
 from collections.abc import Sequence
@@ -18,7 +21,8 @@ from airtally.errors import InputError
 from airtally.operators.joins import splittable_join
 from airtally.operators.merge import upsert
 from airtally.sources import files
-from airtally.sources.tables import empty_frame
+from airtally.sources.days import DayFilter, Span
+from airtally.sources.tables import NULL_PARTITION, empty_frame
 
 
 class _Version(NamedTuple):
@@ -28,9 +32,10 @@ class _Version(NamedTuple):
 
 
 class _VersionedDataset:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, span: Span | None = None):
         self.spark = spark
         self.path = path
+        self.span = span
 
     def next_version(self) -> int:
         """The number after the last complete version, or 0."""
@@ -45,15 +50,28 @@ class _VersionedDataset:
         return [version for version in versions if before is None or version.number < before]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        folder = f"{self.path}/{version:010d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _read(self, versions: Sequence[_Version], schema: StructType | None) -> DataFrame:
-        if versions:
+        folder, writer = f"{self.path}/{version:010d}-{kind}", rows.write
+        if self.span:
+            filed = rows.withColumn("_day", self.span.filing_day())
+            writer = filed.hint("rebalance", "_day").write.partitionBy("_day")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        return self._read([_Version(version, kind, folder)], rows.schema)
+
+    def _folders(self, version: _Version, days: DayFilter | None) -> list[str]:
+        if not self.span:
+            return [version.folder]
+        filed = files.matching(self.spark, f"{version.folder}/_day=*")
+        named = ((folder, folder.rpartition("=")[2]) for folder in filed)
+        return [at for at, day in named if days is None or day == NULL_PARTITION or days(int(day))]
+
+    def _read(
+        self, versions: Sequence[_Version], schema: StructType | None, days: DayFilter | None = None
+    ) -> DataFrame:
+        folders = [folder for version in versions for folder in self._folders(version, days)]
+        if folders:
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(*(version.folder for version in versions))
+            return reader.parquet(*folders)
         if schema is None:
             raise InputError(f"nothing has been written to {self.path}")
         return empty_frame(self.spark, schema)
@@ -62,13 +80,22 @@ class _VersionedDataset:
 class AppendLog(_VersionedDataset):
     """A dataset to which each version adds rows."""
 
+    def folder(self, version: int) -> str:
+        """Where a version's rows are stored."""
+        return f"{self.path}/{version:010d}-rows"
+
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a version's rows, in place of any earlier attempt at it, and return them."""
         return self._write(rows, "rows", version)
 
-    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        schema: StructType | None = None,
+        days: DayFilter | None = None,
+    ) -> DataFrame:
         """All rows, or those added `before` a version. With a schema it may still be empty."""
-        return self._read(self._versions(before), schema)
+        return self._read(self._versions(before), schema, days)
 
 
 class MergeTable(_VersionedDataset):
@@ -77,10 +104,20 @@ class MergeTable(_VersionedDataset):
     A merge writes only its changes, and readers lay them over the last full copy. After
     `max_changes` merges the next one writes a full copy, which keeps reading cheap. Writing a
     version that is complete already does nothing.
+
+    With a `span`, a key must keep its start and its end must never move back. Whoever reads one of
+    its rows then also reads what replaced that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_changes: int = 16,
+        span: Span | None = None,
+    ):
+        super().__init__(spark, path, span)
         self.key = list(key)
         self.max_changes = max_changes
 
@@ -99,21 +136,27 @@ class MergeTable(_VersionedDataset):
             return
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
-            tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
+            identity = dict.fromkeys((*self.key, *(self.span or ())))
+            tombstones = removed.select(*identity, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         if len(current) > self.max_changes:
             self.replace(self._apply(self.read(version, rows.schema), changes), version)
         else:
             self._commit(changes.selectExpr("*", f"{version}L AS _version"), "changes", version)
 
-    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        schema: StructType | None = None,
+        days: DayFilter | None = None,
+    ) -> DataFrame:
         """The table now, or as it was `before` a version. With a schema it may still be empty."""
         current = self._since_full_copy(before)
-        base = self._read(current[:1], schema)
+        base = self._read(current[:1], schema, days)
         if len(current) <= 1:
             return base
         change_layout = schemas.layout(base.schema, _removed=schemas.FLAG, _version=schemas.LONG)
-        changes = self._read(current[1:], change_layout)
+        changes = self._read(current[1:], change_layout, days)
         if len(current) > 2:
             latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
             changes = splittable_join(changes, latest, latest.columns, "semi", nulls_match=True)

@@ -10,6 +10,7 @@ from airtally.analytics.quality import hourly_counts, with_alarm
 from airtally.functions.clock import HOUR, MINUTE, add_seconds, period_start
 from airtally.operators.joins import splittable_join
 from airtally.session import cached, run_together
+from airtally.sources.days import Span, days_reaching
 from airtally.sources.versioned import AppendLog, MergeTable
 from airtally.streaming.base import ValidatingJob
 from airtally.workspace import checkpoint
@@ -52,14 +53,15 @@ class TrendingPrograms(ValidatingJob):
         super().__init__(spark, folder, schedule)
         self.k = k
         self.leaderboard = MergeTable(spark, f"{folder}/trending_programs", PERIOD_KEY)
-        self._quarters = AppendLog(spark, f"{folder}/plays_per_quarter")
+        self._quarters = AppendLog(spark, f"{folder}/plays_per_quarter", Span("quarter", "quarter"))
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         quarter = period_start("start_time_ts", QUARTER).alias("quarter")
         plays = self.validated(batch).where("is_valid").select("tenant", "content_id", quarter)
         arrived = self._quarters.append(plays.dropna().groupBy(*plays.columns).count(), version)
 
-        so_far = self._quarters.read(version + 1, arrived.schema)
+        around = add_seconds("quarter", -HOUR), add_seconds("quarter", HOUR)
+        so_far = self._quarters.read(version + 1, arrived.schema, days_reaching(arrived, *around))
         counts = (
             splittable_join(so_far, self._touched_periods(arrived), ["tenant", "quarter"])
             .groupBy(*PERIOD_KEY, "content_id")
@@ -93,7 +95,12 @@ class Sessions(ValidatingJob):
     def __init__(self, spark: SparkSession, folder: str, schedule: DataFrame):
         super().__init__(spark, folder, schedule)
         self.sessions = MergeTable(spark, f"{folder}/sessions", sessions.SESSION_KEY)
-        self._stints = MergeTable(spark, f"{folder}/session_programs", sessions.SESSION_KEY)
+        self._stints = MergeTable(
+            spark,
+            f"{folder}/session_programs",
+            sessions.SESSION_KEY,
+            span=Span("session_start", "session_end"),
+        )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         with cached(sessions.plays_as_stints(self.validated(batch).where("is_valid"))) as plays:
@@ -110,10 +117,11 @@ class Sessions(ValidatingJob):
 
     def _within_reach(self, plays: DataFrame, version: int) -> DataFrame:
         """The stored stints of every session that the new plays could extend."""
+        earliest = add_seconds("session_start", -sessions.IDLE_SECONDS)
+        latest = add_seconds("session_end", sessions.IDLE_SECONDS)
         reach = plays.groupBy("user_id").agg(
-            add_seconds(F.min("session_start"), -sessions.IDLE_SECONDS).alias("reach_from"),
-            add_seconds(F.max("session_end"), sessions.IDLE_SECONDS).alias("reach_to"),
+            F.min(earliest).alias("reach_from"), F.max(latest).alias("reach_to")
         )
         is_near = F.expr("reach_from <= session_end AND session_start <= reach_to")
-        stored = self._stints.read(version, plays.schema)
+        stored = self._stints.read(version, plays.schema, days_reaching(plays, earliest, latest))
         return splittable_join(stored, reach, ["user_id"], "left_semi", is_near)

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import event_day
 from airtally.jobs.dimension import RefreshedDimension
-from airtally.jobs.layout import SCHEDULE_OVERLAPS
-from airtally.operators.joins import splittable_join
+from airtally.jobs.schedule import StoredSchedule
 from airtally.operators.matching import (
     AIRED_PROGRAM,
     EVENT_TO_SLOT,
@@ -14,9 +12,10 @@ from airtally.operators.matching import (
     event_slot_pairs,
     linear_events,
 )
-from airtally.operators.overlaps import CHANNEL, schedule_overlaps
+from airtally.operators.overlaps import CHANNEL
 from airtally.operators.staging import stage_events, stage_schedule
 from airtally.session import cached, run_together
+from airtally.sources.days import Span, days_reaching
 from airtally.sources.versioned import AppendLog
 from airtally.streaming.base import StreamingJob
 
@@ -44,32 +43,23 @@ class ScheduleConflicts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.overlaps = AppendLog(spark, f"{folder}/{SCHEDULE_OVERLAPS}")
-        self._slots = AppendLog(spark, f"{folder}/slots")
+        self.schedule = StoredSchedule(spark, folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stage_schedule(stream).select(*CHANNEL, "schedule_id", *SLOT_SPAN).dropna()
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        arrived = self._slots.append(batch, version)
-        reach = arrived.groupBy(*CHANNEL).agg(
-            F.min("broadcast_start_ts").alias("reach_from"),
-            F.max("broadcast_end_ts").alias("reach_to"),
-        )
-        within_reach = F.expr("reach_from < broadcast_end_ts AND broadcast_start_ts < reach_to")
-        earlier = self._slots.read(version, arrived.schema)
-        known = splittable_join(earlier, reach, CHANNEL, "left_semi", within_reach)
-        self.overlaps.append(schedule_overlaps(arrived, known), version)
+        self.schedule.report_overlaps(self.schedule.add_slots(batch, version), version)
 
     def result(self) -> DataFrame:
-        return self.overlaps.read()
+        return self.schedule.overlaps.read()
 
 
 class ScheduleMatching(StreamingJob):
     """Pair linear events with their slots when both are streams and either may come first.
 
     A batch's events meet all slots so far, and its slots meet the earlier events, so each pair is
-    found once. Both lookups are limited to the batch's days, which lets old files be skipped.
+    found once. Both lookups read only the stored days that the batch touches.
     """
 
     streamed = ("viewing_events", "broadcast_schedule")
@@ -77,15 +67,14 @@ class ScheduleMatching(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.matches = AppendLog(spark, f"{folder}/schedule_matches")
-        self._plays = AppendLog(spark, f"{folder}/plays")
-        self._slots = AppendLog(spark, f"{folder}/slots")
+        self._plays = AppendLog(spark, f"{folder}/plays", Span("start_time_ts", "start_time_ts"))
+        self._slots = AppendLog(spark, f"{folder}/slots", Span(*SLOT_SPAN))
 
     def transform(self, events: DataFrame, schedule: DataFrame) -> DataFrame:
-        play = F.struct("event_id", "event_type", *EVENT_TO_SLOT, "start_time_ts", event_day())
-        last_day = F.to_date("broadcast_end_ts").alias("last_day")
-        slot = F.struct("schedule_id", "channel_id", *AIRED_PROGRAM, *SLOT_SPAN, last_day)
-        plays = stage_events(linear_events(events)).select(play.alias("play"))
-        slots = stage_schedule(schedule).select(slot.alias("slot"))
+        play = F.struct("event_id", "event_type", *EVENT_TO_SLOT, "start_time_ts").alias("play")
+        slot = F.struct("schedule_id", "channel_id", *AIRED_PROGRAM, *SLOT_SPAN).alias("slot")
+        plays = stage_events(linear_events(events)).dropna(subset="start_time_ts").select(play)
+        slots = stage_schedule(schedule).dropna(subset=SLOT_SPAN).select(slot)
         return plays.unionByName(slots, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
@@ -95,12 +84,11 @@ class ScheduleMatching(StreamingJob):
                 lambda: self._plays.append(batch.dropna(subset="play").select("play.*"), version),
                 lambda: self._slots.append(batch.dropna(subset="slot").select("slot.*"), version),
             )
-        first_played = new_plays.agg(F.min("event_day")).scalar()
-        first_aired = new_slots.agg(F.to_date(F.min("broadcast_start_ts"))).scalar()
-        slots = self._slots.read(version + 1, new_slots.schema)
-        waiting = self._plays.read(version, new_plays.schema)
-        by_play = event_slot_pairs(new_plays, slots.where(F.col("last_day") >= first_played))
-        by_slot = event_slot_pairs(waiting.where(F.col("event_day") >= first_aired), new_slots)
+        played = days_reaching(new_plays, "start_time_ts", "start_time_ts")
+        aired = days_reaching(new_slots, *SLOT_SPAN)
+        slots = self._slots.read(version + 1, new_slots.schema, played)
+        waiting = self._plays.read(version, new_plays.schema, aired)
+        by_play, by_slot = event_slot_pairs(new_plays, slots), event_slot_pairs(waiting, new_slots)
         self.matches.append(by_play.union(by_slot), version)
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.analytics import channels, scheduling, sessions, viewers
+from airtally.analytics import channels, scheduling, sessions, sketches, viewers
 from airtally.operators import matching, overlaps
 from airtally.operators.joins import splittable_join
 from airtally.plans import audience, broadcast, catalog, estimates, ingestion, quality, warehouse
@@ -169,3 +169,9 @@ def test_streams_keep_the_callers_shuffle_partitions(cluster, tmp_path):
     (tmp_path / "viewing_events").mkdir()
     (stream,) = Deduplication(cluster, str(tmp_path / "out")).read_landing(str(tmp_path))
     assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "321"
+
+
+def test_sketches_are_merged_in_lots_before_one_task_merges_those(cluster, capsys):
+    for estimate in (sketches.hot_programs, sketches.daily_audiences):
+        assert re.search(r"hashpartitioning\([^)]*lot#", plan(estimate(plays(cluster, 9)), capsys))
+    assert sketches.hot_programs(plays(cluster, 9).where("user_id = 'nobody'")).isEmpty()

@@ -1,6 +1,7 @@
 """File formats, versioned datasets and the shared workspace."""
 
 import json
+from datetime import datetime
 from itertools import product
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from airtally import InputError, JobError, schemas, workspace
 from airtally.operators.reports import TOP_LIST
 from airtally.sources import summaries, tables
 from airtally.sources.csv_files import read_csv, read_numbered_lines, write_csv
+from airtally.sources.days import Span, days_reaching
 from airtally.sources.versioned import AppendLog, MergeTable
 from tests.support import frame, raw, rows
 
@@ -111,6 +113,18 @@ def test_appending_a_version_again_does_not_double_it(spark, tmp_path):
     assert (log.read().count(), log.read(before=2).count()) == (2, 1)
 
 
+def test_a_late_row_opens_its_own_days_and_the_long_spans_only(spark, tmp_path):
+    def spans(*days):
+        times = [tuple(datetime(2025, 3, day, 12) for day in pair) for pair in days]
+        return frame(spark, "start timestamp_ntz, end timestamp_ntz", times)
+
+    log = AppendLog(spark, str(tmp_path), Span("start", "end"))
+    stored = log.append(spans(*((day, day + 1) for day in range(1, 30)), (1, 28)), 1)
+    near = log.read(schema=stored.schema, days=days_reaching(spans((5, 5), (20, 21)), "start", "end"))
+    assert [start.day for start, _ in rows(near)] == [1, 4, 5, 19, 20, 21]
+    assert (len(near.inputFiles()), stored.count()) == (6, 30)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     stored = workspace.store(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
