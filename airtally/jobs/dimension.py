@@ -1,6 +1,7 @@
 """Storing the program dimension: rebuilt in full, or kept up to date load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.jobs.layout import PROGRAM_DIMENSION, Outputs
 from airtally.operators import dimension
@@ -8,6 +9,7 @@ from airtally.operators.staging import stage_snapshots
 from airtally.session import run_together
 from airtally.sources.tables import materialize, write_parquet
 from airtally.sources.versioned import AppendLog, MergeTable
+from airtally.workspace import store
 
 STAGING_VIEW = "stg_program_snapshots"
 
@@ -54,7 +56,7 @@ class RefreshedDimension:
         self.rejected = AppendLog(spark, f"{folder}/rejected_snapshots")
 
     def load(self, snapshots: DataFrame, version: int | None = None) -> None:
-        """Take in raw snapshots for any days, rewriting only the programs that they name.
+        """Take in raw snapshots for any days, rewriting only the programs that they change.
 
         The table is written last, so a load that stopped midway is finished by running it again.
         """
@@ -65,5 +67,10 @@ class RefreshedDimension:
             lambda: self.snapshots.append(usable, version),
             lambda: self.rejected.append(rejected, version),
         )
+        existing = self.table.read(version, dimension.change_history(usable).schema)
+        changes = store(dimension.first_differences(arrived, existing), "changed-programs")
+        # As a literal, this day reaches the scan, which then skips the files of older dumps.
+        earliest = changes.agg(F.min("changed_from")).first()[0]
         known = self.snapshots.read(version + 1, usable.schema)
-        self.table.merge(dimension.rebuilt_versions(known, arrived), version)
+        recent = known.where(F.col("snapshot_date") >= F.lit(earliest))
+        self.table.merge(dimension.revised_versions(existing, recent, changes), version)

@@ -93,6 +93,30 @@ def rebuilt_versions(snapshots: DataFrame, changed_keys: DataFrame) -> DataFrame
     return change_history(splittable_join(snapshots, changed, [KEY], "left_semi"))
 
 
+def first_differences(arrived: DataFrame, existing: DataFrame) -> DataFrame:
+    """The programs whose history new snapshots can change, and the first day, `changed_from`.
+
+    A snapshot that repeats the version in force on its day changes nothing, however late it is.
+    """
+    values = F.struct(*TRACKED)
+    versions = existing.select(KEY, "valid_from", "valid_to", values.alias("_stored"))
+    repeats = F.expr("snapshot_date BETWEEN valid_from AND valid_to") & (values == F.col("_stored"))
+    differing = splittable_join(daily_snapshots(arrived), versions, [KEY], "left_anti", repeats)
+    return differing.groupBy(KEY).agg(F.min("snapshot_date").alias("changed_from"))
+
+
+def revised_versions(existing: DataFrame, snapshots: DataFrame, changes: DataFrame) -> DataFrame:
+    """All versions of the programs in `first_differences`, with no need for older snapshots.
+
+    Versions that start before a program's `changed_from` stand in for its snapshots until then.
+    """
+    day = "snapshot_date"
+    starts = existing.selectExpr(KEY, f"valid_from AS {day}", *TRACKED, "true AS _is_version")
+    evidence = starts.union(snapshots.selectExpr(KEY, day, *TRACKED, "false"))
+    needed = F.expr(f"_is_version = ({day} < changed_from)")
+    return change_history(splittable_join(evidence, changes, [KEY], "left_semi", needed))
+
+
 def scd2_refresh(existing: DataFrame, snapshots: DataFrame, changed_keys: DataFrame) -> DataFrame:
     """The dimension with the changed programs rebuilt and all others as they were."""
     return upsert(existing, rebuilt_versions(snapshots, changed_keys), [KEY])

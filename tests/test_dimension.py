@@ -77,3 +77,16 @@ def test_late_snapshots_split_move_and_remove_stored_versions(spark, tmp_path, m
             (march(8), OPEN_END, "C"),
         ]
         assert rows(stored.rejected.read(), "program_title") == [("?",)] * loads
+
+
+def test_a_dump_rewrites_only_the_programs_that_it_changes(spark, tmp_path):
+    def dump(day, title):
+        return snapshots(spark, {day: "A"}).union(snapshots(spark, {day: title}, "p2"))
+
+    def written(version):
+        return rows(spark.read.parquet(f"{stored.table.path}/*{version}-changes"), "program_title")
+
+    stored = RefreshedDimension(spark, str(tmp_path))
+    for day, title in ((1, "X"), (5, "X"), (3, "X"), (6, "Y")):
+        stored.load(dump(day, title))
+    assert [written(version) for version in (1, 2, 3)] == [[], [], [("X",), ("Y",)]]
