@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally import schemas
 from airtally.errors import InputError
-from airtally.sources.csv_files import read_csv
+from airtally.session import run_together
+from airtally.sources.csv_files import read_csv, require_whole_lines
 from airtally.sources.tables import check_inputs
 
 VALID_EVENTS = "valid_events"
@@ -21,6 +23,11 @@ VALIDATION_SUMMARY = "validation_summary"
 SCHEDULE_OVERLAPS = "schedule_overlaps"
 PROGRAM_DIMENSION = "dim_program_metadata"
 QUALITY_GATE = "quality_gate"
+DASHBOARD = "dashboard"
+AUDIT_FINDINGS = "audit_findings"
+AUDIT_RESULTS = "audit_results"
+
+EVENT_DATASETS = (VALID_EVENTS, INVALID_EVENTS, ENRICHED_EVENTS)
 
 
 @dataclass(frozen=True)
@@ -38,6 +45,19 @@ class Delivery:
         path = f"{self.folder}/{table}.csv"
         return read_csv(spark, path, schemas.DELIVERED[table], self.multiline)
 
+    def verify(self, spark: SparkSession, *tables: str) -> list[DataFrame]:
+        """Read tables to their ends and return them, or raise `InputError` for any damage."""
+
+        def verified(table: str) -> DataFrame:
+            rows = self.read(spark, table)
+            if not self.multiline:
+                require_whole_lines(spark, f"{self.folder}/{table}.csv")
+            rows.write.format("noop").mode("overwrite").save()
+            return rows
+
+        with reading_inputs():
+            return run_together(spark, *(partial(verified, table) for table in tables))
+
 
 @dataclass(frozen=True)
 class Outputs:
