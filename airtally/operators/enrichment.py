@@ -27,19 +27,19 @@ def starts_in_version(bounds: VersionBounds) -> Column:
     return F.expr(f"valid_from_ts <= start_time_ts AND {not_after}")
 
 
+def with_versions(events: DataFrame, programs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Join rows to the versions of their `content_id` that are in force at their start, if any."""
+    versions, in_force = usable_versions(programs, policy), starts_in_version(policy.version_bounds)
+    return splittable_join(events, versions, {"content_id": "program_id"}, "left", in_force)
+
+
 def enrich_events(events: DataFrame, programs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the program version, `viewing_duration_minutes` and `completion_rate`.
 
     An event without a version keeps one row with null program columns. One that several
     versions cover gets a row for each; `catalog.version_conflicts` lists the days where that is so.
     """
-    joined = splittable_join(
-        events,
-        usable_versions(programs, policy),
-        {"content_id": "program_id"},
-        "left",
-        starts_in_version(policy.version_bounds),
-    )
+    joined = with_versions(events, programs, policy)
     rate = completion_rate(
         "_seconds", "program_duration_minutes", policy.rate_basis, policy.unknown_rate
     )

@@ -70,10 +70,11 @@ def flag_matched_ids(events: DataFrame, matches: DataFrame) -> DataFrame:
 def flag_schedule_match(
     events: DataFrame, on_air: DataFrame, bounds: SlotBounds = "closed"
 ) -> DataFrame:
-    """Add `has_schedule_match`, checking each row alone, in one pass over the events."""
-    joined = _join_airtime(events, on_air, bounds, "left")
+    """Add `has_schedule_match`, checking each row alone. Only live viewing enters the join."""
+    joined = _join_airtime(linear_events(events), on_air, bounds, "left")
     flagged = joined.selectExpr("*", "covered_from IS NOT NULL AS has_schedule_match")
-    return flagged.drop("covered_from", "covered_to")
+    others = events.where(~is_linear()).withColumn("has_schedule_match", F.lit(False))
+    return flagged.drop("covered_from", "covered_to").unionByName(others)
 
 
 def with_first_match_date(events: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import exact_sum
+from airtally.functions.measures import event_day, exact_sum, viewing_minutes
+from airtally.operators.enrichment import with_versions
 
 # The keys of the JSON summary.
 COUNTS = ("total_events_processed", "valid_events", "invalid_events")
@@ -54,6 +55,27 @@ def validation_summary(validated: DataFrame, enriched: DataFrame) -> DataFrame:
     return validation_counts(validated).withColumn(TOP_LIST, _top_list(enriched, 3).scalar())
 
 
+def daily_program_totals(validated: DataFrame) -> DataFrame:
+    """The `events` and `viewing_duration_minutes` per verdict, content and day.
+
+    Versions change at midnight, so such a row can be joined to them in place of its events. Its
+    `start_time_ts` is the midnight that opens its day.
+    """
+    midnight = event_day().cast("timestamp_ntz").alias("start_time_ts")
+    minutes = exact_sum(viewing_minutes("start_time_ts", "end_time_ts"))
+    return validated.groupBy("is_valid", "content_id", midnight).agg(
+        F.count("*").alias("events"), minutes.alias("viewing_duration_minutes")
+    )
+
+
+def summary_from_totals(totals: DataFrame, programs: DataFrame) -> DataFrame:
+    """The standard policy's `validation_summary`, from `daily_program_totals` and the versions."""
+    parts = "events", "if(is_valid, events, 0)", "if(is_valid, 0, events)"
+    counts = (f"coalesce(sum({part}), 0) AS {name}" for name, part in zip(COUNTS, parts))
+    enriched = with_versions(totals.where("is_valid"), programs)
+    return totals.selectExpr(*counts).withColumn(TOP_LIST, _top_list(enriched, 3).scalar())
+
+
 def invalid_ratio() -> Column:
     """A summary's share of invalid events; null if it counted no events."""
     total = F.col("total_events_processed")

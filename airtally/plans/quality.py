@@ -12,20 +12,18 @@ from airtally.jobs.ingest import enrich
 from airtally.jobs.layout import ENRICHED_EVENTS, QUALITY_GATE, Outputs
 from airtally.operators import reports
 from airtally.operators.gate import Thresholds
-from airtally.operators.matching import PLAY_SPAN
 from airtally.plans.datasets import EVENT_COLUMNS, Datasets
 from airtally.session import cached, run_together
 from airtally.sources import summaries
 from airtally.sources.tables import write_parquet
-from airtally.workspace import scratch_folder
+from airtally.workspace import scratch_folder, store
 
 log = logging.getLogger(__name__)
 
 
 def _store_summary(data: Datasets, outputs: Outputs) -> None:
-    with cached(data.validated().select("is_valid", "content_id", *PLAY_SPAN)) as validated:
-        enriched = enrich(validated, data.raw("program_metadata"))
-        summaries.write_summary(reports.validation_summary(validated, enriched), outputs.summary)
+    totals = store(reports.daily_program_totals(data.validated()), "daily-totals")
+    summaries.write_summary(reports.summary_from_totals(totals, data.programs()), outputs.summary)
 
 
 def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

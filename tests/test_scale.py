@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.analytics import channels, scheduling, sessions, sketches, viewers
-from airtally.operators import matching, overlaps
+from airtally.operators import matching, overlaps, reports
 from airtally.operators.joins import splittable_join
 from airtally.plans import audience, broadcast, catalog, estimates, ingestion, quality, warehouse
 from airtally.sources.tables import read_stored
@@ -84,14 +84,22 @@ def test_plans_need_no_broadcast_product_or_python(cluster, awkward_dir, capsys,
     assert not re.search("Broadcast[A-Z]|CartesianProduct|Python|InPandas", physical)
 
 
-def test_events_are_scanned_once_for_just_the_needed_columns(spark, awkward_dir, capsys):
-    physical = plan(quality.top_programs(spark, awkward_dir), capsys)
+def test_only_live_viewing_is_shuffled_to_meet_the_schedule(cluster, awkward_dir, capsys):
+    physical = plan(quality.top_programs(cluster, awkward_dir), capsys)
     scans = re.findall(r"FileScan parquet \[([^\]]*start_time[^\]]*)\]", physical)
-    assert [re.sub(r"#\d+", "", scan) for scan in scans] == [
-        "content_id,tenant,event_type,start_time,end_time"
-    ]
-    assert physical.count("RLIKE(start_time") == 1
+    needed = "content_id,tenant,event_type,start_time,end_time"
+    assert [re.sub(r"#\d+", "", scan) for scan in scans] == [needed] * 2
+    assert "EqualTo(event_type,linear)" in physical
+    assert "Not(EqualNullSafe(event_type,linear))" in physical
+    assert physical.count("RLIKE(start_time") == 2
     assert "TakeOrderedAndProject" in physical
+    others = ingestion.validate_events(cluster, awkward_dir).where("event_type = 'catchup'")
+    assert "Exchange" not in plan(others, capsys).rpartition("\n   +- ")[2]
+
+
+def test_the_summary_joins_daily_totals_and_not_events(cluster):
+    totals = reports.daily_program_totals(plays(cluster, 90_000).withColumn("is_valid", F.lit(True)))
+    assert rows(totals.agg(F.count("*"), F.sum("events"))) == [(998, 90_000)]
 
 
 def test_the_filter_on_live_viewing_reaches_the_scan(cluster, awkward_dir, capsys):
