@@ -11,7 +11,15 @@ from airtally.errors import JobError
 from airtally.jobs import backfill, ingest, reporting
 from airtally.jobs.corrections import CorrectedEvents
 from airtally.jobs.daily import TASK_DATASETS, DailyRun
-from airtally.jobs.layout import ENRICHED_EVENTS, VALID_EVENTS, Delivery, Outputs
+from airtally.jobs.deliveries import DeliveryRun
+from airtally.jobs.layout import (
+    DASHBOARD,
+    ENRICHED_EVENTS,
+    VALID_EVENTS,
+    Delivery,
+    Outputs,
+    require_rows,
+)
 from airtally.jobs.warehouse import Warehouse
 from airtally.operators.gate import Thresholds
 from airtally.plans import named_queries
@@ -48,6 +56,10 @@ _OPTIONS = {
         "help": "number of severe overlaps at which the gate fails",
     },
     "--days": {"nargs": "+", "required": True, "help": "days as yyyy-mm-dd, or 'undated'"},
+    "--stored-events": {"action": "store_true", "help": "use the days' stored events, not delivered"},
+    "--source": {"help": "catalog table to read instead of the database's imported one"},
+    "--verdicts": {"help": "catalog table of checked plays, if not the database's own"},
+    "--facts": {"help": "catalog table of facts, if not the database's own"},
     "--files": {"required": True, "help": "folder of re-sent event CSV files"},
     "--database": {"required": True, "help": "catalog database of the warehouse tables"},
     "--raw-prefix": {"default": "raw.", "help": "what precedes the raw tables' catalog names"},
@@ -84,6 +96,18 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     ).run(args.stop_after)
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of new rows to a store, keeping the history, and run the gate."""
+    DeliveryRun(
+        spark,
+        Delivery(args.data_dir, args.multiline),
+        Outputs(args.output_dir),
+        args.run_id,
+        policy=POLICIES[args.policy],
+        thresholds=Thresholds(severe_overlaps=args.severe_overlaps),
+    ).run(args.stop_after)
+
+
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Decide whether a run's stored outputs may be published."""
     thresholds = Thresholds(severe_overlaps=args.severe_overlaps)
@@ -94,15 +118,27 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store and print the dashboard's figures for a run's outputs."""
     outputs = Outputs(args.output_dir)
     figures = reporting.build_dashboard(spark, outputs.summary, outputs.parquet(ENRICHED_EVENTS))
-    write_parquet(figures, outputs.parquet("dashboard")).orderBy("panel", "place").show(100, False)
+    write_parquet(figures, outputs.parquet(DASHBOARD)).orderBy("panel", "place").show(100, False)
+
+
+def _published(spark: SparkSession, args: Namespace) -> backfill.PublishedRun:
+    standing = Delivery(args.data_dir, args.multiline).verify(spark, *ingest.INPUTS[1:])
+    require_rows(**dict(zip(ingest.INPUTS[1:], standing)))
+    return backfill.PublishedRun(Outputs(args.output_dir), *standing, POLICIES[args.policy])
 
 
 def _rerun_days(spark: SparkSession, args: Namespace) -> None:
-    """Replace some days of a partitioned enriched dataset from a CSV delivery."""
-    delivery = Delivery(args.data_dir, args.multiline)
+    """Run some days of an ingested output folder again, and bring its summary up to date."""
     days = {None if day == "undated" else date.fromisoformat(day) for day in args.days}
-    inputs = (delivery.read(spark, table) for table in ingest.INPUTS)
-    backfill.write_event_days(*inputs, args.output_dir, days)
+    events = None
+    if not args.stored_events:
+        (events,) = Delivery(args.data_dir, args.multiline).verify(spark, "viewing_events")
+    _published(spark, args).rerun(days, events)
+
+
+def _republish(spark: SparkSession, args: Namespace) -> None:
+    """Repair an ingested output folder from re-sent files, running only the days they touch."""
+    _published(spark, args).correct(read_numbered_lines(spark, args.files))
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
@@ -123,6 +159,33 @@ def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.database).load(*map(spark.read.parquet, paths))
 
 
+def _import_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Import a CSV delivery as catalog tables, and build the derived tables from those."""
+    warehouse = Warehouse(spark, args.database)
+    warehouse.import_delivery(Delivery(args.data_dir, args.multiline))
+    warehouse.build_from_imports()
+
+
+def _overlaps(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the warehouse's overlap report from a catalog table of raw slots."""
+    Warehouse(spark, args.database).build_overlaps(args.source)
+
+
+def _dimension(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the warehouse's program dimension from a catalog table of raw snapshots."""
+    Warehouse(spark, args.database).build_dimension(args.source)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Audit the checked plays and facts in the catalog, and store the offending rows."""
+    bounds = POLICIES[args.policy].version_bounds
+    results = Warehouse(spark, args.database).audit(args.verdicts, args.facts, bounds)
+    results.orderBy("test_name").show()
+    failed = sorted(row.test_name for row in results.where("NOT passed").collect())
+    if failed:
+        raise JobError(f"audits failed: {', '.join(failed)}")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over what has landed, resuming where it last stopped."""
     job_type = STREAMING_JOBS[args.job]
@@ -153,12 +216,20 @@ def _parser() -> ArgumentParser:
     ingesting = (*folders, "--csv-copies", "--multiline", "--policy")
     command("ingest", _ingest, *ingesting)
     command("daily", _daily, *ingesting, "--run-id", "--stop-after", "--severe-overlaps")
+    resuming = ("--multiline", "--policy", "--run-id", "--stop-after", "--severe-overlaps")
+    command("deliver", _deliver, *folders, *resuming)
     command("gate", _gate, "--output-dir", "--severe-overlaps")
     command("dashboard", _dashboard, "--output-dir")
-    command("rerun-days", _rerun_days, *folders, "--multiline", "--days")
+    repairing = (*folders, "--multiline", "--policy")
+    command("rerun-days", _rerun_days, *repairing, "--days", "--stored-events")
+    command("republish", _republish, *repairing, "--files")
     command("correct", _correct, *folders, "--files")
     command("build-facts", _build_facts, "--database", "--raw-prefix")
     command("load-warehouse", _load_warehouse, "--output-dir", "--database")
+    command("import-warehouse", _import_warehouse, "--data-dir", "--multiline", "--database")
+    command("overlaps", _overlaps, "--database", "--source")
+    command("dimension", _dimension, "--database", "--source")
+    command("audit", _audit, "--database", "--verdicts", "--facts", "--policy")
     pacing = ("--landing-dir", "--every", "--files-per-batch")
     command("stream", _stream, *folders, *pacing).add_argument("job", choices=STREAMING_JOBS)
     command("query", _query, *folders).add_argument(
@@ -168,7 +239,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the input is unusable or the gate fails."""
+    """Run one command. The exit status is 1 if the input is unusable or a check fails."""
     args = _parser().parse_args(argv)
     try:
         args.run(build_session(), args)

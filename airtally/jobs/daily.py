@@ -1,22 +1,18 @@
 """The daily run: ingest, overlap report, dimension and gate, with retries and restart."""
 
-import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
-from time import sleep
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.errors import GateFailure, InputError
+from airtally import schemas
 from airtally.jobs import layout, reporting
 from airtally.jobs.dimension import rebuild_dimension
-from airtally.jobs.ingest import run_ingest
-from airtally.jobs.layout import Delivery, Outputs, require_rows
-from airtally.operators.gate import Thresholds
-from airtally.policy import STANDARD, Policy
-from airtally.sources import files
+from airtally.jobs.ingest import INPUTS, ingest, require_versions
+from airtally.jobs.layout import require_rows
+from airtally.jobs.runs import Run
 from airtally.sources.summaries import read_summary
 
 # The tasks in the order in which they run, each with the datasets that it stores.
@@ -32,54 +28,15 @@ TASK_DATASETS = {
     "gate": (layout.QUALITY_GATE,),
 }
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
-class DailyRun:
-    """One day's run from a CSV delivery to the gate's verdict.
+class DailyRun(Run):
+    """From a complete CSV delivery to the gate's verdict, replacing every dataset.
 
-    Finished tasks are marked under `_runs/<run_id>` in the output folder. Running the same id
-    again resumes after them; a new id starts over. Tasks overwrite their datasets, so repeating
-    one never doubles rows.
+    For deliveries that hold only what is new, see `DeliveryRun`.
     """
 
-    spark: SparkSession
-    delivery: Delivery
-    outputs: Outputs
-    run_id: str
     csv_copies: bool = False
-    policy: Policy = STANDARD
-    thresholds: Thresholds = field(default_factory=Thresholds)
-    retries: int = 2
-    retry_delay_seconds: float = 300
-
-    def run(self, stop_after: str | None = None) -> None:
-        """Run the unfinished tasks, through `stop_after` if given.
-
-        A task that still fails after its retries is recorded as an alert, and its error is raised
-        so that no later task runs. Bad input and a failed gate are not retried.
-        """
-        tasks = {
-            "ingest": self._ingest,
-            "overlaps": self._report_overlaps,
-            "dimension": self._build_dimension,
-            "gate": self._check_gate,
-        }
-        if stop_after is not None and stop_after not in tasks:
-            raise ValueError(f"there is no task {stop_after!r}")
-        for name, task in tasks.items():
-            marker = f"{self._run_folder}/finished/{name}"
-            if not files.exists(self.spark, marker):
-                self._attempt(name, task)
-                files.make_folder(self.spark, marker)
-            if name == stop_after:
-                return
-
-    def alerts(self) -> DataFrame:
-        """The alerts that this run has raised. There must be one."""
-        schema = "task string, failed_checks array<string>, message string, raised_at timestamp"
-        return self.spark.read.schema(schema).json(f"{self._run_folder}/alerts")
 
     def manifest(self) -> DataFrame:
         """After the gate has run: each stored dataset's task and rows, and the run's status."""
@@ -96,52 +53,25 @@ class DailyRun:
         status = verdict.selectExpr("if(bool_and(passed), 'SUCCEEDED', 'FAILED')")
         return reduce(DataFrame.union, counts).withColumn("run_status", status.scalar())
 
-    @property
-    def _run_folder(self) -> str:
-        return f"{self.outputs.folder}/_runs/{self.run_id}"
-
     def _read(self, dataset: str) -> DataFrame:
         if dataset == layout.VALIDATION_SUMMARY:
             return read_summary(self.spark, self.outputs.summary)
         return self.spark.read.parquet(self.outputs.parquet(dataset))
 
-    def _attempt(self, name: str, task: Callable[[], None]) -> None:
-        for retries_left in range(self.retries, -1, -1):
-            try:
-                task()
-                return
-            except Exception as error:
-                if isinstance(error, InputError | GateFailure) or not retries_left:
-                    self._alert(name, error)
-                    raise
-                log.warning("task %s failed and will be tried again: %s", name, error)
-                sleep(self.retry_delay_seconds)
-
-    def _alert(self, task: str, error: Exception) -> None:
-        log.error("task %s of run %s failed: %s", task, self.run_id, error)
-        checks = list(error.failed_checks) if isinstance(error, GateFailure) else []
-        alert = self.spark.range(0, 1, numPartitions=1).select(
-            F.lit(task).alias("task"),
-            F.lit(checks).cast("array<string>").alias("failed_checks"),
-            F.lit(str(error)).alias("message"),
-            F.current_timestamp().alias("raised_at"),
-        )
-        alert.write.mode("append").json(f"{self._run_folder}/alerts")
+    def _check_inputs(self) -> None:
+        tables = dict(zip(schemas.DELIVERED, self.delivery.verify(self.spark, *schemas.DELIVERED)))
+        require_rows(**tables)
+        require_versions(tables["program_metadata"], self.policy)
+
+    def _tasks(self) -> dict[str, Callable[[], None]]:
+        tasks = self._ingest, self._report_overlaps, self._build_dimension, self._check_gate
+        return dict(zip(TASK_DATASETS, tasks, strict=True))
 
     def _input(self, table: str) -> DataFrame:
-        rows = self.delivery.read(self.spark, table)
-        require_rows(**{table: rows})
-        return rows
+        return self.delivery.read(self.spark, table)
 
     def _ingest(self) -> None:
-        run_ingest(
-            self.spark,
-            self.delivery.folder,
-            self.outputs.folder,
-            self.csv_copies,
-            self.policy,
-            self.delivery.multiline,
-        )
+        ingest(*map(self._input, INPUTS), self.outputs, self.csv_copies, self.policy)
 
     def _report_overlaps(self) -> None:
         reporting.report_overlaps(self._input("broadcast_schedule"), self.outputs)

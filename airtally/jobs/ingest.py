@@ -13,21 +13,16 @@ from airtally.jobs.layout import (
     reading_inputs,
     require_rows,
 )
-from airtally.operators.enrichment import enrich_events
+from airtally.operators.enrichment import enrich_events, usable_versions
 from airtally.operators.matching import airtime
 from airtally.operators.reports import validation_summary
-from airtally.operators.staging import (
-    filter_plausible_validity,
-    stage_events,
-    stage_programs,
-    stage_schedule,
-)
+from airtally.operators.staging import stage_events, stage_programs, stage_schedule
 from airtally.operators.validation import match_and_validate, split_valid
 from airtally.policy import STANDARD, Policy
 from airtally.session import cached, run_together
 from airtally.sources.csv_files import write_csv
+from airtally.sources.event_days import write_by_day
 from airtally.sources.summaries import write_summary
-from airtally.sources.tables import write_parquet
 
 INPUTS = ("viewing_events", "broadcast_schedule", "program_metadata")
 
@@ -53,19 +48,19 @@ def ingest(
 ) -> None:
     """Replace the valid, invalid and enriched datasets and the summary, from raw tables.
 
-    Every input is read once, and to its end before anything is replaced. The summary is written
-    last, from the stored datasets.
+    The datasets are partitioned by `event_day`, so that single days can be run again. The summary
+    is written last, from the stored datasets.
     """
     spark = events.sparkSession
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        stored = write_parquet(rows, outputs.parquet(name))
+        stored = write_by_day(rows, outputs.parquet(name))
         if csv_copies:
             write_csv(stored, outputs.csv(name))
         return stored
 
     validated = validate(events, schedule, policy)
-    with reading_inputs(), cached(metadata), cached(validated):
+    with reading_inputs(), cached(validated):
         valid, invalid = split_valid(validated)
         valid, invalid, enriched = run_together(
             spark,
@@ -76,6 +71,14 @@ def ingest(
     write_summary(validation_summary(valid.union(invalid), enriched), outputs.summary)
 
 
+def require_versions(metadata: DataFrame, policy: Policy) -> None:
+    """Raise `InputError` unless the raw metadata has a version that the policy can use."""
+    require_rows(
+        program_metadata=metadata,
+        plausible_program_versions=usable_versions(stage_programs(metadata), policy),
+    )
+
+
 def run_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -86,16 +89,12 @@ def run_ingest(
 ) -> Outputs:
     """Ingest the three CSV inputs in `data_dir` into `output_dir`.
 
-    Raises `InputError`, before anything is overwritten, if an input is missing, unreadable or
-    empty, or if no program version is plausible.
+    Raises `InputError`, before anything is overwritten, if an input is missing, damaged or
+    empty, or if no program version is plausible under the policy.
     """
     delivery, outputs = Delivery(data_dir, multiline), Outputs(output_dir)
-    events, schedule, metadata = (delivery.read(spark, table) for table in INPUTS)
-    require_rows(
-        viewing_events=events,
-        broadcast_schedule=schedule,
-        program_metadata=metadata,
-        plausible_program_versions=filter_plausible_validity(stage_programs(metadata)),
-    )
+    events, schedule, metadata = delivery.verify(spark, *INPUTS)
+    require_rows(viewing_events=events, broadcast_schedule=schedule)
+    require_versions(metadata, policy)
     ingest(events, schedule, metadata, outputs, csv_copies, policy)
     return outputs

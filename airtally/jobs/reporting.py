@@ -2,23 +2,30 @@
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.errors import GateFailure, InputError
-from airtally.jobs.layout import PROGRAM_DIMENSION, QUALITY_GATE, SCHEDULE_OVERLAPS, Outputs
+from airtally.jobs.layout import (
+    AUDIT_FINDINGS,
+    AUDIT_RESULTS,
+    PROGRAM_DIMENSION,
+    QUALITY_GATE,
+    SCHEDULE_OVERLAPS,
+    Outputs,
+    reading_inputs,
+)
 from airtally.operators.audits import audit_results, audit_warehouse
 from airtally.operators.gate import DEFAULT_THRESHOLDS, Thresholds, quality_gate
 from airtally.operators.overlaps import schedule_overlaps
 from airtally.operators.reports import dashboard_figures
 from airtally.operators.staging import stage_schedule
-from airtally.sources import files, summaries
+from airtally.sources import summaries
 from airtally.sources.tables import empty_frame, write_parquet
 from airtally.workspace import checkpoint
 
-AUDIT_FINDINGS = "audit_findings"
-AUDIT_RESULTS = "audit_results"
-
 log = logging.getLogger(__name__)
 
 
@@ -29,11 +36,15 @@ def report_overlaps(schedule: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    """The stored enriched events; no rows, with a warning, if there is no such dataset."""
-    if files.exists(spark, path):
-        return spark.read.parquet(path)
-    log.warning("there are no enriched events at %s", path)
-    return empty_frame(spark, schemas.WAREHOUSE_ENRICHED_EVENTS)
+    """The stored enriched events; no rows, with a warning, if they are missing or unreadable."""
+    try:
+        with reading_inputs():
+            tenants = spark.read.schema(schemas.text_layout("tenant")).parquet(path)
+            tenants.agg(F.count("tenant")).first()
+            return spark.read.parquet(path)
+    except (AnalysisException, InputError) as error:
+        log.warning("cannot read enriched events at %s: %s", path, error)
+        return empty_frame(spark, schemas.WAREHOUSE_ENRICHED_EVENTS)
 
 
 def build_dashboard(spark: SparkSession, summary_dir: str, enriched_dir: str) -> DataFrame:
@@ -59,6 +70,11 @@ def run_gate(
         spark.read.parquet(outputs.parquet(PROGRAM_DIMENSION)),
         thresholds,
     )
+    record_verdict(checks, outputs)
+
+
+def record_verdict(checks: DataFrame, outputs: Outputs) -> None:
+    """Store the gate's checks, and raise `GateFailure` if any of them failed."""
     verdict = write_parquet(checks, outputs.parquet(QUALITY_GATE))
     failed = sorted(row.check_name for row in verdict.where("NOT passed").collect())
     if failed:

@@ -6,19 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airtally import schemas
-from airtally.jobs.layout import ENRICHED_EVENTS, VALID_EVENTS
+from airtally.jobs import ingest
+from airtally.jobs.layout import (
+    AUDIT_FINDINGS,
+    AUDIT_RESULTS,
+    ENRICHED_EVENTS,
+    PROGRAM_DIMENSION,
+    SCHEDULE_OVERLAPS,
+    VALID_EVENTS,
+    Delivery,
+)
 from airtally.operators import matching, staging
+from airtally.operators.audits import audit_results, audit_warehouse
+from airtally.operators.dimension import change_history
 from airtally.operators.enrichment import enrich_events, fact_events
 from airtally.operators.merge import check_primary_key, conform
+from airtally.operators.overlaps import schedule_overlaps
 from airtally.operators.reports import top_programs
 from airtally.operators.validation import validate_fields
-from airtally.policy import WAREHOUSE
+from airtally.policy import STANDARD, WAREHOUSE, VersionBounds
 from airtally.session import cached, run_together
 from airtally.sources.tables import materialize, read_table
+from airtally.workspace import store
 
 FACTS = "fct_enriched_events"
 TOP_PROGRAMS = "agg_top_programs"
 
+# The raw tables that have a primary key.
+RAW_KEYS = {"viewing_events": "event_id", "broadcast_schedule": "schedule_id"}
+
 # The warehouse's names for columns of the main job's datasets.
 _RENAMES = {"has_schedule_match": "schedule_matched"}
 
@@ -37,9 +53,9 @@ def publish_views(spark: SparkSession, raw_prefix: str = "raw.") -> dict[str, Da
         views[name] = materialize(rows, name, "view")
         return views[name]
 
-    zone = WAREHOUSE.zone
-    events = view("stg_viewing_events", staging.stage_events(raw("viewing_events"), zone))
-    slots = view("stg_broadcast_schedule", staging.stage_schedule(raw("broadcast_schedule"), zone))
+    events = staging.stage_events(raw("viewing_events"), WAREHOUSE.zone)
+    slots = staging.stage_schedule(raw("broadcast_schedule"), WAREHOUSE.zone)
+    events, slots = view("stg_viewing_events_utc", events), view("stg_broadcast_schedule_utc", slots)
     programs = view("stg_program_metadata", staging.stage_programs(raw("program_metadata")))
     validated = view("int_validated_events", validate_fields(events, WAREHOUSE))
     matched_ids = matching.schedule_matches(events, matching.airtime(slots), WAREHOUSE.slot_bounds)
@@ -49,16 +65,14 @@ def publish_views(spark: SparkSession, raw_prefix: str = "raw.") -> dict[str, Da
 
 
 class Warehouse:
-    """The tables in one catalog database, which is created at `location` if it is not there."""
+    """The tables in one catalog database, which is created if it is not there.
+
+    With a `location` they are external tables below it, whose files outlive the catalog's entries.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
-        self.spark = spark
-        self.database = database
-        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
-        if location:
-            spark.sql(f"{statement} LOCATION :location", dict(database=database, location=location))
-        else:
-            spark.sql(statement, dict(database=database))
+        self.spark, self.database, self.location = spark, database, location
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
 
     def table(self, name: str) -> DataFrame:
         """A stored table."""
@@ -81,10 +95,66 @@ class Warehouse:
             partial(self._load, ENRICHED_EVENTS, enriched, schemas.WAREHOUSE_ENRICHED_EVENTS),
         )
 
-    def _load(self, name: str, rows: DataFrame, layout: StructType) -> None:
-        with cached(check_primary_key(conform(rows, layout, _RENAMES), "event_id")) as checked:
+    def import_delivery(self, delivery: Delivery) -> None:
+        """Recreate the four raw tables from CSV files. Those in `RAW_KEYS` are loaded by key."""
+        delivered = zip(schemas.DELIVERED, delivery.verify(self.spark, *schemas.DELIVERED))
+        imports = (
+            partial(self._load, name, rows, rows.schema, RAW_KEYS[name])
+            if name in RAW_KEYS
+            else partial(self._rebuild, name, rows)
+            for name, rows in ((name, staging.nullify_empty(raw)) for name, raw in delivered)
+        )
+        run_together(self.spark, *imports)
+
+    def build_from_imports(self) -> None:
+        """Replace the checked plays, facts, overlaps and dimension from the imported tables."""
+
+        def build_events() -> None:
+            events, schedule, metadata = map(self._raw, ingest.INPUTS)
+            valid = store(ingest.validate(events, schedule).where("is_valid"), VALID_EVENTS)
+            self.load(valid, ingest.enrich(valid, metadata))
+
+        run_together(self.spark, build_events, self.build_overlaps, self.build_dimension)
+
+    def build_overlaps(self, source: str | None = None) -> DataFrame:
+        """Replace the overlap report from a catalog table of raw slots, by default the imported."""
+        slots = staging.stage_schedule(self._raw("broadcast_schedule", source))
+        return self._rebuild(SCHEDULE_OVERLAPS, schedule_overlaps(slots))
+
+    def build_dimension(self, source: str | None = None) -> DataFrame:
+        """Replace the dimension from a catalog table of raw snapshots, by default the imported."""
+        snapshots = staging.stage_snapshots(self._raw("program_snapshots", source))
+        return self._rebuild(PROGRAM_DIMENSION, change_history(snapshots))
+
+    def audit(
+        self,
+        verdicts: str | None = None,
+        facts: str | None = None,
+        bounds: VersionBounds = STANDARD.version_bounds,
+    ) -> DataFrame:
+        """Audit two catalog tables as they are stored, by default the two that `load` fills.
+
+        Every offending row goes to `audit_findings`. Returns `audit_results`, a row per test.
+        """
+        tables = (
+            read_table(self.spark, given or f"{self.database}.{own}", layout.names)
+            for given, own, layout in (
+                (verdicts, VALID_EVENTS, schemas.WAREHOUSE_VALID_EVENTS),
+                (facts, ENRICHED_EVENTS, schemas.WAREHOUSE_ENRICHED_EVENTS),
+            )
+        )
+        findings = self._rebuild(AUDIT_FINDINGS, audit_warehouse(*tables, bounds))
+        return self._rebuild(AUDIT_RESULTS, audit_results(findings))
+
+    def _raw(self, table: str, source: str | None = None) -> DataFrame:
+        name = source or f"{self.database}.{table}"
+        return read_table(self.spark, name, schemas.DELIVERED[table].names)
+
+    def _load(self, name: str, rows: DataFrame, layout: StructType, key: str = "event_id") -> None:
+        with cached(check_primary_key(conform(rows, layout, _RENAMES), key)) as checked:
             self._rebuild(name, checked.where("broken_rule IS NULL").drop("broken_rule"))
             self._rebuild(f"rejected_{name}", checked.where("broken_rule IS NOT NULL"))
 
     def _rebuild(self, name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows, f"{self.database}.{name}", "table")
+        path = self.location and f"{self.location}/{name}"
+        return materialize(rows, f"{self.database}.{name}", "table", path)

@@ -98,10 +98,12 @@ def run_audits(frame: DataFrame, audits: Sequence[Audit]) -> DataFrame:
     return found.select("test_name", "event_id", "stored_value", "expected_value")
 
 
-def audit_warehouse(verdicts: DataFrame, facts: DataFrame) -> DataFrame:
-    """All seven audits over the warehouse's checked plays and facts."""
+def audit_warehouse(
+    verdicts: DataFrame, facts: DataFrame, bounds: VersionBounds = "half_open"
+) -> DataFrame:
+    """All seven audits over checked plays and over facts that were joined with `bounds`."""
     of_verdicts = [audit_missing_end(), audit_negative_duration(), audit_invalid_tenant()]
-    of_facts = [audit_version_window(), audit_viewing_minutes(), audit_completion_rate()]
+    of_facts = [audit_version_window(bounds), audit_viewing_minutes(), audit_completion_rate()]
     return (
         run_audits(verdicts, of_verdicts)
         .union(run_audits(join_verdicts(verdicts, facts), [audit_schedule_flag()]))

@@ -2,6 +2,7 @@
 
 The SQL in `sql/` is written for clarity, with ordinary joins and windows and no care for scale.
 The tests hold the Spark plans to it. A file names the others that it reads in a `-- uses:` line.
+To apply another definition to tables of its own making, it shadows them and reads `FROM {name}`.
 """
 
 import re
@@ -28,4 +29,5 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """One self-contained statement over views that are named like the raw tables."""
     steps = ",\n".join(f"{used} AS (\n{_text(used)})" for used in dict.fromkeys(_needed_by(name)))
-    return f"WITH {steps}\nSELECT * FROM (\n{_text(name)})" if steps else _text(name)
+    text = re.sub(r"FROM \{(\w+)\}", lambda used: f"FROM (\n{definition(used[1])})", _text(name))
+    return f"WITH {steps}\nSELECT * FROM (\n{text})" if steps else text

@@ -1,7 +1,9 @@
 """Queries that stage, validate, enrich, correct and re-run viewing events."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +14,16 @@ from airtally.functions.measures import exact_sum
 from airtally.jobs import backfill, ingest
 from airtally.jobs.corrections import CorrectedEvents
 from airtally.jobs.daily import DailyRun
-from airtally.jobs.layout import ENRICHED_EVENTS, INVALID_EVENTS, Delivery, Outputs
+from airtally.jobs.deliveries import DeliveryRun
+from airtally.jobs.layout import ENRICHED_EVENTS, EVENT_DATASETS, INVALID_EVENTS, Delivery, Outputs
 from airtally.operators import corrections
 from airtally.operators.joins import splittable_join
 from airtally.operators.staging import has_plausible_validity
 from airtally.plans.datasets import ENRICHED_COLUMNS, EVENT_COLUMNS, Datasets, as_text
 from airtally.policy import LEGACY, STANDARD, Policy
-from airtally.session import run_together
 from airtally.sources import tables
 from airtally.sources.csv_files import read_csv, write_csv
+from airtally.sources.event_days import is_among
 from airtally.sources.replay import deliver_as_csv
 from airtally.workspace import checkpoint, scratch_folder
 
@@ -88,6 +91,26 @@ def daily_run(spark: SparkSession, data_dir: str, pause_after: str = "overlaps")
     return run.manifest()
 
 
+def daily_delivery_run(
+    spark: SparkSession,
+    data_dir: str,
+    last_loads: Sequence[date] = (date(2025, 3, 12), date(2025, 3, 13)),
+) -> DataFrame:
+    """Replay the tables as successive deliveries to one store, and report on each run.
+
+    A delivery ends with each of `last_loads`, and a final one brings the rest.
+    """
+    outputs, outcomes = Outputs(scratch_folder(spark, "store")), []
+    number = sum(((F.col("load_date") > day).cast("int") for day in last_loads), F.lit(1))
+    for current in range(1, len(last_loads) + 2):
+        folder = deliver_as_csv(spark, data_dir, *schemas.DELIVERED, loads=number == current)
+        run = DeliveryRun(spark, Delivery(folder, multiline=True), outputs, f"delivery-{current}")
+        with suppress(GateFailure):
+            run.run()
+        outcomes.append(run.outcome())
+    return reduce(DataFrame.union, outcomes)
+
+
 def export_invalid_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the invalid events as CSV for people to inspect, and return what reads back."""
     layout = schemas.layout(schemas.VIEWING_EVENTS, validation_reason=schemas.TEXT)
@@ -116,30 +139,65 @@ def upsert_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*RAW_EVENT_COLUMNS, "outcome")
 
 
+def _day_totals(run: backfill.PublishedRun) -> DataFrame:
+    """Per event day as stored now: its `valid`, `invalid` and `enriched` rows, and `minutes`."""
+    valid, invalid, enriched = map(run.dataset, EVENT_DATASETS)
+    verdicts = valid.union(invalid).select("event_day", "is_valid")
+    both = verdicts.unionByName(enriched.select("event_day", "viewing_duration_minutes"), True)
+    totals = both.groupBy("event_day").agg(
+        F.expr("count_if(is_valid) AS valid"),
+        F.expr("count_if(NOT is_valid) AS invalid"),
+        F.expr("count_if(is_valid IS NULL) AS enriched"),
+        exact_sum("viewing_duration_minutes").alias("minutes"),
+    )
+    return checkpoint(totals)
+
+
 def rerun_day_partitions(
     spark: SparkSession, data_dir: str, first_run: date = date(2025, 4, 6)
 ) -> DataFrame:
-    """Store enriched events by day as of `first_run`, and re-run the days that later loads touch.
+    """Run the main job as of `first_run`, and re-run the days to which later loads add valid plays.
 
-    Returns each day's rows before and after, and its minutes.
+    Returns each day's enriched rows before and after, and its minutes.
     """
     events, schedule, metadata = map(Datasets(spark, data_dir).raw, ingest.INPUTS)
-    path = scratch_folder(spark, ENRICHED_EVENTS)
-    in_time = F.col("load_date") <= first_run
-    stored, days = run_together(
-        spark,
-        lambda: backfill.write_event_days(events.where(in_time), schedule, metadata, path),
-        lambda: backfill.touched_days(events.where(~in_time), schedule),
-    )
-    before = checkpoint(stored.groupBy("event_day").agg(F.count("*").alias("first_run_rows")))
-    final = backfill.write_event_days(events, schedule, metadata, path, days)
-    after = final.groupBy("event_day").agg(
-        F.count("*").alias("row_count"),
-        exact_sum("viewing_duration_minutes").alias("total_viewing_minutes"),
+    outputs, in_time = Outputs(scratch_folder(spark, "rerun")), F.col("load_date") <= first_run
+    ingest.ingest(events.where(in_time).drop("load_date"), schedule, metadata, outputs)
+    run = backfill.PublishedRun(outputs, schedule, metadata)
+    before = _day_totals(run).selectExpr("event_day", "enriched AS first_run_rows")
+    days = backfill.touched_days(events.where(~in_time), schedule)
+    run.add(events.where(~in_time), f"after-{first_run}", days)
+    after = _day_totals(run).selectExpr(
+        "event_day", "enriched AS row_count", "minutes AS total_viewing_minutes"
     )
     report = splittable_join(after, before, ["event_day"], "left", nulls_match=True)
-    was_rerun = backfill.is_among(F.col("event_day"), days)
-    return report.fillna(0, "first_run_rows").withColumn("was_rerun", was_rerun)
+    report = report.where("row_count > 0").fillna(0, "first_run_rows")
+    return report.withColumn("was_rerun", is_among(F.col("event_day"), days))
+
+
+def republish_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, repair its output in place from the re-sent files, and compare each day.
+
+    Only the days that hold a correction or a row that one replaces are run again.
+    """
+    data, delivery = Datasets(spark, data_dir), deliver_as_csv(spark, data_dir, *ingest.INPUTS)
+    outputs = ingest.run_ingest(spark, delivery, scratch_folder(spark, "ingest"), multiline=True)
+    run = backfill.PublishedRun(outputs, *map(data.raw, ingest.INPUTS[1:]))
+    before = _day_totals(run).selectExpr("event_day", "struct(*) AS old")
+    days = run.correct(data.raw("event_csv_lines"))
+    after = _day_totals(run).selectExpr("event_day", "struct(*) AS new")
+    both = before.unionByName(after, True).groupBy("event_day")
+    report = both.agg(F.max("old").alias("old"), F.max("new").alias("new")).selectExpr(
+        "event_day",
+        "coalesce(old.valid, 0) AS valid_before",
+        "coalesce(old.invalid, 0) AS invalid_before",
+        "coalesce(new.valid, 0) AS valid_after",
+        "coalesce(new.invalid, 0) AS invalid_after",
+        "coalesce(new.enriched, 0) AS enriched_after",
+        "old.minutes AS minutes_before",
+        "new.minutes AS minutes_after",
+    )
+    return report.withColumn("was_rerun", is_among(F.col("event_day"), days))
 
 
 def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:

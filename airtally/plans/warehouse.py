@@ -1,19 +1,33 @@
 """Queries that build, load and audit the warehouse."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airtally import schemas
 from airtally.analytics.quality import reconcile
 from airtally.jobs import ingest
-from airtally.jobs.layout import ENRICHED_EVENTS, VALID_EVENTS, Outputs
+from airtally.jobs.layout import (
+    ENRICHED_EVENTS,
+    PROGRAM_DIMENSION,
+    SCHEDULE_OVERLAPS,
+    VALID_EVENTS,
+    Delivery,
+    Outputs,
+)
 from airtally.jobs.reporting import run_audit_suite
-from airtally.jobs.warehouse import FACTS, TOP_PROGRAMS, Warehouse, publish_views
+from airtally.jobs.warehouse import FACTS, RAW_KEYS, TOP_PROGRAMS, Warehouse, publish_views
+from airtally.operators.audits import audit_version_window, run_audits
 from airtally.operators.enrichment import enrich_all_events, fact_events
 from airtally.operators.matching import SLOT_SPAN, airtime
 from airtally.operators.staging import localize
 from airtally.plans.datasets import ENRICHED_COLUMNS, Datasets, as_text
 from airtally.policy import WAREHOUSE
+from airtally.sources.replay import deliver_as_csv
 from airtally.sources.tables import materialize
 from airtally.workspace import scratch_folder, store
 
@@ -30,14 +44,20 @@ def _views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return publish_views(spark, _publish_raw_tables(spark, data_dir))
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, f"airtally_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+@contextmanager
+def _own_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A database for one query. It then leaves the catalog, and frames of its tables stay valid."""
+    warehouse = Warehouse(spark, f"airtally_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+    try:
+        yield warehouse
+    finally:
+        spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
 
 
-def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = _new_warehouse(spark)
-    warehouse.build_facts(_publish_raw_tables(spark, data_dir))
-    return warehouse
+def _built_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    with _own_warehouse(spark) as warehouse:
+        warehouse.build_facts(_publish_raw_tables(spark, data_dir))
+        return warehouse.table(name)
 
 
 def _audited(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -64,20 +84,54 @@ def warehouse_enrich_all_events(spark: SparkSession, data_dir: str) -> DataFrame
 
 def warehouse_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from the raw tables, and return its viewing facts."""
-    return _built_warehouse(spark, data_dir).table(FACTS).select(*ENRICHED_COLUMNS)
+    return _built_table(spark, data_dir, FACTS).select(*ENRICHED_COLUMNS)
 
 
 def warehouse_top_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from the raw tables, and return its three most watched programs."""
-    return _built_warehouse(spark, data_dir).table(TOP_PROGRAMS)
+    return _built_table(spark, data_dir, TOP_PROGRAMS)
 
 
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the main job's datasets under the warehouse's keys, and return `enriched_events`."""
-    data, warehouse = Datasets(spark, data_dir), _new_warehouse(spark)
+    data = Datasets(spark, data_dir)
     valid = store(data.valid().drop("start_time", "end_time", "validation_reasons"), VALID_EVENTS)
-    warehouse.load(valid, ingest.enrich(valid, data.raw("program_metadata")))
-    return as_text(warehouse.table(ENRICHED_EVENTS), "valid_from_ts", "valid_to_ts")
+    with _own_warehouse(spark) as warehouse:
+        warehouse.load(valid, ingest.enrich(valid, data.raw("program_metadata")))
+        return as_text(warehouse.table(ENRICHED_EVENTS), "valid_from_ts", "valid_to_ts")
+
+
+def warehouse_import_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the tables from CSV, build the derived tables from those, and audit what was stored.
+
+    Each table is listed with its rows and those its key rejected, and each test with the rows it
+    read and those that offend. `TEST_5_STRICT` also flags plays on a version's last day.
+    """
+    delivery = Delivery(deliver_as_csv(spark, data_dir, *schemas.DELIVERED), multiline=True)
+    keyed = (*RAW_KEYS, VALID_EVENTS, ENRICHED_EVENTS)
+    unkeyed = ("program_metadata", "program_snapshots", SCHEDULE_OVERLAPS, PROGRAM_DIMENSION)
+    tests = {
+        VALID_EVENTS: ["TEST_1", "TEST_2", "TEST_3", "TEST_4"],
+        ENRICHED_EVENTS: ["TEST_5", "TEST_5_STRICT", "TEST_6", "TEST_7"],
+    }
+
+    def counted(rows: DataFrame, column: str, *items: str) -> DataFrame:
+        total = rows.agg(F.count("*").alias(column))
+        return total.withColumn("item", F.explode(F.lit(list(items))))
+
+    with _own_warehouse(spark) as warehouse:
+        warehouse.import_delivery(delivery)
+        warehouse.build_from_imports()
+        results, table = warehouse.audit(), warehouse.table
+        strict = run_audits(table(ENRICHED_EVENTS), [audit_version_window("half_open")])
+        parts = [
+            *(counted(table(n), "row_count", n, *tests.get(n, ())) for n in keyed + unkeyed),
+            *(counted(table(f"rejected_{name}"), "flagged_rows", name) for name in keyed),
+            results.selectExpr("replace(test_name, '_FAIL') item", "offending_rows flagged_rows"),
+            counted(strict, "flagged_rows", "TEST_5_STRICT"),
+        ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
+    return stacked.groupBy("item").agg(*(F.sum(n).alias(n) for n in ("row_count", "flagged_rows")))
 
 
 def warehouse_audit_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,20 @@ from airtally.sources.tables import read_stored
 from airtally.workspace import scratch_folder
 
 
-def deliver_as_csv(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Write stored tables as `<name>.csv` in a new folder, and return that folder."""
+def deliver_as_csv(
+    spark: SparkSession, data_dir: str, *names: str, loads: Column | None = None
+) -> str:
+    """Write stored tables as `<name>.csv` in a new folder, and return that folder.
+
+    `loads` is a condition on `load_date` that picks the rows of the tables that have one.
+    """
     folder = scratch_folder(spark, "delivery")
 
     def export(name: str) -> None:
-        rows = read_stored(spark, data_dir, name).select(*schemas.DELIVERED[name].names)
-        write_csv(rows, f"{folder}/{name}.csv")
+        rows = read_stored(spark, data_dir, name)
+        if loads is not None and "load_date" in rows.columns:
+            rows = rows.where(loads)
+        write_csv(rows.select(*schemas.DELIVERED[name].names), f"{folder}/{name}.csv")
 
     run_together(spark, *(partial(export, name) for name in names))
     return folder

@@ -79,12 +79,14 @@ def overwrite_partitions(frame: DataFrame, path: str, by: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def materialize(frame: DataFrame, name: str, kind: Literal["view", "table"]) -> DataFrame:
-    """Publish a result as a session view or as a rebuilt catalog table, and return that."""
+def materialize(
+    frame: DataFrame, name: str, kind: Literal["view", "table"], path: str | None = None
+) -> DataFrame:
+    """Publish and return a session view, or a rebuilt catalog table that may have its own `path`."""
     if kind == "view":
         frame.createOrReplaceTempView(name)
     elif kind == "table":
-        frame.write.mode("overwrite").format("parquet").saveAsTable(name)
+        frame.write.saveAsTable(name, "parquet", "overwrite", **({"path": path} if path else {}))
     else:
         raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")
     return frame.sparkSession.table(name)

@@ -1,38 +1,19 @@
 """The batch jobs: what they store, how they fail and what running them again does."""
 
-import csv
 import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from airtally import GateFailure, InputError, cli, schemas
-from airtally.jobs import backfill, daily, ingest, reporting
+from airtally import LEGACY, GateFailure, InputError, cli, schemas
+from airtally.jobs import backfill, daily, ingest, reporting, runs
 from airtally.jobs.corrections import CorrectedEvents
 from airtally.jobs.layout import Delivery, Outputs
 from airtally.jobs.warehouse import Warehouse
 from airtally.operators import gate
-from tests.support import DAY, frame, raw, records, rows
-
-HEADER = ",".join(schemas.VIEWING_EVENTS.names)
-EVENTS = [{"event_type": "linear"}, {"event_id": "e2", "content_id": "unlisted"}]
-
-
-def deliver(folder: Path, **changes: list[dict]) -> str:
-    """Write a CSV delivery that passes the gate, apart from the tables given."""
-    folder.mkdir(exist_ok=True)
-    tables = {table: [{}] for table in schemas.DELIVERED} | {"viewing_events": EVENTS} | changes
-    for table, content in tables.items():
-        with open(folder / f"{table}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, schemas.DELIVERED[table].names, extrasaction="ignore")
-            writer.writeheader()
-            writer.writerows(records(table, *content))
-    return str(folder)
-
-
-def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*"))
+from airtally.plans import named_queries
+from tests.support import DAY, EVENTS, HEADER, data_files, deliver, frame, raw, rows
 
 
 def daily_run(spark, tmp_path, **changes) -> daily.DailyRun:
@@ -82,6 +63,52 @@ def test_ingest_refuses_bad_input_before_writing(spark, tmp_path, fault):
     assert not (tmp_path / "out").exists()
 
 
+# Made-up damaged records: too long, cut off, and two with a line break inside a quoted value.
+DAMAGED = [
+    f"e9,u1,p1,swe,catchup,{DAY} 20:00:00,{DAY} 20:30:00,tv,x,y",
+    f"e9,u1,p1,swe,catchup,{DAY} 20:00:00,2025-03-11",
+    f'e9,u1,p1,swe,catchup,{DAY} 20:00:00,{DAY} 20:30:00,"t\nv"',
+    f'e9,u1,p1,swe,catchup,{DAY} 20:00:00,{DAY} 20:30:00,"t\na,b,c,d,e,f,g,v"',
+]
+
+
+@pytest.mark.parametrize("record", DAMAGED)
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_record_is_read_whole_or_refused(spark, tmp_path, record, multiline):
+    data_dir = deliver(tmp_path / "in")
+    for file in (tmp_path / "in").iterdir():
+        file.write_text(file.read_text() + (record if file.stem == "viewing_events" else ""))
+    if multiline and '"' in record:
+        (events,) = Delivery(data_dir, multiline).verify(spark, "viewing_events")
+        assert rows(events, "event_id") == [("e1",), ("e2",), ("e9",)]
+    else:
+        with pytest.raises(InputError, match="viewing_events"):
+            ingest.run_ingest(spark, data_dir, str(tmp_path / "out"), multiline=multiline)
+        assert not (tmp_path / "out").exists()
+
+
+def test_the_legacy_policy_refuses_a_catalog_of_only_open_ended_versions(spark, tmp_path):
+    with pytest.raises(InputError, match="plausible"):
+        ingest.run_ingest(spark, deliver(tmp_path / "in"), str(tmp_path / "out"), policy=LEGACY)
+
+
+@pytest.mark.parametrize("fault", ["empty", "last header"])
+def test_bad_snapshots_stop_the_daily_run_before_any_task(spark, tmp_path, monkeypatch, fault):
+    monkeypatch.setattr(runs, "sleep", lambda _: pytest.fail("the task was retried"))
+    run = daily_run(spark, tmp_path, program_snapshots=[] if fault == "empty" else [{}])
+    if fault == "last header":
+        snapshots = tmp_path / "in" / "program_snapshots.csv"
+        sound = snapshots.read_text()
+        snapshots.unlink()
+        snapshots.mkdir()
+        swapped = sound.replace("program_title,genre", "genre,program_title")
+        for number, text in enumerate([sound + "\n"] * 11 + [swapped]):
+            (snapshots / f"part-{number:02}.csv").write_text(text)
+    with pytest.raises(InputError, match="program_snapshots"):
+        run.run()
+    assert [entry.name for entry in (tmp_path / "out").iterdir()] == ["_runs"]
+
+
 def test_the_daily_run_resumes_without_redoing_finished_tasks(spark, tmp_path):
     daily_run(spark, tmp_path).run(stop_after="overlaps")
     written = data_files(tmp_path / "out")
@@ -100,7 +127,7 @@ def test_a_failing_task_is_tried_three_times_and_halts_the_run(spark, tmp_path,
         if len(attempts) <= 4:
             raise OSError("storage is away")
 
-    monkeypatch.setattr(daily, "run_ingest", flaky_ingest)
+    monkeypatch.setattr(daily, "ingest", flaky_ingest)
     run = daily_run(spark, tmp_path)
     with pytest.raises(OSError):
         run.run()
@@ -112,7 +139,7 @@ def test_a_failing_task_is_tried_three_times_and_halts_the_run(spark, tmp_path,
 
 
 def test_bad_input_is_not_retried(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(daily, "sleep", lambda _: pytest.fail("the task was retried"))
+    monkeypatch.setattr(runs, "sleep", lambda _: pytest.fail("the task was retried"))
     with pytest.raises(InputError, match="broadcast_schedule"):
         daily_run(spark, tmp_path, broadcast_schedule=[]).run()
 
@@ -146,7 +173,11 @@ def test_the_dashboard_needs_the_summary_but_not_the_events(spark, tmp_path):
     (tmp_path / "part-0.json").write_text('{"total_events_processed": 4, "valid_events": 3}')
     figures = reporting.build_dashboard(spark, str(tmp_path), nowhere)
     assert [figure for _, _, _, figure in rows(figures)] == [4, 3, 0, 3, 75]
-    # A made-up file that was cut off.
+    (tmp_path / "nowhere").mkdir()
+    assert rows(reporting.build_dashboard(spark, str(tmp_path), nowhere)) == rows(figures)
+    # Made-up files that were cut off.
+    (tmp_path / "nowhere" / "part-0.parquet").write_text("PAR1")
+    assert rows(reporting.build_dashboard(spark, str(tmp_path), nowhere)) == rows(figures)
     (tmp_path / "part-1.json").write_text('{"valid_events": ')
     with pytest.raises(InputError, match="part-1.json"):
         reporting.build_dashboard(spark, str(tmp_path), nowhere)
@@ -171,25 +202,6 @@ def test_the_warehouse_keeps_what_its_keys_refuse(spark, tmp_path):
     assert warehouse.table("enriched_events").schema == schemas.WAREHOUSE_ENRICHED_EVENTS
 
 
-def test_a_rerun_replaces_or_empties_only_the_given_days(spark, tmp_path):
-    def write(starts, days=None):
-        events = raw(spark, "viewing_events", *({"start_time": start} for start in starts))
-        others = raw(spark, "broadcast_schedule", {}), raw(spark, "program_metadata", {})
-        return backfill.write_event_days(events, *others, str(tmp_path), days)
-
-    write([None, "2025-03-08", "2025-03-09", DAY])
-    untouched = data_files(tmp_path / "event_day=2025-03-09")
-    days = {None, date(2025, 3, 8), date(2025, 3, 10)}
-    final = write([None, None, "2025-03-09", "2025-03-09", DAY, DAY], days)
-    assert rows(final.groupBy("event_day").count()) == [
-        (None, 2),
-        (date(2025, 3, 9), 1),
-        (date(2025, 3, 10), 2),
-    ]
-    assert rows(write([], days), "event_day") == [(date(2025, 3, 9),)]
-    assert data_files(tmp_path / "event_day=2025-03-09") == untouched
-
-
 def test_quarantined_events_are_released_once(spark, tmp_path):
     live = {"event_type": "linear"}
     events = raw(spark, "viewing_events", live, live, {**live, "event_id": "e2", "end_time": None})
@@ -239,10 +251,33 @@ def test_the_warehouse_commands_fill_a_catalog_database(spark, tmp_path):
     assert rows(spark.table("marts.enriched_events"), "schedule_matched") == [(False,), (True,)]
 
 
-def test_days_and_queries_can_be_run_from_the_command_line(spark, tmp_path, awkward_dir):
-    folders = ["--data-dir", deliver(tmp_path / "in"), "--output-dir", str(tmp_path / "days")]
-    assert cli.main(["rerun-days", *folders, "--days", DAY, "undated"]) == 0
-    assert spark.read.parquet(str(tmp_path / "days" / f"event_day={DAY}")).count() == 2
+def test_queries_can_be_run_from_the_command_line(spark, tmp_path, awkward_dir):
     folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path)]
     assert cli.main(["query", "top_programs", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / "top_programs.parquet")).count() == 3
+
+
+def test_freshly_imported_tables_pass_the_audit_command(spark, tmp_path):
+    changes = {
+        "program_metadata": [{"valid_to": DAY}],
+        "broadcast_schedule": [{}, {}, {"schedule_id": "s2"}, {"schedule_id": None}],
+    }
+    data_dir = deliver(tmp_path / "in", **changes)
+    assert cli.main(["import-warehouse", "--database", "dw", "--data-dir", data_dir]) == 0
+    assert rows(spark.table("dw.rejected_broadcast_schedule"), "broken_rule") == [("NULL_KEY",)]
+    assert cli.main(["audit", "--database", "dw"]) == 0
+    assert cli.main(["audit", "--database", "dw", "--policy", "warehouse"]) == 1
+    assert rows(spark.table("dw.audit_findings"), "test_name", "event_id") == [("TEST_5_FAIL", "e1")]
+
+    for command, source in (("overlaps", "broadcast_schedule"), ("dimension", "program_snapshots")):
+        assert cli.main([command, "--database", "other", "--source", f"dw.{source}"]) == 0
+    assert rows(spark.table("other.schedule_overlaps"), "overlap_minutes") == [(60.0,)]
+    assert rows(spark.table("other.dim_program_metadata"), "is_current") == [(True,)]
+
+
+def test_queries_leave_no_database_and_no_view_with_another_meaning(spark, awkward_dir):
+    databases = spark.catalog.listDatabases()
+    staged = rows(named_queries()["stage_viewing_events"](spark, awkward_dir))
+    assert named_queries()["warehouse_top_programs"](spark, awkward_dir).count() == 3
+    assert rows(spark.table("stg_viewing_events")) == staged
+    assert spark.catalog.listDatabases() == databases
