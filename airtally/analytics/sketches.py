@@ -120,9 +120,12 @@ def hot_programs(events: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(to_json(array(tenant, content_id)), {counters}) sketch"),
         F.count("*").alias("events"),
     )
-    sketch = lots.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(events) AS total_events"
-    ).selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS frequent", "total_events")
+    # The constant key keeps tasks without rows from sending a sketch, which Spark cannot combine.
+    merged = lots.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("events").alias("total_events"),
+    )
+    sketch = merged.withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
     candidates = sketch.select(F.inline("frequent"), "total_events")
     pair = F.from_json("item", "array<string>")
     return candidates.where(F.col("count") >= F.col("total_events") * (0.75 * share)).select(

@@ -56,7 +56,7 @@ _OPTIONS = {
         "help": "number of severe overlaps at which the gate fails",
     },
     "--days": {"nargs": "+", "required": True, "help": "days as yyyy-mm-dd, or 'undated'"},
-    "--stored-events": {"action": "store_true", "help": "use the days' stored events, not delivered"},
+    "--stored-events": {"action": "store_true", "help": "take the events from the output folder"},
     "--source": {"help": "catalog table to read instead of the database's imported one"},
     "--verdicts": {"help": "catalog table of checked plays, if not the database's own"},
     "--facts": {"help": "catalog table of facts, if not the database's own"},

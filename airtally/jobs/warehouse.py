@@ -55,7 +55,8 @@ def publish_views(spark: SparkSession, raw_prefix: str = "raw.") -> dict[str, Da
 
     events = staging.stage_events(raw("viewing_events"), WAREHOUSE.zone)
     slots = staging.stage_schedule(raw("broadcast_schedule"), WAREHOUSE.zone)
-    events, slots = view("stg_viewing_events_utc", events), view("stg_broadcast_schedule_utc", slots)
+    events = view("stg_viewing_events_utc", events)
+    slots = view("stg_broadcast_schedule_utc", slots)
     programs = view("stg_program_metadata", staging.stage_programs(raw("program_metadata")))
     validated = view("int_validated_events", validate_fields(events, WAREHOUSE))
     matched_ids = matching.schedule_matches(events, matching.airtime(slots), WAREHOUSE.slot_bounds)

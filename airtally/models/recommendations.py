@@ -16,6 +16,7 @@ from airtally.analytics.channels import attribute_channels
 from airtally.functions.measures import event_day
 from airtally.models.evaluation import publish
 from airtally.operators.joins import splittable_join
+from airtally.operators.matching import PLAY_SPAN
 from airtally.operators.ordering import with_position
 from airtally.workspace import store
 
@@ -68,7 +69,7 @@ def recommend(
     The metrics count how many were played afterwards, beside the same count for simply
     recommending the most watched programs.
     """
-    valid = valid.select(*_CHOICE, "event_id", "tenant", "event_type", "start_time_ts", "end_time_ts")
+    valid = valid.select(*_CHOICE, "event_id", "tenant", "event_type", *PLAY_SPAN)
     plays = store(valid.dropna(subset=[*_CHOICE, "start_time_ts"]), "plays")
     first_plays = plays.groupBy(*_CHOICE).agg((F.min(event_day()) < cutoff).alias("is_past"))
     history = store(first_plays, "history")

@@ -115,13 +115,12 @@ def similar_sets(
     sets = store(numbered.selectExpr("*", "shiftleft(size, 32) + position AS code"), "sets")
 
     coded = splittable_join(members, sets, ["set_id"])
-    comparable = (
-        f"shiftright(least(one, other), 32) * {whole} >= shiftright(greatest(one, other), 32) * {part}"
-    )
+    smaller, larger = (f"shiftright({pick}(one, other), 32)" for pick in ("least", "greatest"))
+    comparable = f"{smaller} * {whole} >= {larger} * {part}"
     pairs = _count_in_tiles(coded.where("degree <= cutoff"), block_size, comparable)
     for side in "ab":
-        named = sets.selectExpr(f"code code_{side}", f"struct(cutoff, held_back, size, set_id) {side}")
-        pairs = splittable_join(pairs, named, [f"code_{side}"])
+        named = sets.select("code", F.struct("cutoff", "held_back", "size", "set_id"))
+        pairs = splittable_join(pairs, named.toDF(f"code_{side}", side), [f"code_{side}"])
 
     # Any common member that was not counted is held back by the set with the lower cutoff.
     by_jaccard = f"((a.size + b.size) * {part} + {part + whole - 1}) div {part + whole}"

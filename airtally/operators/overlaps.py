@@ -29,7 +29,8 @@ def _pair_up(
     slot = f"struct(broadcast_start_ts AS start, broadcast_end_ts AS end, {fields})"
     bucketed = copy_to_buckets(slots, *SLOT_SPAN, bin_seconds)
     placed = slots.withColumn(BUCKET, bucket_of("broadcast_start_ts", bin_seconds))
-    overlap = "earlier.start <= later.start AND earlier.start < later.end AND later.start < earlier.end"
+    overlap = """earlier.start <= later.start
+        AND earlier.start < later.end AND later.start < earlier.end"""
     return tiled_join(
         bucketed.selectExpr(*keys, BUCKET, f"{slot} AS earlier"),
         placed.selectExpr(*keys, BUCKET, f"{slot} AS later"),
@@ -67,7 +68,7 @@ def overlap_pairs(
 
 
 def overlapping_times(schedule: DataFrame, bin_seconds: int = HOUR) -> DataFrame:
-    """Overlaps between a channel's distinct times, for counting pairs of slots without listing them.
+    """Overlaps between a channel's distinct times, for counting pairs without listing them.
 
     `earlier` and `later` have a `start` and an `end`, and the `low` and `high` id among the slots
     with those times. Over the rows of two times, `pairs` adds up to their rows in the overlap

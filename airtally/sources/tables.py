@@ -82,7 +82,7 @@ def overwrite_partitions(frame: DataFrame, path: str, by: str) -> None:
 def materialize(
     frame: DataFrame, name: str, kind: Literal["view", "table"], path: str | None = None
 ) -> DataFrame:
-    """Publish and return a session view, or a rebuilt catalog table that may have its own `path`."""
+    """Publish and return a session view, or a rebuilt catalog table, external at any `path`."""
     if kind == "view":
         frame.createOrReplaceTempView(name)
     elif kind == "table":

@@ -267,7 +267,7 @@ def test_freshly_imported_tables_pass_the_audit_command(spark, tmp_path):
     assert rows(spark.table("dw.rejected_broadcast_schedule"), "broken_rule") == [("NULL_KEY",)]
     assert cli.main(["audit", "--database", "dw"]) == 0
     assert cli.main(["audit", "--database", "dw", "--policy", "warehouse"]) == 1
-    assert rows(spark.table("dw.audit_findings"), "test_name", "event_id") == [("TEST_5_FAIL", "e1")]
+    assert rows(spark.table("dw.audit_findings")) == [("TEST_5_FAIL", "e1", None, None)]
 
     for command, source in (("overlaps", "broadcast_schedule"), ("dimension", "program_snapshots")):
         assert cli.main([command, "--database", "other", "--source", f"dw.{source}"]) == 0

@@ -40,8 +40,9 @@ def test_a_rerun_of_some_days_equals_a_full_run_and_leaves_other_files(spark, tm
     ingest.run_ingest(spark, second, str(tmp_path / "full"))
     untouched = {file for file in data_files(tmp_path / "out") if "2025-03-09" in str(file)}
     options = ["--data-dir", second, "--output-dir", str(tmp_path / "out")]
+    options += ["--days", DAY, "2025-03-08", "undated"]
     for source in ([], ["--stored-events"]):
-        assert cli.main(["rerun-days", *options, *source, "--days", DAY, "2025-03-08", "undated"]) == 0
+        assert cli.main(["rerun-days", *options, *source]) == 0
         assert everything(spark, tmp_path / "out") == everything(spark, tmp_path / "full")
     assert len(untouched) == 2 and untouched < data_files(tmp_path / "out")
     assert spark.read.csv(str(tmp_path / "out" / "valid_events_csv"), header=True).count() == 5
@@ -75,8 +76,8 @@ def test_a_repair_that_stopped_midway_loses_no_event(spark, tmp_path, monkeypatc
     first = deliver(tmp_path / "a", viewing_events=events)
     ingest.run_ingest(spark, first, str(tmp_path / "out"))
     # With the slot gone, e2 must move from the valid to the invalid dataset.
-    moved = {"viewing_events": [*starting(DAY), *events[1:]], "broadcast_schedule": [{"tenant": "fin"}]}
-    second = deliver(tmp_path / "b", **moved)
+    corrected, slots = [*starting(DAY), *events[1:]], [{"tenant": "fin"}]
+    second = deliver(tmp_path / "b", viewing_events=corrected, broadcast_schedule=slots)
     ingest.run_ingest(spark, second, str(tmp_path / "full"))
     # A made-up re-sent file, whose last line is broken.
     correction = f"e0,u1,p1,swe,catchup,{DAY},{DAY} 20:30:00,tv"
@@ -127,6 +128,7 @@ def test_deliveries_add_up_keep_the_history_and_count_once(spark, tmp_path):
 
 def test_each_replayed_delivery_equals_the_batch_definitions(spark, awkward_dir):
     ends, expected, enriched = ["0001-01-01", "2025-03-08", "2025-03-11", "9999-12-31"], [], []
+    names = "checked_events", "enriched_plays", "quality_gate", "program_change_history"
     for number in (1, 2, 3):
         with database(awkward_dir) as connection:
             for table in ("viewing_events", "broadcast_schedule", "program_snapshots"):
@@ -136,8 +138,7 @@ def test_each_replayed_delivery_equals_the_batch_definitions(spark, awkward_dir)
                     f" WHERE load_date > '{after}' AND load_date <= '{ends[number]}'"
                 )
             events, plays, checks, versions = (
-                connection.sql(definition(name)).to_arrow_table().to_pylist()
-                for name in ("checked_events", "enriched_plays", "quality_gate", "program_change_history")
+                connection.sql(definition(name)).to_arrow_table().to_pylist() for name in names
             )
         enriched += [play["minute_cents"] for play in plays]
         cents = [value for value in enriched if value is not None]

@@ -89,16 +89,16 @@ def test_only_live_viewing_is_shuffled_to_meet_the_schedule(cluster, awkward_dir
     scans = re.findall(r"FileScan parquet \[([^\]]*start_time[^\]]*)\]", physical)
     needed = "content_id,tenant,event_type,start_time,end_time"
     assert [re.sub(r"#\d+", "", scan) for scan in scans] == [needed] * 2
-    assert "EqualTo(event_type,linear)" in physical
-    assert "Not(EqualNullSafe(event_type,linear))" in physical
     assert physical.count("RLIKE(start_time") == 2
     assert "TakeOrderedAndProject" in physical
-    others = ingestion.validate_events(cluster, awkward_dir).where("event_type = 'catchup'")
-    assert "Exchange" not in plan(others, capsys).rpartition("\n   +- ")[2]
+    branches = plan(ingestion.validate_events(cluster, awkward_dir), capsys).partition("Union")[2]
+    live, others = branches.split("\n   +- ")
+    assert "SortMergeJoin" in live and "Exchange" not in others
+    assert re.search(r"Filter NOT \(.* <=> linear\)", others)
 
 
 def test_the_summary_joins_daily_totals_and_not_events(cluster):
-    totals = reports.daily_program_totals(plays(cluster, 90_000).withColumn("is_valid", F.lit(True)))
+    totals = reports.daily_program_totals(plays(cluster, 90_000).selectExpr("*", "true is_valid"))
     assert rows(totals.agg(F.count("*"), F.sum("events"))) == [(998, 90_000)]
 
 

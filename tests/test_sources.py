@@ -120,7 +120,8 @@ def test_a_late_row_opens_its_own_days_and_the_long_spans_only(spark, tmp_path):
 
     log = AppendLog(spark, str(tmp_path), Span("start", "end"))
     stored = log.append(spans(*((day, day + 1) for day in range(1, 30)), (1, 28)), 1)
-    near = log.read(schema=stored.schema, days=days_reaching(spans((5, 5), (20, 21)), "start", "end"))
+    touched = days_reaching(spans((5, 5), (20, 21)), "start", "end")
+    near = log.read(schema=stored.schema, days=touched)
     assert [start.day for start, _ in rows(near)] == [1, 4, 5, 19, 20, 21]
     assert (len(near.inputFiles()), stored.count()) == (6, 30)
 
