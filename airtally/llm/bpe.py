@@ -145,8 +145,9 @@ class Codec:
         for number in np.flatnonzero(unknown & long):
             ids = self._contract_long_word(tokens[bounds[number] : bounds[number + 1]].tolist())
             others.append(([number] * len(ids), np.arange(len(ids)), ids))
-        tables = (pa.table(list(columns), rows.column_names).cast(rows.schema) for columns in others)
-        rows = pa.concat_tables([rows, *tables]).sort_by([(k, "ascending") for k in ("word", "place")])
+        tables = (pa.table(list(parts), rows.column_names).cast(rows.schema) for parts in others)
+        in_order = [("word", "ascending"), ("place", "ascending")]
+        rows = pa.concat_tables([rows, *tables]).sort_by(in_order)
         return lists(rows["token"].to_numpy(), bounds_of(np.bincount(rows["word"].to_numpy())))
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -76,7 +76,7 @@ class TextModel:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lower-cased byte trigrams around a letter, and the texts' bounds in them."""
+    """The hashes of all lower-cased byte trigrams around a letter, and the texts' bounds."""
     data, bounds = utf8_bytes(pc.ascii_lower(texts))
     is_middle = np.append((data >= 0x80) | (data >= ord("a")) & (data <= ord("z")), False)
     is_middle[bounds] = is_middle[bounds - 1] = False
@@ -156,7 +156,7 @@ def _lookup(key: str, rows: dict[str, np.ndarray], otherwise: np.ndarray) -> Col
 
 
 def _corpus_beliefs(scored: DataFrame, languages: Sequence[str]) -> tuple[Column, Column]:
-    """Per language, the chance of a row's declaration, and the prior that its suffix starts from."""
+    """Per language, the chance of a row's declaration, and the base prior of its suffix."""
     width = len(languages)
     known = F.when(F.col("declared").isin(*languages), F.col("declared"))
     counts = dict(scored.groupBy(known).agg(_summed("vote", width)).collect())
@@ -178,7 +178,8 @@ def _corpus_beliefs(scored: DataFrame, languages: Sequence[str]) -> tuple[Column
 def _host_votes(scored: DataFrame, width: int) -> DataFrame:
     """Per host, its `suffix` and the votes cast under that suffix, its domain and itself."""
     registered = r"[^.]{1,63}\.(?:(?:ac|co|com|gov|org)\.[a-z]{2}|[^.]{1,63})$"
-    hosts = scored.where("host != ''").groupBy("host").agg(_summed("vote", width).alias("host_votes"))
+    by_host = scored.where("host != ''").groupBy("host")
+    hosts = by_host.agg(_summed("vote", width).alias("host_votes"))
     names = {
         "domain": F.regexp_substr("host", F.lit(registered)),
         "suffix": F.regexp_substr("host", F.lit(r"(?<=\.)[a-z-]+$")),

@@ -83,8 +83,8 @@ def _rank(queries: pa.Table, members: pa.Table, part: int, k: int, dimensions: i
     counts = np.bincount(query, minlength=len(asking))
     order = np.lexsort((member_ids[member], -scores, query))
     order = order[np.arange(len(query)) - bounds_of(counts)[query] < k]
-    pairs = [-scores[order], member_ids[member[order]]]
-    found = lists(pa.StructArray.from_arrays(pairs, ["cost", "vec_id"]), bounds_of(counts.clip(0, k)))
+    pairs = pa.StructArray.from_arrays([-scores, member_ids[member]], ["cost", "vec_id"])
+    found = lists(pairs.take(order), bounds_of(counts.clip(0, k)))
     return pa.table({"id": query_ids, "part": np.full(len(asking), part), "found": found})
 
 

@@ -102,7 +102,7 @@ def _epoch(packings: DataFrame, epoch: int, capacity: int, evolution: Evolution)
 
 
 def _place(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """Pack `(item, length)`: `(item, sequence_id, offset)`. A sequence has its first item's id."""
+    """Pack `(item, length, tie)`: `(item, sequence_id, offset)`, named after their first items."""
     ranked = with_position(items, "length", "tie", "item")
     shards = max(1, -(-items.count() // evolution.shard_pieces))
     dealt = ranked.selectExpr(
@@ -135,7 +135,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     short = numbered.where(F.col("length") < capacity)
     tie = F.xxhash64(F.struct("*").dropFields(item)).alias("tie")
     places = _place(short.select(F.col(item).alias("item"), "length", tie), capacity, evolution)
-    places = places.select(F.col("item").alias(item), F.struct("sequence_id", "offset").alias(place))
+    places = places.select("item", F.struct("sequence_id", "offset")).toDF(item, place)
     alone = F.struct(F.col(item).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     full = numbered.where(F.col("length") >= capacity).withColumn(place, alone)
     placed = splittable_join(short, places, [item]).union(full)

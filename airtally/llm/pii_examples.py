@@ -67,7 +67,14 @@ _TELLING = {
 _AMBIGUOUS = {
     "email": ("?????? at ???????.com", "???.???? at ?????.org"),
     "card": ("4### #### #### ####", "5###############"),
-    "phone": ("%#########", "%##-####", "%## ### ###", "%## ### ####", "0%#/#######", "0%## ######"),
+    "phone": (
+        "%#########",
+        "%##-####",
+        "%## ### ###",
+        "%## ### ####",
+        "0%#/#######",
+        "0%## ######",
+    ),
 }
 # Layouts that only resemble a kind: prose, times, versions, dates, amounts and book numbers.
 _HARMLESS = {

@@ -60,7 +60,8 @@ class _Units:
         runs = np.zeros(len(starts), np.uint64)
         for step in range(size):
             runs = (runs + self.identity[starts + step] + 1) * np.uint64(0x9E3779B97F4A7C15)
-        keys, times = np.unique(self.text[starts].astype("u8") << 44 | runs >> 20, return_counts=True)
+        text_and_run = self.text[starts].astype(np.uint64) << 44 | runs >> 20
+        keys, times = np.unique(text_and_run, return_counts=True)
         text = (keys >> 44).astype(np.intp)
         commonest = np.zeros(len(self.count), times.dtype)
         np.maximum.at(commonest, text, times - 1)

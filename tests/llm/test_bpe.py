@@ -43,7 +43,8 @@ def test_any_text_encodes_as_in_tiktoken_and_decodes_to_itself(name):
 
 def test_documents_make_the_round_trip(spark):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
-    texts, expected = [*ODD_TEXTS, *LONG_WORDS, "ab" * 20_000, prose(2, 200_000)], library_encoder(path)
+    texts = [*ODD_TEXTS, *LONG_WORDS, "ab" * 20_000, prose(2, 200_000)]
+    expected = library_encoder(path)
     docs = with_clutter(numbered(spark, texts), "ids", "n_tokens", "fields")
     found = by_id(bpe.audit_round_trip(bpe.decode_ids(bpe.encode_texts(docs, path), path), path))
     for number, row in found.items():

@@ -78,8 +78,8 @@ def test_references_white_space_and_inline_markup():
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <b> </b> <a> <li> <td> <br> <nav> </nav> <article> <svg> <![ < > "
-            f"<!-- &# &#{'9' * 5000}; </ </> <main> <h1> <header> word. &nbsp;".split()
+            "<p> </p> <div> </div> <b> </b> <a> <li> <td> <br> <nav> </nav> <article> <svg> <![ "
+            f"< > <!-- &# &#{'9' * 5000}; </ </> <main> <h1> <header> word. &nbsp;".split()
         )
     )
 )

@@ -59,7 +59,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
-    found = fingerprint_documents(with_clutter(docs, "fingerprint", "near_own"), own="text").collect()
+    docs = with_clutter(docs, "fingerprint", "near_own")
+    found = fingerprint_documents(docs, own="text").collect()
     assert len(found) == 2 * len(ODD_TEXTS)
     for row in found:
         assert (row.fingerprint, row.near_own) == (piecewise_hash((row.text or "").encode()), 1.0)

@@ -62,7 +62,7 @@ def test_a_declaration_that_every_template_makes_is_doubted(spark, model):
 
 def test_evidence_is_read_from_markup_and_address(spark):
     rows = [
-        ("https://me@WWW.Example.de:80/x?y", "<HTML dir=ltr Lang='de-AT'><style>p{}</style>a&amp;b"),
+        ("https://me@WWW.Example.de:80/x", "<HTML dir=ltr Lang='de-AT'><style>p{}</style>a&amp;b"),
         ("example.fr/x", '<meta http-equiv="Content-Language" content="fr"><nav>x</nav><p>c<!-- d'),
         (None, None),
     ]

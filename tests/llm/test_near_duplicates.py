@@ -48,7 +48,7 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, max_distance):
 
 
 def test_no_bucket_stays_crowded(spark):
-    frame = spark.createDataFrame([(value,) for value in crowded_fingerprints()], "fingerprint long")
+    frame = spark.createDataFrame(list(zip(crowded_fingerprints())), "fingerprint long")
     sizes = small_buckets(frame, 2, 32).distinct().groupBy("mask", "block").count()
     assert sizes.agg(F.max("count")).first()[0] <= 32
 

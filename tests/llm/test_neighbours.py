@@ -48,7 +48,8 @@ def test_recall_holds_with_uneven_lengths_copies_and_a_crowded_cell(spark):
         scores = np.cumsum(matrix * matrix[query], axis=1)[:, -1]
         ranking = [one for one in np.argsort(-scores, kind="stable").tolist() if one != query]
         ids = {one for one, _ in neighbours}
-        assert len(ids) == 20 and neighbours == [(one, scores[one]) for one in ranking if one in ids]
+        assert len(ids) == 20
+        assert neighbours == [(one, scores[one]) for one in ranking if one in ids]
         hits += len(ids & set(ranking[:20]))
     assert hits / (20 * len(found)) >= 0.9
 

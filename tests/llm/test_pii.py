@@ -77,7 +77,8 @@ def plain_base_spans(text: str) -> list[tuple[int, str, int]]:
 
 def test_base_spans_equal_plain_patterns_on_scrambled_fragments(spark, model):
     dice = random.Random(2)
-    fragments = [*"..  --_@+()\né😀a", "a@b.c", "10.0.0.1", "256", "007", "4111111111111111", "+1 2025"]
+    fragments = [*"..  --_@+()\né😀a", "a@b.c", "10.0.0.1", "256", "007", "+1 2025"]
+    fragments.append("4111111111111111")
     texts = ["".join(dice.choices(fragments, k=30)) for _ in range(600)] + ODD_TEXTS
     found = by_id(find_personal_data(numbered(spark, texts), model))
     for number, text in enumerate(texts):

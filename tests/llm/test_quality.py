@@ -46,7 +46,8 @@ def test_numpy_and_sql_traverse_trees_as_a_plain_walk_does(spark, crossed):
     def walk(row, tree: int) -> float:
         node, forks = 0, trees.feature.shape[1]
         while node < forks:
-            node = 2 * node + (2 if row[trees.feature[tree, node]] > trees.threshold[tree, node] else 1)
+            goes_right = row[trees.feature[tree, node]] > trees.threshold[tree, node]
+            node = 2 * node + (2 if goes_right else 1)
         return trees.leaf[tree, node - forks]
 
     expected = [trees.base + sum(walk(row, tree) for tree in range(30)) for row in rows]
