@@ -9,11 +9,7 @@ Part of the evidence is what the markup says about a block. The weights of the o
 of its text, are learnt from the blocks where the markup is clear, to serve where it is not.
 """
 
-import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,127 +19,25 @@ from pyspark.sql import functions as F
 from airtally.llm.batches import map_slices
 from airtally.llm.boosting import sigmoid
 from airtally.llm.frames import hash_sample, or_empty
-from airtally.llm.html_blocks import Block, Element, read_blocks
 from airtally.llm.min_cut import cheapest_labels
+from airtally.llm.page_layout import ARTICLE, PRIOR_WEIGHTS, Layout
 from airtally.workspace import store
 
-# Tags, and words of classes, ids and roles, by which pages mark their parts.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus foot footer header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_CONTENT_TAGS = frozenset(("article", "main"))
-_CONTENT_NAMES = frozenset(("article", "content", "entry", "main", "post", "story"))
-_NOTICE = re.compile(r"(?i)©|all rights reserved|cookies|privacy policy|subscribe|(?:log|sign) ?in\b")
-
-# What the markup says about a block, as log-odds of being content.
-_BOILERPLATE, _OUTSIDE, _UNMARKED, _CONTENT = -16.0, -4.0, 0.0, 4.0
-
-# The log-odds that each feature of a block's shape is believed to carry before any learning.
-PRIOR_WEIGHTS = {
-    "constant": -3.5,
-    "link_share": -6.0,
-    "length": 2.5,
-    "ends_sentence": 0.7,
-    "paragraph": 0.7,
-    "headline": 3.0,
-    "in_densest_element": 2.7,
-    "notice": -2.0,
-}
-_PRIOR_STRENGTH = 0.05
-_ADJACENT_EDGE, _SIBLING_EDGE = 3.0, 0.8
+_PRIOR_STRENGTH = 0.2
+_ADJACENT_EDGE, _SIBLING_EDGE = 1.5, 0.8
 _UNITS_PER_LOGIT = 1000
 
 
-def _markup_evidence(blocks: list[Block], elements: list[Element]) -> list[float]:
-    """Boilerplate markup holds for all that is inside it, unless it wraps the article itself."""
-    prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
-    headlines = [0, *accumulate(block.box.tag == "h1" for block in blocks)]
-    paragraphs = [0, *accumulate(block.box.tag == "p" for block in blocks)]
-    main = next((element for element in elements if element.tag == "main"), None)
-    wrappers = set()
-    while main:
-        wrappers.add(main)
-        main = main.parent
-
-    def inside(element: Element, totals: list[float]) -> float:
-        return totals[element.last] - totals[element.first]
-
-    def holds_article(element: Element) -> bool:
-        if not inside(element, headlines):
-            return element in wrappers
-        is_most = 2 * inside(element, prose) > prose[-1] and inside(element, paragraphs) > 1
-        return is_most or element in wrappers
-
-    said = {elements[0]: _UNMARKED}
-    article_heads = set()
-    for element in elements[1:]:
-        names = frozenset() if element.tag in ("html", "body") else element.names
-        said[element] = said[element.parent]
-        if said[element] == _BOILERPLATE:
-            if element.parent in article_heads:
-                article_heads.add(element)
-            continue
-        is_marked = element.tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES
-        if is_marked and not holds_article(element):
-            if element.parent.tag == "article" and "header" in {element.tag, *names}:
-                article_heads.add(element)
-            said[element] = _BOILERPLATE
-        elif element.tag in _CONTENT_TAGS or names & _CONTENT_NAMES:
-            said[element] = _CONTENT
-
-    evidence = [
-        _CONTENT if block.box.tag == "h1" and block.box in article_heads else said[block.element]
-        for block in blocks
-    ]
-    sizes = Counter()
-    for block, value in zip(blocks, evidence):
-        sizes[value] += len(block.text)
-    # A marked headline or teaser alone says nothing about the rest of the page.
-    rest = _OUTSIDE if 4 * sizes[_CONTENT] >= sizes[_UNMARKED] else _UNMARKED
-    return [value or rest for value in evidence]
-
-
-def _container(block: Block) -> Element:
-    """The element among whose children a block stands."""
-    return block.box if block.box.last - block.box.first > 1 else block.box.parent or block.box
-
-
-def _shapes(blocks: list[Block], markup: list[float]) -> np.ndarray:
-    """The features named in `PRIOR_WEIGHTS`, one row per block."""
-    prose = Counter()
-    for block, evidence in zip(blocks, markup):
-        prose[_container(block)] += len(block.text) * (1 - block.link_share) * (evidence >= 0)
-    densest = max(prose, key=prose.get, default=None)
-    rows = [
-        (
-            1.0,
-            block.link_share,
-            min(math.log1p(len(block.text) / 20) / 3, 1.0),
-            block.text.rstrip("\"'”’»)")[-1:] in tuple(".!?…。"),
-            block.box.tag in ("p", "blockquote", "pre"),
-            block.box.tag == "h1",
-            densest.first <= number < densest.last,
-            len(block.text) < 200 and bool(_NOTICE.search(block.text)),
-        )
-        for number, block in enumerate(blocks)
-    ]
-    return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
-
-
-def _smoothness(blocks: list[Block], markup: list[float]) -> Iterator[tuple[int, int, int]]:
-    """Edges to the block before, and to the last one in the same container.
+def _smoothness(page: Layout) -> Iterator[tuple[int, int, int]]:
+    """Edges to the block before, and to the last one with the same tag in the same container.
 
     Where the markup itself draws a border, nearness says nothing and there is no edge.
     """
-    latest: dict[tuple[Element, float], int] = {}
-    for number, block in enumerate(blocks):
-        if number and markup[number] == markup[number - 1]:
+    latest = {}
+    for number, block in enumerate(page.blocks):
+        if number and page.markup[number] == page.markup[number - 1]:
             yield number - 1, number, round(_UNITS_PER_LOGIT * _ADJACENT_EDGE / (1 + block.hops))
-        family = _container(block), markup[number]
+        family = page.containers[number], block.box.tag, page.markup[number]
         if family in latest:
             yield latest[family], number, round(_UNITS_PER_LOGIT * _SIBLING_EDGE)
         latest[family] = number
@@ -151,21 +45,19 @@ def _smoothness(blocks: list[Block], markup: list[float]) -> Iterator[tuple[int,
 
 def main_text(html: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())) -> str:
     """The content blocks of one page, in page order, one to a line."""
-    blocks, elements = read_blocks(html)
-    markup = _markup_evidence(blocks, elements)
-    leanings = np.rint((_shapes(blocks, markup) @ weights + markup) * _UNITS_PER_LOGIT)
-    labels = cheapest_labels(leanings.astype(int).tolist(), _smoothness(blocks, markup))
-    return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
+    page = Layout(html)
+    leanings = np.rint((page.shapes() @ weights + page.markup) * _UNITS_PER_LOGIT)
+    labels = cheapest_labels(leanings.astype(int).tolist(), _smoothness(page))
+    return "\n".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
 
 
 def _marked_blocks(pages: pa.Array) -> pa.Array:
     """For each page, the label and the shape of every block whose markup is clear."""
 
     def examples(html: str) -> list[list[float]]:
-        blocks, elements = read_blocks(html)
-        markup = _markup_evidence(blocks, elements)
-        rows = np.column_stack((np.greater(markup, 0), _shapes(blocks, markup)))
-        return rows[np.not_equal(markup, _UNMARKED)].tolist()
+        page = Layout(html)
+        rows = np.column_stack((np.greater(page.markup, 0), page.shapes()))
+        return rows[np.abs(page.markup) >= ARTICLE].tolist()
 
     return pa.array(map(examples, pages.to_pylist()), pa.list_(pa.list_(pa.float64())))
 
@@ -175,8 +67,9 @@ def fit_block_weights(
 ) -> tuple[float, ...]:
     """Adapt `PRIOR_WEIGHTS` to a crawl, by logistic regression that is pulled towards them.
 
-    It is fitted on at most `max_blocks` blocks of at most `max_pages` pages, picked by hash. With
-    no marked block the prior weights are returned.
+    It is fitted on at most `max_blocks` blocks of at most `max_pages` pages, picked by hash. Every
+    page weighs the same, and so do its content and its boilerplate, so that one very long page
+    shifts nothing. With no marked block the prior weights are returned.
     """
     sample = hash_sample(pages.select("html"), max_pages, "html")
     marked = map_slices(or_empty("html"), lambda: _marked_blocks, "array<array<double>>")
@@ -185,11 +78,14 @@ def fit_block_weights(
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     rows = blocks["col"].combine_chunks().flatten().to_numpy().reshape(-1, 1 + len(prior))
     labels, shapes, weights = rows[:, 0], rows[:, 1:], prior
-    pull = _PRIOR_STRENGTH * len(rows) + 1
+    pairs = np.column_stack((blocks["page"].to_numpy(), labels.astype(np.int64)))
+    _, group, sizes = np.unique(pairs, axis=0, return_inverse=True, return_counts=True)
+    weighted = shapes.T / (sizes[group] * len(sizes))
     # The logistic loss never curves more than this, so every step lowers it.
-    curvature = shapes.T @ shapes / 4 + pull * np.eye(len(prior))
+    curvature = weighted @ shapes / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
     for _ in range(100):
-        slope = shapes.T @ (sigmoid(shapes @ weights) - labels) + pull * (weights - prior)
+        errors = sigmoid(shapes @ weights) - labels
+        slope = weighted @ errors + _PRIOR_STRENGTH * (weights - prior)
         weights = weights - np.linalg.solve(curvature, slope)
     return tuple(weights.tolist())
 

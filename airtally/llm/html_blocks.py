@@ -6,31 +6,39 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 
-def _names(text: str) -> frozenset[str]:
+def _tags(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
 # HTML elements by how they affect the flow of text.
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNREAD = _names(
+_VOID = _tags("area base br col embed hr img input link meta param source track wbr")
+_UNREAD = _tags(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video"
 )
-_BLOCK = _names(
+_BLOCK = _tags(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol "
     "p pre section summary table tbody td tfoot th thead tr ul"
 )
 # Elements whose end tag may be left out, by the start tags that end them.
 _ENDS = {
-    "li": _names("li"),
-    "dt": _names("dt dd"),
-    "dd": _names("dt dd"),
-    "td": _names("td th"),
-    "th": _names("td th"),
-    "tr": _names("td th tr"),
+    "li": _tags("li"),
+    "dt": _tags("dt dd"),
+    "dd": _tags("dt dd"),
+    "td": _tags("td th"),
+    "th": _tags("td th"),
+    "tr": _tags("td th tr"),
 }
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that speak of an element's surroundings or subject, and not of what it is.
+_INCIDENTAL_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none")
+
+
+def _own_names(attributes: dict[str, str | None]) -> str:
+    given = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    return " ".join(_NAME_PART.findall(_INCIDENTAL_CLASS.sub("", given))).lower()
 
 
 @dataclass(eq=False)
@@ -42,7 +50,7 @@ class Element:
     """
 
     tag: str
-    names: frozenset[str]
+    names: str
     parent: "Element | None"
     box: "Element | None"
     depth: int
@@ -50,6 +58,16 @@ class Element:
     first: int
     last: int = 0
 
+    @property
+    def span(self) -> range:
+        """The numbers of its blocks."""
+        return range(self.first, self.last)
+
+    @property
+    def label(self) -> str:
+        """Its tag and its names."""
+        return f"{self.tag} {self.names}"
+
 
 @dataclass
 class Block:
@@ -69,7 +87,7 @@ class Block:
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", frozenset(), None, None, 0, False, 0)]
+        self.elements = [Element("", "", None, None, 0, False, 0)]
         self.blocks: list[Block] = []
         self._open, self._open_tags = self.elements[:], Counter()
         self._parts: list[str] = []
@@ -114,11 +132,10 @@ class _Reader(HTMLParser):
                 break
             self._close(self._box().tag)
         parent, box, values = self._open[-1], self._box(), dict(attrs)
-        label = " ".join(values.get(key) or "" for key in ("class", "id", "role")) if attrs else ""
-        hidden = "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
+        hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
         element = Element(
             tag,
-            frozenset(map(str.lower, _NAME_PART.findall(label))),
+            _own_names(values) if values and tag not in ("html", "body") else "",
             parent,
             None if is_block else box,
             box.depth + is_block,
@@ -140,7 +157,7 @@ class _Reader(HTMLParser):
             return
         self._parts.append(data)
         if visible := len(data.strip()):
-            # The element around all text so far, and the innermost one around it that is still open.
+            # The element around all text so far, and the innermost open one around that.
             self._around = [self._around[-1] if self._around else self._open[-1]] * 2
             self._linked += visible if self._open_tags["a"] else 0
 

@@ -16,6 +16,7 @@ ARTICLE = "\n".join(LINES)
 BODY = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
 CHATTER = "".join(f"<article><p>{prose(n, 90)}</p></article>" for n in range(10, 16))
+THREAD = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 60)}</p></div>" for n in range(20, 30))
 
 LAYOUTS = {
     "semantic": (
@@ -34,6 +35,26 @@ LAYOUTS = {
         f"<div><ul>{LINKS}</ul></div><div>We use cookies.</div><div><div>{BODY}</div>"
         f"<div><h3>More</h3><ul>{LINKS}</ul></div></div><div>© 2025 Some Site</div>"
     ),
+    "unmarked comments": (
+        f"<div><h1>Site</h1><ul>{LINKS}</ul></div><div><div><p>{prose(4, 40)}</div>"
+        f"<div>{BODY}</div><div><h3>Replies</h3>{THREAD}</div></div><div>{prose(5, 12)}</div>"
+    ),
+    "comments in the main area": f"<main><div>{BODY}</div><div>{THREAD}</div></main>",
+    "teasers": f'<div class="with-ads sidebar-left"><article>{BODY}</article>{CHATTER}</div>',
+    "flat": f"<div>{prose(4, 12)}</div>" + BODY.replace("Yes</p>", f"Yes<div>{prose(5, 9)}</div>"),
+    "boxed paragraphs": (
+        f"<ul>{LINKS}</ul><div><h1>{LINES[0]}</h1><div>"
+        + "".join(f"<div><div>{line}</div></div>" for line in LINES[1:])
+        + f"</div></div><div>{prose(4, 30)}</div>"
+    ),
+    "sections": (
+        f"<ul>{LINKS}</ul><div><h1>{LINES[0]}</h1><div><p>{LINES[1]}<p>{LINES[2]}</div>"
+        f"<div><p>{LINES[3]}<p>{LINES[4]}</div></div><div><p>{prose(4, 30)}</div>"
+    ),
+    "parts": (
+        f'<h1>{LINES[0]}</h1><div class="story"><p>{LINES[1]}<p>{LINES[2]}<p>{LINES[3]}</div>'
+        f'<div class="sponsored">{prose(4, 30)}</div><div class="story"><p>{LINES[4]}</div>'
+    ),
     "table": (
         f"<table><tr><td><ul>{LINKS}</ul><td><b>{LINES[0]}</b><br>{'<br><br>'.join(LINES[1:])}"
         "<tr><td>All rights reserved</table>"
