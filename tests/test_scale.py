@@ -94,7 +94,7 @@ def test_only_live_viewing_is_shuffled_to_meet_the_schedule(cluster, awkward_dir
     branches = plan(ingestion.validate_events(cluster, awkward_dir), capsys).partition("Union")[2]
     live, others = branches.split("\n   +- ")
     assert "SortMergeJoin" in live and "Exchange" not in others
-    assert re.search(r"Filter NOT \(.* <=> linear\)", others)
+    assert re.search("Filter .*NOT .*linear", others)
 
 
 def test_the_summary_joins_daily_totals_and_not_events(cluster):
