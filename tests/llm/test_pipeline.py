@@ -34,7 +34,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         (203, f"{prose(203, 150)} Write to ann@example.com"),
         *[(None, prose(204, 30_000))] * 2,
     ]
-    labels = [(number, int(number < 100)) for number, _ in good + junk[1:] + planted]
+    labels = [(row[0], 1) for row in good + planted] + [(row[0], 0) for row in junk[1:]]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
         str(tmp_path / "labels.parquet")
     )
