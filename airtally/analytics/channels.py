@@ -16,7 +16,7 @@ from airtally.operators.matching import (
 )
 from airtally.operators.ordering import with_neighbour
 from airtally.operators.overlaps import CHANNEL
-from airtally.workspace import checkpoint
+from airtally.workspace import checkpoint, store
 
 AIRING = (*CHANNEL, "program_id", "broadcast_start_ts")
 SWITCH_SECONDS = 300
@@ -91,7 +91,7 @@ def conflict_impact(attributed: DataFrame, conflicts: DataFrame) -> DataFrame:
     )
     severe = checkpoint(named.distinct())
     windows = severe.select(*CHANNEL, *span).distinct()
-    plays = attributed.select(*CHANNEL, "user_id", *PLAY_SPAN)
+    plays = store(attributed.select(*CHANNEL, "user_id", *PLAY_SPAN), "live-plays")
     figures = {
         "events": F.count("*"),
         "viewers": F.count_distinct("user_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions import ColumnOrName
 from airtally.functions.clock import HOUR, epoch_seconds, period_number, seconds_between
-from airtally.operators.joins import JoinKeys, key_pairs, splittable_join
+from airtally.operators.joins import JoinKeys, key_pairs, splittable_join, tiled_join
 
 RING_SIZE = 1024
 BUCKET = "time_bucket"
@@ -72,7 +72,7 @@ def join_at(
 def join_overlapping(
     left: DataFrame,
     right: DataFrame,
-    keys: JoinKeys,
+    keys: Sequence[str],
     left_span: tuple[str, str],
     right_span: tuple[str, str],
     width: int = HOUR,
@@ -83,10 +83,10 @@ def join_overlapping(
     """
     shared_start = F.greatest(left_span[0], right_span[0])
     shared_end = F.least(left_span[1], right_span[1])
-    pairs = splittable_join(
+    pairs = tiled_join(
         copy_to_buckets(left, *left_span, width),
         copy_to_buckets(right, *right_span, width),
-        {**key_pairs(keys), BUCKET: BUCKET},
+        [*keys, BUCKET],
         where=(shared_start < shared_end) & (bucket_of(shared_start, width) == F.col(BUCKET)),
     )
     return pairs.withColumns({"shared_start": shared_start, "shared_end": shared_end}).drop(BUCKET)

@@ -66,16 +66,19 @@ def tiled_join(
         F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _rows"),
         F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _columns"),
     )
-    crowded = grids.where("_rows * _columns > 1")
+    crowded = grids.where("_rows > 1 OR _columns > 1")
     tile = [*keys, "_row", "_column"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = splittable_join(side, crowded, keys, "left").select(
+        sized = splittable_join(side, crowded, keys, "left").fillna(1, ["_rows", "_columns"])
+        # The task's number parts even exact copies of a row, and is the same if a task is retried.
+        ticket = F.xxhash64(*side.columns, F.spark_partition_id())
+        placed = sized.where(f"{other}s > 0").select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
-            F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"),
+            F.pmod(ticket, F.col(f"{own}s")).alias(own),
+            F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
         )
         return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
 
     pairs = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
-    return pairs.where(where).drop("_row", "_column")
+    return pairs.where(where).select(*dict.fromkeys(left.columns + right.columns))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY, HOUR
-from airtally.operators.intervals import copy_to_buckets, coverage, join_at
-from airtally.operators.joins import splittable_join
+from airtally.operators.intervals import BUCKET, bucket_of, copy_to_buckets, coverage, join_at
+from airtally.operators.joins import splittable_join, tiled_join
 from airtally.policy import SlotBounds
 
 PLAY_SPAN = ("start_time_ts", "end_time_ts")
@@ -90,6 +90,10 @@ def event_slot_pairs(events: DataFrame, schedule: DataFrame) -> DataFrame:
     """One row per linear event and slot that it matches."""
     plays = linear_events(events).select("event_id", "tenant", "content_id", "start_time_ts")
     slots = schedule.select(*AIRED_PROGRAM, "schedule_id", "channel_id", *SLOT_SPAN)
-    bucketed = copy_to_buckets(slots, *SLOT_SPAN, HOUR)
-    within = _starts_within(*SLOT_SPAN)
-    return join_at(plays, bucketed, EVENT_TO_SLOT, "start_time_ts", within, HOUR).drop("program_id")
+    pairs = tiled_join(
+        plays.withColumn(BUCKET, bucket_of("start_time_ts", HOUR)),
+        copy_to_buckets(slots, *SLOT_SPAN, HOUR).withColumnRenamed("program_id", "content_id"),
+        [*EVENT_TO_SLOT, BUCKET],
+        _starts_within(*SLOT_SPAN),
+    )
+    return pairs.drop(BUCKET)
