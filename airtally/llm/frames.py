@@ -19,6 +19,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(**columns: Column) -> Column:
+    """Columns for a `select` that comes before an `explode`.
+
+    Generated code works out a projected column where it is first used, which would be once for
+    every exploded row. The output of a one-row generator is worked out where it stands.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """An array's running total under `combine`, in `log n` passes that each double their reach."""
     passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int")

@@ -9,7 +9,13 @@ Lines travel as hashes. Texts are only fetched for the few lines that need an ed
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.frames import document_key, let, prompt_shuffle_cleanup, unused_name
+from airtally.llm.frames import (
+    computed_once,
+    document_key,
+    let,
+    prompt_shuffle_cleanup,
+    unused_name,
+)
 from airtally.llm.hamming import close_pairs
 from airtally.operators.graph import connected_components
 from airtally.operators.joins import splittable_join
@@ -19,6 +25,7 @@ from airtally.workspace import store, store_and_count
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 _RUN = 15
 _EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
+_BOTH_HALVES = 0x1_0000_0001
 _SIGN_BIT = "shiftleft(1L, 63)"
 # A wording is a distinct normalised line. These 128 bits identify it.
 _WORDING = ["fingerprint", "digest"]
@@ -58,13 +65,12 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     )
     # Copies of a row leave its majorities as they are. Tasks keep theirs apart, so no lane fills.
     by_line = counted.groupBy(*keys, F.spark_partition_id())
-    tallies = by_line.agg(F.expr("sum(voters) div 2 AS half"), *map(F.expr, sums))
-    bits = (
-        f"shiftleft(bigint((votes{bit} & {2**32 - 1}) > half)"
-        f" | shiftleft(bigint(shiftright(votes{bit}, 32) > half), 32), {bit})"
-        for bit in range(32)
-    )
-    return tallies.selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
+    tallies = by_line.agg(F.expr("sum(voters) AS voters"), *map(F.expr, sums))
+    # With this lift, bit 30 of a lane turns on at a majority. Comparing the lanes one by one would
+    # make the generated method too long for the JVM to compile.
+    lifted = tallies.selectExpr("*", f"({2**30 - 1} - voters div 2) * {_BOTH_HALVES} AS lift")
+    bits = (f"shiftleft(shiftright(votes{n} + lift, 30) & {_BOTH_HALVES}, {n})" for n in range(32))
+    return lifted.selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
 
 
 def _spelling(words: Column) -> Column:
@@ -76,11 +82,11 @@ def _spelling(words: Column) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """`(place, fingerprint, digest)` for every line that has a word. Places sort as lines come."""
-    lines = docs.select(document_key().alias("document"), "text").select(
+    lines = docs.select(computed_once(document=document_key()), "text").select(
         "document.*", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
     worded = lines.withColumn("words", _words(F.col("text"))).drop("text")
-    return with_simhash(worded.withColumn("digest", F.xxhash64("words"))).selectExpr(
+    return with_simhash(worded.select("*", computed_once(digest=F.xxhash64("words")))).selectExpr(
         "struct(struct(unnamed, doc_id, text_hash) AS document, line) AS place", *_WORDING
     )
 
