@@ -23,6 +23,7 @@ from airtally.session import shuffle_partitions
 from airtally.workspace import store, store_and_count
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+_NUMBER = "[0-9]+"
 _RUN = 15
 _EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
 _BOTH_HALVES = 0x1_0000_0001
@@ -35,6 +36,10 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
+def _allowed_edits(words: Column, min_similarity: float) -> Column:
+    return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def with_simhash(lines: DataFrame) -> DataFrame:
     """Replace the array `words` by its 64-bit SimHash, `fingerprint`. Rows without words go.
 
@@ -80,13 +85,20 @@ def _spelling(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
     """`(place, fingerprint, digest)` for every line that has a word. Places sort as lines come."""
     lines = docs.select(computed_once(document=document_key()), "text").select(
         "document.*", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
-    worded = lines.withColumn("words", _words(F.col("text"))).drop("text")
-    return with_simhash(worded.select("*", computed_once(digest=F.xxhash64("words")))).selectExpr(
+    worded = lines.withColumn("words", _words(F.col("text")))
+    # Numbers vote alike only in lines that would stay similar if all of them changed. Rows of
+    # figures thus keep fingerprints of their own, instead of all becoming each other's candidates.
+    numbers = F.regexp_count("text", F.lit(_NUMBER))
+    has_few = numbers.between(1, _allowed_edits(F.size("words"), min_similarity))
+    masked = _words(F.regexp_replace("text", _NUMBER, "0"))
+    digested = worded.select("*", computed_once(digest=F.xxhash64("words")))
+    voters = digested.withColumn("words", F.when(has_few, masked).otherwise(F.col("words")))
+    return with_simhash(voters.drop("text")).selectExpr(
         "struct(struct(unnamed, doc_id, text_hash) AS document, line) AS place", *_WORDING
     )
 
@@ -118,7 +130,7 @@ def _confirm(candidates: DataFrame, suspects: DataFrame, min_similarity: float)
         spellings = _side(suspects.select("node", "spelling"), side)
         candidates = splittable_join(candidates, spellings, [f"node_{side}"])
     longer = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, min_similarity)
     edits = F.call_function("levenshtein", F.col("spelling_a"), F.col("spelling_b"), allowed)
     return candidates.where(edits >= 0).selectExpr("node_a AS a", "node_b AS b")
 
@@ -179,7 +191,7 @@ def repeated_lines(
 ) -> DataFrame:
     """`(document, line)` for every line, counted from 0, that `deduplicate_lines` removes."""
     with prompt_shuffle_cleanup(docs.sparkSession):
-        occurrences = store(_occurrences(docs), "lines")
+        occurrences = store(_occurrences(docs, min_similarity), "lines")
         classes = occurrences.groupBy("fingerprint").agg(
             F.expr("count(*) > 1 AS repeated"), F.expr("min(digest) != max(digest) AS mixed")
         )
@@ -207,8 +219,9 @@ def deduplicate_lines(
 
     Lines end at `\\n` and are compared as lower-cased runs of letters and digits. Two are linked if
     their SimHashes differ in at most `max_distance` bits and `1 - edits / words` is at least
-    `min_similarity`, in words of the longer one. The first occurrence of each connected group
-    stays: that of the smallest `doc_id`, null last, and then the earliest line.
+    `min_similarity`, in words of the longer one. A line's SimHash ignores the values of a few
+    numbers, such as a date or a counter. The first occurrence of each connected group stays: that
+    of the smallest `doc_id`, null last, and then the earliest line.
 
     Every row is returned with its other columns. Lines without a word always stay, and a null
     text stays null with no lines. Rows with the same id and text are one document and all get

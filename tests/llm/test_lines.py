@@ -4,6 +4,7 @@ import random
 
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from airtally.llm.lines import deduplicate_lines, with_simhash
 from tests.llm.corpus import (
@@ -30,7 +31,10 @@ def words_of(line: str) -> tuple[str, ...]:
 
 def plain_dedup(texts: list[str | None]) -> list[str | None]:
     wordings = {words_of(line) for text in texts for line in (text or "").split("\n")}
-    hashes = {words: plain_simhash(words) for words in wordings}
+    hashes = {}
+    for words in wordings:
+        masked, numbers = regex.subn("[0-9]+", "0", " ".join(words))
+        hashes[words] = plain_simhash(masked.split() if 5 * numbers <= len(words) else words)
 
     def linked(one, other) -> bool:
         close = (hashes[one] ^ hashes[other]).bit_count() <= 3
@@ -60,7 +64,7 @@ def test_variants_of_lines_are_grouped_as_by_brute_force(spark):
     for seed in range(4):
         words = prose(seed, 60).split()
         for _ in range(25):
-            words[dice.randrange(60)] = f"edit{dice.randrange(99)}"
+            words[dice.randrange(60)] = "".join(dice.choices("editxyz1", k=4))
             lines.append(" ".join(words))
             # The same words in other orders: one fingerprint, but only some are similar.
             lines.append(" ".join(words[::-1] if dice.random() < 0.5 else words[1:] + words[:1]))
@@ -73,6 +77,15 @@ def test_variants_of_lines_are_grouped_as_by_brute_force(spark):
     assert 8 < sum(line in "\n".join(filter(None, expected)) for line in set(lines)) < 150
 
 
+def test_a_hundred_thousand_variants_of_a_template_leave_one_and_figures_stay(spark):
+    docs = spark.range(100_000).selectExpr(
+        "id AS doc_id",
+        "format_string('You are visitor %d to this site\\n%d %d %d', id, id, id + 1, id + 2) text",
+    )
+    changed = deduplicate_lines(docs).groupBy("n_removed", F.col("text").contains("visitor"))
+    assert sorted(changed.count().collect()) == [(0, True, 1), (1, False, 99_999)]
+
+
 def test_odd_ids_repeated_rows_and_clashing_columns(spark):
     long_line = prose(9, 30_000)
     rows = [
