@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.batches import map_slices
 from airtally.llm.boosting import sigmoid
-from airtally.llm.frames import hash_sample, or_empty
+from airtally.llm.frames import computed_once, hash_sample, or_empty
 from airtally.llm.min_cut import cheapest_labels
 from airtally.llm.page_layout import ARTICLE, PRIOR_WEIGHTS, Layout
 from airtally.workspace import store
@@ -73,7 +73,8 @@ def fit_block_weights(
     """
     sample = hash_sample(pages.select("html"), max_pages, "html")
     marked = map_slices(or_empty("html"), lambda: _marked_blocks, "array<array<double>>")
-    blocks = sample.select(F.xxhash64("html").alias("page"), F.posexplode(marked))
+    named = sample.select(computed_once(page=F.xxhash64("html")), "html")
+    blocks = named.select("page", F.posexplode(marked))
     blocks = hash_sample(store(blocks, "marked-blocks"), max_blocks, "page", "pos").toArrow()
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     rows = blocks["col"].combine_chunks().flatten().to_numpy().reshape(-1, 1 + len(prior))
