@@ -71,6 +71,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2
     entries = small_buckets(fingerprints, max_distance, bucket_size)
     left = entries.selectExpr("fingerprint AS a", "mask AS mask_a")
     right = entries.selectExpr("fingerprint AS b", "mask AS mask_b")
-    same_bucket = F.expr("mask_a = mask_b AND (a & mask_a) = (b & mask_b)")
+    # One long as the key gets a radix sort. Where two buckets share it, more pairs are compared.
+    same_bucket = F.expr("(a | ~mask_a) = (b | ~mask_b)")
     close = F.expr(f"bit_count(a ^ b) <= {max_distance} AND a < b")
     return left.join(right, same_bucket & close).select("a", "b").distinct()
