@@ -67,18 +67,21 @@ def tiled_join(
         F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _columns"),
     )
     crowded = grids.where("_rows > 1 OR _columns > 1")
-    tile = [*keys, "_row", "_column"]
+    # As separate join keys, constant ones would be optimised away, and the spreading with them.
+    tile = {"_tile_hash": F.xxhash64(*keys, "_row", "_column")}
+    tile["_tile"] = F.struct(*keys, "_row", "_column")
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = splittable_join(side, crowded, keys, "left").fillna(1, ["_rows", "_columns"])
+        sized = splittable_join(side.dropna(subset=list(keys)), crowded, keys, "left")
         # The task's number parts even exact copies of a row, and is the same if a task is retried.
         ticket = F.xxhash64(*side.columns, F.spark_partition_id())
-        placed = sized.where(f"{other}s > 0").select(
+        placed = sized.fillna(1, ["_rows", "_columns"]).where(f"{other}s > 0").select(
             *side.columns,
             F.pmod(ticket, F.col(f"{own}s")).alias(own),
             F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
         )
-        return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
+        return placed.withColumns(tile).repartition(shuffle_partitions(side.sparkSession), *tile)
 
-    pairs = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
+    partners = spread(right, "_column", "_row").drop(*keys)
+    pairs = spread(left, "_row", "_column").join(partners, list(tile))
     return pairs.where(where).select(*dict.fromkeys(left.columns + right.columns))
