@@ -62,8 +62,8 @@ class TextModel:
     languages: tuple[str, ...]
     log_chances: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """One row per text, with 0 for its likeliest language, and all zeros without a trigram.
+    def votes(self, texts: pa.Array) -> np.ndarray:
+        """Per text, its likelihood in each language, scaled to sum to 1; zeros without a trigram.
 
         Trigrams overlap and words repeat, so the evidence is tempered, the more the longer a text.
         """
@@ -72,7 +72,9 @@ class TextModel:
         sums = np.zeros((len(texts), len(self.languages)))
         for column, row in enumerate(self.log_chances):
             sums[counts > 0, column] = np.add.reduceat(row[slots], bounds[:-1][counts > 0])
-        return (sums - sums.max(axis=1, keepdims=True)) / (3 * np.sqrt(1 + counts / 50))[:, None]
+        temperature = 3 * np.sqrt(1 + counts / 50)[:, None]
+        likelihoods = np.exp((sums - sums.max(axis=1, keepdims=True)) / temperature)
+        return likelihoods / likelihoods.sum(axis=1, keepdims=True) * (counts > 0)[:, None]
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -195,15 +197,15 @@ def identify_languages(evidence: DataFrame, model: TextModel) -> DataFrame:
     """Replace `text`, `declared` and `host` in every row by what they say about its language.
 
     `language` is the likeliest one, the first in the alphabet on a tie, and `confidence` is its
-    probability. `text_language` is the likeliest by the text alone, or `und` if it has no letters.
+    probability. `text_language` is the likeliest by the text alone, or `und` if it has no trigram.
     Evidence that is null or empty, or a declared language that the model lacks, counts for nothing;
     a row without any gets the corpus's commonest language. A row's own vote is left out of its
     host's prior, but repeated rows each vote. No rows give no rows.
     """
     width, names = len(model.languages), F.lit(list(model.languages))
-    likelihoods = map_slices(
+    vote = map_slices(
         or_empty("text"),
-        lambda: lambda texts: matrix_rows(np.exp(model.log_likelihoods(texts))),
+        lambda: lambda texts: matrix_rows(model.votes(texts)),
         "array<double>",
         1 << 18,
     )
@@ -213,11 +215,11 @@ def identify_languages(evidence: DataFrame, model: TextModel) -> DataFrame:
         others.alias("row"),
         F.lower(F.regexp_extract("declared", "^[A-Za-z]*", 0)).alias("declared"),
         F.btrim(F.lower("host"), F.lit(". ")).alias("host"),
-        likelihoods.alias("likelihood"),
+        vote.alias("vote"),
     )
-    has_letters = F.array_min("likelihood") < 1
-    vote = F.when(has_letters, _normalised(F.col("likelihood"))).otherwise(F.lit([0.0] * width))
-    scored = store(scored.withColumn("vote", vote), "language-votes")
+    scored = store(scored, "language-votes")
+    has_voted = F.array_max("vote") > 0
+    likelihood = F.when(has_voted, F.col("vote")).otherwise(F.lit([1.0] * width))
 
     def refined(above: Column, votes: str) -> Column:
         of_others = F.zip_with(F.coalesce(votes, "vote"), "vote", lambda total, own: total - own)
@@ -227,7 +229,7 @@ def identify_languages(evidence: DataFrame, model: TextModel) -> DataFrame:
         return F.element_at(names, F.array_position(chances, F.array_max(chances)).cast("int"))
 
     def verdict(posterior: Column) -> Column:
-        by_text = F.when(has_letters, likeliest(F.col("likelihood"))).otherwise(UNDETERMINED)
+        by_text = F.when(has_voted, likeliest(F.col("vote"))).otherwise(UNDETERMINED)
         return F.struct(
             likeliest(posterior).alias("language"),
             F.array_max(posterior).alias("confidence"),
@@ -237,7 +239,7 @@ def identify_languages(evidence: DataFrame, model: TextModel) -> DataFrame:
     declaration, belief = _corpus_beliefs(scored, model.languages)
     for level in _LEVELS:
         belief = refined(belief, f"{level}_votes")
-    for factor in (declaration, F.col("likelihood")):
+    for factor in (declaration, likelihood):
         belief = F.zip_with(belief, factor, lambda one, other: one * other)
     placed = splittable_join(scored, _host_votes(scored, width), ["host"], "left")
     judged = F.col("row").withField(anchor, let(_normalised(belief), verdict))

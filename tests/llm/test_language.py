@@ -86,6 +86,14 @@ def test_odd_rows_ties_and_clashing_columns(spark, model):
     assert (tied.language, tied.confidence) == ("de", pytest.approx(1 / 3))
 
 
+def test_a_model_of_one_language_still_tells_texts_from_silence(spark):
+    english = spark.createDataFrame([("en", TRAINING["en"])], "lang string, text string")
+    rows = [("prose", HELD_OUT["en"], None, None), ("figures", "12 34", None, None)]
+    result = identify_languages(spark.createDataFrame(rows, EVIDENCE), fit_text_model(english))
+    found = by_id(result, "name")
+    assert (found["prose"].text_language, found["figures"].text_language) == ("en", "und")
+
+
 def test_no_rows_and_no_training(spark, model):
     assert identify_languages(spark.createDataFrame([], EVIDENCE), model).count() == 0
     untrained = fit_text_model(spark.createDataFrame([], "lang string, text string"))
