@@ -4,8 +4,16 @@ Each stage is a function of `(spark, docs, data_dir)`. Its result is stored as P
 folder and read back for the next, so a lost executor never repeats an earlier stage. All stages
 but the last return the columns they were given, with `n_chars` kept up to date. An empty table
 passes through every stage.
+
+As a command, it keeps the stages in a folder of your choice and resumes where it was stopped:
+
+    spark-submit corpus_pipeline.py --data-dir corpus/ --output-dir build/
 """
 
+import argparse
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +21,8 @@ from airtally.llm import lines, near_duplicates, packing, pii, quality
 from airtally.llm.frames import prompt_shuffle_cleanup
 from airtally.llm.queries import read_corpus_table
 from airtally.llm.tokens import tokenizer_file
+from airtally.session import build_session
+from airtally.sources import files
 from airtally.workspace import store
 
 
@@ -70,3 +80,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Like `run`, but resumable. Returns the Parquet folder of each stage, under `output_dir`.
+
+    Every attempt at a stage writes a new folder, named after the attempt that it read, and counts
+    once it is complete. A second call therefore skips what is finished and overwrites nothing. To
+    have a stage and those after it done again, remove its folder; for new input, take a new
+    `output_dir`.
+    """
+    docs, source, folders = read_corpus_table(spark, data_dir, "documents"), "documents", {}
+    with prompt_shuffle_cleanup(spark):
+        for name, stage in STAGES:
+            attempts = f"{output_dir}/{name}/{source}"
+            if finished := files.matching(spark, f"{attempts}-*/_SUCCESS"):
+                folder = finished[0].removesuffix("/_SUCCESS")
+            else:
+                folder = f"{attempts}-{uuid4().hex}"
+                writer = stage(spark, docs, data_dir).write
+                writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+                writer.parquet(folder)
+            docs, source = spark.read.parquet(folder), folder.rpartition("-")[2]
+            folders[name] = f"{attempts}-{source}"
+    return folders
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a corpus, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents and labels as Parquet")
+    parser.add_argument("--output-dir", required=True, help="gets one folder for each stage")
+    args, spark = parser.parse_args(argv), build_session("corpus-pipeline")
+    for name, folder in build(spark, args.data_dir, args.output_dir).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

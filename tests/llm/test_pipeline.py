@@ -2,6 +2,7 @@
 
 import html
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from airtally.llm import queries
+from airtally.llm import language, queries
 from airtally.workspace import store
 from tests.llm.corpus import documents, prose, with_clutter
 
@@ -64,12 +65,48 @@ def test_empty_tables_and_empty_texts_pass_through(spark, tmp_path, rows, pieces
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "length").collect() == pieces
 
 
+def test_a_stopped_build_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch, capsys):
+    rows = [(number, "text") for number in range(4)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    folders, started = ["--data-dir", str(tmp_path), "--output-dir", str(tmp_path / "out")], []
+
+    def dropping(number: int, fails: bool = False):
+        def stage(spark, docs, data_dir):
+            started.append(number)
+            kept = docs.where(f"doc_id != {number}")
+            return kept.withColumn("text", F.expr("string(raise_error('lost'))")) if fails else kept
+
+        return f"without_{number}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1, fails=True)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.main(folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1), dropping(2)])
+    corpus_pipeline.main(folders)
+    assert started == [0, 1, 1, 2]
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()[-3:]]
+    assert [count for _, count, _ in report] == ["3", "2", "1"]
+
+    # What was built on an attempt that no longer counts is not reused.
+    (Path(report[1][2]) / "_SUCCESS").unlink()
+    corpus_pipeline.main(folders)
+    assert started[4:] == [1, 2]
+
+
 def test_held_out_quality_labels_are_predicted(spark, sample):
     labels = {row["doc_id"]: row["quality"] for row in table(sample, "labels")}
     scored = queries.quality_scores(spark, sample).where("held_out").collect()
     assert np.mean([r.predicted == labels[r.doc_id] for r in scored if r.doc_id in labels]) > 0.97
 
 
+def test_the_languages_of_held_out_documents_are_identified(spark, sample):
+    docs = queries.read_corpus_table(spark, sample, "documents")
+    held_out = F.crc32("text") % 4 == 0
+    evidence = docs.where(held_out).selectExpr("lang", "text", "'' AS declared", "source AS host")
+    found = language.identify_languages(evidence, language.fit_text_model(docs.where(~held_out)))
+    assert np.mean([row.language == row.lang for row in found.collect()]) > 0.98
+
+
 def test_the_neighbours_of_real_embeddings_reach_the_recall(spark, sample):
     rows = sorted(table(sample, "embeddings"), key=lambda row: row["vec_id"])
     ids, matrix = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows])
