@@ -53,6 +53,10 @@ class Datasets:
         """The staged viewing events."""
         return staging.stage_events(self.raw("viewing_events"))
 
+    def partner_events(self) -> DataFrame:
+        """The staged plays that partners' apps and boxes report."""
+        return staging.stage_events(self.raw("partner_events"))
+
     def schedule(self) -> DataFrame:
         """The staged broadcast slots."""
         return staging.stage_schedule(self.raw("broadcast_schedule"))

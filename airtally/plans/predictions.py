@@ -5,7 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics.channels import slot_ratings
-from airtally.models import anomalies, churn, forecast, genres, plays, recommendations, segments
+from airtally.models import (
+    anomalies,
+    churn,
+    forecast,
+    genres,
+    plays,
+    recommendations,
+    reviews,
+    segments,
+)
 from airtally.operators.matching import PLAY_SPAN
 from airtally.plans.datasets import Datasets
 from airtally.workspace import scratch_folder, store
@@ -75,3 +84,10 @@ def detect_abnormal_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = Datasets(spark, data_dir).validated()
     plays = store(validated.select("user_id", "event_id", "is_valid", *PLAY_SPAN), "plays")
     return anomalies.score_accounts(plays)
+
+
+def classify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers would say of each account, learnt from their verdicts on some of them."""
+    data, folder = Datasets(spark, data_dir), scratch_folder(spark, "reviews")
+    signals = reviews.account_signals(data.events(), data.partner_events())
+    return reviews.classify_accounts(signals, data.raw("account_reviews"), folder)

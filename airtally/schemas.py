@@ -92,4 +92,6 @@ STORED = {
     "summary_files": layout(run_id=LONG, file_name=TEXT, file_text=TEXT),
     "archived_events": WAREHOUSE_VALID_EVENTS,
     "archived_facts": WAREHOUSE_ENRICHED_EVENTS,
+    "partner_events": layout(VIEWING_EVENTS, load_date=DATE),
+    "account_reviews": layout(review_id=LONG, user_id=TEXT, reviewed_on=DATE, verdict=TEXT),
 }
