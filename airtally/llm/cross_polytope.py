@@ -20,6 +20,19 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(width, count) / np.sqrt(width)
 
 
+def _best(merits: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's `count` greatest merits, in order. Ties go to the earlier place.
+
+    Sparse vectors tie often, and must be stored in the cell that they would probe first.
+    """
+    bar = np.partition(merits, -count)[:, -count, None]
+    above, tied = merits > bar, merits == bar
+    room = count - above.sum(axis=1, keepdims=True)
+    places = np.nonzero(above | tied & (tied.cumsum(axis=1) <= room))[1].reshape(-1, count)
+    order = np.argsort(-np.take_along_axis(merits, places, 1), kind="stable")
+    return np.take_along_axis(places, order, 1)
+
+
 class CrossPolytopeTables:
     """Hash tables of `2 ** bits` buckets each. A cell is a table and a bucket in one number."""
 
@@ -51,8 +64,7 @@ class CrossPolytopeTables:
                 turned = hadamard(turned * signs)
             axes = turned[: 1 << bits - 1].T
             sums = (merits[:, :, None] + np.hstack((axes, -axes))[:, None, :]).reshape(count, -1)
-            best = np.argpartition(-sums, min(probes, sums.shape[1]) - 1)[:, :probes]
-            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(sums, best, 1)), 1)
+            best = _best(sums, min(probes, sums.shape[1]))
             cells = np.take_along_axis(cells, best >> bits, 1) << bits | best & (1 << bits) - 1
             merits = np.take_along_axis(sums, best, 1)
         return cells

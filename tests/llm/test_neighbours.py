@@ -35,6 +35,14 @@ def test_probes_start_at_the_own_cell_and_reach_every_cell():
     assert all(sorted(own.ravel()) == list(range(3 * 256)) for own in cells)
 
 
+def test_tied_axes_are_probed_in_one_order_however_many_probes_there_are():
+    # Rotations of a single axis have only a few different coordinates.
+    vectors, tables = np.eye(64), CrossPolytopeTables(64, bits=9, tables=4)
+    cells = tables.cells(vectors, 512)
+    for probes in (1, 2, 7, 200):
+        assert np.array_equal(cells[:, :, :probes], tables.cells(vectors, probes))
+
+
 def test_recall_holds_with_uneven_lengths_copies_and_a_crowded_cell(spark):
     dice = np.random.default_rng(1)
     matrix = dice.normal(size=(3000, 24)) * dice.uniform(0.5, 2, (3000, 1))
