@@ -21,36 +21,77 @@ from airtally.llm.batches import as_bytes, slices
 from airtally.llm.frames import let, or_empty
 
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+_MIN_CHUNKS = 32
 _MAX_CHUNKS = 64
+_CUTS_PER_WINDOW = 16
 _SIGNATURES = 3
 _WINDOW = 8
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    mixed = values * np.uint64(_MULTIPLIER)
+    return ~((mixed ^ mixed >> 32) * np.uint64(_MULTIPLIER))
+
+
 def _rolling_hashes(data: bytes) -> np.ndarray:
     """For each byte but the last, the window ending there as a number in base 256, scrambled."""
     padded = b"\xff" * _WINDOW + data
-    windows = np.ndarray(max(len(data) - 1, 0), "<u8", padded, offset=1, strides=1)
-    mixed = windows * np.uint64(_MULTIPLIER)
-    return ~((mixed ^ mixed >> 32) * np.uint64(_MULTIPLIER))
+    return _scrambled(np.ndarray(max(len(data) - 1, 0), "<u8", padded, offset=1, strides=1))
+
+
+def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose hash has come at least `_CUTS_PER_WINDOW` times before, and how often."""
+    ordered = np.sort(hashes)
+    later = ordered[_CUTS_PER_WINDOW:]
+    # A table of the frequent hashes' first bits spares most places the slow, stable sort.
+    frequent = np.zeros(1 << 16, bool)
+    frequent[later[later == ordered[:-_CUTS_PER_WINDOW]] >> 48] = True
+    places = np.flatnonzero(frequent[hashes >> 48])
+    places = places[np.argsort(hashes[places], kind="stable")]
+    turns = np.arange(len(places)) - np.searchsorted(hashes[places], hashes[places])
+    late = turns >= _CUTS_PER_WINDOW
+    return places[late], turns[late].astype(np.uint64)
+
+
+def _level(hashes: np.ndarray) -> int:
+    """The lowest level with at most 64 pieces, or the one below if that has fewer than 32."""
+    if len(hashes) < _MAX_CHUNKS:
+        return 0
+    level = 65 - int(np.partition(hashes, _MAX_CHUNKS - 1)[_MAX_CHUNKS - 1]).bit_length()
+    pieces = 1 + np.count_nonzero(hashes < 2**64 >> level)
+    return level if pieces >= _MIN_CHUNKS else level - 1
 
 
 def piecewise_hash(data: bytes) -> str:
-    """The fingerprint of some bytes, at the smallest block size that gives at most 64 chunks.
+    """The fingerprint of some bytes. From 32 bytes on, its first signature has 32 to 64 characters.
+
+    A chunk of mean size `2 ** level` ends where the rolling hash begins with `level` zero bits; of
+    too many such triggers, the lowest count. The chunks always cover all of the bytes.
 
-    A chunk of mean size `2 ** level` ends where the rolling hash begins with `level` zero bits.
+    A much repeated window would trigger everywhere or nowhere. Its later occurrences are therefore
+    hashed with their number, and trigger as often as other text does. They add a character of their
+    own and end no chunk, so an edit that renumbers them leaves the chunks around them as they are.
     """
     hashes = _rolling_hashes(data)
-    level = 0
-    if len(hashes) >= _MAX_CHUNKS:
-        level = 65 - int(np.partition(hashes, _MAX_CHUNKS - 1)[_MAX_CHUNKS - 1]).bit_length()
+    places, turns = _repeats(hashes)
+    hashes[places] = _scrambled(hashes[places] + turns)
+    repeated = np.zeros(len(hashes), bool)
+    repeated[places] = True
+    level = _level(hashes)
     ends = np.flatnonzero(hashes < 2**64 >> level)
-    triggers = list(zip((ends + 1).tolist(), hashes[ends].tolist()))
+    ends = np.sort(ends[np.argsort(hashes[ends], kind="stable")[: _MAX_CHUNKS - 1]])
+    triggers = list(zip((ends + 1).tolist(), hashes[ends].tolist(), repeated[ends].tolist()))
 
     def signature(limit: int) -> str:
-        cuts = [0, *(end for end, value in triggers if value < limit), len(data)]
-        chunks = (data[start:end] for start, end in zip(cuts, cuts[1:]) if end)
-        return "".join([_ALPHABET[zlib.crc32(chunk) % 64] for chunk in chunks])
+        start, pieces = 0, []
+        for end, value, is_repeat in triggers:
+            if value < limit:
+                pieces.append(value if is_repeat else zlib.crc32(data[start:end]))
+                start = start if is_repeat else end
+        if data:
+            pieces.append(zlib.crc32(data[start:]))
+        return "".join([_ALPHABET[piece % 64] for piece in pieces])
 
     signatures = (signature(2**64 >> level + step) for step in range(_SIGNATURES))
     return ":".join([str(2**level), *signatures])

@@ -2,6 +2,7 @@
 
 import string
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -9,26 +10,59 @@ from airtally.llm.fingerprints import fingerprint_documents, likeness, piecewise
 from tests.llm.corpus import ODD_TEXTS, documents, edit_distance, prose, with_clutter
 
 
+def scrambled(value: int) -> int:
+    mixed = value * 0x9E3779B97F4A7C15 % 2**64
+    return ~((mixed ^ mixed >> 32) * 0x9E3779B97F4A7C15) % 2**64
+
+
+def plain_triggers(data: bytes, level: int) -> list[tuple[int, int, bool]]:
+    window, seen, triggers = 2**64 - 1, Counter(), []
+    for end, byte in enumerate(data[:-1], 1):
+        window = window >> 8 | byte << 56
+        is_repeat = seen[window] >= 16
+        value = scrambled(scrambled(window) + seen[window] if is_repeat else window)
+        seen[window] += 1
+        if value < 2**64 >> level:
+            triggers.append((value, end, is_repeat))
+    return triggers
+
+
 def plain_signature(data: bytes, level: int) -> str:
     alphabet = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
-    window, start, signature = 2**64 - 1, 0, ""
-    for end, byte in enumerate(data, 1):
-        window = window >> 8 | byte << 56
-        mixed = window * 0x9E3779B97F4A7C15 % 2**64
-        mixed = ~((mixed ^ mixed >> 32) * 0x9E3779B97F4A7C15) % 2**64
-        if mixed < 2**64 >> level or end == len(data):
+    lowest, start, signature = sorted(plain_triggers(data, level))[:63], 0, ""
+    for value, end, is_repeat in sorted(lowest, key=lambda trigger: trigger[1]):
+        if is_repeat:
+            signature += alphabet[value % 64]
+        else:
             signature += alphabet[zlib.crc32(data[start:end]) % 64]
             start = end
-    return signature
+    return signature + alphabet[zlib.crc32(data[start:]) % 64] if data else ""
 
 
 @pytest.mark.parametrize("words", [0, 1, 9, 10, 100, 3_000])
 def test_fingerprints_equal_a_byte_by_byte_scan(words):
     for text in (prose(words, words), "ab" * words, "".join(filter(None, ODD_TEXTS))[:words]):
         data = text.encode()
-        level = next(level for level in range(66) if len(plain_signature(data, level)) <= 64)
+        level = next(level for level in range(66) if len(plain_triggers(data, level)) < 64)
+        if level and len(plain_signature(data, level)) < 32:
+            level -= 1
         signatures = [plain_signature(data, level + step) for step in range(3)]
         assert piecewise_hash(data) == ":".join([str(2**level), *signatures])
+        assert min(len(data), 32) <= len(signatures[0]) <= 64
+
+
+def test_one_changed_character_leaves_a_repetitive_text_alike(spark):
+    # Deliberately repetitive texts, made up for the test.
+    texts = ["ab" * 3_000]
+    for seed in range(10):
+        texts.append(f"{prose(seed, 40)}\n" * 100)
+        texts.append("".join(f"{word} " * 80 for word in prose(seed, 40).split()))
+    rows = [(text, text + "#", text[:2_500] + "#" + text[2_501:]) for text in texts]
+    rows = [(*row, texts[at - 2]) for at, row in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "text string, a string, b string, c string")
+    for row in fingerprint_documents(docs, longer="a", changed="b", other="c").collect():
+        assert 32 <= len(row.fingerprint.split(":")[1]) <= 64
+        assert row.near_longer > 0.9 and row.near_changed > 0.9 and row.near_other < 0.25
 
 
 def test_likeness_uses_the_finest_common_block_size(spark):
