@@ -1,11 +1,18 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with built-in functions only.
 
-A line is normalised to its lower-cased words. Two lines are linked if the SimHashes of their words
-are close and their edit similarity confirms it. Of each connected group, one occurrence stays.
+A line is normalised to its lower-cased words. Two lines are linked if their edit similarity is high
+enough. Of each connected group, one occurrence stays.
+
+Candidates come from a pigeonhole join that loses no pair. Each word and its two neighbours form a
+gram, and an edit spoils at most three grams. Of any `3 * k + 1` grams of a line, one thus outlives
+`k` edits. All lines sort their grams alike, so two similar ones share one among their first grams.
 
 Lines travel as hashes. Texts are only fetched for the few lines that need an edit distance.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +23,22 @@ from airtally.llm.frames import (
     prompt_shuffle_cleanup,
     unused_name,
 )
-from airtally.llm.hamming import close_pairs
 from airtally.operators.graph import connected_components
-from airtally.operators.joins import splittable_join
+from airtally.operators.joins import splittable_join, tiled_join
 from airtally.session import shuffle_partitions
 from airtally.workspace import store, store_and_count
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
-_NUMBER = "[0-9]+"
 _RUN = 15
 _EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
 _BOTH_HALVES = 0x1_0000_0001
 _SIGN_BIT = "shiftleft(1L, 63)"
 # A wording is a distinct normalised line. These 128 bits identify it.
-_WORDING = ["fingerprint", "digest"]
+_WORDING = ["digest", "second_digest"]
+# These three only shape the work. The result is the same whatever their values.
+_SPARE_GRAMS = 3
+_GRAM_PASSES = 3
+_CROWD = 32
 
 
 def _words(line: Column) -> Column:
@@ -85,54 +94,116 @@ def _spelling(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
 
 
+def _gram_width(min_similarity: float) -> int:
+    """Three words, or fewer where the allowed edits could spoil all grams of three."""
+    if not 1e-6 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
+    return next(width for width in (3, 2, 1) if width * (1 - min_similarity) < 1 - 1e-7)
+
+
+def _grams(words: Column, width: int) -> Column:
+    """A hash of the gram around each word, sorted. Long grams come first, as they are rarer."""
+
+    def gram(_: Column, at: Column) -> Column:
+        parts = [F.get(words, at + (offset - width // 2)) for offset in range(width)]
+        length = sum(F.coalesce(F.octet_length(part), F.lit(0)) for part in parts)
+        rarity = F.shiftleft(F.least(length, F.lit(127)).cast("long"), 56)
+        return F.shiftrightunsigned(F.xxhash64(*parts), 8) - rarity
+
+    return F.sort_array(F.transform(words, gram))
+
+
 def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """`(place, fingerprint, digest)` for every line that has a word. Places sort as lines come."""
+    """Every line that has a word: its `place`, a unique `node`, wording, `size` and first `grams`.
+
+    Places sort as lines come. Grams beyond the pigeonhole bound, a few spare ones and one for each
+    that is repeated, let `_unsettled_pairs` dismiss lines that meet by chance.
+    """
     lines = docs.select(computed_once(document=document_key()), "text").select(
-        "document.*", F.posexplode(F.split("text", "\n")).alias("line", "text")
+        "document", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
-    worded = lines.withColumn("words", _words(F.col("text")))
-    # Numbers vote alike only in lines that would stay similar if all of them changed. Rows of
-    # figures thus keep fingerprints of their own, instead of all becoming each other's candidates.
-    numbers = F.regexp_count("text", F.lit(_NUMBER))
-    has_few = numbers.between(1, _allowed_edits(F.size("words"), min_similarity))
-    masked = _words(F.regexp_replace("text", _NUMBER, "0"))
-    digested = worded.select("*", computed_once(digest=F.xxhash64("words")))
-    voters = digested.withColumn("words", F.when(has_few, masked).otherwise(F.col("words")))
-    return with_simhash(voters.drop("text")).selectExpr(
-        "struct(struct(unnamed, doc_id, text_hash) AS document, line) AS place", *_WORDING
+    place = F.struct("document", "line").alias("place")
+    worded = lines.select(place, computed_once(words=_words(F.col("text"))))
+    width, size = _gram_width(min_similarity), F.size("words")
+    hashes = computed_once(
+        digest=F.xxhash64("words"),
+        second_digest=F.xxhash64(size, "words"),
+        size=size,
+        grams=_grams(F.col("words"), width),
     )
+    spoilt = _allowed_edits(F.col("size") * width, min_similarity)
+    repeated = F.col("size") - F.size(F.array_distinct("grams"))
+    first = F.slice("grams", 1, spoilt + 1 + _SPARE_GRAMS + repeated)
+    hashed = worded.where(size > 0).select("place", hashes)
+    return hashed.withColumns({"grams": first, "node": F.monotonically_increasing_id()})
+
+
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """`(place, node)` for all but the first occurrence of each wording."""
+    wordings = lines.groupBy(*_WORDING).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    repeated = splittable_join(lines, wordings.where("n > 1"), _WORDING)
+    return repeated.where("place != first").select("place", "node")
+
+
+def _in_passes(entries: DataFrame, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """Apply a step to one share of the grams after another, so that its shuffles take less disk."""
+    parts = (entries.where(f"pmod(gram, {_GRAM_PASSES}) = {n}") for n in range(_GRAM_PASSES))
+    return reduce(DataFrame.union, (store(step(part), label) for part in parts))
+
+
+def _shared_grams(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """`(gram, node, size, rest, times)` for the first grams that occur more than once.
+
+    `rest` counts a wording's grams after the first ones.
+    """
+    editable = wordings.where(_allowed_edits(F.col("size") + 1, min_similarity) > 0)
+    sized = editable.selectExpr("node", "size", "size - size(grams) AS rest", "grams")
+    entries = sized.selectExpr("explode(grams) AS gram", "node", "size", "rest")
 
+    def keep_shared(part: DataFrame) -> DataFrame:
+        shared = store(part.groupBy("gram").count().where("count > 1").select("gram"), "grams")
+        found = splittable_join(part, shared, ["gram"], "left_semi")
+        return found.groupBy(*part.columns).agg(F.count("*").alias("times"))
 
-def _with_spellings(wordings: DataFrame, docs: DataFrame) -> DataFrame:
-    """Read wordings from the places where they first occur: `(node, fingerprint, spelling)`."""
-    wanted = wordings.groupBy("node.document").agg(
-        F.collect_list(F.struct("node", "fingerprint")).alias("wanted")
+    return _in_passes(entries, keep_shared, "shared-grams")
+
+
+def _with_spellings(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Read lines from their places: `(node, spelling)`."""
+    wanted = lines.groupBy("place.document").agg(
+        F.collect_list(F.struct("node", "place.line")).alias("wanted")
     )
     texts = docs.select(document_key().alias("document"), "text")
 
-    def spelled(lines: Column) -> Column:
-        def add_spelling(wording: Column) -> Column:
-            return wording.withField("spelling", _spelling(_words(lines[wording["node"]["line"]])))
+    def spelled(parts: Column) -> Column:
+        def add_spelling(line: Column) -> Column:
+            return line.withField("spelling", _spelling(_words(parts[line["line"]])))
 
         return F.transform("wanted", add_spelling)
 
     found = splittable_join(texts, wanted, ["document"])
-    return found.select(F.inline(let(F.split("text", "\n"), spelled))).distinct()
+    return found.select(F.inline(let(F.split("text", "\n"), spelled))).drop("line").distinct()
 
 
 def _side(frame: DataFrame, side: str) -> DataFrame:
-    return frame.toDF(*(f"{column}_{side}" for column in frame.columns))
+    return frame.toDF(*(name if name == "gram" else f"{name}_{side}" for name in frame.columns))
 
 
-def _confirm(candidates: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
-    """Those pairs `(node_a, node_b)` whose wordings are similar enough, as links `(a, b)`."""
+def _confirm(pairs: DataFrame, lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs `(node_a, node_b)` whose lines are similar enough, as links `(a, b)`."""
+    pairs, count = store_and_count(pairs.select("node_a", "node_b"), "line-pairs")
+    if not count:
+        return pairs.toDF("a", "b")
+    nodes = pairs.selectExpr("explode(array(node_a, node_b)) AS node").distinct()
+    suspects = splittable_join(lines.select("node", "place"), nodes, ["node"], "left_semi")
+    spellings = store(_with_spellings(store(suspects, "suspects"), docs), "similar-lines")
+    pairs = pairs.repartition(shuffle_partitions(docs.sparkSession), "node_a", "node_b")
     for side in "ab":
-        spellings = _side(suspects.select("node", "spelling"), side)
-        candidates = splittable_join(candidates, spellings, [f"node_{side}"])
+        pairs = splittable_join(pairs, _side(spellings, side), [f"node_{side}"])
     longer = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
-    allowed = _allowed_edits(longer, min_similarity)
+    allowed = _allowed_edits(longer, similarity)
     edits = F.call_function("levenshtein", F.col("spelling_a"), F.col("spelling_b"), allowed)
-    return candidates.where(edits >= 0).selectExpr("node_a AS a", "node_b AS b")
+    return pairs.where(edits >= 0).selectExpr("node_a AS a", "node_b AS b")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -140,95 +211,96 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _leader_pairs(suspects: DataFrame, close: DataFrame) -> DataFrame:
-    """Pair each wording with the first of its fingerprint, and the firsts of close fingerprints."""
-    leaders = suspects.groupBy("fingerprint").agg(F.min("node").alias("node"))
-    of_a = splittable_join(close, _side(leaders, "a"), ["fingerprint_a"])
-    askers = of_a.select("node_a", "fingerprint_b").union(suspects.select("node", "fingerprint"))
-    pairs = splittable_join(askers, _side(leaders, "b"), ["fingerprint_b"])
-    return pairs.where("node_a != node_b").select("node_a", "node_b")
+def _sizes_fit(min_similarity: float) -> Column:
+    allowed = _allowed_edits(F.greatest("size_a", "size_b"), min_similarity)
+    return F.expr("abs(size_a - size_b)") <= allowed
 
 
-def _unsettled_pairs(members: DataFrame, close: DataFrame) -> DataFrame:
-    """The pairs of wordings with equal or close fingerprints that are not yet in one component.
+def _leaders(entries: DataFrame) -> DataFrame:
+    """One wording, picked by hash, for each gram that many have: `(gram, node, size)`."""
+    picks = (F.min_by(name, F.xxhash64("node")).alias(name) for name in ("node", "size"))
+    grams = entries.groupBy("gram").agg(*picks, F.count("*").alias("members"))
+    return grams.where(F.col("members") > _CROWD).drop("members")
 
-    Wordings are matched as whole cells of one fingerprint and component first, so the members of
-    a group that is already connected are never paired.
-    """
-    cells = members.select("fingerprint", "component").distinct()
-    reach = close.union(cells.select("fingerprint", "fingerprint").distinct())
-    for side in "ab":
-        reach = splittable_join(reach, _side(cells, side), [f"fingerprint_{side}"])
-    pairs = reach.where(
-        "component_a < component_b OR component_a > component_b AND fingerprint_a != fingerprint_b"
-    )
-    partitions = shuffle_partitions(members.sparkSession)
-    for side, spread_by in (("a", ["node_a", "component_b"]), ("b", ["node_a", "node_b"])):
-        cell = [f"fingerprint_{side}", f"component_{side}"]
-        pairs = splittable_join(pairs, _side(members, side), cell)
-        pairs = pairs.repartition(partitions, *spread_by)
-    return pairs.select("node_a", "node_b")
 
+def _leader_pairs(entries: DataFrame, leaders: DataFrame, min_similarity: float) -> DataFrame:
+    """Pair each wording with the leaders of its grams."""
+    pairs = splittable_join(_side(entries, "a"), _side(leaders, "b"), ["gram"])
+    fitting = pairs.where("node_a != node_b").where(_sizes_fit(min_similarity))
+    return fitting.select("node_a", "node_b").distinct()
 
-def _similar_groups(suspects: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
-    """The connected components of similar wordings: `(node, component)`.
 
-    A linear number of comparisons connects nearly all variants of a line. Comparing what is still
-    apart after that gives the components that comparing every candidate pair would.
+def _unsettled_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of wordings that may be similar and are not yet in one component.
+
+    Those in the component of a gram's leader are `settled`, and are never paired with each other.
+    Two wordings have in common at most the first grams that they share and the longer `rest`.
     """
-    links = store(_confirm(_leader_pairs(suspects, close), suspects, min_similarity), "line-links")
-    members = _with_component(suspects.drop("spelling"), connected_components(links))
-    members = store(members, "line-groups")
-    late = _confirm(_unsettled_pairs(members, close), suspects, min_similarity)
-    late, count = store_and_count(late, "line-links")
-    if not count:
-        return members
-    return connected_components(late.union(members.select("node", "component")))
+    apart = F.expr("component_a != component_b AND (settled_b OR node_a < node_b)")
+    longer = F.greatest("size_a", "size_b")
+    unspoilt = longer - _gram_width(min_similarity) * _allowed_edits(longer, min_similarity)
+
+    def count_shared(part: DataFrame) -> DataFrame:
+        left, right = _side(part.where("NOT settled"), "a"), _side(part, "b")
+        pairs = tiled_join(left, right, ["gram"], apart & _sizes_fit(min_similarity)).groupBy(
+            F.least("node_a", "node_b").alias("node_a"),
+            F.greatest("node_a", "node_b").alias("node_b"),
+            (unspoilt - F.greatest("rest_a", "rest_b")).alias("needed"),
+        )
+        return pairs.agg(F.expr("sum(least(times_a, times_b)) AS shared"))
 
+    counts = _in_passes(members, count_shared, "gram-pairs").groupBy("node_a", "node_b", "needed")
+    return counts.agg(F.sum("shared").alias("shared")).where("shared >= needed")
 
-def repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
-    """`(document, line)` for every line, counted from 0, that `deduplicate_lines` removes."""
-    with prompt_shuffle_cleanup(docs.sparkSession):
-        occurrences = store(_occurrences(docs, min_similarity), "lines")
-        classes = occurrences.groupBy("fingerprint").agg(
-            F.expr("count(*) > 1 AS repeated"), F.expr("min(digest) != max(digest) AS mixed")
-        )
-        classes = store(classes, "line-simhashes")
-        close = close_pairs(classes, max_distance).toDF("fingerprint_a", "fingerprint_b")
-        close = store(close, "close-simhashes")
 
-        linked = close.select(F.explode(F.array(*close.columns)).alias("fingerprint")).distinct()
+def _similar_groups(wordings: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """The connected components of similar wordings: `(node, component)`.
 
-        def linked_or(flag: str, frame: DataFrame) -> DataFrame:
-            chosen = classes.where(flag).select("fingerprint").union(linked)
-            return splittable_join(frame, chosen, ["fingerprint"], "left_semi")
+    A linear number of comparisons connects nearly all variants of a common line. Comparing what is
+    still apart after that gives the components that comparing every pair would.
+    """
+    entries = _shared_grams(wordings, min_similarity)
+    leaders = store(_leaders(entries), "gram-leaders")
+    early = _leader_pairs(entries, leaders, min_similarity)
+    groups = connected_components(_confirm(early, wordings, docs, min_similarity))
+    groups = store(groups.select("node", "component"), "line-groups")
 
-        at_risk = store(linked_or("repeated", occurrences), "shared-lines")
-        wordings = store(at_risk.groupBy(*_WORDING).agg(F.min("place").alias("node")), "wordings")
-        suspects = store(_with_spellings(linked_or("mixed", wordings), docs), "similar-lines")
-        keepers = _with_component(wordings, _similar_groups(suspects, close, min_similarity))
-    return splittable_join(at_risk, keepers, _WORDING).where("place != component").select("place.*")
+    leading = _with_component(leaders, groups).selectExpr("gram", "component AS led")
+    members = splittable_join(_with_component(entries, groups), leading, ["gram"], "left")
+    members = members.withColumn("settled", F.expr("component <=> led")).drop("led")
+    late = _unsettled_pairs(store(members, "gram-members"), min_similarity)
+    late, count = store_and_count(_confirm(late, wordings, docs, min_similarity), "line-links")
+    return connected_components(late.union(groups)) if count else groups
 
 
-def deduplicate_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """`(document, line)` for every line, counted from 0, that `deduplicate_lines` removes."""
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        lines = store(_occurrences(docs, min_similarity), "lines")
+        copies = store(_exact_copies(lines), "copied-lines")
+        wordings = splittable_join(lines, copies.select("node"), ["node"], "left_anti")
+        groups = _similar_groups(wordings, docs, min_similarity)
+        variants = splittable_join(lines.select("node", "place"), groups, ["node"])
+        variants = store(variants, "line-variants")
+    firsts = variants.groupBy("component").agg(F.min("place").alias("first"))
+    later = splittable_join(variants, firsts, ["component"]).where("place != first")
+    return copies.select("place.*").union(later.select("place.*"))
+
+
+def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Remove repeated lines from `(doc_id, text)`, and add `n_lines` and `n_removed`.
 
     Lines end at `\\n` and are compared as lower-cased runs of letters and digits. Two are linked if
-    their SimHashes differ in at most `max_distance` bits and `1 - edits / words` is at least
-    `min_similarity`, in words of the longer one. A line's SimHash ignores the values of a few
-    numbers, such as a date or a counter. The first occurrence of each connected group stays: that
-    of the smallest `doc_id`, null last, and then the earliest line.
+    `1 - edits / words` is at least `min_similarity`, in words of the longer one. The first
+    occurrence of each connected group stays: that of the smallest `doc_id`, null last, and then the
+    earliest line.
 
     Every row is returned with its other columns. Lines without a word always stay, and a null
     text stays null with no lines. Rows with the same id and text are one document and all get
     its result; different texts under one id are ordered by their hash. No rows give no rows.
     """
     key, gone = unused_name(docs, "document"), unused_name(docs, "gone")
-    removals = repeated_lines(docs, max_distance, min_similarity)
+    removals = repeated_lines(docs, min_similarity)
     removals = removals.groupBy(F.col("document").alias(key)).agg(F.collect_set("line").alias(gone))
     marked = splittable_join(docs.withColumn(key, document_key()), removals, [key], "left")
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
@@ -29,16 +30,11 @@ def words_of(line: str) -> tuple[str, ...]:
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def plain_dedup(texts: list[str | None]) -> list[str | None]:
+def plain_dedup(texts: list[str | None], words_per_edit: int = 5) -> list[str | None]:
     wordings = {words_of(line) for text in texts for line in (text or "").split("\n")}
-    hashes = {}
-    for words in wordings:
-        masked, numbers = regex.subn("[0-9]+", "0", " ".join(words))
-        hashes[words] = plain_simhash(masked.split() if 5 * numbers <= len(words) else words)
 
     def linked(one, other) -> bool:
-        close = (hashes[one] ^ hashes[other]).bit_count() <= 3
-        return close and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        return words_per_edit * edit_distance(one, other) <= max(len(one), len(other))
 
     group, seen = smallest_reachable(list(wordings), linked), set()
 
@@ -66,7 +62,7 @@ def test_variants_of_lines_are_grouped_as_by_brute_force(spark):
         for _ in range(25):
             words[dice.randrange(60)] = "".join(dice.choices("editxyz1", k=4))
             lines.append(" ".join(words))
-            # The same words in other orders: one fingerprint, but only some are similar.
+            # The same words in other orders: only some are similar.
             lines.append(" ".join(words[::-1] if dice.random() < 0.5 else words[1:] + words[:1]))
     dice.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at : at + 5]) for at in range(0, 200, 4)), *ODD_TEXTS]
@@ -74,7 +70,26 @@ def test_variants_of_lines_are_grouped_as_by_brute_force(spark):
     assert not regex.search("Python|Arrow|Pandas", physical_plan(result))
     found, expected = by_id(result), plain_dedup(texts)
     assert [found[number].text for number in range(len(texts))] == expected
-    assert 8 < sum(line in "\n".join(filter(None, expected)) for line in set(lines)) < 150
+    # Each of the four lines stays once forwards and once backwards.
+    assert sum(line in "\n".join(filter(None, expected)) for line in set(lines)) == 8
+
+
+@pytest.mark.parametrize("words_per_edit", [5, 2])
+def test_no_variant_within_the_allowed_edits_is_missed(spark, words_per_edit):
+    # Deliberately corrupted lines, made up for the test. Evenly spread edits are hardest to find.
+    dice, lines = random.Random(7), []
+    for seed, size in enumerate((2, 4, 5, 6, 9, 10, 15, 24, 40) * 6):
+        words = prose(seed, size).split()
+        lines.append(" ".join(words))
+        edits = size // words_per_edit + seed // 27
+        removed, added = ((1, 1), (1, 0), (0, 1))[seed // 9 % 3]
+        for at in reversed([(2 * edit + 1) * size // (2 * edits) for edit in range(edits)]):
+            words[at : at + removed] = [f"anewlongword{seed}x{at}"] * added
+        lines.append(" ".join(words))
+    lines += [" ".join(dice.choices("ab", k=dice.randint(4, 16))) for _ in range(80)]
+    dice.shuffle(lines)
+    found = by_id(deduplicate_lines(numbered(spark, lines), min_similarity=1 - 1 / words_per_edit))
+    assert [found[at].text for at in range(len(lines))] == plain_dedup(lines, words_per_edit)
 
 
 def test_a_hundred_thousand_variants_of_a_template_leave_one_and_figures_stay(spark):
