@@ -3,11 +3,12 @@
 A line is normalised to its lower-cased words. Two lines are linked if their edit similarity is high
 enough. Of each connected group, one occurrence stays.
 
-Candidates come from a pigeonhole join that loses no pair. Each word and its two neighbours form a
-gram, and an edit spoils at most three grams. Of any `3 * k + 1` grams of a line, one thus outlives
-`k` edits. All lines sort their grams alike, so two similar ones share one among their first grams.
+Candidates come from a pigeonhole join that loses no pair. A gram is a run of four words, and a
+line's chunks are those of its grams that cut it into pieces. An edit spoils at most one chunk, and
+a line has more chunks than it may have edits. The others are grams of every similar, shorter line.
 
-Lines travel as hashes. Texts are only fetched for the few lines that need an edit distance.
+Words travel as numbers, and grams as hashes. Lines that meet by chance, in a common phrase, are
+told apart inside the join, so those pairs are neither shuffled nor stored.
 """
 
 from collections.abc import Callable
@@ -26,7 +27,7 @@ from airtally.llm.frames import (
 from airtally.operators.graph import connected_components
 from airtally.operators.joins import splittable_join, tiled_join
 from airtally.session import shuffle_partitions
-from airtally.workspace import store, store_and_count
+from airtally.workspace import Store, store, store_and_count, temporary_store
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 _RUN = 15
@@ -35,8 +36,10 @@ _BOTH_HALVES = 0x1_0000_0001
 _SIGN_BIT = "shiftleft(1L, 63)"
 # A wording is a distinct normalised line. These 128 bits identify it.
 _WORDING = ["digest", "second_digest"]
-# These three only shape the work. The result is the same whatever their values.
-_SPARE_GRAMS = 3
+# A wording's words are hashed onto these 128 bits.
+_VOCABULARY = ["low_words", "high_words"]
+_CODE_BYTES = 3
+# These two only shape the work. The result is the same whatever their values.
 _GRAM_PASSES = 3
 _CROWD = 32
 
@@ -87,55 +90,37 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     return lifted.selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
 
 
-def _spelling(words: Column) -> Column:
-    """One of a million characters for each word, so that `levenshtein` counts edits of words."""
-    code_points = F.transform(words, lambda word: 0x10000 + F.pmod(F.xxhash64(word), 0x100000))
-    digits = F.transform(code_points, lambda point: F.lpad(F.hex(point), 8, "0"))
-    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+def _spelling(codes: Column) -> Column:
+    """A character for each word's code, so that `levenshtein` counts edits of words."""
+    digits = F.regexp_replace(F.hex(codes), "." * 2 * _CODE_BYTES, "00$0")
+    return F.decode(F.unhex(digits), "UTF-32")
 
 
 def _gram_width(min_similarity: float) -> int:
-    """Three words, or fewer where the allowed edits could spoil all grams of three."""
-    if not 1e-6 < min_similarity <= 1:
-        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
-    return next(width for width in (3, 2, 1) if width * (1 - min_similarity) < 1 - 1e-7)
-
-
-def _grams(words: Column, width: int) -> Column:
-    """A hash of the gram around each word, sorted. Long grams come first, as they are rarer."""
+    """Four words, or fewer where the allowed edits could spoil all chunks of four."""
+    return next(width for width in (4, 3, 2, 1) if width * (1 - min_similarity) < 1 - 1e-7)
 
-    def gram(_: Column, at: Column) -> Column:
-        parts = [F.get(words, at + (offset - width // 2)) for offset in range(width)]
-        length = sum(F.coalesce(F.octet_length(part), F.lit(0)) for part in parts)
-        rarity = F.shiftleft(F.least(length, F.lit(127)).cast("long"), 56)
-        return F.shiftrightunsigned(F.xxhash64(*parts), 8) - rarity
 
-    return F.sort_array(F.transform(words, gram))
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Every line that has a word: its `place`, a unique `node`, wording, `size` and `codes`.
 
-
-def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """Every line that has a word: its `place`, a unique `node`, wording, `size` and first `grams`.
-
-    Places sort as lines come. Grams beyond the pigeonhole bound, a few spare ones and one for each
-    that is repeated, let `_unsettled_pairs` dismiss lines that meet by chance.
+    Places sort as lines come. Each word has one of a million codes, which are laid end to end.
     """
     lines = docs.select(computed_once(document=document_key()), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
     place = F.struct("document", "line").alias("place")
     worded = lines.select(place, computed_once(words=_words(F.col("text"))))
-    width, size = _gram_width(min_similarity), F.size("words")
-    hashes = computed_once(
-        digest=F.xxhash64("words"),
-        second_digest=F.xxhash64(size, "words"),
-        size=size,
-        grams=_grams(F.col("words"), width),
+    size = F.size("words")
+    digits = f"lpad(hex({0x10000} + (xxhash64(word) & {0xFFFFF})), {2 * _CODE_BYTES}, '0')"
+    return worded.where(size > 0).select(
+        "place",
+        F.monotonically_increasing_id().alias("node"),
+        F.xxhash64("words").alias("digest"),
+        F.xxhash64(size, "words").alias("second_digest"),
+        size.alias("size"),
+        F.expr(f"unhex(concat_ws('', transform(words, word -> {digits}))) AS codes"),
     )
-    spoilt = _allowed_edits(F.col("size") * width, min_similarity)
-    repeated = F.col("size") - F.size(F.array_distinct("grams"))
-    first = F.slice("grams", 1, spoilt + 1 + _SPARE_GRAMS + repeated)
-    hashed = worded.where(size > 0).select("place", hashes)
-    return hashed.withColumns({"grams": first, "node": F.monotonically_increasing_id()})
 
 
 def _exact_copies(lines: DataFrame) -> DataFrame:
@@ -145,59 +130,91 @@ def _exact_copies(lines: DataFrame) -> DataFrame:
     return repeated.where("place != first").select("place", "node")
 
 
-def _in_passes(entries: DataFrame, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
-    """Apply a step to one share of the grams after another, so that its shuffles take less disk."""
-    parts = (entries.where(f"pmod(gram, {_GRAM_PASSES}) = {n}") for n in range(_GRAM_PASSES))
-    return reduce(DataFrame.union, (store(step(part), label) for part in parts))
+def _wordings(lines: DataFrame, copies: DataFrame, min_similarity: float) -> DataFrame:
+    """The first occurrences that are long enough to have a variant."""
+    editable = lines.where(_allowed_edits(F.col("size") + 1, min_similarity) > 0).drop(*_WORDING)
+    return splittable_join(editable, copies.select("node"), ["node"], "left_anti")
 
 
-def _shared_grams(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """`(gram, node, size, rest, times)` for the first grams that occur more than once.
+def _grams(wordings: DataFrame, width: int, starts: str) -> DataFrame:
+    """`(gram, node, at)` for each of `starts`. A gram may reach beyond either end of its line."""
+    margin = F.lit(bytes(_CODE_BYTES * width))
+    padded = wordings.select("node", "size", computed_once(codes=F.concat(margin, "codes", margin)))
+    placed = padded.selectExpr("node", "codes", f"explode({starts}) AS at")
+    gram = f"substring(codes, {_CODE_BYTES} * (at + {width}) + 1, {_CODE_BYTES * width})"
+    return placed.selectExpr(f"xxhash64({gram}) AS gram", "node", "at")
 
-    `rest` counts a wording's grams after the first ones.
-    """
-    editable = wordings.where(_allowed_edits(F.col("size") + 1, min_similarity) > 0)
-    sized = editable.selectExpr("node", "size", "size - size(grams) AS rest", "grams")
-    entries = sized.selectExpr("explode(grams) AS gram", "node", "size", "rest")
 
-    def keep_shared(part: DataFrame) -> DataFrame:
-        shared = store(part.groupBy("gram").count().where("count > 1").select("gram"), "grams")
-        found = splittable_join(part, shared, ["gram"], "left_semi")
-        return found.groupBy(*part.columns).agg(F.count("*").alias("times"))
+def _outlines(wordings: DataFrame) -> DataFrame:
+    """Each wording's `node`, `size` and vocabulary."""
+    halves = (
+        f"bit_or(shiftleft((gram & 1) ^ {half}, int(shiftrightunsigned(gram, 58)))) AS {name}"
+        for half, name in enumerate(_VOCABULARY)
+    )
+    words = _grams(wordings, 1, "sequence(0, size - 1)")
+    return words.groupBy("node").agg(F.expr("int(count(*)) AS size"), *map(F.expr, halves))
+
 
-    return _in_passes(entries, keep_shared, "shared-grams")
+def _all_grams(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    width = _gram_width(min_similarity)
+    lead = (width - 1) // 2
+    return _grams(wordings, width, f"sequence({-lead}, size - 1 - {lead})")
 
 
-def _with_spellings(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Read lines from their places: `(node, spelling)`."""
-    wanted = lines.groupBy("place.document").agg(
-        F.collect_list(F.struct("node", "place.line")).alias("wanted")
-    )
-    texts = docs.select(document_key().alias("document"), "text")
+def _chunks(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """The grams that cover each line once. Both ends share what they reach beyond it."""
+    width = _gram_width(min_similarity)
+    editable = wordings.where(_allowed_edits(F.col("size"), min_similarity) > 0)
+    first = f"-int(pmod(-size, {width}) div 2)"
+    return _grams(editable, width, f"sequence({first}, size - 1, {width})")
+
+
+def _in_passes(step: Callable[[Column], DataFrame], keep: Store) -> DataFrame:
+    """Apply a step to one share of the grams after another, so that its shuffles take less disk."""
+    shares = (F.pmod("gram", _GRAM_PASSES) == number for number in range(_GRAM_PASSES))
+    return reduce(DataFrame.union, (keep(step(share)) for share in shares))
 
-    def spelled(parts: Column) -> Column:
-        def add_spelling(line: Column) -> Column:
-            return line.withField("spelling", _spelling(_words(parts[line["line"]])))
 
-        return F.transform("wanted", add_spelling)
+def _shared_grams(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
+    """The chunks that occur in other wordings (`is_chunk`), and those occurrences.
 
-    found = splittable_join(texts, wanted, ["document"])
-    return found.select(F.inline(let(F.split("text", "\n"), spelled))).drop("line").distinct()
+    A row has a wording's `node`, `size` and vocabulary, and says how many `times` it has the
+    `gram`, from its word `first` to its word `last`.
+    """
+    outlines = keep(_outlines(wordings))
+
+    def find_shared(share: Column) -> DataFrame:
+        chunks = _chunks(wordings, min_similarity).where(share)
+        owners = chunks.groupBy(F.col("gram").alias("chunk")).agg(
+            F.expr("if(min(node) = max(node), min(node), -1) AS sole_owner")
+        )
+        grams = _all_grams(wordings, min_similarity).where(share)
+        # Like `splittable_join`, but on one long and with distinct chunks, so no gram is sorted.
+        elsewhere = F.expr("xxhash64(gram) = xxhash64(chunk) AND node != sole_owner")
+        found = keep(grams.join(owners.hint("shuffle_hash"), elsewhere, "left_semi"))
+        sought = splittable_join(chunks, found.select("gram").distinct(), ["gram"], "left_semi")
+        both = found.selectExpr("*", "false AS is_chunk").union(sought.selectExpr("*", "true"))
+        entries = both.join(outlines, "node").groupBy(*outlines.columns, "gram", "is_chunk")
+        return entries.agg(
+            F.count("*").alias("times"), F.min("at").alias("first"), F.max("at").alias("last")
+        )
+
+    return _in_passes(find_shared, keep)
 
 
 def _side(frame: DataFrame, side: str) -> DataFrame:
     return frame.toDF(*(name if name == "gram" else f"{name}_{side}" for name in frame.columns))
 
 
-def _confirm(pairs: DataFrame, lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _confirm(pairs: DataFrame, wordings: DataFrame, similarity: float, keep: Store) -> DataFrame:
     """Those pairs `(node_a, node_b)` whose lines are similar enough, as links `(a, b)`."""
     pairs, count = store_and_count(pairs.select("node_a", "node_b"), "line-pairs")
     if not count:
         return pairs.toDF("a", "b")
     nodes = pairs.selectExpr("explode(array(node_a, node_b)) AS node").distinct()
-    suspects = splittable_join(lines.select("node", "place"), nodes, ["node"], "left_semi")
-    spellings = store(_with_spellings(store(suspects, "suspects"), docs), "similar-lines")
-    pairs = pairs.repartition(shuffle_partitions(docs.sparkSession), "node_a", "node_b")
+    suspects = splittable_join(wordings.select("node", "codes"), nodes, ["node"], "left_semi")
+    spellings = keep(suspects.select("node", _spelling(F.col("codes")).alias("spelling")))
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node_a", "node_b")
     for side in "ab":
         pairs = splittable_join(pairs, _side(spellings, side), [f"node_{side}"])
     longer = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
@@ -211,76 +228,98 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _sizes_fit(min_similarity: float) -> Column:
+def _spare_edits(min_similarity: float) -> Column:
+    """The edits that two wordings have left after making up for their difference in size."""
     allowed = _allowed_edits(F.greatest("size_a", "size_b"), min_similarity)
-    return F.expr("abs(size_a - size_b)") <= allowed
+    return allowed - F.expr("abs(size_a - size_b)")
+
+
+def _outlines_fit(min_similarity: float) -> Column:
+    """Whether sizes and vocabularies allow a link. Each word that the other lacks takes an edit."""
 
+    def replaced(one: str, other: str) -> Column:
+        lacking = " + ".join(f"bit_count({half}_{one} & ~{half}_{other})" for half in _VOCABULARY)
+        return F.expr(f"{lacking} - greatest(size_{one} - size_{other}, 0)")
 
-def _leaders(entries: DataFrame) -> DataFrame:
-    """One wording, picked by hash, for each gram that many have: `(gram, node, size)`."""
-    picks = (F.min_by(name, F.xxhash64("node")).alias(name) for name in ("node", "size"))
-    grams = entries.groupBy("gram").agg(*picks, F.count("*").alias("members"))
+    return F.greatest(replaced("a", "b"), replaced("b", "a")) <= _spare_edits(min_similarity)
+
+
+def _leaders(holders: DataFrame) -> DataFrame:
+    """One wording, picked by hash, for each gram that many have."""
+    outline = ("node", "size", *_VOCABULARY)
+    picks = (F.min_by(name, F.xxhash64("node")).alias(name) for name in outline)
+    grams = holders.groupBy("gram").agg(*picks, F.count("*").alias("members"))
     return grams.where(F.col("members") > _CROWD).drop("members")
 
 
-def _leader_pairs(entries: DataFrame, leaders: DataFrame, min_similarity: float) -> DataFrame:
+def _leader_pairs(holders: DataFrame, leaders: DataFrame, min_similarity: float) -> DataFrame:
     """Pair each wording with the leaders of its grams."""
-    pairs = splittable_join(_side(entries, "a"), _side(leaders, "b"), ["gram"])
-    fitting = pairs.where("node_a != node_b").where(_sizes_fit(min_similarity))
+    pairs = splittable_join(_side(holders, "a"), _side(leaders, "b"), ["gram"])
+    fitting = pairs.where("node_a != node_b").where(_outlines_fit(min_similarity))
     return fitting.select("node_a", "node_b").distinct()
 
 
-def _unsettled_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+def _unsettled_pairs(members: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
     """The pairs of wordings that may be similar and are not yet in one component.
 
     Those in the component of a gram's leader are `settled`, and are never paired with each other.
-    Two wordings have in common at most the first grams that they share and the longer `rest`.
+    All unspoilt chunks of the longer wording, `a`, are in `b`, no further off than edits move them.
     """
-    apart = F.expr("component_a != component_b AND (settled_b OR node_a < node_b)")
-    longer = F.greatest("size_a", "size_b")
-    unspoilt = longer - _gram_width(min_similarity) * _allowed_edits(longer, min_similarity)
-
-    def count_shared(part: DataFrame) -> DataFrame:
-        left, right = _side(part.where("NOT settled"), "a"), _side(part, "b")
-        pairs = tiled_join(left, right, ["gram"], apart & _sizes_fit(min_similarity)).groupBy(
-            F.least("node_a", "node_b").alias("node_a"),
-            F.greatest("node_a", "node_b").alias("node_b"),
-            (unspoilt - F.greatest("rest_a", "rest_b")).alias("needed"),
-        )
-        return pairs.agg(F.expr("sum(least(times_a, times_b)) AS shared"))
-
-    counts = _in_passes(members, count_shared, "gram-pairs").groupBy("node_a", "node_b", "needed")
+    ordered = F.expr("size_a > size_b OR size_a = size_b AND node_a < node_b")
+    detour = F.expr("2 * greatest(first_b - last_a, first_a - last_b - (size_a - size_b))")
+    near = ordered & (detour <= _spare_edits(min_similarity))
+    possible = near & _outlines_fit(min_similarity) & F.expr("component_a != component_b")
+    size = F.col("size_a")
+    unspoilt = F.ceil(size / _gram_width(min_similarity)) - _allowed_edits(size, min_similarity)
+    partners = F.expr("explode(if(settled, array(false), array(false, true)))")
+
+    def count_shared(share: Column) -> DataFrame:
+        part = keep(members.where(share))
+        chunks = part.where("is_chunk").withColumn("partners", partners)
+        holders = part.where("NOT is_chunk")
+        left = _side(chunks.withColumn("gram", F.xxhash64("gram", "partners")), "a")
+        right = _side(holders.withColumn("gram", F.xxhash64("gram", "settled")), "b")
+        pairs = tiled_join(left, right, ["gram"], possible)
+        counts = pairs.groupBy("node_a", "node_b", unspoilt.alias("needed"))
+        return counts.agg(F.expr("sum(least(times_a, times_b)) AS shared"))
+
+    counts = _in_passes(count_shared, keep).groupBy("node_a", "node_b", "needed")
     return counts.agg(F.sum("shared").alias("shared")).where("shared >= needed")
 
 
-def _similar_groups(wordings: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_groups(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
     """The connected components of similar wordings: `(node, component)`.
 
     A linear number of comparisons connects nearly all variants of a common line. Comparing what is
     still apart after that gives the components that comparing every pair would.
     """
-    entries = _shared_grams(wordings, min_similarity)
-    leaders = store(_leaders(entries), "gram-leaders")
-    early = _leader_pairs(entries, leaders, min_similarity)
-    groups = connected_components(_confirm(early, wordings, docs, min_similarity))
-    groups = store(groups.select("node", "component"), "line-groups")
-
-    leading = _with_component(leaders, groups).selectExpr("gram", "component AS led")
+    entries = _shared_grams(wordings, min_similarity, keep)
+    holders = entries.where("NOT is_chunk")
+    leaders = keep(_leaders(holders))
+    early = _leader_pairs(holders, leaders, min_similarity)
+    groups = connected_components(_confirm(early, wordings, min_similarity, keep))
+    groups = keep(groups.select("node", "component"))
+
+    leading = keep(_with_component(leaders, groups).selectExpr("gram", "component AS led"))
     members = splittable_join(_with_component(entries, groups), leading, ["gram"], "left")
     members = members.withColumn("settled", F.expr("component <=> led")).drop("led")
-    late = _unsettled_pairs(store(members, "gram-members"), min_similarity)
-    late, count = store_and_count(_confirm(late, wordings, docs, min_similarity), "line-links")
+    late = _unsettled_pairs(members, min_similarity, keep)
+    late, count = store_and_count(_confirm(late, wordings, min_similarity, keep), "line-links")
     return connected_components(late.union(groups)) if count else groups
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """`(document, line)` for every line, counted from 0, that `deduplicate_lines` removes."""
-    with prompt_shuffle_cleanup(docs.sparkSession):
-        lines = store(_occurrences(docs, min_similarity), "lines")
-        copies = store(_exact_copies(lines), "copied-lines")
-        wordings = splittable_join(lines, copies.select("node"), ["node"], "left_anti")
-        groups = _similar_groups(wordings, docs, min_similarity)
-        variants = splittable_join(lines.select("node", "place"), groups, ["node"])
+    if not 1e-6 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
+    spark = docs.sparkSession
+    with prompt_shuffle_cleanup(spark), temporary_store(spark, "wordings") as keep:
+        with temporary_store(spark, "lines") as keep_briefly:
+            lines = keep_briefly(_occurrences(docs))
+            copies = store(_exact_copies(lines), "copied-lines")
+            wordings = keep(_wordings(lines, copies, min_similarity))
+        groups = _similar_groups(wordings, min_similarity, keep)
+        variants = splittable_join(wordings.select("node", "place"), groups, ["node"])
         variants = store(variants, "line-variants")
     firsts = variants.groupBy("component").agg(F.min("place").alias("first"))
     later = splittable_join(variants, firsts, ["component"]).where("place != first")

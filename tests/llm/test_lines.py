@@ -8,6 +8,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from airtally.llm.lines import deduplicate_lines, with_simhash
+from airtally.sources import files
+from airtally.workspace import shared_folder
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -130,3 +132,11 @@ def test_odd_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
+
+
+def test_the_working_copies_of_all_lines_are_gone_afterwards(spark):
+    pattern = f"{shared_folder(spark)}/{{lines,wordings}}-*"
+    before = files.matching(spark, pattern)
+    result = deduplicate_lines(numbered(spark, [prose(1, 20)] * 2))
+    assert files.matching(spark, pattern) == before
+    assert by_id(result)[1].n_removed == 1
