@@ -1,11 +1,13 @@
 """How much programs are watched, by whom and how far."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import event_day, exact_mean, exact_sum, hundredths
 from airtally.operators.joins import splittable_join
-from airtally.workspace import checkpoint
+from airtally.workspace import checkpoint, store
 
 CUBE_DIMENSIONS = ("tenant", "genre", "event_type", "device_type")
 MILESTONES = range(10, 101, 10)
@@ -21,11 +23,32 @@ def program_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _label(name: str) -> str:
+    """SQL that spells a value, or null, so that no two rows of labels read the same."""
+    return f"coalesce(octet_length({name}) || ':' || {name}, '-')"
+
+
+def _cube_viewers(cells: DataFrame) -> DataFrame:
+    """`(rolled_up, label, viewers)`. Each viewer lists the groups that they are in, once each."""
+    labels = ", ".join(f"{_label(name)} AS {name}" for name in CUBE_DIMENSIONS)
+    named = cells.dropna(subset="user_id").groupBy("user_id")
+    viewers = named.agg(F.expr(f"collect_list(struct({labels})) AS cells"))
+
+    def groups(outside: tuple[bool, ...]) -> Column:
+        parts = ("'-'" if out else f"cell.{name}" for name, out in zip(CUBE_DIMENSIONS, outside))
+        return F.expr(f"array_distinct(transform(cells, cell -> concat({', '.join(parts)})))")
+
+    subsets = F.array(*map(groups, product((False, True), repeat=len(CUBE_DIMENSIONS))))
+    listed = viewers.select(F.posexplode(subsets).alias("rolled_up", "labels"))
+    members = listed.select("rolled_up", F.explode("labels").alias("label"))
+    return members.groupBy("rolled_up", "label").agg(F.count("*").alias("viewers"))
+
+
 def cube_totals(enriched: DataFrame) -> DataFrame:
     """The same totals for every subset of tenant, genre, event type and device.
 
     `rolled_up` has a bit for each column outside the subset, which tells its nulls from real ones.
-    Events are added up per viewer and finest cell before the cube multiplies rows by sixteen.
+    Only the totals of the finest cells are multiplied by sixteen before a shuffle.
     """
     cells = enriched.groupBy(*CUBE_DIMENSIONS, "user_id").agg(
         F.count("*").alias("plays"),
@@ -33,14 +56,25 @@ def cube_totals(enriched: DataFrame) -> DataFrame:
         F.sum(hundredths("completion_rate")).alias("rate_hundredths"),
         F.count("completion_rate").alias("rates"),
     )
-    totals = cells.cube(*CUBE_DIMENSIONS).agg(
+    cells = store(cells, "cube-cells")
+    sums = ("plays", "minute_hundredths", "rate_hundredths", "rates")
+    finest = cells.groupBy(*CUBE_DIMENSIONS).agg(*(F.sum(name).alias(name) for name in sums))
+    totals = finest.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("plays").alias("events"),
-        F.count_distinct("user_id").alias("viewers"),
         F.expr("sum(minute_hundredths) / 100 AS total_viewing_minutes"),
         F.expr("try_divide(sum(rate_hundredths), sum(rates) * 100) AS average_completion_rate"),
     )
-    return totals.selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+    labelled = totals.withColumn("label", F.expr(" || ".join(map(_label, CUBE_DIMENSIONS))))
+    cube = splittable_join(labelled, _cube_viewers(cells), ["rolled_up", "label"], "left")
+    return cube.selectExpr(
+        "rolled_up",
+        *CUBE_DIMENSIONS,
+        "events",
+        "coalesce(viewers, 0) AS viewers",
+        "total_viewing_minutes",
+        "average_completion_rate",
+    )
 
 
 def daily_chart(enriched: DataFrame, k: int = 3) -> DataFrame:
