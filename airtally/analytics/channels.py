@@ -1,5 +1,7 @@
 """Live ratings: which channel was watched, by how many, and what was watched later instead."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ SWITCH_SECONDS = 300
 
 def _chosen_slots(schedule: DataFrame) -> DataFrame:
     """A bucketed timeline of the slot that gets each program's live viewers, through its end."""
-    slots = schedule.withColumn("through_end", add_seconds("broadcast_end_ts", 1))
+    named = schedule.where("tenant IS NOT NULL AND program_id IS NOT NULL")
+    slots = named.withColumn("through_end", add_seconds("broadcast_end_ts", 1))
     tie_breakers = ["schedule_id", "channel_id"]
     timeline = newest_on_top(slots, AIRED_PROGRAM, SLOT_SPAN[0], "through_end", tie_breakers, HOUR)
     return timeline.where("depth > 0").selectExpr(
@@ -36,14 +39,19 @@ def _chosen_slots(schedule: DataFrame) -> DataFrame:
     )
 
 
-def attribute_channels(events: DataFrame, schedule: DataFrame) -> DataFrame:
+def attribute_channels(
+    events: DataFrame,
+    schedule: DataFrame,
+    columns: Sequence[str] = ("event_id", "user_id", *EVENT_TO_SLOT, *PLAY_SPAN),
+) -> DataFrame:
     """Give each linear event the slot it was watched on, and count its `matching_slots`.
 
     Of the slots that air its program at its start, the one that started last is chosen, then the
     smallest schedule id and channel id. Events that match no slot are left out. The choice is
     made once per stretch of the schedule, so an event joins one row however many slots match.
+    An event keeps its `columns`, which must include its tenant, content and start.
     """
-    plays = linear_events(events).select("event_id", "user_id", *EVENT_TO_SLOT, *PLAY_SPAN)
+    plays = linear_events(events).select(*columns)
     during = F.expr("moment <= start_time_ts AND start_time_ts < until")
     joined = join_at(plays, _chosen_slots(schedule), EVENT_TO_SLOT, "start_time_ts", during, HOUR)
     return joined.drop("program_id", "moment", "until")

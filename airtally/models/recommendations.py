@@ -16,15 +16,20 @@ from airtally.analytics.channels import attribute_channels
 from airtally.functions.measures import event_day
 from airtally.models.evaluation import publish
 from airtally.operators.joins import splittable_join
-from airtally.operators.matching import PLAY_SPAN
 from airtally.operators.ordering import with_position
-from airtally.workspace import store
+from airtally.session import partitions_for
+from airtally.workspace import store, store_and_count
 
 DAYPART_HOURS = 3
 
 # The share of their viewing that a viewer is assumed to give to any place, before their own.
 _CURIOSITY = 0.1
 _CHOICE = ("user_id", "content_id")
+_PLAY = (*_CHOICE, "tenant", "start_time_ts")
+# These two only shape the work: a viewer asks for a place's lineup by pages of this many programs,
+# and a task ranks the offers to viewers who have seen about this many in all.
+_PAGE = 64
+_TASK_CHOICES = 200_000
 
 
 def _place(time: str) -> Column:
@@ -32,29 +37,57 @@ def _place(time: str) -> Column:
     return F.struct("tenant", "channel_id", daypart).alias("place")
 
 
-def _habits(past: DataFrame, schedule: DataFrame) -> DataFrame:
-    """`(user_id, place, share)`: how a viewer's days of live viewing divide among places."""
-    live = attribute_channels(past, schedule).dropna(subset=["user_id", "channel_id"])
+def _habits(past: DataFrame, schedule: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Each viewer's row with a `place` and its `share` of their days of live viewing."""
+    live = attribute_channels(past, schedule, _PLAY).dropna(subset=["user_id", "channel_id"])
     visits = live.groupBy("user_id", _place("start_time_ts"))
     visits = store(visits.agg(F.count_distinct(event_day()).alias("days")), "habits")
     totals = visits.groupBy("user_id").agg(F.sum("days").alias("all_days"))
-    shares = splittable_join(visits, totals, ["user_id"])
-    return shares.selectExpr("user_id", "place", "days / all_days AS share")
+    shares = splittable_join(visits, splittable_join(totals, viewers, ["user_id"]), ["user_id"])
+    return shares.selectExpr(*viewers.columns, "place", "days / all_days AS share")
 
 
-def _offers(viewers: DataFrame, lineups: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def _ranked(lineups: DataFrame, *keys: str) -> DataFrame:
+    return with_position(lineups, *keys, F.desc("appeal"), "content_id")
+
+
+def _with_bar(viewers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """Add `bar`: a score that `k` unseen programs of the common lineup reach, or else zero."""
+    bars = chart.selectExpr(f"position - {k} AS seen", f"{_CURIOSITY}D * appeal AS bar")
+    return splittable_join(viewers, bars, ["seen"], "left").fillna(0.0, "bar")
+
+
+def _offers(
+    viewers: DataFrame, ranked: DataFrame, keys: Sequence[str], k: int, page: int = 1
+) -> DataFrame:
     """Score as much of each lineup as can reach a viewer's best `k`.
 
     Whoever has `seen` n programs finds `k` unseen ones among a lineup's first n + `k`, and those
     outrank all its others. So this leaves the result exactly as scoring every program would.
+    So does leaving out what scores below the viewer's `bar`.
     """
-    ranked = with_position(lineups, *keys, F.desc("appeal"), "content_id")
     extents = ranked.groupBy(*keys).agg(F.expr("min(position) head"), F.expr("max(position) tail"))
+    last = f"least(tail, head + seen + {k - 1})"
+    pages = f"explode(sequence(head div {page}, {last} div {page})) AS page"
     reach = splittable_join(viewers, extents, keys).selectExpr(
-        "user_id", "share", f"explode(sequence(head, least(tail, head + seen + {k - 1}))) position"
+        "user_id", "share", "bar", "head", f"{last} AS tail", pages
+    )
+    paged = ranked.selectExpr("content_id", "appeal", "position", f"position div {page} AS page")
+    score = f"(share + {_CURIOSITY}D) * appeal"
+    has_chance = F.expr(f"position BETWEEN head AND tail AND {score} >= bar")
+    offers = splittable_join(reach, paged, ["page"], where=has_chance)
+    return offers.selectExpr(*_CHOICE, f"{score} AS score")
+
+
+def _best_unseen(offers: DataFrame, seen: DataFrame, k: int, partitions: int) -> DataFrame:
+    """Each viewer's best `k`, in one shuffle. A viewer has no more offers than all lineups hold."""
+    both = offers.unionByName(seen, allowMissingColumns=True).repartition(partitions, "user_id")
+    best = both.groupBy(*_CHOICE).agg(
+        F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS is_seen")
     )
-    score = f"(share + {_CURIOSITY}D) * appeal AS score"
-    return splittable_join(reach, ranked, ["position"]).selectExpr(*_CHOICE, score)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
+    ranked = best.where("NOT is_seen").withColumn("top_rank", F.row_number().over(best_first))
+    return ranked.where(f"top_rank <= {k}").select("user_id", "top_rank", "content_id", "score")
 
 
 def recommend(
@@ -69,13 +102,17 @@ def recommend(
     The metrics count how many were played afterwards, beside the same count for simply
     recommending the most watched programs.
     """
-    valid = valid.select(*_CHOICE, "event_id", "tenant", "event_type", *PLAY_SPAN)
+    valid = valid.select(*_PLAY, "event_type")
     plays = store(valid.dropna(subset=[*_CHOICE, "start_time_ts"]), "plays")
     first_plays = plays.groupBy(*_CHOICE).agg((F.min(event_day()) < cutoff).alias("is_past"))
-    history = store(first_plays, "history")
+    history, choices = store_and_count(first_plays, "history")
+    partitions = partitions_for(valid.sparkSession, choices, _TASK_CHOICES)
     seen = history.where("is_past").select(*_CHOICE)
-    viewers = seen.groupBy("user_id").agg(F.count("*").alias("seen"))
+    viewers = store(seen.groupBy("user_id").agg(F.count("*").alias("seen")), "viewers")
     programs = store(seen.groupBy("content_id").agg(F.expr("sqrt(count(*)) appeal")), "programs")
+    within_reach = F.col("position") <= viewers.agg(F.max("seen")).scalar() + k
+    chart = store(_ranked(programs).where(within_reach), "chart")
+    viewers = _with_bar(viewers, chart, k)
 
     air_day = F.to_date("broadcast_start_ts")
     coming = (
@@ -85,26 +122,18 @@ def recommend(
     )
     lineups = splittable_join(coming, programs, ["content_id"])
     lineups = lineups.selectExpr("place", "content_id", "days * appeal AS appeal")
-    habits = _habits(plays.where(event_day() < cutoff), schedule)
-    habitual = _offers(splittable_join(habits, viewers, ["user_id"]), lineups, ["place"], k)
+    habits = _habits(plays.where(event_day() < cutoff), schedule, viewers)
+    habitual = _offers(habits, _ranked(lineups, "place"), ["place"], k, _PAGE)
     everyone = viewers.selectExpr("*", "0D AS share", "true AS anywhere")
-    popular = _offers(everyone, programs.selectExpr("*", "true AS anywhere"), ["anywhere"], k)
-
-    def best_unseen(scored: DataFrame) -> DataFrame:
-        """Spark drops all but a viewer's best `k` in each task before it shuffles."""
-        best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
-        unseen = splittable_join(scored, seen, _CHOICE, "left_anti")
-        ranked = unseen.withColumn("top_rank", F.row_number().over(best_first))
-        return ranked.where(f"top_rank <= {k}").select("user_id", "top_rank", "content_id", "score")
+    popular = _offers(everyone, chart.selectExpr("*", "true AS anywhere"), ["anywhere"], k)
 
     def hits(stored: DataFrame) -> DataFrame:
         offers = stored.withColumn("is_model", F.lit(True)).union(
-            best_unseen(popular).withColumn("is_model", F.lit(False))
+            _best_unseen(popular, seen, k, partitions).withColumn("is_model", F.lit(False))
         )
         taken = splittable_join(offers, history.where("NOT is_past"), _CHOICE, "left_semi")
         return taken.selectExpr(
             "count_if(is_model) AS hits", "count_if(NOT is_model) AS baseline_hits"
         )
 
-    scores = habitual.union(popular).groupBy(*_CHOICE).agg(F.max("score").alias("score"))
-    return publish(best_unseen(scores), hits, folder)
+    return publish(_best_unseen(habitual.union(popular), seen, k, partitions), hits, folder)

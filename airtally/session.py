@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, task_rows: int) -> int:
+    """Enough partitions for about `task_rows` in each, or fewer rows while cores would be idle."""
+    return max(1, ceil(rows / task_rows), min(shuffle_partitions(spark), 10 * rows // task_rows))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

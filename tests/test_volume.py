@@ -3,6 +3,7 @@
 import re
 
 from airtally.analytics import programs
+from airtally.models import recommendations
 from tests.support import frame, rows
 
 
@@ -22,3 +23,16 @@ def test_the_cube_counts_viewers_without_a_copy_of_each_for_every_subset(spark,
     assert not re.search("Expand.*user_id", plan(cube, capsys))
     found = rows(cube.where("rolled_up IN (11, 15)"), "rolled_up", "genre", "viewers")
     assert found == [(11, None, 2), (11, "-", 1), (11, "News", 0), (15, None, 2)]
+
+
+def test_offers_that_cannot_reach_a_viewers_best_are_not_made(spark):
+    ranked = spark.range(1, 200).selectExpr(
+        "'evening' AS place", "string(id) AS content_id", "200D - id AS appeal", "id AS position"
+    )
+    viewer = "user_id string, place string, share double, seen long, bar double"
+    viewers = frame(spark, viewer, [("u1", "evening", 0.9, 100, 129.5)])
+    offers = recommendations._offers(viewers, ranked, ["place"], 2, page=64)
+    assert offers.count() == 70
+    seen = frame(spark, "user_id string, content_id string", [("u1", "1"), ("u1", "3")])
+    best = recommendations._best_unseen(offers, seen, 2, partitions=2)
+    assert rows(best, "top_rank", "content_id") == [(1, "2"), (2, "4")]
