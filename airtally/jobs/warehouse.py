@@ -112,7 +112,8 @@ class Warehouse:
 
         def build_events() -> None:
             events, schedule, metadata = map(self._raw, ingest.INPUTS)
-            valid = store(ingest.validate(events, schedule).where("is_valid"), VALID_EVENTS)
+            valid = ingest.validate(events, schedule).where("is_valid")
+            valid = store(valid.drop("start_time", "end_time", "validation_reasons"), VALID_EVENTS)
             self.load(valid, ingest.enrich(valid, metadata))
 
         run_together(self.spark, build_events, self.build_overlaps, self.build_dimension)
@@ -152,7 +153,8 @@ class Warehouse:
         return read_table(self.spark, name, schemas.DELIVERED[table].names)
 
     def _load(self, name: str, rows: DataFrame, layout: StructType, key: str = "event_id") -> None:
-        with cached(check_primary_key(conform(rows, layout, _RENAMES), key)) as checked:
+        with cached(conform(rows, layout, _RENAMES)) as conformed:
+            checked = check_primary_key(conformed, key)
             self._rebuild(name, checked.where("broken_rule IS NULL").drop("broken_rule"))
             self._rebuild(f"rejected_{name}", checked.where("broken_rule IS NOT NULL"))
 

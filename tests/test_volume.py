@@ -4,6 +4,7 @@ import re
 
 from airtally.analytics import programs
 from airtally.models import recommendations
+from airtally.operators.sieve import Sieve
 from tests.support import frame, rows
 
 
@@ -36,3 +37,11 @@ def test_offers_that_cannot_reach_a_viewers_best_are_not_made(spark):
     seen = frame(spark, "user_id string, content_id string", [("u1", "1"), ("u1", "3")])
     best = recommendations._best_unseen(offers, seen, 2, partitions=2)
     assert rows(best, "top_rank", "content_id") == [(1, "2"), (2, "4")]
+
+
+def test_a_sieve_catches_all_rows_of_its_keys_and_few_others(spark):
+    table = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id")
+    caught, others = Sieve(table.where("id < 100").select("key")).split(table)
+    ids = [row.id for row in caught.collect()]
+    assert set(range(100)) <= set(ids) and len(ids) < 110
+    assert sorted(ids + [row.id for row in others.collect()]) == list(range(20_000))
