@@ -2,10 +2,14 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from airtally.analytics import programs
+from airtally.jobs import ingest
 from airtally.models import recommendations
+from airtally.operators import day_lots
 from airtally.operators.sieve import Sieve
-from tests.support import frame, rows
+from tests.support import frame, raw, rows
 
 
 def plan(result, capsys) -> str:
@@ -45,3 +49,16 @@ def test_a_sieve_catches_all_rows_of_its_keys_and_few_others(spark):
     ids = [row.id for row in caught.collect()]
     assert set(range(100)) <= set(ids) and len(ids) < 110
     assert sorted(ids + [row.id for row in others.collect()]) == list(range(20_000))
+
+
+def test_a_hit_is_dealt_over_lots_and_enriched_as_by_a_join(spark, monkeypatch):
+    monkeypatch.setattr(day_lots, "_LOT_ROWS", 16)
+    odd = {"content_id": None}, {"content_id": "unlisted"}, {"start_time": None}, {}, {}
+    events = raw(spark, "viewing_events", *odd, *({"event_id": f"n{n}"} for n in range(80)))
+    schedule = raw(spark, "broadcast_schedule", {})
+    metadata = raw(spark, "program_metadata", {}, {}, {"valid_to": "2025-03-09"})
+    joined = ingest.enrich(ingest.validate(events, schedule), metadata)
+    with ingest.event_datasets(events, schedule, metadata) as datasets:
+        enriched = datasets["enriched_events"]
+        assert rows(enriched.drop("event_day")) == rows(joined)
+        assert len(set(rows(enriched.dropna(subset="title").select(F.spark_partition_id())))) > 1
