@@ -4,20 +4,21 @@ Reviewers can only look at some accounts. A random forest learns how the account
 behave, on the platform's own apps and on partners', and gives its opinion of all the others.
 
 An account may misbehave on one feed and watch ordinarily on the other, so each feed is described
-apart. Every signal comes from aggregates that combine before the shuffle: no account's plays are
-sorted or collected, however many it has.
+apart. Every signal comes from one chain of aggregates. An ordinary account's plays are shuffled
+once for all of them, and those of a busy account are combined before each shuffle instead.
 """
 
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY, HOUR, period_number
 from airtally.functions.measures import play_seconds
 from airtally.models.evaluation import area_under_roc, publish
+from airtally.operators.gathering import gather
 from airtally.operators.joins import splittable_join
 from airtally.policy import STANDARD, Policy
 from airtally.workspace import store
@@ -78,59 +79,69 @@ def _distinct_plays(events: DataFrame, policy: Policy) -> DataFrame:
     """One row per play, however often and under however many ids it was reported."""
     tenant = F.when(F.col("tenant").isin(*policy.tenants), F.col("tenant")).alias("tenant")
     device = F.lower("device_type").alias("device_type")
-    return (
-        events.dropna(subset="user_id")
-        .groupBy("user_id", "feed", "content_id", "start_time_ts", tenant, device)
-        .agg(
-            F.max(play_seconds()).alias("seconds"),
-            F.expr("min(xxhash64(event_id)) != max(xxhash64(event_id)) AS has_several_ids"),
-        )
+    return events.groupBy("user_id", "feed", "content_id", "start_time_ts", tenant, device).agg(
+        F.max(play_seconds()).alias("seconds"),
+        F.expr("min(xxhash64(event_id)) != max(xxhash64(event_id)) AS has_several_ids"),
     )
 
 
-def _as_signals(wide: DataFrame, prefix: str, values: dict[str, str]) -> DataFrame:
-    """`(user_id, signal, value)`, with each of `values` named after the SQL `prefix` and its key."""
-    pairs = ", ".join(f"{prefix} || '{name}', double({value})" for name, value in values.items())
-    return wide.selectExpr("user_id", f"stack({len(values)}, {pairs}) AS (signal, value)")
-
+def _observations(plays: DataFrame) -> DataFrame:
+    """`(user_id, scope, subject, value, country)` for each play, and its marks, traits and periods.
 
-def _mark_signals(plays: DataFrame) -> DataFrame:
-    counts = (F.expr(f"count_if({test}) AS {mark}") for mark, test in _MARKS.items())
-    feeds = plays.groupBy("user_id", "feed").agg(F.count("*").alias("plays"), *counts)
-    shares = {f"_{mark}": f"{mark} / (plays + {_EXTRA_PLAYS})" for mark in _MARKS}
-    return _as_signals(feeds, "feed", {"_plays": "plays", **shares})
+    Periods span both feeds. They show how often an account plays in two countries at about the same
+    time, as travellers do not.
+    """
 
+    def observed(scope: Column, subject: str, value: Column, country: Column) -> Column:
+        return F.struct(
+            scope.alias("scope"),
+            F.lit(subject).alias("subject"),
+            value.cast("string").alias("value"),
+            country.alias("country"),
+        )
 
-def _trait_signals(plays: DataFrame) -> DataFrame:
-    pairs = ", ".join(f"'{trait}', string({value})" for trait, value in _TRAITS.items())
-    traits = plays.selectExpr("user_id", "feed", f"stack({len(_TRAITS)}, {pairs}) (trait, value)")
-    counts = traits.dropna().groupBy(*traits.columns).count()
-    spreads = counts.groupBy("user_id", "feed", "trait").agg(
-        F.expr("count(*) AS kinds"), F.expr("sum(count) AS plays"), F.expr("max(count) AS most")
+    marks = {mark: f"if({test}, '', NULL)" for mark, test in _MARKS.items()}
+    rows = [
+        observed(F.col("feed"), subject, F.expr(value), F.expr("0L"))
+        for subject, value in {"plays": "''", **marks, **_TRAITS}.items()
+    ]
+    for period, width in _PERIODS.items():
+        number = F.when(F.isnotnull("tenant"), period_number("start_time_ts", width))
+        rows.append(observed(F.lit("split"), period, number, F.xxhash64("tenant")))
+    return plays.select("user_id", F.inline(F.array(*rows))).dropna(subset="value")
+
+
+def _formulas() -> dict[str, str]:
+    """SQL for each of `SIGNALS`, over a map `tallies` from scope and subject to their counts."""
+    formulas = {}
+    for feed in FEEDS:
+        plays = formulas[f"{feed}_plays"] = f"tallies['{feed}_plays'].plays"
+        for name in (f"{feed}_{mark}" for mark in _MARKS):
+            formulas[name] = f"tallies['{name}'].plays / ({plays} + {_EXTRA_PLAYS})"
+        for name in (f"{feed}_{trait}" for trait in _TRAITS):
+            tally = f"tallies['{name}']"
+            padded = f"({tally}.plays + {_EXTRA_PLAYS})"
+            formulas[f"{name}_values"] = f"{tally}.kinds"
+            formulas[f"{name}_repeats"] = f"({tally}.plays - {tally}.kinds) / {padded}"
+            formulas[f"{name}_top"] = f"({tally}.most - 1) / {padded}"
+    for name in (f"split_{period}" for period in _PERIODS):
+        formulas[name] = f"tallies['{name}'].split"
+        formulas[f"{name}_share"] = f"tallies['{name}'].split / tallies['{name}'].kinds"
+    return formulas
+
+
+def _signals(plays: DataFrame) -> DataFrame:
+    subject = ("user_id", "scope", "subject")
+    is_split = F.expr("min(country) != max(country) AS is_split")
+    values = _observations(plays).groupBy(*subject, "value").agg(F.expr("count(*) times"), is_split)
+    tally = F.expr(
+        "struct(count(*) kinds, sum(times) plays, max(times) most, count_if(is_split) split) tally"
     )
-    measures = {
-        "_values": "kinds",
-        "_repeats": f"(plays - kinds) / (plays + {_EXTRA_PLAYS})",
-        "_top": f"(most - 1) / (plays + {_EXTRA_PLAYS})",
-    }
-    return _as_signals(spreads, "feed || '_' || trait", measures)
-
-
-def _distance_signals(plays: DataFrame) -> DataFrame:
-    """How often an account plays in two countries at about the same time, as travellers do not."""
-    periods = (
-        F.struct(F.lit(name).alias("period"), period_number("start_time_ts", width).alias("number"))
-        for name, width in _PERIODS.items()
-    )
-    visits = plays.select("user_id", "tenant", F.inline(F.array(*periods))).dropna()
-    is_split = F.expr("min(xxhash64(tenant)) != max(xxhash64(tenant)) AS is_split")
-    splits = (
-        visits.groupBy("user_id", "period", "number")
-        .agg(is_split)
-        .groupBy("user_id", "period")
-        .agg(F.expr("count_if(is_split) AS split"), F.expr("count(*) AS active"))
-    )
-    return _as_signals(splits, "'split_' || period", {"": "split", "_share": "split / active"})
+    named = "map_from_entries(collect_list(struct(scope || '_' || subject, tally))) AS tallies"
+    accounts = values.groupBy(*subject).agg(tally).groupBy("user_id").agg(F.expr(named))
+    formulas = _formulas()
+    in_order = ", ".join(f"coalesce(double({formulas[name]}), 0D)" for name in SIGNALS)
+    return accounts.selectExpr("user_id", f"array({in_order}) AS signals")
 
 
 def account_signals(own: DataFrame, partner: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -139,14 +150,9 @@ def account_signals(own: DataFrame, partner: DataFrame, policy: Policy = STANDAR
     Repeated rows count once. The signals of a feed that an account does not use are zero.
     """
     feeds = (events.withColumn("feed", F.lit(name)) for name, events in zip(FEEDS, (own, partner)))
-    plays = store(_distinct_plays(DataFrame.unionByName(*feeds), policy), "plays")
-    parts = _mark_signals(plays), _trait_signals(plays), _distance_signals(plays)
-    named = F.map_from_entries(F.collect_list(F.struct("signal", "value"))).alias("named")
-    in_order = F.transform(
-        F.lit(list(SIGNALS)), lambda name: F.coalesce(F.try_element_at("named", name), F.lit(0.0))
-    )
-    accounts = reduce(DataFrame.union, parts).groupBy("user_id").agg(named)
-    return accounts.select("user_id", in_order.alias("signals"))
+    parts = gather(DataFrame.unionByName(*feeds).dropna(subset="user_id"), "user_id")
+    plays = (_distinct_plays(part, policy) for part in parts if part is not None)
+    return reduce(DataFrame.union, map(_signals, plays))
 
 
 def _fit_forest(reviewed: DataFrame, trees: int, depth: int) -> RandomForestClassificationModel:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from airtally.analytics import programs
 from airtally.jobs import ingest
-from airtally.models import recommendations
-from airtally.operators import day_lots
+from airtally.models import recommendations, reviews
+from airtally.operators import day_lots, gathering, staging
 from airtally.operators.sieve import Sieve
 from tests.support import frame, raw, rows
 
@@ -62,3 +62,12 @@ def test_a_hit_is_dealt_over_lots_and_enriched_as_by_a_join(spark, monkeypatch):
         enriched = datasets["enriched_events"]
         assert rows(enriched.drop("event_day")) == rows(joined)
         assert len(set(rows(enriched.dropna(subset="title").select(F.spark_partition_id())))) > 1
+
+
+def test_account_signals_take_one_shuffle_and_agree_for_busy_accounts(spark, monkeypatch, capsys):
+    plays = {}, {}, {"tenant": "nor"}, {"content_id": "p2", "end_time": None}, {"user_id": "u2"}
+    events = staging.stage_events(raw(spark, "viewing_events", *plays))
+    ordinary = reviews.account_signals(events, events)
+    assert plan(ordinary, capsys).count("Exchange") == 1
+    monkeypatch.setattr(gathering, "_TASK_ROWS", 3)
+    assert rows(reviews.account_signals(events, events)) == rows(ordinary)
