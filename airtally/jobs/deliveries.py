@@ -19,7 +19,7 @@ from airtally.jobs.schedule import StoredSchedule
 from airtally.operators.gate import quality_gate
 from airtally.operators.matching import airtime, linear_events
 from airtally.operators.reports import validation_summary
-from airtally.operators.staging import stage_events, stage_schedule
+from airtally.operators.staging import stage_events, stage_schedule, with_short_times
 from airtally.operators.validation import match_and_validate, split_valid
 from airtally.session import cached, run_together
 from airtally.sources import files
@@ -130,7 +130,8 @@ class DeliveryRun(Run):
         slots = store.schedule.slots.read(self.number + 1, self._slots().schema, played)
         with cached(match_and_validate(events, airtime(slots), self.policy)) as validated:
             valid, invalid = split_valid(validated)
-            enriched = enrich(validated, self._input("program_metadata"), self.policy)
+            metadata = self._input("program_metadata")
+            enriched = with_short_times(valid, lambda rows: enrich(rows, metadata, self.policy))
             valid, invalid, enriched = run_together(
                 self.spark,
                 partial(store.valid.append, valid, self.number),

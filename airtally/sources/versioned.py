@@ -50,10 +50,10 @@ class _VersionedDataset:
         return [version for version in versions if before is None or version.number < before]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        folder, writer = f"{self.path}/{version:010d}-{kind}", rows.write
+        folder, writer = f"{self.path}/{version:010d}-{kind}", files.compact_writer(rows)
         if self.span:
             filed = rows.withColumn("_day", self.span.filing_day())
-            writer = filed.hint("rebalance", "_day").write.partitionBy("_day")
+            writer = files.compact_writer(filed.hint("rebalance", "_day")).partitionBy("_day")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         return self._read([_Version(version, kind, folder)], rows.schema)

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from airtally.analytics import programs
@@ -9,7 +10,8 @@ from airtally.jobs import ingest
 from airtally.models import recommendations, reviews
 from airtally.operators import day_lots, gathering, staging
 from airtally.operators.sieve import Sieve
-from tests.support import frame, raw, rows
+from airtally.sources.versioned import AppendLog
+from tests.support import data_files, frame, raw, rows
 
 
 def plan(result, capsys) -> str:
@@ -71,3 +73,9 @@ def test_account_signals_take_one_shuffle_and_agree_for_busy_accounts(spark, mon
     assert plan(ordinary, capsys).count("Exchange") == 1
     monkeypatch.setattr(gathering, "_TASK_ROWS", 3)
     assert rows(reviews.account_signals(events, events)) == rows(ordinary)
+
+
+def test_appended_versions_are_packed_tightly(spark, tmp_path):
+    AppendLog(spark, str(tmp_path)).append(spark.range(0, 9, numPartitions=1), 1)
+    (file,) = data_files(tmp_path)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
