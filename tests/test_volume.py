@@ -10,6 +10,7 @@ from airtally.jobs import ingest
 from airtally.models import recommendations, reviews
 from airtally.operators import day_lots, gathering, staging
 from airtally.operators.sieve import Sieve
+from airtally.sources import files, replay
 from airtally.sources.versioned import AppendLog
 from tests.support import data_files, frame, raw, rows
 
@@ -79,3 +80,9 @@ def test_appended_versions_are_packed_tightly(spark, tmp_path):
     AppendLog(spark, str(tmp_path)).append(spark.range(0, 9, numPartitions=1), 1)
     (file,) = data_files(tmp_path)
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_replayed_csv_deliveries_are_compressed(spark, awkward_dir):
+    folder = replay.deliver_as_csv(spark, awkward_dir, "viewing_events")
+    parts = files.matching(spark, f"{folder}/viewing_events.csv/part-*")
+    assert parts and all(part.endswith(".csv.gz") for part in parts)
