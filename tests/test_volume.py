@@ -9,6 +9,7 @@ from airtally.analytics import programs
 from airtally.jobs import ingest
 from airtally.models import recommendations, reviews
 from airtally.operators import day_lots, gathering, staging
+from airtally.operators.merge import check_primary_key
 from airtally.operators.sieve import Sieve
 from airtally.sources import files, replay
 from airtally.sources.versioned import AppendLog
@@ -86,3 +87,13 @@ def test_replayed_csv_deliveries_are_compressed(spark, awkward_dir):
     folder = replay.deliver_as_csv(spark, awkward_dir, "viewing_events")
     parts = files.matching(spark, f"{folder}/viewing_events.csv/part-*")
     assert parts and all(part.endswith(".csv.gz") for part in parts)
+
+
+def test_rows_with_a_key_of_their_own_are_loaded_without_a_shuffle(spark, capsys):
+    values = [("a", 1), ("b", 1), ("b", 1), ("c", 1), ("c", 2), (None, 1)]
+    checked = check_primary_key(frame(spark, "key string, value int", values), "key")
+    _, sound = plan(checked, capsys).partition("Union")[2].split("\n   +- ")
+    assert "hashpartitioning" not in sound
+    refused = [("c", "REPEATED_KEY")] * 2
+    expected = [(None, "NULL_KEY"), ("a", None), ("b", None), *refused]
+    assert rows(checked, "key", "broken_rule") == expected
