@@ -1,6 +1,7 @@
 """Large rows are shuffled, sorted and written no more often than the work needs."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from airtally.models import recommendations, reviews
 from airtally.operators import day_lots, gathering, staging
 from airtally.operators.merge import check_primary_key
 from airtally.operators.sieve import Sieve
-from airtally.sources import files, replay
+from airtally.sources import event_days, files, replay
 from airtally.sources.versioned import AppendLog
 from tests.support import data_files, frame, raw, rows
 
@@ -97,3 +98,11 @@ def test_rows_with_a_key_of_their_own_are_loaded_without_a_shuffle(spark, capsys
     refused = [("c", "REPEATED_KEY")] * 2
     expected = [(None, "NULL_KEY"), ("a", None), ("b", None), *refused]
     assert rows(checked, "key", "broken_rule") == expected
+
+
+def test_days_that_are_grouped_already_are_replaced_as_they_lie(spark, tmp_path):
+    events = spark.range(0, 30, numPartitions=3).selectExpr(
+        "id", "TIMESTAMP_NTZ '2025-03-10 20:00:00' start_time_ts", "DATE '2025-03-10' event_day"
+    )
+    event_days.replace_days(events, str(tmp_path), [date(2025, 3, 10)])
+    assert [pq.read_metadata(file).num_rows for file in data_files(tmp_path)] == [10] * 3
