@@ -14,7 +14,7 @@ from airtally.operators.merge import check_primary_key
 from airtally.operators.sieve import Sieve
 from airtally.sources import event_days, files, replay
 from airtally.sources.versioned import AppendLog
-from tests.support import data_files, frame, raw, rows
+from tests.support import DAY, data_files, frame, raw, rows
 
 
 def plan(result, capsys) -> str:
@@ -106,3 +106,12 @@ def test_days_that_are_grouped_already_are_replaced_as_they_lie(spark, tmp_path)
     )
     event_days.replace_days(events, str(tmp_path), [date(2025, 3, 10)])
     assert [pq.read_metadata(file).num_rows for file in data_files(tmp_path)] == [10] * 3
+
+
+def test_only_oddly_spelt_times_travel_as_text_and_all_come_back(spark):
+    starts = f"{DAY} 20:00:00", f"{DAY}T20:00:00", "soon", None
+    plays = ({"start_time": start} for start in starts)
+    events = staging.stage_events(raw(spark, "viewing_events", *plays))
+    moved = staging.with_short_times(events, lambda short: short.selectExpr("*", "start_time sent"))
+    assert rows(moved.drop("sent")) == rows(events)
+    assert rows(moved.dropna(subset="sent"), "sent") == [(f"{DAY}T20:00:00",), ("soon",)]
