@@ -131,9 +131,9 @@ def sweep(spans: DataFrame, keys: Sequence[str], start: str, end: str, width: in
 
 def _steps(bucketed: DataFrame, groups: Sequence[str], start: str, end: str) -> DataFrame:
     """Cut buckets at every edge of a `span`: each step's `depth` and the `newest` span so far."""
-    opener = f"named_struct('span', span, 'shortness', `{start}` - `{end}`, 'end', `{end}`)"
     edges = bucketed.selectExpr(
-        *groups, f"stack(2, `{start}`, 1, {opener}, `{end}`, -1, NULL) AS (moment, step, opener)"
+        *groups,
+        f"stack(2, `{start}`, copies, opener, `{end}`, -copies, NULL) AS (moment, step, opener)",
     )
     moments = edges.groupBy(*groups, "moment").agg(
         F.sum("step").alias("change"), F.min("opener").alias("opener")
@@ -166,14 +166,20 @@ def newest_on_top(
 
     Nearly always the span that started last is still running, which a running minimum shows.
     Only where it has ended above an older span is a join needed to find the one that resumes.
+    Spans with equal times are combined first, and all later steps share one shuffle by bucket.
     """
     groups = [*keys, BUCKET]
     order = [(-epoch_seconds(start)).alias("age")]
     for name in tie_breakers:
         order += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
     lasting = spans.where(F.col(start) < F.col(end))
-    ranked = lasting.select(*keys, start, end, F.struct(*order, start).alias("span"))
-    bucketed = copy_to_buckets(ranked, start, end, width)
+    ranked = lasting.groupBy(*keys, start, end).agg(
+        F.min(F.struct(*order, start)).alias("span"), F.count("*").alias("copies")
+    )
+    opener = F.expr(f"struct(span, `{start}` - `{end}` AS shortness, `{end}` AS end, copies)")
+    # The join would add this filter to one side only, and the sides could not share their shuffle.
+    placed = copy_to_buckets(ranked, start, end, width).where(F.isnotnull(BUCKET))
+    bucketed = placed.repartition(*groups).withColumn("opener", opener)
 
     last_period = period_number(F.coalesce("until", "moment"), width)
     steps = (
@@ -185,10 +191,12 @@ def newest_on_top(
             "newest.end <= moment AND depth > 0 AS resumes",
         )
     )
-    beneath = bucketed.groupBy(*groups, start, end).agg(
-        F.min("span").alias("span"), F.lit(True).alias("resumes")
-    )
+    renamed = {name: f"_beneath_{name}" for name in groups}
     is_running = F.expr(f"`{start}` <= moment AND moment < `{end}`")
-    candidates = splittable_join(steps, beneath, [*groups, "resumes"], "left", is_running)
-    top = F.min(F.coalesce("still_running", "span")).alias("top")
-    return candidates.groupBy(*groups, "moment", "until", "depth").agg(top)
+    for own, other in renamed.items():
+        is_running &= F.col(own) == F.col(other)
+    beneath = bucketed.withColumnsRenamed(renamed)
+    candidates = steps.where("resumes").join(beneath, is_running, "left")
+    step = [*groups, "moment", "until", "depth"]
+    resumed = candidates.groupBy(*step).agg(F.min("opener")["span"].alias("top"))
+    return resumed.union(steps.where("NOT resumes <=> true").select(*step, "still_running"))

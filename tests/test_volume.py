@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from airtally.analytics import programs
 from airtally.jobs import ingest
 from airtally.models import recommendations, reviews
-from airtally.operators import day_lots, gathering, staging
+from airtally.operators import day_lots, gathering, intervals, staging
 from airtally.operators.merge import check_primary_key
 from airtally.operators.sieve import Sieve
 from airtally.sources import event_days, files, replay
 from airtally.sources.versioned import AppendLog
-from tests.support import DAY, data_files, frame, raw, rows
+from tests.support import DAY, at, data_files, frame, raw, rows
 
 
 def plan(result, capsys) -> str:
@@ -115,3 +115,11 @@ def test_only_oddly_spelt_times_travel_as_text_and_all_come_back(spark):
     moved = staging.with_short_times(events, lambda short: short.selectExpr("*", "start_time sent"))
     assert rows(moved.drop("sent")) == rows(events)
     assert rows(moved.dropna(subset="sent"), "sent") == [(f"{DAY}T20:00:00",), ("soon",)]
+
+
+def test_the_steps_of_a_timeline_are_never_shuffled(spark, capsys):
+    values = [("k", 1, at("20:00"), at("20:50")), ("k", 2, at("20:10"), at("20:20"))]
+    spans = frame(spark, "key string, id int, lo timestamp_ntz, hi timestamp_ntz", values)
+    timeline = intervals.newest_on_top(spans, ["key"], "lo", "hi", ["id"])
+    assert not re.search("Exchange hashpartitioning.*moment", plan(timeline, capsys))
+    assert [top for _, top in rows(timeline, "moment", "top.id")] == [1, 2, 1, None]
