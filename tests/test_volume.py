@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.analytics import programs
 from airtally.jobs import ingest
+from airtally.jobs.layout import Outputs
 from airtally.models import recommendations, reviews
 from airtally.operators import day_lots, gathering, intervals, staging
 from airtally.operators.merge import check_primary_key
@@ -123,3 +124,11 @@ def test_the_steps_of_a_timeline_are_never_shuffled(spark, capsys):
     timeline = intervals.newest_on_top(spans, ["key"], "lo", "hi", ["id"])
     assert not re.search("Exchange hashpartitioning.*moment", plan(timeline, capsys))
     assert [top for _, top in rows(timeline, "moment", "top.id")] == [1, 2, 1, None]
+
+
+def test_the_main_job_writes_one_compact_file_for_a_small_day(spark, tmp_path):
+    tables = (raw(spark, table, {}, {}) for table in ingest.INPUTS)
+    ingest.ingest(*tables, Outputs(str(tmp_path)))
+    for dataset, count in ("valid_events", 2), ("enriched_events", 4):
+        (stored,) = map(pq.read_metadata, data_files(tmp_path / f"{dataset}.parquet"))
+        assert (stored.num_rows, stored.row_group(0).column(0).compression) == (count, "ZSTD")
