@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import add_seconds, period_number
 from airtally.functions.measures import play_seconds
+from airtally.operators.gathering import gather
 from airtally.operators.joins import splittable_join
 
 IDLE_SECONDS = 1800
@@ -30,15 +31,13 @@ def plays_as_stints(valid: DataFrame) -> DataFrame:
     )
 
 
-def _session_of_each_period(placed: DataFrame, idle_seconds: int) -> DataFrame:
-    periods = placed.groupBy(*_VIEWER_PERIOD).agg(
-        F.min("session_start").alias("first_start"), F.max("session_end").alias("last_end")
-    )
-    in_order = Window.partitionBy("user_id").orderBy("period")
+def _with_sessions(spans: DataFrame, idle_seconds: int) -> DataFrame:
+    """Add the bounds of their sessions to spans from `first_start` to `last_end`."""
+    in_order = Window.partitionBy("user_id").orderBy("first_start")
     watched_until = F.max("last_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_start") <= add_seconds(watched_until, idle_seconds)
     return (
-        periods.withColumn("opening", F.when(continues, None).otherwise(F.col("first_start")))
+        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first_start")))
         .withColumn("session_start", F.max("opening").over(in_order))
         .withColumn("session_end", F.max("last_end").over(Window.partitionBy(*SESSION_KEY)))
     )
@@ -47,16 +46,27 @@ def _session_of_each_period(placed: DataFrame, idle_seconds: int) -> DataFrame:
 def session_programs(stints: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Merge stints into one per session and program. A session ends after a longer idle time.
 
-    Stints that start in the same period of `idle_seconds` always share a session. So they are
-    added up per period first, and only one row per viewer and period is sorted: by default at
-    most 48 a day, however much an account plays.
+    An ordinary viewer's stints are shuffled once and sorted. Those of a busy account are first
+    added up per period of `idle_seconds`, within which all share a session. So by default at most
+    48 rows a day are sorted for it, however much it plays.
     """
     totals = F.sum("events").alias("events"), F.sum("watched_seconds").alias("watched_seconds")
-    placed = stints.withColumn("period", period_number("session_start", idle_seconds))
+
+    def merged(assigned: DataFrame) -> DataFrame:
+        return assigned.groupBy(*SESSION_KEY, "session_end", "content_id").agg(*totals)
+
+    spans = stints.withColumnsRenamed({"session_start": "first_start", "session_end": "last_end"})
+    ordinary, busy = gather(spans, "user_id")
+    found = merged(_with_sessions(ordinary, idle_seconds))
+    if busy is None:
+        return found
+    placed = busy.withColumn("period", period_number("first_start", idle_seconds))
     watched = placed.groupBy(*_VIEWER_PERIOD, "content_id").agg(*totals)
-    sessions = _session_of_each_period(placed, idle_seconds)
-    assigned = splittable_join(watched, sessions, _VIEWER_PERIOD)
-    return assigned.groupBy(*SESSION_KEY, "session_end", "content_id").agg(*totals)
+    periods = placed.groupBy(*_VIEWER_PERIOD).agg(
+        F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end")
+    )
+    sessions = _with_sessions(periods, idle_seconds)
+    return found.union(merged(splittable_join(watched, sessions, _VIEWER_PERIOD)))
 
 
 def summarize_sessions(per_program: DataFrame) -> DataFrame:

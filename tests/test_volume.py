@@ -6,7 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from airtally.analytics import programs
+from airtally.analytics import programs, sessions
 from airtally.jobs import ingest
 from airtally.jobs.layout import Outputs
 from airtally.models import recommendations, reviews
@@ -132,3 +132,14 @@ def test_the_main_job_writes_one_compact_file_for_a_small_day(spark, tmp_path):
     for dataset, count in ("valid_events", 2), ("enriched_events", 4):
         (stored,) = map(pq.read_metadata, data_files(tmp_path / f"{dataset}.parquet"))
         assert (stored.num_rows, stored.row_group(0).column(0).compression) == (count, "ZSTD")
+
+
+def test_sessions_take_one_shuffle_and_agree_for_busy_accounts(spark, monkeypatch, capsys):
+    spans = ("20:00", "20:05"), ("20:00", "21:00"), ("21:30", "21:40"), ("22:11", "22:12")
+    plays = [{"start_time": f"{DAY} {a}:00", "end_time": f"{DAY} {b}:00"} for a, b in spans]
+    events = staging.stage_events(raw(spark, "viewing_events", *plays, {"user_id": "u2"}))
+    ordinary = sessions.sessionize(events)
+    assert plan(ordinary, capsys).count("Exchange") == 1
+    assert rows(ordinary, "user_id", "events") == [("u1", 1), ("u1", 3), ("u2", 1)]
+    monkeypatch.setattr(gathering, "_TASK_ROWS", 3)
+    assert rows(sessions.sessionize(events)) == rows(ordinary)
