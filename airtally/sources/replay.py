@@ -81,10 +81,15 @@ class Landing:
         return bool(due)
 
     def _split(self, rows: DataFrame, number: Column) -> list[str]:
-        """Write one folder per delivery. An empty table still makes one, empty, delivery."""
+        """Write one folder per delivery. An empty table still makes one, empty, delivery.
+
+        Each has a pass of its own, since a partitioned write would sort all rows of a task.
+        """
         root = scratch_folder(self._spark, "waiting")
-        numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
-        numbered.write.partitionBy("delivery").parquet(root)
-        if not files.matching(self._spark, f"{root}/delivery=*"):
-            rows.write.parquet(f"{root}/delivery=0")
-        return files.matching(self._spark, f"{root}/delivery=*")
+        numbers = [found for (found,) in rows.select(number).distinct().collect()] or [0]
+        folders = []
+        for at, found in enumerate(sorted(numbers, key=lambda found: (found is None, found))):
+            folders.append(f"{root}/delivery={at:06d}")
+            writer = files.compact_writer(rows.where(number.eqNullSafe(found)))
+            writer.option("maxRecordsPerFile", _FILE_ROWS).parquet(folders[-1])
+        return folders

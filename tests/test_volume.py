@@ -143,3 +143,11 @@ def test_sessions_take_one_shuffle_and_agree_for_busy_accounts(spark, monkeypatc
     assert rows(ordinary, "user_id", "events") == [("u1", 1), ("u1", 3), ("u2", 1)]
     monkeypatch.setattr(gathering, "_TASK_ROWS", 3)
     assert rows(sessions.sessionize(events)) == rows(ordinary)
+
+
+def test_a_delivery_lands_in_short_files_that_many_tasks_can_read(spark, monkeypatch):
+    monkeypatch.setattr(replay, "_FILE_ROWS", 10)
+    table = spark.range(0, 40, numPartitions=1)
+    landing = replay.Landing(spark, {"plays": table}, lambda _: F.lit(0))
+    assert landing.deliver_next()
+    assert len(files.matching(spark, f"{landing.path}/plays/*/part-*")) == 4
