@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.session import shuffle_partitions
+from airtally.workspace import store
 
 # Names that both sides share, or a mapping from the left side's names to the right side's.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -60,16 +61,17 @@ def tiled_join(
     Such a key is little data but quadratic work, so adaptive execution, which goes by bytes, leaves
     it in one task. Here each side's rows are counted and hashed into slices of about `tile_rows`,
     and every pair of slices is a tile. Tiles are spread over the tasks by number.
+
+    The crowded keys are found and stored at once. Spark then knows how few they are, and shuffles
+    each side only to its tiles.
     """
     sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
     grids = sides.groupBy(*keys).agg(
         F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _rows"),
         F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _columns"),
     )
-    crowded = grids.where("_rows > 1 OR _columns > 1")
-    # As separate join keys, constant ones would be optimised away, and the spreading with them.
-    tile = {"_tile_hash": F.xxhash64(*keys, "_row", "_column")}
-    tile["_tile"] = F.struct(*keys, "_row", "_column")
+    crowded = store(grids.where("_rows > 1 OR _columns > 1"), "crowded-keys")
+    tile = {name: f"_partner_{name}" for name in (*keys, "_row", "_column")}
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = splittable_join(side.dropna(subset=list(keys)), crowded, keys, "left")
@@ -80,8 +82,12 @@ def tiled_join(
             F.pmod(ticket, F.col(f"{own}s")).alias(own),
             F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
         )
-        return placed.withColumns(tile).repartition(shuffle_partitions(side.sparkSession), *tile)
+        numbered = placed.withColumn("_tile", F.xxhash64(*tile))
+        return numbered.repartition(shuffle_partitions(side.sparkSession), "_tile")
 
-    partners = spread(right, "_column", "_row").drop(*keys)
-    pairs = spread(left, "_row", "_column").join(partners, list(tile))
+    partners = spread(right, "_column", "_row").withColumnsRenamed(tile)
+    pairs = spread(left, "_row", "_column").join(partners, "_tile")
+    # Tiles may share a hash. Equalities would become join keys, and cost another shuffle.
+    for own, other in tile.items():
+        where &= F.col(own).between(F.col(other), F.col(other))
     return pairs.where(where).select(*dict.fromkeys(left.columns + right.columns))

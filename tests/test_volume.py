@@ -11,6 +11,7 @@ from airtally.jobs import ingest
 from airtally.jobs.layout import Outputs
 from airtally.models import recommendations, reviews
 from airtally.operators import day_lots, gathering, intervals, staging
+from airtally.operators.joins import tiled_join
 from airtally.operators.merge import check_primary_key
 from airtally.operators.sieve import Sieve
 from airtally.sources import event_days, files, replay
@@ -151,3 +152,11 @@ def test_a_delivery_lands_in_short_files_that_many_tasks_can_read(spark, monkeyp
     landing = replay.Landing(spark, {"plays": table}, lambda _: F.lit(0))
     assert landing.deliver_next()
     assert len(files.matching(spark, f"{landing.path}/plays/*/part-*")) == 4
+
+
+def test_each_side_of_a_tiled_join_is_shuffled_once(spark, capsys):
+    left = spark.range(600).selectExpr("id % 2 AS key", "id AS one")
+    right = spark.range(600).selectExpr("nullif(id % 3, 2) AS key", "id AS other")
+    pairs = tiled_join(left, right, ["key"], F.lit(True), tile_rows=64)
+    assert plan(pairs, capsys).count("Exchange hashpartitioning") == 2
+    assert pairs.count() == 2 * 300 * 200
