@@ -16,12 +16,31 @@ from airtally.workspace import checkpoint
 
 _RECORDS = "group_key bigint, total double, examples bigint"
 _EVERYONE = "everyone"
+# A group is large if it has more than one in this many examples, so each kind has fewer than that.
+_LARGE_GROUPS = 1000
+_LOTS = 1 << 14
 
 
 def _group_key(name: str, columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(name), *columns)
 
 
+def _with_record(rows: DataFrame, key: Column, records: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the `total` and `examples` of the group `key`, or nulls where it has no record.
+
+    The few `large` groups are broadcast, and their rows go by their `_lot`, so that a hit does not
+    fill one task. Records are distinct and evenly spread, so they are hashed and no row is sorted.
+    """
+    large = large.selectExpr("group_key AS _large_key", "total AS _total", "examples AS _examples")
+    served = rows.join(F.broadcast(large), key == F.col("_large_key"), "left")
+    sought = F.when(F.isnull("_large_key"), key).otherwise(F.col("_lot"))
+    joined = served.withColumn("group_key", sought).join(
+        records.hint("shuffle_hash"), "group_key", "left"
+    )
+    figures = {name: F.coalesce(f"_{name}", name) for name in ("total", "examples")}
+    return joined.withColumns(figures).drop("group_key", *large.columns)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Which inputs a model takes. What it learns lives in a folder, not in this object.
@@ -83,15 +102,16 @@ class LinearModel:
     ) -> DataFrame:
         """A training example is taken out of its groups' means, which would otherwise leak it."""
         everyone = records.where(F.col("group_key") == _group_key(_EVERYONE, ()))
-        overall = everyone.agg(F.expr("max(total / examples)")).first()[0] or 0.0
-        total = F.expr("coalesce(total, 0)") + overall * self.prior_weight
+        overall, count = everyone.selectExpr("max(total / examples)", "max(examples)").first()
+        large = records.where(F.col("examples") > (count or 0) // _LARGE_GROUPS)
+        total = F.expr("coalesce(total, 0)") + (overall or 0.0) * self.prior_weight
         examples = F.expr("coalesce(examples, 0)") + self.prior_weight
         mean = (total - F.col("label")) / (examples - 1) if own_label_counted else total / examples
+        rows = rows.withColumn("_lot", F.pmod(F.xxhash64(*rows.columns), _LOTS))
         for name, columns in self.groups.items():
-            keyed = rows.withColumn("group_key", _group_key(name, columns))
-            joined = splittable_join(keyed, records, ["group_key"], "left")
+            joined = _with_record(rows, _group_key(name, columns), records, large)
             rows = joined.withColumn(name, mean).drop(*records.columns)
-        return rows
+        return rows.drop("_lot")
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         expressions = [f"double({number})" for number in self.numbers]

@@ -10,6 +10,7 @@ from airtally.analytics import programs, sessions
 from airtally.jobs import ingest
 from airtally.jobs.layout import Outputs
 from airtally.models import recommendations, reviews
+from airtally.models.linear import LinearModel
 from airtally.operators import day_lots, gathering, intervals, staging
 from airtally.operators.joins import tiled_join
 from airtally.operators.merge import check_primary_key
@@ -160,3 +161,19 @@ def test_each_side_of_a_tiled_join_is_shuffled_once(spark, capsys):
     pairs = tiled_join(left, right, ["key"], F.lit(True), tile_rows=64)
     assert plan(pairs, capsys).count("Exchange hashpartitioning") == 2
     assert pairs.count() == 2 * 300 * 200
+
+
+def with_program_means(spark):
+    """Examples of which half are of one hit, in a session that broadcasts nothing unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    examples = session.range(20_000).selectExpr("id", "id % 2 * id AS program", "id % 2 AS label")
+    model = LinearModel(is_classifier=False, numbers=["mean"], groups={"mean": ["program"]})
+    return model._with_group_means(examples, model._track_records(examples), False)
+
+
+def test_examples_meet_their_track_records_without_being_sorted(spark, capsys):
+    described = with_program_means(spark)
+    assert "Sort" not in plan(described, capsys)
+    assert rows(described.select("label", "mean").distinct()) == [(0, 5 / 10_010), (1, 6 / 11)]
