@@ -17,6 +17,7 @@ from airtally.operators.merge import check_primary_key
 from airtally.operators.sieve import Sieve
 from airtally.sources import event_days, files, replay
 from airtally.sources.versioned import AppendLog
+from airtally.streaming.events import Deduplication
 from tests.support import DAY, at, data_files, frame, raw, rows
 
 
@@ -177,3 +178,10 @@ def test_examples_meet_their_track_records_without_being_sorted(spark, capsys):
     described = with_program_means(spark)
     assert "Sort" not in plan(described, capsys)
     assert rows(described.select("label", "mean").distinct()) == [(0, 5 / 10_010), (1, 6 / 11)]
+
+
+def test_stream_state_is_not_read_just_to_count_it(spark, tmp_path):
+    (tmp_path / "viewing_events").mkdir()
+    (stream,) = Deduplication(spark, str(tmp_path / "out")).read_landing(str(tmp_path))
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    assert stream.sparkSession.conf.get(counting) == "false"
