@@ -185,3 +185,12 @@ def test_stream_state_is_not_read_just_to_count_it(spark, tmp_path):
     (stream,) = Deduplication(spark, str(tmp_path / "out")).read_landing(str(tmp_path))
     counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
     assert stream.sparkSession.conf.get(counting) == "false"
+
+
+def test_deliveries_land_in_order_and_lose_no_row(spark):
+    landing = replay.Landing(spark, {"plays": spark.range(3)}, lambda _: F.expr("nullif(id, 0)"))
+    landed = []
+    while landing.deliver_next():
+        reader = spark.read.option("recursiveFileLookup", True)
+        landed.append(rows(reader.parquet(f"{landing.path}/plays")))
+    assert landed == [[(1,)], [(1,), (2,)], [(0,), (1,), (2,)]]
