@@ -11,7 +11,7 @@ from airtally.jobs import ingest
 from airtally.jobs.layout import Outputs
 from airtally.models import recommendations, reviews
 from airtally.models.linear import LinearModel
-from airtally.operators import day_lots, gathering, intervals, staging
+from airtally.operators import day_lots, gathering, intervals, matching, staging
 from airtally.operators.joins import tiled_join
 from airtally.operators.merge import check_primary_key
 from airtally.operators.sieve import Sieve
@@ -194,3 +194,11 @@ def test_deliveries_land_in_order_and_lose_no_row(spark):
         reader = spark.read.option("recursiveFileLookup", True)
         landed.append(rows(reader.parquet(f"{landing.path}/plays")))
     assert landed == [[(1,)], [(1,), (2,)], [(0,), (1,), (2,)]]
+
+
+def test_plays_and_slots_are_shuffled_once_to_be_paired(spark, capsys):
+    events = staging.stage_events(raw(spark, "viewing_events", {"event_type": "linear"}))
+    schedule = staging.stage_schedule(raw(spark, "broadcast_schedule", {}, {"tenant": "nor"}))
+    pairs = matching.event_slot_pairs(events, schedule)
+    assert plan(pairs, capsys).count("Exchange hashpartitioning") == 2
+    assert rows(pairs, "event_id", "schedule_id") == [("e1", "s1")]
