@@ -202,3 +202,8 @@ def test_plays_and_slots_are_shuffled_once_to_be_paired(spark, capsys):
     pairs = matching.event_slot_pairs(events, schedule)
     assert plan(pairs, capsys).count("Exchange hashpartitioning") == 2
     assert rows(pairs, "event_id", "schedule_id") == [("e1", "s1")]
+
+
+def test_the_examples_of_a_hit_are_spread_over_all_tasks(spark):
+    per_task = with_program_means(spark).groupBy(F.spark_partition_id()).agg(F.count("mean"))
+    assert max(count for _, count in rows(per_task)) < 20_000 / 4
