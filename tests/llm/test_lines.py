@@ -7,6 +7,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from airtally.llm import lines as dedup
 from airtally.llm.lines import deduplicate_lines, with_simhash
 from airtally.sources import files
 from airtally.workspace import shared_folder
@@ -140,3 +141,11 @@ def test_the_working_copies_of_all_lines_are_gone_afterwards(spark):
     result = deduplicate_lines(numbered(spark, [prose(1, 20)] * 2))
     assert files.matching(spark, pattern) == before
     assert by_id(result)[1].n_removed == 1
+
+
+def test_lines_that_only_share_a_phrase_are_dismissed_before_any_shuffle(spark):
+    own_words = (" ".join(f"w{line}x{at}" for at in range(12)) for line in range(40))
+    texts = [f"as a matter of plain fact {words}" for words in own_words]
+    outlines = dedup._outlines(dedup._occurrences(numbered(spark, [*texts, f"{texts[0]} too"])))
+    pairs = dedup._side(outlines, "a").crossJoin(dedup._side(outlines, "b"))
+    assert pairs.where("node_a < node_b").where(dedup._outlines_fit(0.8)).count() == 1
