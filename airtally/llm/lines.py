@@ -6,15 +6,15 @@ enough. Of each connected group, one occurrence stays.
 Candidates come from a pigeonhole join that loses no pair. A gram is a run of four words, and a
 line's chunks are those of its grams that cut it into pieces. An edit spoils at most one chunk, and
 a line has more chunks than it may have edits. The others are grams of every similar, shorter line.
+A line with chunks to spare does not look up its commonest, which cause most meetings by chance.
 
-Words travel as numbers, and grams as hashes. Lines that meet by chance, in a common phrase, are
+Words travel as numbers, and grams as hashes. Lines that only share a common phrase or passage are
 told apart inside the join, so those pairs are neither shuffled nor stored.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.frames import (
@@ -36,12 +36,15 @@ _BOTH_HALVES = 0x1_0000_0001
 _SIGN_BIT = "shiftleft(1L, 63)"
 # A wording is a distinct normalised line. These 128 bits identify it.
 _WORDING = ["digest", "second_digest"]
-# A wording's words are hashed onto these 128 bits.
-_VOCABULARY = ["low_words", "high_words"]
+# A wording's words are hashed onto these 256 bits.
+_VOCABULARY = [f"words{part}" for part in range(4)]
+_OUTLINE = ["node", "size", *_VOCABULARY]
 _CODE_BYTES = 3
-# These two only shape the work. The result is the same whatever their values.
-_GRAM_PASSES = 3
-_CROWD = 32
+# These only shape the work. The result is the same whatever their values.
+_GRAM_PASSES = 4
+_CROWD = 8
+_SIZE_STEP = 1.25
+_PASSAGE_SHARE = 1 / 8
 
 
 def _words(line: Column) -> Column:
@@ -136,23 +139,33 @@ def _wordings(lines: DataFrame, copies: DataFrame, min_similarity: float) -> Dat
     return splittable_join(editable, copies.select("node"), ["node"], "left_anti")
 
 
+def _first_chunk(width: int) -> str:
+    """The word at which a line's chunks begin. Both ends share what they reach beyond it."""
+    return f"-int(pmod(-size, {width}) div 2)"
+
+
 def _grams(wordings: DataFrame, width: int, starts: str) -> DataFrame:
-    """`(gram, node, at)` for each of `starts`. A gram may reach beyond either end of its line."""
+    """`(gram, node, at)` for each of `starts`, with `at` counted from the line's first chunk.
+
+    A gram may reach beyond either end of its line.
+    """
     margin = F.lit(bytes(_CODE_BYTES * width))
-    padded = wordings.select("node", "size", computed_once(codes=F.concat(margin, "codes", margin)))
-    placed = padded.selectExpr("node", "codes", f"explode({starts}) AS at")
+    codes, origin = F.concat(margin, "codes", margin), F.expr(_first_chunk(width))
+    padded = wordings.select("node", "size", computed_once(codes=codes, origin=origin))
+    placed = padded.selectExpr("node", "codes", "origin", f"explode({starts}) AS at")
     gram = f"substring(codes, {_CODE_BYTES} * (at + {width}) + 1, {_CODE_BYTES * width})"
-    return placed.selectExpr(f"xxhash64({gram}) AS gram", "node", "at")
+    return placed.selectExpr(f"xxhash64({gram}) AS gram", "node", "at - origin AS at")
 
 
 def _outlines(wordings: DataFrame) -> DataFrame:
     """Each wording's `node`, `size` and vocabulary."""
-    halves = (
-        f"bit_or(shiftleft((gram & 1) ^ {half}, int(shiftrightunsigned(gram, 58)))) AS {name}"
-        for half, name in enumerate(_VOCABULARY)
+    bit = "shiftleft(1L, int(shiftrightunsigned(gram, 58)))"
+    parts = (
+        f"bit_or(if(gram & {len(_VOCABULARY) - 1} = {part}, {bit}, 0L)) AS {name}"
+        for part, name in enumerate(_VOCABULARY)
     )
     words = _grams(wordings, 1, "sequence(0, size - 1)")
-    return words.groupBy("node").agg(F.expr("int(count(*)) AS size"), *map(F.expr, halves))
+    return words.groupBy("node").agg(F.expr("int(count(*)) AS size"), *map(F.expr, parts))
 
 
 def _all_grams(wordings: DataFrame, min_similarity: float) -> DataFrame:
@@ -162,65 +175,132 @@ def _all_grams(wordings: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _chunks(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """The grams that cover each line once. Both ends share what they reach beyond it."""
+    """The grams that cover each line once."""
     width = _gram_width(min_similarity)
     editable = wordings.where(_allowed_edits(F.col("size"), min_similarity) > 0)
-    first = f"-int(pmod(-size, {width}) div 2)"
-    return _grams(editable, width, f"sequence({first}, size - 1, {width})")
+    return _grams(editable, width, f"sequence({_first_chunk(width)}, size - 1, {width})")
 
 
-def _in_passes(step: Callable[[Column], DataFrame], keep: Store) -> DataFrame:
-    """Apply a step to one share of the grams after another, so that its shuffles take less disk."""
-    shares = (F.pmod("gram", _GRAM_PASSES) == number for number in range(_GRAM_PASSES))
-    return reduce(DataFrame.union, (keep(step(share)) for share in shares))
+def _unspoilt_chunks(size: Column, min_similarity: float) -> Column:
+    """How many of a line's chunks every similar, shorter line has."""
+    return F.ceil(size / _gram_width(min_similarity)) - _allowed_edits(size, min_similarity)
+
+
+def _needed_chunks(size: Column, min_similarity: float) -> Column:
+    """How many of those must be found. The line can spare as many chunks as there are others."""
+    return F.ceil(_unspoilt_chunks(size, min_similarity) / 3)
+
+
+def _look_up(grams: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Like `splittable_join`, but on one long and with each `chunk` once, so no gram is sorted."""
+    same = F.expr("xxhash64(gram) = xxhash64(chunk)")
+    return grams.join(chunks.hint("shuffle_hash"), same).drop("chunk")
 
 
 def _shared_grams(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
-    """The chunks that occur in other wordings (`is_chunk`), and those occurrences.
+    """The grams that are a chunk of another wording, with the number of `uses` as a chunk.
 
-    A row has a wording's `node`, `size` and vocabulary, and says how many `times` it has the
-    `gram`, from its word `first` to its word `last`.
+    Where one wording is the chunk's `sole_owner`, it has the chunk from `first` to `last`. One
+    share of the grams is done after another, so that the shuffles take less disk.
     """
-    outlines = keep(_outlines(wordings))
 
     def find_shared(share: Column) -> DataFrame:
         chunks = _chunks(wordings, min_similarity).where(share)
+        sole = {"sole_owner": "min(node)", "first": "min(at)", "last": "max(at)"}
         owners = chunks.groupBy(F.col("gram").alias("chunk")).agg(
-            F.expr("if(min(node) = max(node), min(node), -1) AS sole_owner")
+            F.count("*").alias("uses"),
+            *(F.expr(f"if(min(node) = max(node), {v}, -1) AS {name}") for name, v in sole.items()),
         )
         grams = _all_grams(wordings, min_similarity).where(share)
-        # Like `splittable_join`, but on one long and with distinct chunks, so no gram is sorted.
-        elsewhere = F.expr("xxhash64(gram) = xxhash64(chunk) AND node != sole_owner")
-        found = keep(grams.join(owners.hint("shuffle_hash"), elsewhere, "left_semi"))
-        sought = splittable_join(chunks, found.select("gram").distinct(), ["gram"], "left_semi")
-        both = found.selectExpr("*", "false AS is_chunk").union(sought.selectExpr("*", "true"))
-        entries = both.join(outlines, "node").groupBy(*outlines.columns, "gram", "is_chunk")
-        return entries.agg(
-            F.count("*").alias("times"), F.min("at").alias("first"), F.max("at").alias("last")
-        )
+        return keep(_look_up(grams, owners).where("node != sole_owner"))
+
+    shares = (F.pmod("gram", _GRAM_PASSES) == number for number in range(_GRAM_PASSES))
+    return reduce(DataFrame.union, map(find_shared, shares))
+
+
+def _entries(grams: DataFrame, *also_by: str) -> DataFrame:
+    """A wording's outline, and how many `times` it has a `gram`, from `first` to `last`."""
+    return grams.groupBy(*_OUTLINE, "gram", *also_by).agg(
+        F.sum("times").alias("times"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+
+
+def _sought_chunks(shared: DataFrame, outlines: DataFrame, min_similarity: float) -> DataFrame:
+    """Entries for the shared chunks of wordings that have enough, less those that they can spare."""
+    width, size = _gram_width(min_similarity), F.col("size")
+    of_one = shared.where("sole_owner >= 0").selectExpr(
+        "gram", "uses", "sole_owner AS node", "uses AS times", "first", "last"
+    )
+    of_several = shared.where(f"sole_owner < 0 AND at % {width} = 0").selectExpr(
+        "gram", "uses", "node", "1L", "at", "at"
+    )
+    editable = outlines.where(_allowed_edits(size, min_similarity) > 0)
+    owned = of_one.distinct().union(of_several)
+    chunks = _entries(owned.join(editable.hint("shuffle_hash"), "node"), "uses")
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "gram")
+    ends = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
+    counts = {
+        name: F.sum("times").over(commonest_first.rowsBetween(Window.unboundedPreceding, end))
+        for name, end in ends.items()
+    }
+    unspoilt = _unspoilt_chunks(size, min_similarity)
+    spare = unspoilt - _needed_chunks(size, min_similarity)
+    is_sought = (F.col("total") >= unspoilt) & (F.col("so_far") > spare)
+    return chunks.withColumns(counts).where(is_sought).drop("uses", *counts)
+
+
+def _passages(shared: DataFrame, chunks: DataFrame, outlines: DataFrame, keep: Store) -> DataFrame:
+    """Entries for sought chunks (`is_chunk`), and for their grams in wordings that are no longer.
 
-    return _in_passes(find_shared, keep)
+    Grams that much the same wordings have are one passage, which takes their place as `gram`. Two
+    lines then meet once for it, not once for each chunk. Merging can add meetings but lose none.
+    Places are counted from the gram's place in one of its holders, so a passage's agree.
+    """
+    held = shared.selectExpr("gram AS chunk", "xxhash64(node) AS ticket", "at")
+    both = held.unionByName(chunks.selectExpr("gram AS chunk", "size"), allowMissingColumns=True)
+    passages = both.groupBy("chunk").agg(
+        F.expr("xxhash64(min(ticket), max(ticket)) AS passage"),
+        F.min_by("at", "ticket").alias("anchor"),
+        F.max("size").alias("longest"),
+    )
+    passages = keep(passages.dropna(subset="longest"))
+    grams = chunks.selectExpr("gram", "node", "true AS is_chunk", "times", "first", "last").union(
+        shared.selectExpr("gram", "node", "false", "1L", "at", "at")
+    )
+    placed = _look_up(grams, passages).withColumns(
+        {"gram": F.col("passage"), **{end: F.expr(f"{end} - anchor") for end in ("first", "last")}}
+    )
+    described = placed.join(outlines.hint("shuffle_hash"), "node")
+    return _entries(described.where("size <= longest"), "is_chunk")
 
 
 def _side(frame: DataFrame, side: str) -> DataFrame:
     return frame.toDF(*(name if name == "gram" else f"{name}_{side}" for name in frame.columns))
 
 
+def _spellings(wordings: DataFrame, nodes: DataFrame) -> DataFrame:
+    wanted = splittable_join(wordings.select("node", "codes"), nodes, ["node"], "left_semi")
+    return wanted.select("node", _spelling(F.col("codes")).alias("spelling"))
+
+
+def _spellings_fit(min_similarity: float) -> Column:
+    longer = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
+    allowed = _allowed_edits(longer, min_similarity)
+    return F.call_function("levenshtein", F.col("spelling_a"), F.col("spelling_b"), allowed) >= 0
+
+
 def _confirm(pairs: DataFrame, wordings: DataFrame, similarity: float, keep: Store) -> DataFrame:
     """Those pairs `(node_a, node_b)` whose lines are similar enough, as links `(a, b)`."""
     pairs, count = store_and_count(pairs.select("node_a", "node_b"), "line-pairs")
     if not count:
         return pairs.toDF("a", "b")
     nodes = pairs.selectExpr("explode(array(node_a, node_b)) AS node").distinct()
-    suspects = splittable_join(wordings.select("node", "codes"), nodes, ["node"], "left_semi")
-    spellings = keep(suspects.select("node", _spelling(F.col("codes")).alias("spelling")))
+    spellings = keep(_spellings(wordings, nodes))
     pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node_a", "node_b")
     for side in "ab":
         pairs = splittable_join(pairs, _side(spellings, side), [f"node_{side}"])
-    longer = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
-    allowed = _allowed_edits(longer, similarity)
-    edits = F.call_function("levenshtein", F.col("spelling_a"), F.col("spelling_b"), allowed)
-    return pairs.where(edits >= 0).selectExpr("node_a AS a", "node_b AS b")
+    return pairs.where(_spellings_fit(similarity)).selectExpr("node_a AS a", "node_b AS b")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -238,18 +318,27 @@ def _outlines_fit(min_similarity: float) -> Column:
     """Whether sizes and vocabularies allow a link. Each word that the other lacks takes an edit."""
 
     def replaced(one: str, other: str) -> Column:
-        lacking = " + ".join(f"bit_count({half}_{one} & ~{half}_{other})" for half in _VOCABULARY)
+        lacking = " + ".join(f"bit_count({part}_{one} & ~{part}_{other})" for part in _VOCABULARY)
         return F.expr(f"{lacking} - greatest(size_{one} - size_{other}, 0)")
 
     return F.greatest(replaced("a", "b"), replaced("b", "a")) <= _spare_edits(min_similarity)
 
 
 def _leaders(holders: DataFrame) -> DataFrame:
-    """One wording, picked by hash, for each gram that many have."""
-    outline = ("node", "size", *_VOCABULARY)
-    picks = (F.min_by(name, F.xxhash64("node")).alias(name) for name in outline)
-    grams = holders.groupBy("gram").agg(*picks, F.count("*").alias("members"))
-    return grams.where(F.col("members") > _CROWD).drop("members")
+    """Two wordings for each gram that many of about one size have.
+
+    One is picked by hash, as a typical variant. The other is the shortest: lines that each add
+    words of their own to a passage are closest to the one that adds the fewest.
+    """
+    ticket = F.shiftrightunsigned(F.xxhash64("node"), 32)
+    picks = (
+        F.struct(*(F.min_by(name, order).alias(name) for name in _OUTLINE))
+        for order in (ticket, F.shiftleft(F.col("size").cast("long"), 32) + ticket)
+    )
+    crowds = holders.groupBy("gram", F.floor(F.log(_SIZE_STEP, "size"))).agg(
+        F.array(*picks).alias("picks"), F.count("*").alias("members")
+    )
+    return crowds.where(F.col("members") > _CROWD).select("gram", F.inline("picks"))
 
 
 def _leader_pairs(holders: DataFrame, leaders: DataFrame, min_similarity: float) -> DataFrame:
@@ -259,32 +348,54 @@ def _leader_pairs(holders: DataFrame, leaders: DataFrame, min_similarity: float)
     return fitting.select("node_a", "node_b").distinct()
 
 
-def _unsettled_pairs(members: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
+def _contested(members: DataFrame, keep: Store) -> DataFrame:
+    """The entries of the grams that several components have, with their number of `holders`.
+
+    Those of the component that holds a gram most often are `settled`; null unless it is a crowd.
+    """
+    sizes = members.groupBy("gram", "component").agg(F.expr("count_if(NOT is_chunk) AS held"))
+    grams = sizes.groupBy("gram").agg(
+        F.count("*").alias("components"),
+        F.sum("held").alias("holders"),
+        F.expr(f"if(max(held) > {_CROWD}, max_by(component, held), NULL) AS largest"),
+    )
+    contested = keep(grams.where("components > 1").drop("components"))
+    marked = splittable_join(members, contested, ["gram"])
+    return marked.withColumn("settled", F.expr("component = largest")).drop("largest")
+
+
+def _with_spelling(members: DataFrame, wordings: DataFrame, width: int, keep: Store) -> DataFrame:
+    """Add the `spelling` where a crowd's passage is so much of a line that outlines say little."""
+    is_long = F.expr(f"if(is_chunk, {width}, 1) * times") >= F.col("size") * _PASSAGE_SHARE
+    is_alike = is_long & F.expr(f"times > 1 AND holders > {_CROWD}")
+    alike = members.where(is_alike)
+    spellings = _spellings(wordings, keep(alike.select("node").distinct()))
+    spelt = keep(splittable_join(alike, spellings, ["node"]))
+    return spelt.unionByName(members.where(~is_alike), allowMissingColumns=True).drop("holders")
+
+
+def _unsettled_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of wordings that may be similar and are not yet in one component.
 
-    Those in the component of a gram's leader are `settled`, and are never paired with each other.
-    All unspoilt chunks of the longer wording, `a`, are in `b`, no further off than edits move them.
+    Entries that are `settled` are never paired with each other. All unspoilt chunks of the longer
+    wording, `a`, are in `b`, no further off than edits move them.
     """
     ordered = F.expr("size_a > size_b OR size_a = size_b AND node_a < node_b")
-    detour = F.expr("2 * greatest(first_b - last_a, first_a - last_b - (size_a - size_b))")
+    detour = F.expr("2 * greatest(first_b - last_a, first_a - last_b - (size_a - size_b), 0)")
     near = ordered & (detour <= _spare_edits(min_similarity))
     possible = near & _outlines_fit(min_similarity) & F.expr("component_a != component_b")
-    size = F.col("size_a")
-    unspoilt = F.ceil(size / _gram_width(min_similarity)) - _allowed_edits(size, min_similarity)
-    partners = F.expr("explode(if(settled, array(false), array(false, true)))")
-
-    def count_shared(share: Column) -> DataFrame:
-        part = keep(members.where(share))
-        chunks = part.where("is_chunk").withColumn("partners", partners)
-        holders = part.where("NOT is_chunk")
-        left = _side(chunks.withColumn("gram", F.xxhash64("gram", "partners")), "a")
-        right = _side(holders.withColumn("gram", F.xxhash64("gram", "settled")), "b")
-        pairs = tiled_join(left, right, ["gram"], possible)
-        counts = pairs.groupBy("node_a", "node_b", unspoilt.alias("needed"))
-        return counts.agg(F.expr("sum(least(times_a, times_b)) AS shared"))
+    possible &= F.coalesce(_spellings_fit(min_similarity), F.lit(True))
+    partners = F.expr("explode(if(NOT settled, array(false, true), array(false)))")
 
-    counts = _in_passes(count_shared, keep).groupBy("node_a", "node_b", "needed")
-    return counts.agg(F.sum("shared").alias("shared")).where("shared >= needed")
+    origin = F.expr(_first_chunk(_gram_width(min_similarity)))
+    members = members.withColumns({end: F.col(end) + origin for end in ("first", "last")})
+    chunks = members.where("is_chunk").withColumn("partners", partners)
+    holders = members.where("NOT is_chunk").fillna(False, "settled")
+    left = _side(chunks.withColumn("gram", F.xxhash64("gram", "partners")), "a")
+    right = _side(holders.withColumn("gram", F.xxhash64("gram", "settled")), "b")
+    pairs = tiled_join(left, right, ["gram"], possible).groupBy("node_a", "node_b", "size_a")
+    counts = pairs.agg(F.expr("sum(least(times_a, times_b)) AS shared"))
+    return counts.where(F.col("shared") >= _needed_chunks(F.col("size_a"), min_similarity))
 
 
 def _similar_groups(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
@@ -293,17 +404,19 @@ def _similar_groups(wordings: DataFrame, min_similarity: float, keep: Store) ->
     A linear number of comparisons connects nearly all variants of a common line. Comparing what is
     still apart after that gives the components that comparing every pair would.
     """
-    entries = _shared_grams(wordings, min_similarity, keep)
+    with temporary_store(wordings.sparkSession, "grams") as keep_briefly:
+        shared = _shared_grams(wordings, min_similarity, keep_briefly)
+        outlines = keep_briefly(_outlines(wordings))
+        chunks = keep_briefly(_sought_chunks(shared, outlines, min_similarity))
+        entries = keep(_passages(shared, chunks, outlines, keep_briefly))
     holders = entries.where("NOT is_chunk")
-    leaders = keep(_leaders(holders))
-    early = _leader_pairs(holders, leaders, min_similarity)
+    early = _leader_pairs(holders, keep(_leaders(holders)), min_similarity)
     groups = connected_components(_confirm(early, wordings, min_similarity, keep))
     groups = keep(groups.select("node", "component"))
 
-    leading = keep(_with_component(leaders, groups).selectExpr("gram", "component AS led"))
-    members = splittable_join(_with_component(entries, groups), leading, ["gram"], "left")
-    members = members.withColumn("settled", F.expr("component <=> led")).drop("led")
-    late = _unsettled_pairs(members, min_similarity, keep)
+    members = keep(_contested(_with_component(entries, groups), keep))
+    members = _with_spelling(members, wordings, _gram_width(min_similarity), keep)
+    late = _unsettled_pairs(members, min_similarity)
     late, count = store_and_count(_confirm(late, wordings, min_similarity, keep), "line-links")
     return connected_components(late.union(groups)) if count else groups
 

@@ -149,3 +149,31 @@ def test_lines_that_only_share_a_phrase_are_dismissed_before_any_shuffle(spark):
     outlines = dedup._outlines(dedup._occurrences(numbered(spark, [*texts, f"{texts[0]} too"])))
     pairs = dedup._side(outlines, "a").crossJoin(dedup._side(outlines, "b"))
     assert pairs.where("node_a < node_b").where(dedup._outlines_fit(0.8)).count() == 1
+
+
+def test_lines_around_one_passage_leave_a_few_pairs_each(spark, monkeypatch):
+    passage = " ".join(f"shared{at}" for at in range(60))
+    extras = [1 + line % 12 if line < 150 else 16 + line % 50 for line in range(900)]
+    texts = [
+        " ".join((*(f"w{line}x{at}" for at in range(extra)), passage))
+        for line, extra in enumerate(extras)
+    ]
+    stored, confirm = [], dedup._confirm
+
+    def counted(pairs, *others):
+        stored.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(dedup, "_confirm", counted)
+    found = by_id(deduplicate_lines(numbered(spark, texts)))
+    assert [line for line in range(900) if found[line].n_removed] == list(range(1, 150))
+    assert sum(stored) < 3 * 900
+
+
+def test_a_line_with_chunks_to_spare_does_not_seek_a_common_phrase(spark):
+    own_words = (" ".join(f"w{line}x{at}" for at in range(36)) for line in range(30))
+    texts = [f"as a matter of {words}" for words in own_words]
+    lines = dedup._occurrences(numbered(spark, [*texts, f"{texts[0]}s"])).localCheckpoint()
+    shared = dedup._shared_grams(lines, 0.8, lambda grams: grams)
+    sought = dedup._sought_chunks(shared, dedup._outlines(lines), 0.8)
+    assert [seekers for _, seekers in sought.groupBy("gram").count().collect()] == [2] * 8
