@@ -207,3 +207,16 @@ def test_plays_and_slots_are_shuffled_once_to_be_paired(spark, capsys):
 def test_the_examples_of_a_hit_are_spread_over_all_tasks(spark):
     per_task = with_program_means(spark).groupBy(F.spark_partition_id()).agg(F.count("mean"))
     assert max(count for _, count in rows(per_task)) < 20_000 / 4
+
+
+def test_a_sieve_of_a_million_keys_still_catches_few_others(spark):
+    caught, _ = Sieve(spark.range(1_000_000)).split(spark.range(900_000, 1_100_000))
+    assert caught.where("id < 1000000").count() == 100_000
+    assert caught.where("id >= 1000000").count() < 200
+
+
+def test_loaded_and_rejected_rows_share_one_key_check(spark, capsys):
+    values = [("a", 1), ("c", 1), ("c", 2)]
+    checked = check_primary_key(frame(spark, "key string, value int", values), "key")
+    assert "hashpartitioning" not in plan(checked, capsys)
+    assert rows(checked.where("broken_rule IS NULL"), "key") == [("a",)]
