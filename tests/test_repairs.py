@@ -150,3 +150,21 @@ def test_each_replayed_delivery_equals_the_batch_definitions(spark, awkward_dir)
         expected.append((number, *own, *stored, *catalog, failed or None))
     found = daily_delivery_run(spark, awkward_dir, [date.fromisoformat(day) for day in ends[1:3]])
     assert rows(found) == expected
+
+
+def test_a_day_is_run_again_against_its_own_slots_only(spark, tmp_path, monkeypatch):
+    overnight = {"schedule_id": "overnight", "broadcast_start": "2025-03-08 23:00:00"}
+    later = {"broadcast_start": "2025-03-12 20:00:00", "broadcast_end": "2025-03-12 21:00:00"}
+    schedule = raw(spark, "broadcast_schedule", overnight, later)
+    events = raw(spark, "viewing_events", {"event_type": "linear"}).drop("load_date")
+    metadata, outputs = raw(spark, "program_metadata", {}), Outputs(str(tmp_path))
+    ingest.ingest(events, schedule, metadata, outputs)
+    undated = raw(spark, "viewing_events", {"start_time": None})
+    assert backfill.touched_days(undated, schedule) == {None}
+
+    merged, airtime = [], ingest.airtime
+    monkeypatch.setattr(ingest, "airtime", lambda slots: merged.append(slots) or airtime(slots))
+    run = backfill.PublishedRun(outputs, schedule, metadata)
+    run.add(events, "late", backfill.touched_days(events, schedule))
+    assert [rows(slots, "schedule_id") for slots in merged] == [[("overnight",)]] * 2
+    assert rows(run.dataset("valid_events"), "has_schedule_match") == [(True,)] * 2
