@@ -11,7 +11,7 @@ from airtally.jobs import backfill, daily, ingest, reporting, runs
 from airtally.jobs.corrections import CorrectedEvents
 from airtally.jobs.layout import Delivery, Outputs
 from airtally.jobs.warehouse import Warehouse
-from airtally.operators import gate
+from airtally.operators import gate, matching
 from airtally.plans import named_queries
 from tests.support import DAY, EVENTS, HEADER, data_files, deliver, frame, raw, rows
 
@@ -281,3 +281,18 @@ def test_queries_leave_no_database_and_no_view_with_another_meaning(spark, awkwa
     assert named_queries()["warehouse_top_programs"](spark, awkward_dir).count() == 3
     assert rows(spark.table("stg_viewing_events")) == staged
     assert spark.catalog.listDatabases() == databases
+
+
+def test_events_are_matched_and_grouped_without_time_texts_or_verdicts(spark, monkeypatch):
+    sent = []
+
+    def watched(step):
+        return lambda events, *others: sent.append(events) or step(events, *others)
+
+    monkeypatch.setattr(matching, "flag_schedule_match", watched(matching.flag_schedule_match))
+    monkeypatch.setattr(ingest, "in_day_lots", watched(ingest.in_day_lots))
+    with ingest.event_datasets(*(raw(spark, table, {}) for table in ingest.INPUTS)) as datasets:
+        valid = rows(datasets["valid_events"], "start_time", "is_valid")
+    assert valid == [(f"{DAY} 20:00:00", True)]
+    assert [rows(events, "start_time", "end_time") for events in sent] == [[(None, None)]] * 2
+    assert not any("validation_reasons" in events.columns for events in sent)
