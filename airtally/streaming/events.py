@@ -101,7 +101,9 @@ class LateEventRouting(StreamingJob):
             .otherwise(on_time)
         )
         with cached(batch):
-            events = splittable_join(batch, self._cutoffs(batch, version), ["load_date"], "left")
+            # A row per day is always small. A shuffle would bring each whole load to one task.
+            cutoffs = F.broadcast(self._cutoffs(batch, version))
+            events = splittable_join(batch, cutoffs, ["load_date"], "left")
             writes = (
                 partial(output.append, events.where(route == name), version)
                 for name, output in self.routes.items()

@@ -125,3 +125,12 @@ def test_batches_can_be_limited_and_run_with_adaptive_execution(spark, tmp_path)
     job = Probe(spark, str(tmp_path / "out"), raw(spark, SCHEDULE, {}))
     job.drain(*job.read_landing(str(tmp_path), files_per_batch=1))
     assert adaptive == ["true", "true"]
+
+
+def test_a_load_is_routed_by_the_tasks_that_read_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = events.LateEventRouting(session, str(tmp_path))
+    job.write_batch(job.transform(raw(session, EVENTS, *[{}] * 40).repartition(4)), 1)
+    stored = job.routes["on_time_events"].read().select(F.input_file_name().alias("file"))
+    assert stored.count() == 40 and stored.distinct().count() == 4
