@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import DAY, HOUR
 from airtally.operators.intervals import BUCKET, bucket_of, copy_to_buckets, coverage, join_at
 from airtally.operators.joins import splittable_join, tiled_join
+from airtally.operators.sieve import Sieve
 from airtally.policy import SlotBounds
 
 PLAY_SPAN = ("start_time_ts", "end_time_ts")
@@ -86,6 +87,17 @@ def with_first_match_date(events: DataFrame, schedule: DataFrame) -> DataFrame:
     return splittable_join(events, first, moment, "left")
 
 
+def events_near(events: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The events that start in an hour in which their program airs, and a few others by chance.
+
+    No event is shuffled, so a handful of slots can be matched to a long history of viewing.
+    """
+    hours = copy_to_buckets(schedule, *SLOT_SPAN, HOUR)
+    keys = hours.select(*AIRED_PROGRAM, BUCKET).toDF(*EVENT_TO_SLOT, BUCKET)
+    near, _ = Sieve(keys).split(events.withColumn(BUCKET, bucket_of("start_time_ts", HOUR)))
+    return near.drop(BUCKET)
+
+
 def event_slot_pairs(events: DataFrame, schedule: DataFrame) -> DataFrame:
     """One row per linear event and slot that it matches."""
     plays = linear_events(events).select("event_id", "tenant", "content_id", "start_time_ts")

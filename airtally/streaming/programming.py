@@ -10,6 +10,7 @@ from airtally.operators.matching import (
     EVENT_TO_SLOT,
     SLOT_SPAN,
     event_slot_pairs,
+    events_near,
     linear_events,
 )
 from airtally.operators.overlaps import CHANNEL
@@ -87,7 +88,7 @@ class ScheduleMatching(StreamingJob):
         played = days_reaching(new_plays, "start_time_ts", "start_time_ts")
         aired = days_reaching(new_slots, *SLOT_SPAN)
         slots = self._slots.read(version + 1, new_slots.schema, played)
-        waiting = self._plays.read(version, new_plays.schema, aired)
+        waiting = events_near(self._plays.read(version, new_plays.schema, aired), new_slots)
         by_play, by_slot = event_slot_pairs(new_plays, slots), event_slot_pairs(waiting, new_slots)
         self.matches.append(by_play.union(by_slot), version)
 

@@ -10,6 +10,7 @@ from airtally.operators.overlaps import schedule_overlaps, worst_first
 from airtally.operators.staging import stage_schedule
 from airtally.plans.broadcast import schedule_conflict_clusters
 from airtally.plans.definitions import definition
+from airtally.streaming import programming
 from tests.awkward import write_tables
 from tests.support import DAY, assert_matches_sql, at, frame, raw, records, rows
 
@@ -96,3 +97,20 @@ def test_two_links_per_slot_give_the_same_clusters_as_all_pairs(spark, tmp_path)
     write_tables(tmp_path, {"broadcast_schedule": records("broadcast_schedule", *slots)})
     clusters = schedule_conflict_clusters(spark, str(tmp_path)).toArrow()
     assert_matches_sql(clusters, definition("schedule_conflict_clusters"), str(tmp_path))
+
+
+def test_a_late_slot_is_joined_only_to_the_plays_of_its_program(spark, tmp_path, monkeypatch):
+    joined, pair = [], programming.event_slot_pairs
+
+    def counted(plays, slots):
+        joined.append(plays.count())
+        return pair(plays, slots)
+
+    monkeypatch.setattr(programming, "event_slot_pairs", counted)
+    live = ({"event_type": "linear", "content_id": f"p{number}"} for number in range(50))
+    plays, slots = raw(spark, "viewing_events", *live), raw(spark, "broadcast_schedule", {})
+    job = programming.ScheduleMatching(spark, str(tmp_path))
+    job.write_batch(job.transform(plays, slots.limit(0)), 1)
+    job.write_batch(job.transform(plays.limit(0), slots), 2)
+    assert rows(job.result(), "content_id", "schedule_id") == [("p1", "s1")]
+    assert joined == [50, 0, 0, 1]
