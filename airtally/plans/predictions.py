@@ -1,5 +1,7 @@
 """Queries that train a model on the earlier data and apply it to the rest."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,40 @@ from airtally.models import (
 )
 from airtally.operators.matching import PLAY_SPAN
 from airtally.plans.datasets import Datasets
+from airtally.session import shuffles_sized_for
 from airtally.workspace import scratch_folder, store
 
 # The first day of the viewing, and of the catalog, that models do not learn from by default.
 VIEWING_CUTOFF = date(2025, 3, 31)
 CATALOG_CUTOFF = date(2025, 2, 15)
 
+_TASK_PLAYS = 250_000
+
+
+@contextmanager
+def _sized_for_plays(spark: SparkSession, data_dir: str) -> Iterator[Datasets]:
+    """The datasets, for a model with an example per play. More plays make more tasks."""
+    data = Datasets(spark, data_dir)
+    with shuffles_sized_for(spark, data.raw("viewing_events").count(), _TASK_PLAYS):
+        yield data
+
 
 def predict_completion(
     spark: SparkSession, data_dir: str, cutoff: date = VIEWING_CUTOFF
 ) -> DataFrame:
     """The probability that each play from the cutoff on is watched to the end."""
-    enriched = Datasets(spark, data_dir).enriched()
-    return plays.predict_completion(enriched, cutoff, scratch_folder(spark, "completion"))
+    folder = scratch_folder(spark, "completion")
+    with _sized_for_plays(spark, data_dir) as data:
+        return plays.predict_completion(data.enriched(), cutoff, folder)
 
 
 def impute_missing_end_times(
     spark: SparkSession, data_dir: str, cutoff: date = VIEWING_CUTOFF
 ) -> DataFrame:
     """Estimated minutes for the plays that lack only their end, and for held-out valid ones."""
-    data, folder = Datasets(spark, data_dir), scratch_folder(spark, "imputation")
-    return plays.impute_minutes(data.validated(), data.programs(), cutoff, folder)
+    folder = scratch_folder(spark, "imputation")
+    with _sized_for_plays(spark, data_dir) as data:
+        return plays.impute_minutes(data.validated(), data.programs(), cutoff, folder)
 
 
 def predict_viewer_churn(

@@ -43,6 +43,17 @@ def partitions_for(spark: SparkSession, rows: int, task_rows: int) -> int:
     return max(1, ceil(rows / task_rows), min(shuffle_partitions(spark), 10 * rows // task_rows))
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int, task_rows: int) -> Iterator[None]:
+    """Within the block, the session's shuffles give a task at most about `task_rows` of `rows`."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", max(before, ceil(rows / task_rows)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -14,8 +14,10 @@ from airtally.models import anomalies, churn, forecast, genres, plays, recommend
 from airtally.models.linear import LinearModel
 from airtally.operators.dimension import change_history
 from airtally.operators.staging import stage_schedule, stage_snapshots
+from airtally.plans import predictions as queries
 from airtally.plans.datasets import Datasets
 from airtally.plans.predictions import CATALOG_CUTOFF, VIEWING_CUTOFF
+from airtally.session import shuffle_partitions
 from airtally.workspace import store
 from tests.support import at, frame, raw, rows
 
@@ -223,3 +225,13 @@ def test_planted_accounts_are_flagged_for_the_right_cause(spark):
         ("robot", "AUTOMATED"),
         ("shared", "SHARED"),
     ]
+
+
+def test_more_plays_are_modelled_in_more_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(queries, "_TASK_PLAYS", 1)
+    for model in ("predict_completion", "impute_minutes"):
+        monkeypatch.setattr(plays, model, lambda *_: shuffle_partitions(spark))
+    before, count = shuffle_partitions(spark), Datasets(spark, awkward_dir).events().count()
+    assert queries.predict_completion(spark, awkward_dir) == count > before
+    assert queries.impute_missing_end_times(spark, awkward_dir) == count
+    assert shuffle_partitions(spark) == before
