@@ -6,13 +6,17 @@ enough. Of each connected group, one occurrence stays.
 Candidates come from a pigeonhole join that loses no pair. A gram is a run of four words, and a
 line's chunks are those of its grams that cut it into pieces. An edit spoils at most one chunk, and
 a line has more chunks than it may have edits. The others are grams of every similar, shorter line.
-A line with chunks to spare does not look up its commonest, which cause most meetings by chance.
+
+A rare chunk, one that is used once or twice, names its lines, which gives their pairs at once. Only
+common chunks can make crowds, and only they go through the steps that keep a crowd's pairs few. A
+line with chunks to spare does not look up its commonest, which cause most meetings by chance.
 
 Words travel as numbers, and grams as hashes. Lines that only share a common phrase or passage are
 told apart inside the join, so those pairs are neither shuffled nor stored.
 """
 
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +33,7 @@ from airtally.operators.joins import splittable_join, tiled_join
 from airtally.session import shuffle_partitions
 from airtally.workspace import Store, store, store_and_count, temporary_store
 
-_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+_WORD = r"[a-z[\p{L}\p{M}\p{N}]]+"
 _RUN = 15
 _EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
 _BOTH_HALVES = 0x1_0000_0001
@@ -40,11 +44,14 @@ _WORDING = ["digest", "second_digest"]
 _VOCABULARY = [f"words{part}" for part in range(4)]
 _OUTLINE = ["node", "size", *_VOCABULARY]
 _CODE_BYTES = 3
+_IS_COMMON = "uses > 2"
+_OWNERS = ("low", "high")
 # These only shape the work. The result is the same whatever their values.
 _GRAM_PASSES = 4
 _CROWD = 8
 _SIZE_STEP = 1.25
 _PASSAGE_SHARE = 1 / 8
+_SAMPLE_STEP = 32
 
 
 def _words(line: Column) -> Column:
@@ -94,8 +101,12 @@ def with_simhash(lines: DataFrame) -> DataFrame:
 
 
 def _spelling(codes: Column) -> Column:
-    """A character for each word's code, so that `levenshtein` counts edits of words."""
-    digits = F.regexp_replace(F.hex(codes), "." * 2 * _CODE_BYTES, "00$0")
+    """A character for each word's code, so that `levenshtein` counts edits of words.
+
+    A code's second hex digit picks the Unicode plane. Plane 0 has gaps, so 16 stands in for it.
+    """
+    marked = F.regexp_replace(F.hex(codes), "1(.....)", "-$1")
+    digits = F.replace(F.replace(marked, F.lit("-0"), F.lit("0010")), F.lit("-"), F.lit("000"))
     return F.decode(F.unhex(digits), "UTF-32")
 
 
@@ -115,7 +126,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     place = F.struct("document", "line").alias("place")
     worded = lines.select(place, computed_once(words=_words(F.col("text"))))
     size = F.size("words")
-    digits = f"lpad(hex({0x10000} + (xxhash64(word) & {0xFFFFF})), {2 * _CODE_BYTES}, '0')"
+    digits = f"hex({0x100000} | (xxhash64(word) & {0xFFFFF}))"
     return worded.where(size > 0).select(
         "place",
         F.monotonically_increasing_id().alias("node"),
@@ -145,16 +156,20 @@ def _first_chunk(width: int) -> str:
 
 
 def _grams(wordings: DataFrame, width: int, starts: str) -> DataFrame:
-    """`(gram, node, at)` for each of `starts`, with `at` counted from the line's first chunk.
+    """`(gram, node, spot)` for each of `starts`. A spot is the line's size and the start in one.
 
-    A gram may reach beyond either end of its line.
+    A gram may reach beyond either end of its line, and start one word before it.
     """
     margin = F.lit(bytes(_CODE_BYTES * width))
-    codes, origin = F.concat(margin, "codes", margin), F.expr(_first_chunk(width))
-    padded = wordings.select("node", "size", computed_once(codes=codes, origin=origin))
-    placed = padded.selectExpr("node", "codes", "origin", f"explode({starts}) AS at")
+    padded = wordings.select("node", "size", computed_once(codes=F.concat(margin, "codes", margin)))
+    placed = padded.selectExpr("*", f"explode({starts}) AS at")
     gram = f"substring(codes, {_CODE_BYTES} * (at + {width}) + 1, {_CODE_BYTES * width})"
-    return placed.selectExpr(f"xxhash64({gram}) AS gram", "node", "at - origin AS at")
+    spot = "shiftleft(bigint(size), 32) | (at + 1)"
+    return placed.selectExpr(f"xxhash64({gram}) AS gram", "node", f"{spot} AS spot")
+
+
+def _size_and_start(spot: str) -> tuple[Column, Column]:
+    return F.expr(f"int(shiftright({spot}, 32))"), F.expr(f"int({spot} & {2**32 - 1}) - 1")
 
 
 def _outlines(wordings: DataFrame) -> DataFrame:
@@ -186,9 +201,19 @@ def _unspoilt_chunks(size: Column, min_similarity: float) -> Column:
     return F.ceil(size / _gram_width(min_similarity)) - _allowed_edits(size, min_similarity)
 
 
+def _rare_quota(unspoilt: Column) -> Column:
+    """How many rare chunks make a pair, whatever common ones it has."""
+    return F.ceil(unspoilt / 4)
+
+
+def _common_quota(unspoilt: Column) -> Column:
+    """How many unspoilt chunks are common if the rare ones fall short of their quota."""
+    return unspoilt - _rare_quota(unspoilt) + 1
+
+
 def _needed_chunks(size: Column, min_similarity: float) -> Column:
     """How many of those must be found. The line can spare as many chunks as there are others."""
-    return F.ceil(_unspoilt_chunks(size, min_similarity) / 3)
+    return F.ceil(_common_quota(_unspoilt_chunks(size, min_similarity)) / 3)
 
 
 def _look_up(grams: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -197,27 +222,68 @@ def _look_up(grams: DataFrame, chunks: DataFrame) -> DataFrame:
     return grams.join(chunks.hint("shuffle_hash"), same).drop("chunk")
 
 
+def _chunk_owners(chunks: DataFrame) -> DataFrame:
+    """Each `chunk` and its `uses`. A rare one has a node and a spot for each; other spots are 0."""
+    first_spot = "min_by(spot, node)"
+    return chunks.groupBy(F.col("gram").alias("chunk")).agg(
+        F.count("*").alias("uses"),
+        F.min("node").alias("node_low"),
+        F.expr(f"if(count(*) <= 2, {first_spot}, 0) AS spot_low"),
+        F.expr("if(count(*) = 2, max(node), 0) AS node_high"),
+        F.expr(f"if(count(*) = 2, bit_xor(spot) ^ {first_spot}, 0) AS spot_high"),
+    )
+
+
 def _shared_grams(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
-    """The grams that are a chunk of another wording, with the number of `uses` as a chunk.
+    """The grams that are a common chunk, or a rare one of a wording that they could link to.
 
-    Where one wording is the chunk's `sole_owner`, it has the chunk from `first` to `last`. One
-    share of the grams is done after another, so that the shuffles take less disk.
+    `uses` counts a gram's uses as a chunk, and `at` its words from the line's first chunk. Such
+    a wording is in `node_low` or `node_high`: it is no shorter, and has the chunk within reach of
+    its edits. One share of the grams is done after another, so that the shuffles take less disk.
     """
+    size, start = _size_and_start("spot")
+    at = start - F.expr(_first_chunk(_gram_width(min_similarity)))
+    partners = {}
+    for owner in _OWNERS:
+        longer, chunk_start = _size_and_start(f"spot_{owner}")
+        shift, node = chunk_start - start, F.col(f"node_{owner}")
+        edits = F.abs(shift) + F.abs(longer - size - shift)
+        in_reach = (longer >= size) & (edits <= _allowed_edits(longer, min_similarity))
+        partners[f"node_{owner}"] = F.when((node != F.col("node")) & in_reach, node)
+        partners[f"size_{owner}"] = longer
 
     def find_shared(share: Column) -> DataFrame:
-        chunks = _chunks(wordings, min_similarity).where(share)
-        sole = {"sole_owner": "min(node)", "first": "min(at)", "last": "max(at)"}
-        owners = chunks.groupBy(F.col("gram").alias("chunk")).agg(
-            F.count("*").alias("uses"),
-            *(F.expr(f"if(min(node) = max(node), {v}, -1) AS {name}") for name, v in sole.items()),
-        )
-        grams = _all_grams(wordings, min_similarity).where(share)
-        return keep(_look_up(grams, owners).where("node != sole_owner"))
+        owners = _chunk_owners(_chunks(wordings, min_similarity).where(share))
+        found = _look_up(_all_grams(wordings, min_similarity).where(share), owners)
+        found = found.withColumn("size", size).withColumns({"at": at, **partners}).drop("spot")
+        return keep(found.where(f"{_IS_COMMON} OR coalesce(node_low, node_high) IS NOT NULL"))
 
     shares = (F.pmod("gram", _GRAM_PASSES) == number for number in range(_GRAM_PASSES))
     return reduce(DataFrame.union, map(find_shared, shares))
 
 
+def _rare_pairs(shared: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs `(node_a, node_b)` that share enough rare chunks. A gram gives two at most."""
+    owners = ", ".join(f"node_{owner}, size_{owner}" for owner in _OWNERS)
+    met = shared.selectExpr("node AS node_b", "size", f"stack(2, {owners}) AS (node_a, size_a)")
+    met = met.dropna(subset="node_a").where("size_a > size OR node_a < node_b")
+    quota = _rare_quota(_unspoilt_chunks(F.col("size_a"), min_similarity))
+    counts = met.groupBy("node_a", "node_b", "size_a").count()
+    return counts.where(F.col("count") >= quota).select("node_a", "node_b")
+
+
+def _candidates(
+    wordings: DataFrame, rare_pairs: DataFrame, common: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The wordings that are in a pair, or have enough common grams for a line of their size."""
+    # Unlike `_unspoilt_chunks`, this bound never falls as a line grows.
+    per_word = 1 / _gram_width(min_similarity) - (1 - min_similarity)
+    quota = _common_quota(F.ceil(F.col("size") * per_word - 1e-6))
+    holders = common.groupBy("node", "size").count().where(F.col("count") >= quota)
+    nodes = holders.select("node").union(rare_pairs.selectExpr("explode(array(node_a, node_b))"))
+    return wordings.join(nodes.distinct().hint("shuffle_hash"), "node", "left_semi")
+
+
 def _entries(grams: DataFrame, *also_by: str) -> DataFrame:
     """A wording's outline, and how many `times` it has a `gram`, from `first` to `last`."""
     return grams.groupBy(*_OUTLINE, "gram", *also_by).agg(
@@ -228,14 +294,10 @@ def _entries(grams: DataFrame, *also_by: str) -> DataFrame:
 def _sought_chunks(shared: DataFrame, outlines: DataFrame, min_similarity: float) -> DataFrame:
     """Entries for the shared chunks of wordings that have enough, less those that they can spare."""
     width, size = _gram_width(min_similarity), F.col("size")
-    of_one = shared.where("sole_owner >= 0").selectExpr(
-        "gram", "uses", "sole_owner AS node", "uses AS times", "first", "last"
-    )
-    of_several = shared.where(f"sole_owner < 0 AND at % {width} = 0").selectExpr(
-        "gram", "uses", "node", "1L", "at", "at"
+    owned = shared.where(f"at % {width} = 0").selectExpr(
+        "gram", "uses", "node", "1L AS times", "at AS first", "at AS last"
     )
     editable = outlines.where(_allowed_edits(size, min_similarity) > 0)
-    owned = of_one.distinct().union(of_several)
     chunks = _entries(owned.join(editable.hint("shuffle_hash"), "node"), "uses")
 
     commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "gram")
@@ -244,9 +306,9 @@ def _sought_chunks(shared: DataFrame, outlines: DataFrame, min_similarity: float
         name: F.sum("times").over(commonest_first.rowsBetween(Window.unboundedPreceding, end))
         for name, end in ends.items()
     }
-    unspoilt = _unspoilt_chunks(size, min_similarity)
-    spare = unspoilt - _needed_chunks(size, min_similarity)
-    is_sought = (F.col("total") >= unspoilt) & (F.col("so_far") > spare)
+    quota = _common_quota(_unspoilt_chunks(size, min_similarity))
+    spare = quota - _needed_chunks(size, min_similarity)
+    is_sought = (F.col("total") >= quota) & (F.col("so_far") > spare)
     return chunks.withColumns(counts).where(is_sought).drop("uses", *counts)
 
 
@@ -291,7 +353,10 @@ def _spellings_fit(min_similarity: float) -> Column:
 
 
 def _confirm(pairs: DataFrame, wordings: DataFrame, similarity: float, keep: Store) -> DataFrame:
-    """Those pairs `(node_a, node_b)` whose lines are similar enough, as links `(a, b)`."""
+    """Those pairs `(node_a, node_b)` whose lines are similar enough, as links `(a, b)`.
+
+    A check takes longer the more edits it allows, so one with a quarter of them goes first.
+    """
     pairs, count = store_and_count(pairs.select("node_a", "node_b"), "line-pairs")
     if not count:
         return pairs.toDF("a", "b")
@@ -300,7 +365,8 @@ def _confirm(pairs: DataFrame, wordings: DataFrame, similarity: float, keep: Sto
     pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node_a", "node_b")
     for side in "ab":
         pairs = splittable_join(pairs, _side(spellings, side), [f"node_{side}"])
-    return pairs.where(_spellings_fit(similarity)).selectExpr("node_a AS a", "node_b AS b")
+    fit = _spellings_fit(1 - (1 - similarity) / 4) | _spellings_fit(similarity)
+    return pairs.where(fit).selectExpr("node_a AS a", "node_b AS b")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -371,14 +437,15 @@ def _with_spelling(members: DataFrame, wordings: DataFrame, width: int, keep: St
     alike = members.where(is_alike)
     spellings = _spellings(wordings, keep(alike.select("node").distinct()))
     spelt = keep(splittable_join(alike, spellings, ["node"]))
-    return spelt.unionByName(members.where(~is_alike), allowMissingColumns=True).drop("holders")
+    return spelt.unionByName(members.where(~is_alike), allowMissingColumns=True)
 
 
-def _unsettled_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+def _unsettled_pairs(members: DataFrame, min_similarity: float, one_in: int = 1) -> DataFrame:
     """The pairs of wordings that may be similar and are not yet in one component.
 
     Entries that are `settled` are never paired with each other. All unspoilt chunks of the longer
-    wording, `a`, are in `b`, no further off than edits move them.
+    wording, `a`, are in `b`, no further off than edits move them. One pair in `one_in` meets: a
+    wording draws a lot for each side, and the lots are part of the join key.
     """
     ordered = F.expr("size_a > size_b OR size_a = size_b AND node_a < node_b")
     detour = F.expr("2 * greatest(first_b - last_a, first_a - last_b - (size_a - size_b), 0)")
@@ -389,36 +456,68 @@ def _unsettled_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
 
     origin = F.expr(_first_chunk(_gram_width(min_similarity)))
     members = members.withColumns({end: F.col(end) + origin for end in ("first", "last")})
-    chunks = members.where("is_chunk").withColumn("partners", partners)
-    holders = members.where("NOT is_chunk").fillna(False, "settled")
-    left = _side(chunks.withColumn("gram", F.xxhash64("gram", "partners")), "a")
-    right = _side(holders.withColumn("gram", F.xxhash64("gram", "settled")), "b")
+    chunks = members.where("is_chunk").withColumn("partners", partners).drop("holders")
+    holders = members.where("NOT is_chunk").fillna(False, "settled").drop("holders")
+    lot_a, lot_b = (F.pmod(F.xxhash64("node", F.lit(side)), one_in) for side in "ab")
+    left = _side(chunks.withColumn("gram", F.xxhash64("gram", "partners", lot_a)), "a")
+    right = _side(holders.withColumn("gram", F.xxhash64("gram", "settled", lot_b)), "b")
     pairs = tiled_join(left, right, ["gram"], possible).groupBy("node_a", "node_b", "size_a")
     counts = pairs.agg(F.expr("sum(least(times_a, times_b)) AS shared"))
     return counts.where(F.col("shared") >= _needed_chunks(F.col("size_a"), min_similarity))
 
 
-def _similar_groups(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
-    """The connected components of similar wordings: `(node, component)`.
+def _components(links: DataFrame, keep: Store) -> DataFrame:
+    return keep(connected_components(links).select("node", "component"))
+
+
+def _settle_crowds(
+    entries: DataFrame, wordings: DataFrame, min_similarity: float, keep: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Connect most variants of common lines by few links: `(groups, entries still contested)`.
+
+    Leaders miss the variants that resemble each other but no leader. Ever larger samples of a
+    crowd's pairs connect those. A sample of one pair in `k` leaves about `k` links per wording
+    between its components at most (Karger, Klein and Tarjan, 1995), and the next sees few of them.
+    """
+    holders = entries.where("NOT is_chunk")
+    pairs = _leader_pairs(holders, keep(_leaders(holders)), min_similarity)
+    groups = _components(_confirm(pairs, wordings, min_similarity, keep), keep)
+    members = keep(_contested(_with_component(entries, groups), keep))
+    largest = members.agg(F.max("holders")).first()[0] or 0
+    members = _with_spelling(members, wordings, _gram_width(min_similarity), keep)
+
+    for power in range(int(log(max(largest / 4, 1), _SAMPLE_STEP)), 0, -1):
+        one_in = _SAMPLE_STEP**power
+        pairs = _unsettled_pairs(members.where(F.col("holders") > one_in), min_similarity, one_in)
+        links = _confirm(pairs, wordings, min_similarity, keep)
+        links, count = store_and_count(links, "line-links")
+        # A few links are cheaper to find again than to merge now.
+        if count * _SAMPLE_STEP > largest * _CROWD:
+            groups = _components(links.union(groups), keep)
+            entries = members.drop("component", "holders", "settled")
+            members = keep(_contested(_with_component(entries, groups), keep))
+    return groups, members
+
+
+def _variants(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
+    """`(node, place, component)` for the wordings that are similar to another.
 
     A linear number of comparisons connects nearly all variants of a common line. Comparing what is
     still apart after that gives the components that comparing every pair would.
     """
     with temporary_store(wordings.sparkSession, "grams") as keep_briefly:
         shared = _shared_grams(wordings, min_similarity, keep_briefly)
+        rare, common = keep(_rare_pairs(shared, min_similarity)), shared.where(_IS_COMMON)
+        wordings = keep(_candidates(wordings, rare, common, min_similarity))
         outlines = keep_briefly(_outlines(wordings))
-        chunks = keep_briefly(_sought_chunks(shared, outlines, min_similarity))
-        entries = keep(_passages(shared, chunks, outlines, keep_briefly))
-    holders = entries.where("NOT is_chunk")
-    early = _leader_pairs(holders, keep(_leaders(holders)), min_similarity)
-    groups = connected_components(_confirm(early, wordings, min_similarity, keep))
-    groups = keep(groups.select("node", "component"))
-
-    members = keep(_contested(_with_component(entries, groups), keep))
-    members = _with_spelling(members, wordings, _gram_width(min_similarity), keep)
-    late = _unsettled_pairs(members, min_similarity)
-    late, count = store_and_count(_confirm(late, wordings, min_similarity, keep), "line-links")
-    return connected_components(late.union(groups)) if count else groups
+        chunks = keep_briefly(_sought_chunks(common, outlines, min_similarity))
+        entries = keep(_passages(common, chunks, outlines, keep_briefly))
+    groups, members = _settle_crowds(entries, wordings, min_similarity, keep)
+    pairs = _unsettled_pairs(members, min_similarity).select(rare.columns).union(rare).distinct()
+    links, count = store_and_count(_confirm(pairs, wordings, min_similarity, keep), "line-links")
+    if count:
+        groups = connected_components(links.union(groups)).select(groups.columns)
+    return splittable_join(wordings.select("node", "place"), groups, ["node"])
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -431,9 +530,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
             lines = keep_briefly(_occurrences(docs))
             copies = store(_exact_copies(lines), "copied-lines")
             wordings = keep(_wordings(lines, copies, min_similarity))
-        groups = _similar_groups(wordings, min_similarity, keep)
-        variants = splittable_join(wordings.select("node", "place"), groups, ["node"])
-        variants = store(variants, "line-variants")
+        variants = store(_variants(wordings, min_similarity, keep), "line-variants")
     firsts = variants.groupBy("component").agg(F.min("place").alias("first"))
     later = splittable_join(variants, firsts, ["component"]).where("place != first")
     return copies.select("place.*").union(later.select("place.*"))

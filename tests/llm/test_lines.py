@@ -177,3 +177,49 @@ def test_a_line_with_chunks_to_spare_does_not_seek_a_common_phrase(spark):
     shared = dedup._shared_grams(lines, 0.8, lambda grams: grams)
     sought = dedup._sought_chunks(shared, dedup._outlines(lines), 0.8)
     assert [seekers for _, seekers in sought.groupBy("gram").count().collect()] == [2] * 8
+
+
+def rows_passed_to(monkeypatch, name: str) -> list[int]:
+    """A list that gets the number of rows in the first argument of each call of a step."""
+    counts, step = [], getattr(dedup, name)
+
+    def counted(frame, *others):
+        counts.append(frame.count())
+        return step(frame, *others)
+
+    monkeypatch.setattr(dedup, name, counted)
+    return counts
+
+
+def test_variants_that_resemble_no_leader_are_not_linked_in_all_pairs(spark, monkeypatch):
+    passage, leaders = " ".join(f"shared{at}" for at in range(19)), dedup._leaders
+    texts = [f"{passage} w{line}" for line in range(600)]
+    monkeypatch.setattr(dedup, "_leaders", lambda holders: leaders(holders).limit(0))
+    pairs = rows_passed_to(monkeypatch, "_confirm")
+    found = by_id(deduplicate_lines(numbered(spark, texts)))
+    assert [line for line in range(600) if not found[line].n_removed] == [0]
+    assert sum(pairs) < 16 * 600
+
+
+def test_lines_with_a_single_variant_skip_the_steps_for_crowds(spark, monkeypatch):
+    own_words = [" ".join(f"w{line}x{at}" for at in range(39)) for line in range(20)]
+    texts = [f"{words} {ending}" for ending in ("one", "other") for words in own_words]
+    grams = rows_passed_to(monkeypatch, "_passages")
+    found = by_id(deduplicate_lines(numbered(spark, texts)))
+    assert [found[line].n_removed for line in range(40)] == [0] * 20 + [1] * 20
+    assert grams == [0]
+
+
+def test_a_variant_is_found_however_many_of_its_unspoilt_chunks_are_common(spark):
+    # Deliberately corrupted lines, made up for the test: 40 edits leave 10 of 50 chunks.
+    originals, variants, quotes = [], [], []
+    for common in range(11):
+        words = [f"w{common}x{at}" for at in range(200)]
+        originals.append(" ".join(words))
+        for quote in range(3):
+            own = [f"q{common}x{quote}x{at}" for at in range(40)]
+            quotes.append(" ".join(words[: 4 * common] + own))
+        words[41::4] = [f"e{common}x{at}" for at in range(40)]
+        variants.append(" ".join(words))
+    found = by_id(deduplicate_lines(numbered(spark, [*originals, *variants, *quotes])))
+    assert sorted(line for line, row in found.items() if row.n_removed) == list(range(11, 22))
