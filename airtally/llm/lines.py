@@ -16,7 +16,8 @@ told apart inside the join, so those pairs are neither shuffled nor stored.
 """
 
 from functools import reduce
-from math import log
+from math import ceil, log
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ from airtally.operators.joins import splittable_join, tiled_join
 from airtally.session import shuffle_partitions
 from airtally.workspace import Store, store, store_and_count, temporary_store
 
-_WORD = r"[a-z[\p{L}\p{M}\p{N}]]+"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+# Words with the blanks between them. Listed characters are quickest to test, so they come first.
+_PHRASE = rf"{_LETTER}[[{ascii_lowercase} ]{_LETTER}]*(?<! )"
 _RUN = 15
 _EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
 _BOTH_HALVES = 0x1_0000_0001
@@ -42,20 +45,26 @@ _SIGN_BIT = "shiftleft(1L, 63)"
 _WORDING = ["digest", "second_digest"]
 # A wording's words are hashed onto these 256 bits.
 _VOCABULARY = [f"words{part}" for part in range(4)]
-_OUTLINE = ["node", "size", *_VOCABULARY]
+_OUTLINE = ["node", "size", *_VOCABULARY, "refrain", "repeats"]
 _CODE_BYTES = 3
 _IS_COMMON = "uses > 2"
 _OWNERS = ("low", "high")
 # These only shape the work. The result is the same whatever their values.
-_GRAM_PASSES = 4
+_GRAM_PASSES = 2
+_TASK_GRAMS = 2_000_000
+_LINE_SAMPLE = 128
+_REFRAIN_WORDS = 32
+_ECHO_PROBES = (0.6, 0.8, 1)
 _CROWD = 8
 _SIZE_STEP = 1.25
 _PASSAGE_SHARE = 1 / 8
 _SAMPLE_STEP = 32
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _normalised(line: Column) -> Column:
+    """A line's lower-cased words, one blank apart. A match takes a whole run of them."""
+    spaced = F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)
+    return F.concat_ws(" ", F.regexp_extract_all(F.lower(spaced), F.lit(_PHRASE), 0))
 
 
 def _allowed_edits(words: Column, min_similarity: float) -> Column:
@@ -124,17 +133,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         "document", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
     place = F.struct("document", "line").alias("place")
-    worded = lines.select(place, computed_once(words=_words(F.col("text"))))
-    size = F.size("words")
-    digits = f"hex({0x100000} | (xxhash64(word) & {0xFFFFF}))"
-    return worded.where(size > 0).select(
+    worded = lines.select(place, computed_once(words=_normalised(F.col("text"))))
+    digits = f"transform(split(words, ' '), word -> hex({0x100000} | (xxhash64(word) & {0xFFFFF})))"
+    coded = worded.where("words != ''").select(
         "place",
         F.monotonically_increasing_id().alias("node"),
         F.xxhash64("words").alias("digest"),
-        F.xxhash64(size, "words").alias("second_digest"),
-        size.alias("size"),
-        F.expr(f"unhex(concat_ws('', transform(words, word -> {digits}))) AS codes"),
+        F.xxhash64(F.octet_length("words"), "words").alias("second_digest"),
+        F.expr(f"unhex(concat_ws('', {digits})) AS codes"),
     )
+    return coded.withColumn("size", F.expr(f"int(length(codes) div {_CODE_BYTES})"))
 
 
 def _exact_copies(lines: DataFrame) -> DataFrame:
@@ -147,7 +155,7 @@ def _exact_copies(lines: DataFrame) -> DataFrame:
 def _wordings(lines: DataFrame, copies: DataFrame, min_similarity: float) -> DataFrame:
     """The first occurrences that are long enough to have a variant."""
     editable = lines.where(_allowed_edits(F.col("size") + 1, min_similarity) > 0).drop(*_WORDING)
-    return splittable_join(editable, copies.select("node"), ["node"], "left_anti")
+    return editable.join(copies.select("node").hint("shuffle_hash"), "node", "left_anti")
 
 
 def _first_chunk(width: int) -> str:
@@ -155,32 +163,60 @@ def _first_chunk(width: int) -> str:
     return f"-int(pmod(-size, {width}) div 2)"
 
 
-def _grams(wordings: DataFrame, width: int, starts: str) -> DataFrame:
-    """`(gram, node, spot)` for each of `starts`. A spot is the line's size and the start in one.
+def _grams(wordings: DataFrame, width: int, starts: str, *carried: str) -> DataFrame:
+    """`(node, size, at, gram)` for each of `starts`, and the line's `carried` columns.
 
     A gram may reach beyond either end of its line, and start one word before it.
     """
     margin = F.lit(bytes(_CODE_BYTES * width))
-    padded = wordings.select("node", "size", computed_once(codes=F.concat(margin, "codes", margin)))
+    own = "node", "size", *carried
+    padded = wordings.select(*own, computed_once(codes=F.concat(margin, "codes", margin)))
     placed = padded.selectExpr("*", f"explode({starts}) AS at")
     gram = f"substring(codes, {_CODE_BYTES} * (at + {width}) + 1, {_CODE_BYTES * width})"
-    spot = "shiftleft(bigint(size), 32) | (at + 1)"
-    return placed.selectExpr(f"xxhash64({gram}) AS gram", "node", f"{spot} AS spot")
+    return placed.selectExpr(*own, "at", f"xxhash64({gram}) AS gram")
+
+
+def _packed(grams: DataFrame) -> DataFrame:
+    """`(gram, spot, node)`, for a shuffle. A spot is the line's size and the start in one.
+
+    What a line's grams have in common stands together, so that the rows compress well.
+    """
+    return grams.selectExpr("gram", "shiftleft(bigint(size), 32) | (at + 1) AS spot", "node")
 
 
 def _size_and_start(spot: str) -> tuple[Column, Column]:
     return F.expr(f"int(shiftright({spot}, 32))"), F.expr(f"int({spot} & {2**32 - 1}) - 1")
 
 
+def _echoes() -> Column:
+    """A quick guess at whether a line repeats itself: one of a few word triples has come before."""
+    triple = 3 * _CODE_BYTES
+    ends = (f"{_CODE_BYTES} * int(size * {share})" for share in _ECHO_PROBES)
+    probe = "contains(substr(codes, 1, {0} - 1), substr(codes, {0} - {1} + 1, {1}))"
+    return F.expr(" OR ".join(probe.format(end, triple) for end in ends))
+
+
 def _outlines(wordings: DataFrame) -> DataFrame:
-    """Each wording's `node`, `size` and vocabulary."""
-    bit = "shiftleft(1L, int(shiftrightunsigned(gram, 58)))"
+    """Each wording's `node`, `size` and vocabulary, and the `refrain` of one that repeats itself.
+
+    Such a line has too few distinct words to be told apart by them alone. Each bit of its refrain
+    stands for at least `repeats` of its words. An empty refrain rules out no link.
+    """
+    marked = wordings.select("node", "size", "codes", computed_once(echoes=_echoes()))
+    place = "int(shiftrightunsigned(gram, 58))"
     parts = (
-        f"bit_or(if(gram & {len(_VOCABULARY) - 1} = {part}, {bit}, 0L)) AS {name}"
+        f"bit_or(if(gram & {len(_VOCABULARY) - 1} = {part}, shiftleft(1L, {place}), 0L)) AS {name}"
         for part, name in enumerate(_VOCABULARY)
     )
-    words = _grams(wordings, 1, "sequence(0, size - 1)")
-    return words.groupBy("node").agg(F.expr("int(count(*)) AS size"), *map(F.expr, parts))
+    words = _grams(marked, 1, "sequence(0, size - 1)", "echoes")
+    by_place = words.groupBy("node", "size", F.expr(f"if(echoes, {place}, NULL) AS place"))
+    counts = by_place.agg(F.expr("int(count(*)) AS times"), *map(F.expr, parts))
+    in_refrain = f"place IS NOT NULL AND times > size div {_REFRAIN_WORDS}"
+    return counts.groupBy("node", "size").agg(
+        *(F.bit_or(name).alias(name) for name in _VOCABULARY),
+        F.expr(f"bit_or(if({in_refrain}, shiftleft(1L, place), 0L)) AS refrain"),
+        F.expr(f"coalesce(min(if({in_refrain}, times, NULL)), 0) AS repeats"),
+    )
 
 
 def _all_grams(wordings: DataFrame, min_similarity: float) -> DataFrame:
@@ -196,6 +232,14 @@ def _chunks(wordings: DataFrame, min_similarity: float) -> DataFrame:
     return _grams(editable, width, f"sequence({_first_chunk(width)}, size - 1, {width})")
 
 
+def _other_grams(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """The grams that are not among their line's chunks."""
+    width = _gram_width(min_similarity)
+    is_between = F.expr(f"pmod(at - {_first_chunk(width)}, {width}) > 0")
+    has_none = _allowed_edits(F.col("size"), min_similarity) == 0
+    return _all_grams(wordings, min_similarity).where(is_between | has_none)
+
+
 def _unspoilt_chunks(size: Column, min_similarity: float) -> Column:
     """How many of a line's chunks every similar, shorter line has."""
     return F.ceil(size / _gram_width(min_similarity)) - _allowed_edits(size, min_similarity)
@@ -234,13 +278,31 @@ def _chunk_owners(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _frequent_grams(wordings: DataFrame, min_similarity: float, task_grams: int) -> list[int]:
+    """The grams that would fill a task alone, so at most about as many as there are tasks.
+
+    They are counted in a sample of the lines. One that is missed costs only time.
+    """
+    sample = wordings.where(F.xxhash64("node") % _LINE_SAMPLE == 0)
+    counts = _all_grams(sample, min_similarity).groupBy("gram").count()
+    frequent = counts.where(F.col("count") > max(task_grams / _LINE_SAMPLE, _CROWD))
+    return [row.gram for row in frequent.collect()]
+
+
 def _shared_grams(wordings: DataFrame, min_similarity: float, keep: Store) -> DataFrame:
     """The grams that are a common chunk, or a rare one of a wording that they could link to.
 
     `uses` counts a gram's uses as a chunk, and `at` its words from the line's first chunk. Such
     a wording is in `node_low` or `node_high`: it is no shorter, and has the chunk within reach of
     its edits. One share of the grams is done after another, so that the shuffles take less disk.
+
+    A gram is shuffled once, to the task that both counts its uses and looks it up. Spark cannot
+    split such a task, so the most frequent grams are taken as common and not shuffled at all.
     """
+    share_grams = (wordings.agg(F.sum("size")).first()[0] or 0) // _GRAM_PASSES
+    tasks = max(shuffle_partitions(wordings.sparkSession), ceil(share_grams / _TASK_GRAMS))
+    frequent = _frequent_grams(wordings, min_similarity, share_grams // tasks)
+    is_frequent = F.col("gram").isin(frequent)
     size, start = _size_and_start("spot")
     at = start - F.expr(_first_chunk(_gram_width(min_similarity)))
     partners = {}
@@ -249,23 +311,35 @@ def _shared_grams(wordings: DataFrame, min_similarity: float, keep: Store) -> Da
         shift, node = chunk_start - start, F.col(f"node_{owner}")
         edits = F.abs(shift) + F.abs(longer - size - shift)
         in_reach = (longer >= size) & (edits <= _allowed_edits(longer, min_similarity))
-        partners[f"node_{owner}"] = F.when((node != F.col("node")) & in_reach, node)
-        partners[f"size_{owner}"] = longer
-
-    def find_shared(share: Column) -> DataFrame:
-        owners = _chunk_owners(_chunks(wordings, min_similarity).where(share))
-        found = _look_up(_all_grams(wordings, min_similarity).where(share), owners)
-        found = found.withColumn("size", size).withColumns({"at": at, **partners}).drop("spot")
-        return keep(found.where(f"{_IS_COMMON} OR coalesce(node_low, node_high) IS NOT NULL"))
-
-    shares = (F.pmod("gram", _GRAM_PASSES) == number for number in range(_GRAM_PASSES))
-    return reduce(DataFrame.union, map(find_shared, shares))
+        is_partner = (node != F.col("node")) & in_reach
+        partners[f"node_{owner}"] = F.when(is_partner, node)
+        partners[f"size_{owner}"] = F.when(is_partner, longer)
+
+    def find_shared(number: int) -> DataFrame:
+        share = (F.pmod("gram", _GRAM_PASSES) == number) & ~is_frequent
+        chunks, others = (
+            _packed(grams(wordings, min_similarity)).where(share).repartition(tasks, "gram")
+            for grams in (_chunks, _other_grams)
+        )
+        owners = _chunk_owners(chunks).hint("shuffle_hash")
+        found = chunks.union(others).join(owners, F.expr("gram = chunk"))
+        found = found.withColumn("size", size).withColumns({"at": at, **partners})
+        found = found.where(f"{_IS_COMMON} OR coalesce(node_low, node_high) IS NOT NULL")
+        return keep(found.select("gram", "node", "uses", "size", "at", *partners))
+
+    shared = reduce(DataFrame.union, map(find_shared, range(_GRAM_PASSES)))
+    if not frequent:
+        return shared
+    held = _packed(_all_grams(wordings, min_similarity)).where(is_frequent).withColumn("size", size)
+    held = held.withColumns({"at": at, "uses": F.lit(2**63 - 1)}).drop("spot")
+    return shared.unionByName(keep(held), allowMissingColumns=True)
 
 
 def _rare_pairs(shared: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs `(node_a, node_b)` that share enough rare chunks. A gram gives two at most."""
     owners = ", ".join(f"node_{owner}, size_{owner}" for owner in _OWNERS)
-    met = shared.selectExpr("node AS node_b", "size", f"stack(2, {owners}) AS (node_a, size_a)")
+    rare = shared.where(f"NOT {_IS_COMMON}")
+    met = rare.selectExpr("node AS node_b", "size", f"stack(2, {owners}) AS (node_a, size_a)")
     met = met.dropna(subset="node_a").where("size_a > size OR node_a < node_b")
     quota = _rare_quota(_unspoilt_chunks(F.col("size_a"), min_similarity))
     counts = met.groupBy("node_a", "node_b", "size_a").count()
@@ -285,8 +359,8 @@ def _candidates(
 
 
 def _entries(grams: DataFrame, *also_by: str) -> DataFrame:
-    """A wording's outline, and how many `times` it has a `gram`, from `first` to `last`."""
-    return grams.groupBy(*_OUTLINE, "gram", *also_by).agg(
+    """How many `times` a wording of some `size` has a `gram`, from `first` to `last`."""
+    return grams.groupBy("node", "size", "gram", *also_by).agg(
         F.sum("times").alias("times"), F.min("first").alias("first"), F.max("last").alias("last")
     )
 
@@ -327,14 +401,13 @@ def _passages(shared: DataFrame, chunks: DataFrame, outlines: DataFrame, keep: S
         F.max("size").alias("longest"),
     )
     passages = keep(passages.dropna(subset="longest"))
-    grams = chunks.selectExpr("gram", "node", "true AS is_chunk", "times", "first", "last").union(
-        shared.selectExpr("gram", "node", "false", "1L", "at", "at")
-    )
+    grams = chunks.selectExpr("gram", "node", "size", "true AS is_chunk", "times", "first", "last")
+    grams = grams.union(shared.selectExpr("gram", "node", "size", "false", "1L", "at", "at"))
     placed = _look_up(grams, passages).withColumns(
         {"gram": F.col("passage"), **{end: F.expr(f"{end} - anchor") for end in ("first", "last")}}
     )
-    described = placed.join(outlines.hint("shuffle_hash"), "node")
-    return _entries(described.where("size <= longest"), "is_chunk")
+    entries = _entries(placed.where("size <= longest").repartition("node"), "is_chunk")
+    return entries.join(outlines.drop("size").hint("shuffle_hash"), "node")
 
 
 def _side(frame: DataFrame, side: str) -> DataFrame:
@@ -342,7 +415,7 @@ def _side(frame: DataFrame, side: str) -> DataFrame:
 
 
 def _spellings(wordings: DataFrame, nodes: DataFrame) -> DataFrame:
-    wanted = splittable_join(wordings.select("node", "codes"), nodes, ["node"], "left_semi")
+    wanted = wordings.select("node", "codes").join(nodes.hint("shuffle_hash"), "node", "left_semi")
     return wanted.select("node", _spelling(F.col("codes")).alias("spelling"))
 
 
@@ -387,7 +460,10 @@ def _outlines_fit(min_similarity: float) -> Column:
         lacking = " + ".join(f"bit_count({part}_{one} & ~{part}_{other})" for part in _VOCABULARY)
         return F.expr(f"{lacking} - greatest(size_{one} - size_{other}, 0)")
 
-    return F.greatest(replaced("a", "b"), replaced("b", "a")) <= _spare_edits(min_similarity)
+    absent = " & ".join(f"~{part}_b" for part in _VOCABULARY)
+    repeated = F.expr(f"bit_count(refrain_a & {absent}) * repeats_a - greatest(size_a - size_b, 0)")
+    edits = F.greatest(replaced("a", "b"), replaced("b", "a"), repeated)
+    return edits <= _spare_edits(min_similarity)
 
 
 def _leaders(holders: DataFrame) -> DataFrame:
@@ -551,7 +627,8 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame
     key, gone = unused_name(docs, "document"), unused_name(docs, "gone")
     removals = repeated_lines(docs, min_similarity)
     removals = removals.groupBy(F.col("document").alias(key)).agg(F.collect_set("line").alias(gone))
-    marked = splittable_join(docs.withColumn(key, document_key()), removals, [key], "left")
+    keyed = docs.withColumn(key, document_key())
+    marked = splittable_join(keyed, removals.hint("shuffle_hash"), [key], "left")
 
     def kept(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)

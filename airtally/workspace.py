@@ -17,6 +17,9 @@ from airtally.sources import files
 # Computes a frame, and returns it as stored.
 Store = Callable[[DataFrame], DataFrame]
 
+# Short-lived tables do not repay the time that dictionaries and tight packing take.
+_QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -40,8 +43,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _write(frame: DataFrame, path: str) -> DataFrame:
-    files.compact_writer(frame).parquet(path)
+def _write(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    files.compact_writer(frame).options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -54,7 +57,7 @@ def store(frame: DataFrame, label: str) -> DataFrame:
 def temporary_store(spark: SparkSession, label: str) -> Iterator[Store]:
     """A `store` for frames that are read within the block only. Its new folder goes at the end."""
     with files.temporary_folder(spark, shared_folder(spark), label) as folder:
-        yield lambda frame: _write(frame, f"{folder}/{uuid4().hex}")
+        yield lambda frame: _write(frame, f"{folder}/{uuid4().hex}", **_QUICK_PARQUET)
 
 
 def store_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -223,3 +223,60 @@ def test_a_variant_is_found_however_many_of_its_unspoilt_chunks_are_common(spark
         variants.append(" ".join(words))
     found = by_id(deduplicate_lines(numbered(spark, [*originals, *variants, *quotes])))
     assert sorted(line for line, row in found.items() if row.n_removed) == list(range(11, 22))
+
+
+def test_words_are_the_same_however_they_are_spaced(spark):
+    dice = random.Random(2)
+    # Random characters, made up for the test.
+    texts = ["".join(dice.choices("aZ9éΣ中𐐀\u0301   \t\r,_😀", k=12)) for _ in range(2_000)]
+    texts += filter(None, ODD_TEXTS)
+    found = by_id(numbered(spark, texts).withColumn("words", dedup._normalised(F.col("text"))))
+    assert [found[at].words for at in range(len(texts))] == [" ".join(words_of(t)) for t in texts]
+
+
+def test_chunks_and_other_grams_are_each_shuffled_once(spark):
+    lines = dedup._occurrences(numbered(spark, [prose(1, 40), prose(1, 41)])).localCheckpoint()
+    shuffles = set()
+
+    def count_shuffles(grams):
+        grams.collect()
+        plan = physical_plan(grams).partition("Initial Plan")[0]
+        shuffles.add(plan.count("ShuffleQueryStage") - plan.count("ReusedExchange"))
+        return grams
+
+    assert dedup._shared_grams(lines, 0.8, count_shuffles).count() > 0
+    assert shuffles == {2}
+
+
+def test_a_gram_of_every_line_is_found_without_gathering_it_in_one_task(spark):
+    docs = spark.range(0, 8_000, 1, 4).selectExpr("id doc_id", "'thank you for coming ' || id text")
+    shared = dedup._shared_grams(dedup._occurrences(docs).localCheckpoint(), 0.8, lambda rows: rows)
+    by_task = shared.where(dedup._IS_COMMON).groupBy("gram", F.spark_partition_id()).count()
+    assert [row["count"] for row in by_task.collect()] == [2_000] * 2 * 4
+    assert [row.doc_id for row in deduplicate_lines(docs).where("n_removed = 0").collect()] == [0]
+
+
+def test_lines_that_repeat_different_words_are_dismissed_before_any_shuffle(spark):
+    vocabularies = [["spam", *(f"w{line}x{at}" for at in range(5))] for line in range(20)]
+    texts = [" ".join(words * 50) for words in vocabularies[:10]]
+    texts += [" ".join(sorted(words * 50)) for words in vocabularies[10:]]
+    outlines = dedup._outlines(dedup._occurrences(numbered(spark, [*texts, f"{texts[0]} too"])))
+    pairs = dedup._side(outlines, "a").crossJoin(dedup._side(outlines, "b"))
+    assert pairs.where("node_a < node_b").where(dedup._outlines_fit(0.8)).count() == 1
+
+
+def test_outlines_dismiss_no_similar_lines_that_repeat_their_words(spark):
+    # Deliberately repetitive lines, made up for the test. Many pairs use every allowed edit.
+    texts = [
+        " ".join(["la"] * shared + [word] * own)
+        for shared in (15, 16, 20, 32, 40)
+        for own in (0, 3, 4, 5, 8, 10, 11)
+        for word in ("di", "da")
+    ]
+    lines = dedup._occurrences(numbered(spark, texts)).localCheckpoint()
+    outlines = dedup._outlines(lines).join(lines.select("node", "place.document.doc_id"), "node")
+    pairs = dedup._side(outlines, "a").crossJoin(dedup._side(outlines, "b"))
+    dismissed = pairs.where(~dedup._outlines_fit(0.8)).select("doc_id_a", "doc_id_b").collect()
+    assert dismissed
+    for one, other in ((texts[a].split(), texts[b].split()) for a, b in dismissed):
+        assert 5 * edit_distance(one, other) > max(len(one), len(other))
